@@ -32,6 +32,8 @@ from patronage.operators.passes import fold, matrix_of, partitions_for, values_o
 
 DEGREE = 14
 EXPANSION = loss_expansion(DEGREE)
+# From this many rows per run on, a matrix product for each run beats summing all runs at once.
+LONG_RUN = 32
 
 
 class _Sums(NamedTuple):
@@ -46,6 +48,14 @@ class _Sums(NamedTuple):
     partial: dict[tuple[int, int], np.ndarray]
 
 
+def _outer_sums(left: np.ndarray, right: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each run of columns, the summed outer products of a left and a right column."""
+    if left.shape[1] >= LONG_RUN * len(starts):
+        pieces = zip(np.split(left, starts[1:], axis=1), np.split(right, starts[1:], axis=1))
+        return np.stack([of_left @ of_right.T for of_left, of_right in pieces])
+    return np.stack([np.add.reduceat(left * row, starts, axis=1).T for row in right], axis=-1)
+
+
 def _power_sums(batch: pa.RecordBatch, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The (split, group) keys in a batch and their sums, indexed by key, class, power and entry.
 
@@ -53,13 +63,16 @@ def _power_sums(batch: pa.RecordBatch, parameters: np.ndarray) -> tuple[np.ndarr
     """
     inputs = with_intercept(matrix_of(batch["features"]))
     score = sigmoid(inputs @ parameters)
-    powers = np.vander(score - 0.5, DEGREE + 1, increasing=True)
-    slopes = np.roll(powers, 1, axis=1) * np.arange(DEGREE + 1) * (score * (1 - score))[:, None]
+    powers = np.ones((DEGREE + 1, len(score)))
+    for power in range(DEGREE):
+        np.multiply(powers[power], score - 0.5, out=powers[power + 1])
+    factors = np.vstack([np.ones(len(score)), inputs.T * (score * (1 - score))])
 
     runs = np.column_stack([values_of(batch[name]) for name in ("split", "pair_group", "label")])
     starts = np.flatnonzero(np.r_[True, (runs[1:] != runs[:-1]).any(axis=1)])
-    entries = [powers, *(slopes * column[:, None] for column in inputs.T)]
-    run_sums = np.stack([np.add.reduceat(entry, starts) for entry in entries], axis=-1)
+    run_sums = _outer_sums(powers, factors, starts)
+    # The derivative of the j-th power is j times the power before it, times that of the score.
+    run_sums[:, :, 1:] = np.roll(run_sums[:, :, 1:], 1, axis=1) * np.arange(DEGREE + 1)[:, None]
 
     keys, key_of_run = np.unique(runs[starts, :2], axis=0, return_inverse=True)
     sums = np.zeros((len(keys), 2, *run_sums.shape[1:]))

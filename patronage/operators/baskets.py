@@ -2,15 +2,14 @@
 
 A *basket* is the total of the lines that share customer, time and basket id. A *visit* is one
 basket id, credited to the customer of its earliest line. The two differ only where an id spans
-several customers or times. ``by`` names columns within which a step works on its own, such as a
-time window.
+several customers or times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -60,53 +59,97 @@ def one_line_per_basket(log: DataFrame) -> DataFrame:
     return basket_totals(log).withColumnRenamed("basket", "item_net_amount")
 
 
-def distinct_baskets(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def visit_rank() -> Column:
+    """Of the lines of a basket id, the one that is lowest in this order gives the visit."""
+    return F.struct("transaction_date", "customer_no")
+
+
+def distinct_baskets(log: DataFrame) -> DataFrame:
     """One visit per basket id: its earliest line, that of the smallest customer on ties."""
-    earliest = F.min(F.struct("transaction_date", "customer_no")).alias("earliest")
+    visits = log.groupBy("basket_id").agg(F.min(visit_rank()).alias("visit"))
+    return visits.select("basket_id", "visit.customer_no", "visit.transaction_date")
+
+
+def distinct_baskets_in_sets(log: DataFrame, sets: Mapping[str, Column]) -> DataFrame:
+    """``distinct_baskets`` of the lines in each of some overlapping sets, from one shuffle."""
+    earliest = (
+        F.struct(F.lit(name).alias("set_name"), F.min(F.when(member, visit_rank())).alias("visit"))
+        for name, member in sets.items()
+    )
     return (
-        log.groupBy(*by, "basket_id")
-        .agg(earliest)
-        .select(*by, "basket_id", "earliest.customer_no", "earliest.transaction_date")
+        log.groupBy("basket_id")
+        .agg(F.array(*earliest).alias("visits"))
+        .select("basket_id", F.inline("visits"))
+        .where("visit IS NOT NULL")
+        .select("set_name", "basket_id", "visit.customer_no", "visit.transaction_date")
     )
 
 
-def with_previous_visit(visits: DataFrame, groups: Groups, by: Sequence[str] = ()) -> DataFrame:
+def with_previous_visit(visits: DataFrame, groups: Groups) -> DataFrame:
     """Add ``previous_visit`` and the whole days since it, ``visits``; null on a first visit."""
 
     def look_back(rows: DataFrame, partition: list[str]) -> DataFrame:
         history = Window.partitionBy(*partition).orderBy(*TIME_ORDER)
         return rows.withColumn("previous_visit", F.lag("transaction_date").over(history))
 
-    linked = groups.trailing(visits, [*by, "customer_no"], TIME_ORDER, 1, look_back)
+    linked = groups.trailing(visits, ["customer_no"], TIME_ORDER, 1, look_back)
     return linked.withColumn(
         "visits", elapsed_days(F.col("previous_visit"), F.col("transaction_date"))
     )
 
 
-def gaps_between(visits: DataFrame, groups: Groups, by: Sequence[str] = ()) -> DataFrame:
+def visit_gaps(log: DataFrame) -> DataFrame:
     """Every visit but a customer's first, with the whole days since the one before."""
-    return with_previous_visit(visits, groups, by).where("previous_visit IS NOT NULL")
+    linked = heavy_customers(log).apply(distinct_baskets(log), with_previous_visit)
+    return linked.where("previous_visit IS NOT NULL")
 
 
-def visit_gaps(log: DataFrame) -> DataFrame:
-    """The gaps between the consecutive visits of each customer in a log."""
-    return heavy_customers(log).apply(distinct_baskets(log), gaps_between)
+def gap_runs(visits: DataFrame, heavy: HeavyKeys, by: Sequence[str] = ()) -> DataFrame:
+    """Each customer's series of visit gaps as runs: ``copies`` gaps of ``visits`` days in a row.
+
+    ``age`` is the place of a run's newest gap from the end. All gaps within one day are 0, so a
+    heavy customer's visits are first counted per day, which leaves at most two runs for each day.
+    A customer has a separate series for each value of the ``by`` columns.
+    """
+    keys = ["customer_no", *by]
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy(*keys, F.to_date("first").alias("day"))
+        bounds = F.min("first").alias("first"), F.max("last").alias("last")
+        return days.agg(*bounds, F.sum("size").alias("size")).drop("day")
+
+    single = visits.selectExpr(
+        *keys, "transaction_date AS first", "transaction_date AS last", "1L AS size"
+    )
+    backwards = Window.partitionBy(*keys).orderBy(F.desc("first"))
+    bursts = heavy.condense(single, per_day).withColumns(
+        {
+            "gap": elapsed_days(F.lead("last").over(backwards), F.col("first")),
+            "oldest": F.sum("size").over(backwards.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    runs = "stack(2, gap, 1L, oldest, 0L, size - 1, oldest - size + 1) AS (visits, copies, age)"
+    return bursts.selectExpr(*keys, runs).where("visits IS NOT NULL AND copies > 0")
 
 
 def basket_conflicts(log: DataFrame) -> DataFrame:
     """The basket ids that span several customers or times, with the customer who gets the visit."""
-    baskets = log.groupBy(*BASKET_KEY).agg(
-        F.count("*").alias("line_count"), F.expr(f"{SPEND} AS amount")
+    per_customer = log.groupBy("basket_id", "customer_no").agg(
+        F.count_distinct("transaction_date").alias("times"),
+        F.count("*").alias("line_count"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
+        F.expr(f"{SPEND} AS amount"),
     )
     return (
-        baskets.groupBy("basket_id")
+        per_customer.groupBy("basket_id")
         .agg(
-            F.count("*").alias("combinations"),
-            F.count_distinct("customer_no").alias("customers"),
+            F.sum("times").alias("combinations"),
+            F.count("*").alias("customers"),
             F.sum("line_count").alias("line_count"),
-            F.min("transaction_date").alias("first_date"),
-            F.max("transaction_date").alias("last_date"),
-            F.min(F.struct("transaction_date", "customer_no"))["customer_no"].alias("owner_no"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.min(F.struct("first_date", "customer_no"))["customer_no"].alias("owner_no"),
             F.sum("amount").cast("double").alias("amount"),
         )
         .where("combinations > 1")

@@ -14,14 +14,20 @@ from patronage.operators.baskets import (
     TIME_ORDER,
     basket_totals,
     distinct_baskets,
-    gaps_between,
+    distinct_baskets_in_sets,
+    gap_runs,
     heavy_customers,
 )
 from patronage.operators.labels import label_table
-from patronage.operators.ordering import Groups, HeavyKeys
+from patronage.operators.ordering import Groups, HeavyKeys, WholeGroups
 from patronage.operators.periods import Span, Windows, in_sets
 from patronage.operators.smoothing import PERIODS
-from patronage.operators.statistics import closing_levels, profile_columns, series_profile
+from patronage.operators.statistics import (
+    ages_needed,
+    closing_levels,
+    profile_columns,
+    series_profile,
+)
 
 SET_KEY = ("set_name", "customer_no")
 BEHAVIOUR_COLUMNS = (*profile_columns("basket"), *profile_columns("visits"))
@@ -54,30 +60,32 @@ def merge_features(
     return merged.fillna(0, added) if keep_unmatched else merged
 
 
+def _basket_profile(
+    baskets: DataFrame, keys: Sequence[str], heavy: HeavyKeys, smooth: bool
+) -> DataFrame:
+    def profile(rows: DataFrame, groups: Groups) -> DataFrame:
+        aged = groups.aged(rows, keys, TIME_ORDER, ages_needed(smooth))
+        return series_profile(aged, groups, keys, "basket", smooth)
+
+    return heavy.apply(baskets, profile)
+
+
 def basket_profile(
     log: DataFrame, smooth: bool = False, heavy: HeavyKeys | None = None
 ) -> DataFrame:
     """The 14 features of each customer's basket totals."""
-
-    def profile(baskets: DataFrame, groups: Groups) -> DataFrame:
-        return series_profile(baskets, groups, ["customer_no"], TIME_ORDER, "basket", smooth)
-
-    return (heavy or heavy_customers(log)).apply(basket_totals(log), profile)
+    heavy = heavy or heavy_customers(log)
+    return _basket_profile(basket_totals(log), ["customer_no"], heavy, smooth)
 
 
 def _behaviour(
     baskets: DataFrame, visits: DataFrame, by: Sequence[str], heavy: HeavyKeys, smooth: bool
 ) -> DataFrame:
-    keys = [*by, "customer_no"]
-
-    def of_baskets(rows: DataFrame, groups: Groups) -> DataFrame:
-        return series_profile(rows, groups, keys, TIME_ORDER, "basket", smooth)
-
-    def of_gaps(rows: DataFrame, groups: Groups) -> DataFrame:
-        gaps = gaps_between(rows, groups, by)
-        return series_profile(gaps, groups, keys, TIME_ORDER, "visits", smooth)
-
-    return merge_features([heavy.apply(baskets, of_baskets), heavy.apply(visits, of_gaps)], keys)
+    # The customer comes first because Spark sorts fastest on a leading column that tells rows apart.
+    keys = ["customer_no", *by]
+    spend = _basket_profile(baskets, keys, heavy, smooth)
+    gaps = series_profile(gap_runs(visits, heavy, by), WholeGroups(), keys, "visits", smooth)
+    return merge_features([spend, gaps], [*by, "customer_no"])
 
 
 def behaviour_features(log: DataFrame, smooth: bool = False) -> DataFrame:
@@ -91,7 +99,7 @@ def train_predict_features(
     """The behaviour features within the train and predict windows, for complete customers only."""
     sets = {"train": windows.in_train, "predict": windows.in_predict}
     baskets = in_sets(basket_totals(log), sets)
-    visits = distinct_baskets(in_sets(log, sets), ["set_name"])
+    visits = distinct_baskets_in_sets(log, sets)
     features = _behaviour(baskets, visits, ["set_name"], heavy or heavy_customers(log), smooth)
     return features.dropna()
 
@@ -100,8 +108,10 @@ def lagged_features(log: DataFrame, windows: Windows) -> DataFrame:
     """Distinct baskets and spend per customer in each lag window. Idle customers have no row."""
     events, amount = lagged_columns(windows.lag)
     recent = in_sets(log, {"train": windows.in_train_lag, "predict": windows.in_predict_lag})
-    return recent.groupBy(*SET_KEY).agg(
-        F.count_distinct("basket_id").alias(events), F.expr(f"double({SPEND}) AS {amount}")
+    return (
+        recent.groupBy("customer_no", "set_name")
+        .agg(F.count_distinct("basket_id").alias(events), F.expr(f"double({SPEND}) AS {amount}"))
+        .select(*SET_KEY, events, amount)
     )
 
 
@@ -156,14 +166,14 @@ def customer_eligibility(log: DataFrame, windows: Windows) -> DataFrame:
 def latest_trends(log: DataFrame) -> DataFrame:
     """The level at which each customer's ``basket`` and ``visits`` series currently stand."""
 
-    def levels(series: DataFrame, groups: Groups, name: str) -> DataFrame:
-        closing = closing_levels(series, groups, ["customer_no"], TIME_ORDER, name)
-        return closing.select("customer_no", F.lit(name).alias("series_name"), *closing.columns[1:])
+    def levels(aged: DataFrame, series: str) -> DataFrame:
+        named = aged.withColumn("series_name", F.lit(series))
+        return closing_levels(named, ["customer_no", "series_name"], series)
+
+    def of_baskets(baskets: DataFrame, groups: Groups) -> DataFrame:
+        aged = groups.aged(baskets, ["customer_no"], TIME_ORDER, ages_needed(smooth=True))
+        return levels(aged, "basket")
 
     heavy = heavy_customers(log)
-    spend = heavy.apply(basket_totals(log), lambda rows, groups: levels(rows, groups, "basket"))
-    gaps = heavy.apply(
-        distinct_baskets(log),
-        lambda rows, groups: levels(gaps_between(rows, groups), groups, "visits"),
-    )
-    return spend.unionByName(gaps)
+    gaps = levels(gap_runs(distinct_baskets(log), heavy), "visits")
+    return heavy.apply(basket_totals(log), of_baskets).unionByName(gaps)

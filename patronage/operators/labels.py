@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.config import Setting
 from patronage.functions.dates import elapsed_days
-from patronage.operators.periods import Span, Windows
+from patronage.operators.periods import Span, Windows, per_setting
 
 
 def _sum_where(condition: Column, amount: str) -> Column:
@@ -62,4 +62,4 @@ def labels_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFrame:
             _sum_where(lapsed, clv).cast("double").alias("lapsed_clv"),
         )
 
-    return customers.agg(F.array(*map(describe, settings)).alias("rows")).select(F.inline("rows"))
+    return per_setting(customers, settings, describe)

@@ -14,6 +14,7 @@ rows keep the cheaper plan. Keys must not be null, and ``order`` must be unique
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -81,8 +82,18 @@ class WholeGroups:
         return frame.withColumns({"age": _age(keys, order), "copies": F.lit(1)})
 
 
+@dataclass(frozen=True)
 class SlicedGroups:
-    """The steps of ``WholeGroups`` for groups too large for one task."""
+    """The steps of ``WholeGroups`` for large groups, whose rows are cut into ``slices`` ranges."""
+
+    slices: int
+
+    @classmethod
+    def for_rows(cls, spark: SparkSession, rows: int) -> SlicedGroups:
+        """Slices well below the limit on a group, but no more than a shuffle has partitions."""
+        wanted = math.ceil(4 * rows / max_group_rows(spark))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(min(wanted, max(partitions, spark.sparkContext.defaultParallelism)))
 
     def running(
         self,
@@ -107,7 +118,8 @@ class SlicedGroups:
         )
         so_far = _so_far(slice_keys, order)
         return (
-            rows.join(carried, slice_keys)
+            self._by_slice(rows)
+            .join(self._by_slice(carried).hint("shuffle_hash"), slice_keys)
             .withColumns(
                 {name: F.col(name) + F.sum(value).over(so_far) for name, value in sums.items()}
             )
@@ -131,7 +143,8 @@ class SlicedGroups:
             *frame.columns, F.explode("_borrowers").alias("_slice"), F.lit(True).alias("_lent")
         )
         padded = rows.withColumn("_lent", F.lit(False)).unionByName(lent)
-        return compute(padded, slice_keys).where(~F.col("_lent")).drop("_slice", "_lent")
+        computed = compute(self._by_slice(padded), slice_keys)
+        return computed.where(~F.col("_lent")).drop("_slice", "_lent")
 
     def aged(
         self, frame: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
@@ -145,14 +158,17 @@ class SlicedGroups:
         unaged = frame.withColumns({"age": F.lit(None).cast("int"), "copies": F.lit(1)})
         return unaged.unionByName(newest.withColumn("copies", F.lit(0)))
 
-    @staticmethod
     def _cut(
-        frame: DataFrame, keys: Sequence[str], order: Sequence[str]
+        self, frame: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> tuple[DataFrame, list[str]]:
         # Range bounds come from a sample, so they are written down before two steps rely on them.
-        ranged = frame.repartitionByRange(*keys, *order)
+        ranged = frame.repartitionByRange(self.slices, *keys, *order)
         return pin(ranged.withColumn("_slice", F.spark_partition_id())), [*keys, "_slice"]
 
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        # Hashing would put several slices into one task and leave other tasks idle.
+        return rows.repartitionById(self.slices, "_slice")
+
 
 Groups = WholeGroups | SlicedGroups
 
@@ -162,9 +178,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def groups_up_to(spark: SparkSession, rows: int) -> Groups:
-    """The way to order groups when the largest is known to have ``rows`` rows."""
-    return SlicedGroups() if rows > max_group_rows(spark) else WholeGroups()
+def groups_of_sizes(spark: SparkSession, sizes: Sequence[int]) -> Groups:
+    """The way to order groups whose row counts are known."""
+    if max(sizes, default=0) <= max_group_rows(spark):
+        return WholeGroups()
+    return SlicedGroups.for_rows(spark, sum(sizes))
 
 
 @dataclass(frozen=True)
@@ -178,6 +196,7 @@ class HeavyKeys:
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
+    rows: int
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> HeavyKeys:
@@ -185,15 +204,22 @@ class HeavyKeys:
         sizes = frame.groupBy(F.xxhash64(*keys).alias("key")).count()
         heavy = sizes.where(F.col("count") > max_group_rows(frame.sparkSession))
         largest = heavy.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
-        return cls(tuple(keys), tuple(sorted(row.key for row in largest)))
+        hashes = tuple(sorted(row["key"] for row in largest))
+        return cls(tuple(keys), hashes, sum(row["count"] for row in largest))
 
     def apply(self, frame: DataFrame, job: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Run a per-key ``job`` on the light and on the heavy keys, each in its own way."""
         if not self.hashes:
             return job(frame, WholeGroups())
+        heavy, sliced = self._is_heavy(), SlicedGroups.for_rows(frame.sparkSession, self.rows)
+        return job(frame.where(~heavy), WholeGroups()).unionByName(job(frame.where(heavy), sliced))
+
+    def condense(self, frame: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Pass the rows of heavy keys through a ``step`` that shrinks them; leave the others."""
+        if not self.hashes:
+            return frame
         heavy = self._is_heavy()
-        light_result = job(frame.where(~heavy), WholeGroups())
-        return light_result.unionByName(job(frame.where(heavy), SlicedGroups()))
+        return frame.where(~heavy).unionByName(step(frame.where(heavy)))
 
     def join(self, frame: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
         """Join a table with one row per key, without shuffling the rows of heavy keys.

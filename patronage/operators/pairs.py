@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from patronage.frames import broadcast_if_small, collect_bounded, local_frame
 from patronage.functions.numeric import sql_double
 from patronage.operators.metrics import pair_order
-from patronage.operators.ordering import Groups, groups_up_to
+from patronage.operators.ordering import Groups, groups_of_sizes
 from patronage.operators.passes import partitions_for
 
 MAX_SPLITS = 100
@@ -51,7 +51,7 @@ def class_sizes(examples: DataFrame) -> dict[str, ClassSizes]:
 
 def split_groups(examples: DataFrame, sizes: Mapping[str, ClassSizes]) -> Groups:
     """The way to order the rows of splits of these sizes."""
-    return groups_up_to(examples.sparkSession, max(map(sum, sizes.values()), default=0))
+    return groups_of_sizes(examples.sparkSession, [sum(size) for size in sizes.values()])
 
 
 def class_pairs(examples: DataFrame, sizes: Mapping[str, ClassSizes]) -> DataFrame:

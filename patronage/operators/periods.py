@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, reduce
@@ -92,6 +92,15 @@ def in_sets(rows: DataFrame, sets: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def per_setting(
+    rows: DataFrame, settings: Sequence[Setting], describe: Callable[[Setting], Column]
+) -> DataFrame:
+    """One row for each setting, from a struct of aggregates. All are computed in the same scan."""
+    # Without settings, a stand-in gives the empty result its columns.
+    described = F.slice(F.array(*map(describe, settings or [Setting()])), 1, len(settings))
+    return rows.agg(described.alias("rows")).select(F.inline("rows"))
+
+
 def window_bounds(log: DataFrame, settings: Sequence[Setting]) -> DataFrame:
     """The span, the cutoffs and the window sizes of each setting, all counted in one scan."""
     span = Span.of(log)
@@ -111,4 +120,4 @@ def window_bounds(log: DataFrame, settings: Sequence[Setting]) -> DataFrame:
             F.count_if(windows.in_predict).alias("predict_lines"),
         )
 
-    return log.agg(F.array(*map(describe, settings)).alias("rows")).select(F.inline("rows"))
+    return per_setting(log, settings, describe)

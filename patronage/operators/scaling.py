@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
+from operator import and_, eq
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.frames import broadcast_if_small, local_frame
-from patronage.functions.numeric import quoted, sql_double, sql_doubles
+from patronage.frames import local_frame
+from patronage.functions.numeric import quoted, sql_double
 from patronage.operators.moments import Moments, feature_moments
+from patronage.operators.passes import matrix_of, ship_package, values_of
 
 # Loadings closer than this count as equally large when an axis is oriented.
 LOADING_TOLERANCE = 1e-9
@@ -45,14 +49,6 @@ def standardize(frame: DataFrame, columns: Sequence[str], moments: Moments | Non
     return frame.withColumns(scaled)
 
 
-def _projection_sql(centre: str, scale: str, axes: str) -> str:
-    scaled = f"zip_with(zip_with(features, {centre}, (x, c) -> x - c), {scale}, (x, s) -> x / s)"
-    dot = "aggregate(zip_with(z, axis, (x, a) -> x * a), 0D, (total, term) -> total + term)"
-    reduced = f"if({axes} IS NULL, z, transform({axes}, axis -> {dot}))"
-    # The one-element array gives the scaled vector a name, so that it is computed only once.
-    return f"transform(array({scaled}), z -> {reduced})[0]"
-
-
 @dataclass(frozen=True)
 class Projection:
     """A fitted scaling of named features and, optionally, their leading principal axes.
@@ -108,15 +104,15 @@ class Projection:
         """The names of the values that the projection yields."""
         return self.features if self.axes is None else component_names(len(self.axes))
 
+    def apply(self, inputs: np.ndarray) -> np.ndarray:
+        """Scale and reduce the rows of a matrix."""
+        scaled = (inputs - self.centre) / self.scale
+        # Unlike a blocked matrix product, einsum gives equal rows equal results to the last bit.
+        return scaled if self.axes is None else np.einsum("rf,af->ra", scaled, np.array(self.axes))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the ``features`` array by its scaled and reduced form."""
-        axes = "NULL" if self.axes is None else f"array({', '.join(map(sql_doubles, self.axes))})"
-        formula = _projection_sql(
-            sql_doubles(self.centre),
-            sql_doubles(self.scale),
-            f"cast({axes} AS array<array<double>>)",
-        )
-        return rows.withColumn("features", F.expr(formula))
+        return project_groups(rows, [], {(): self})
 
 
 def _oriented(axis: np.ndarray) -> np.ndarray:
@@ -133,21 +129,32 @@ def component_names(count: int) -> list[str]:
 def project_groups(
     rows: DataFrame, by: Sequence[str], projections: Mapping[tuple, Projection]
 ) -> DataFrame:
-    """Transform each ``by`` group with its own projection. A group without one gets null."""
-    schema = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in by)
-    parameters = local_frame(
-        rows.sparkSession,
-        [(*key, fit.centre, fit.scale, fit.axes) for key, fit in projections.items()],
-        f"{schema}, _centre array<double>, _scale array<double>, _axes array<array<double>>",
-    )
-    size = sum(8 * len(fit.centre) * (len(fit.outputs) + 2) for fit in projections.values())
-    projected: Column = F.expr(_projection_sql("_centre", "_scale", "_axes"))
-    return (
-        rows.join(broadcast_if_small(parameters, size), list(by), "left")
-        .withColumn("features", projected)
-        .select(*rows.columns)
+    """Transform each ``by`` group with its own projection. A group without one gets null.
+
+    The product runs on Arrow batches: as SQL it is too long to compile, and as nested array
+    functions it is interpreted and ten times slower.
+    """
+    ship_package(rows.sparkSession.sparkContext)
+    fits = list(projections.values())
+    members = (
+        F.when(reduce(and_, map(eq, map(F.col, by), key), F.lit(True)), number)
+        for number, key in enumerate(projections)
     )
 
+    @F.arrow_udf("array<double>")
+    def project(features: pa.Array, fit_numbers: pa.Array) -> pa.Array:
+        inputs, numbers = matrix_of(features), values_of(fit_numbers)
+        widths = np.array([*(len(fit.outputs) for fit in fits), 0])
+        offsets = np.concatenate([[0], widths[numbers].cumsum()]).astype(np.int32)
+        values = np.empty(offsets[-1])
+        for number in np.unique(numbers[numbers >= 0]):
+            own = numbers == number
+            places = offsets[:-1][own, None] + np.arange(widths[number])
+            values[places] = fits[number].apply(inputs[own])
+        return pa.ListArray.from_arrays(offsets, values, mask=pa.array(numbers < 0))
+
+    return rows.withColumn("features", project("features", F.coalesce(*members, F.lit(-1))))
+
 
 def variance_report(spark: SparkSession, projection: Projection | None) -> DataFrame:
     """What each component explains. There are no rows without a fit or without any variance."""

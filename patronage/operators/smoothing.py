@@ -16,6 +16,8 @@ ALPHAS = (0.5, 0.9)
 
 # A weight at which even a total of 1e12 moves a mean by no more than 1e-12.
 VANISHING_WEIGHT = 1e-24
+# The smallest weight by which a value can be divided without overflow.
+SMALLEST_SCALE = 1e-280
 
 
 def alpha_tag(alpha: float) -> str:
@@ -60,42 +62,40 @@ def exponential_means(
     value: str,
     alphas: Sequence[float] = ALPHAS,
 ) -> DataFrame:
-    """Add ``ewma<alpha>``: the mean so far, in which the row i places back weighs (1 - alpha)^i."""
+    """Add ``ewma<alpha>``: the mean so far, in which the row i places back weighs (1 - alpha)^i.
 
-    def add_means(rows: DataFrame, partition: list[str]) -> DataFrame:
-        history = Window.partitionBy(*partition).orderBy(*order)
-        rows = rows.withColumn("_position", F.row_number().over(history) - 1)
-        for alpha in alphas:
-            rows = _add_exponential_mean(rows, partition, value, alpha)
-        return rows.drop("_position")
-
-    return groups.trailing(series, keys, order, max(map(memory, alphas)), add_means)
-
-
-def _add_exponential_mean(
-    rows: DataFrame, partition: Sequence[str], value: str, alpha: float
-) -> DataFrame:
-    """One exponential mean at a constant cost per row.
-
-    Scaling row i by decay^-i turns the weighted sum into a plain running sum, but overflows on a
-    long history. So the scaling restarts in every block of ``memory`` rows, and each row adds the
-    closing sum of the block before. Older blocks have no weight left.
+    Scaling row i by (1 - alpha)^-i turns the weighted sum into a plain running sum, but overflows
+    on a long history. So the scaling restarts in every block of ``memory`` rows, and each row adds
+    the closing sum of the block before. Older blocks have no weight left.
     """
-    decay, size = 1 - alpha, memory(alpha)
+    size = max(map(memory, alphas))
+    if (1 - max(alphas)) ** size < SMALLEST_SCALE:
+        raise ValueError(f"the smoothing factors {alphas} are too far apart for one call")
+    decays = {f"ewma{alpha_tag(alpha)}": 1 - alpha for alpha in alphas}
     position = F.col("_position")
     offset = position % size
-    block = (
-        Window.partitionBy(*partition, F.floor(position / size))
-        .orderBy(position)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    fade = F.pow(decay, offset)
-    rows = rows.withColumn("_sum", F.sum(F.col(value).cast("double") / fade).over(block) * fade)
-
-    earlier = (
-        Window.partitionBy(*partition).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    closing = F.last(F.when(offset == size - 1, F.col("_sum")), ignorenulls=True).over(earlier)
-    weighted = F.col("_sum") + F.coalesce(closing, F.lit(0.0)) * fade * decay
-    weights = (1 - F.pow(decay, position + 1)) / (1 - decay)
-    return rows.withColumn(f"ewma{alpha_tag(alpha)}", weighted / weights).drop("_sum")
+
+    def add_means(rows: DataFrame, partition: list[str]) -> DataFrame:
+        history = Window.partitionBy(*partition)
+        block = Window.partitionBy(*partition, "_block").orderBy(position)
+        so_far = block.rowsBetween(Window.unboundedPreceding, 0)
+        earlier = history.orderBy("_block", position).rowsBetween(Window.unboundedPreceding, -1)
+
+        def sum_in_block(decay: float) -> Column:
+            fade = F.pow(decay, offset)
+            return F.sum(F.col(value).cast("double") / fade).over(so_far) * fade
+
+        def mean(in_block: Column, decay: float) -> Column:
+            closing = F.last(F.when(offset == size - 1, in_block), ignorenulls=True).over(earlier)
+            weighted = in_block + F.coalesce(closing, F.lit(0.0)) * F.pow(decay, offset + 1)
+            return weighted / ((1 - F.pow(decay, position + 1)) / (1 - decay))
+
+        return (
+            rows.withColumn("_position", F.row_number().over(history.orderBy(*order)) - 1)
+            .withColumn("_block", F.floor(position / size))
+            .withColumns({name: sum_in_block(decay) for name, decay in decays.items()})
+            .withColumns({name: mean(F.col(name), decay) for name, decay in decays.items()})
+            .drop("_position", "_block")
+        )
+
+    return groups.trailing(series, keys, order, size, add_means)

@@ -2,6 +2,9 @@
 
 Spark's own ``median`` and ``mode`` keep a group's values in the memory of one task. Here the values
 are counted first, and all statistics come from those counts and one running total over them.
+
+A series comes in as *aged* rows, as ``Groups.aged`` and ``gap_runs`` give them: a row stands for
+``copies`` equal values in a row, the newest of which is the ``age``-th from the end.
 """
 
 from __future__ import annotations
@@ -10,8 +13,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from patronage.functions.numeric import sql_double
+from patronage.functions.numeric import quoted, sql_double
 from patronage.operators.ordering import Groups, HeavyKeys
 from patronage.operators.smoothing import ALPHAS, PERIODS, alpha_tag, memory
 from patronage.sources.scratch import pin
@@ -27,41 +31,57 @@ def _value_at(rank: str) -> str:
 
 # Aggregates over the counted values of a group. A constant series has skew 0 and kurtosis -3.
 STATISTICS = {
-    "mean": "double(max(total)) / max(size)",
-    "median": f"double({_value_at('(size + 1) div 2')} + {_value_at('size div 2 + 1')}) / 2",
+    "mean": "max(total) / max(size)",
+    "median": f"({_value_at('(size + 1) div 2')} + {_value_at('size div 2 + 1')}) / 2",
     "std": "sqrt(try_divide(sum(copies * deviation * deviation), max(size) - 1))",
-    "min": "double(min(value))",
-    "max": "double(max(value))",
-    "sum": "double(max(total))",
+    "min": "min(value)",
+    "max": "max(value)",
+    "sum": "max(total)",
     "skew": f"if(count(*) = 1, 0, {_moment(3)} / pow({_moment(2)}, 1.5))",
     "kurtosis": f"if(count(*) = 1, 0, {_moment(4)} / pow({_moment(2)}, 2)) - 3",
-    "mode": "double(min(if(copies = most_copies, value, NULL)))",
+    "mode": "min(if(copies = most_copies, value, NULL))",
     "unique": "count(*)",
 }
+_UNITLESS = ("skew", "kurtosis", "unique")
+
+
+def _in_smallest_units(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
+    """Put a column into ``value`` as doubles, decimals as whole cents or the like, and say the factor.
+
+    Whole numbers add up exactly in doubles, and several times faster than wide decimals do.
+    """
+    kind, number = rows.schema[value].dataType, f"double({quoted(value)})"
+    if not isinstance(kind, DecimalType):
+        return rows.withColumn("value", F.expr(number)), 1
+    factor = 10**kind.scale
+    return rows.withColumn("value", F.expr(f"rint({number} * {sql_double(factor)})")), factor
 
 
 def _summarise(
     counted: DataFrame,
     groups: Groups,
     keys: Sequence[str],
+    factor: int,
     suffix: str,
-    extra: Mapping[str, str] | None = None,
+    aggregates: Mapping[str, str],
 ) -> DataFrame:
-    """Reduce rows of ``value`` and ``copies`` to ``STATISTICS`` and ``extra`` aggregates."""
+    """Reduce rows of a distinct ``value`` and its ``copies`` to ``aggregates``."""
     copies = F.col("copies")
     totals = {
         "size": (F.sum, copies),
-        "total": (F.sum, F.col("value") * copies),
+        "total": (F.sum, F.expr("value * copies")),
         "most_copies": (F.max, copies),
     }
-    # Subtracting before dividing keeps the deviations of decimals and integers exact.
-    deviation = F.expr("double(value * size - total) / size")
-    aggregates = {**STATISTICS, **(extra or {})}
+    results = (
+        f"({sql}){'' if name in _UNITLESS else f' / {sql_double(factor)}'} AS {name}_{suffix}"
+        for name, sql in aggregates.items()
+    )
     return (
         groups.running(counted, keys, ["value"], {"upto": copies}, totals)
-        .withColumn("deviation", deviation)
+        # Subtracting before dividing keeps the deviations of whole numbers exact.
+        .withColumn("deviation", F.expr("(value * size - total) / size"))
         .groupBy(*keys)
-        .agg(*(F.expr(f"{sql} AS {name}_{suffix}") for name, sql in aggregates.items()))
+        .agg(*map(F.expr, results))
     )
 
 
@@ -70,35 +90,38 @@ def summary_statistics(rows: DataFrame, keys: Sequence[str], value: str, suffix:
 
     Rows that lack a key or the value are ignored. The input is read once.
     """
-    present = rows.select(*keys, F.col(value).alias("value")).dropna()
+    present, factor = _in_smallest_units(rows.select(*keys, value).dropna(), value)
     counted = pin(present.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
     return HeavyKeys.find(counted, keys).apply(
-        counted, lambda part, groups: _summarise(part, groups, keys, suffix)
+        counted, lambda part, groups: _summarise(part, groups, keys, factor, suffix, STATISTICS)
     )
 
 
-def _last_rows_weight(period: int) -> str:
-    return f"if(age <= {period}, 1, 0)"
+def _last_values_weight(period: int) -> str:
+    return f"if(age <= {period}, least({period + 1} - age, greatest(copies, 1)), 0)"
 
 
 def _fading_weight(alpha: float) -> str:
-    return f"if(age <= {memory(alpha)}, pow({sql_double(1 - alpha)}, age - 1), 0)"
+    decay = sql_double(1 - alpha)
+    run = f"(1 - pow({decay}, greatest(copies, 1))) / (1 - {decay})"
+    return f"if(age <= {memory(alpha)}, pow({decay}, age - 1) * ({run}), 0)"
 
 
 def _weighted_mean(weight: str, at_least: int = 1) -> str:
-    return f"if(sum({weight}) >= {at_least}, double(sum(value * {weight})) / sum({weight}), NULL)"
+    return f"if(sum({weight}) >= {at_least}, sum(value * {weight}) / sum({weight}), NULL)"
 
 
 def _levels(smooth: bool) -> dict[str, tuple[str, int]]:
-    """For each closing level, a row's weight by its age and the weight that the level needs."""
+    """For each closing level, a row's weight by its age and the total weight that the level needs."""
     exponential = {
-        f"ewma{alpha_tag(alpha)}": (_fading_weight(alpha) if smooth else _last_rows_weight(1), 1)
+        f"ewma{alpha_tag(alpha)}": (_fading_weight(alpha) if smooth else _last_values_weight(1), 1)
         for alpha in ALPHAS
     }
-    return exponential | {f"ma{period}": (_last_rows_weight(period), period) for period in PERIODS}
+    return exponential | {f"ma{size}": (_last_values_weight(size), size) for size in PERIODS}
 
 
-def _depth(smooth: bool) -> int:
+def ages_needed(smooth: bool) -> int:
+    """How many of a series' newest values must carry their age."""
     return max(*PERIODS, *map(memory, ALPHAS)) if smooth else max(PERIODS)
 
 
@@ -108,41 +131,32 @@ def profile_columns(value: str) -> list[str]:
 
 
 def series_profile(
-    series: DataFrame,
-    groups: Groups,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    smooth: bool = False,
+    aged: DataFrame, groups: Groups, keys: Sequence[str], value: str, smooth: bool = False
 ) -> DataFrame:
     """Fourteen features per key: the ten statistics, two exponential and two moving means.
 
-    In the standard feature set both ``ewma`` columns hold the last value as it is, and models in
-    use were fitted on that. ``smooth`` makes them true exponential means.
+    In the standard feature set both ``ewma`` columns hold the last value as it is. ``smooth`` makes
+    them true exponential means.
     """
     levels = _levels(smooth)
-    aged = groups.aged(
-        series.select(*keys, *order, F.col(value).alias("value")), keys, order, _depth(smooth)
-    )
-    counted = aged.groupBy(*keys, "value").agg(
+    values, factor = _in_smallest_units(aged, value)
+    counted = values.groupBy(*keys, "value").agg(
         F.expr("sum(copies) AS copies"),
         *(F.expr(f"sum({weight}) AS {name}") for name, (weight, _) in levels.items()),
     )
     means = {name: _weighted_mean(name, needed) for name, (_, needed) in levels.items()}
-    return _summarise(counted, groups, keys, value, means)
+    return _summarise(counted, groups, keys, factor, value, STATISTICS | means)
 
 
-def closing_levels(
-    series: DataFrame, groups: Groups, keys: Sequence[str], order: Sequence[str], value: str
-) -> DataFrame:
+def closing_levels(aged: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The length of each series, its last value, and its moving and smoothed means at the end."""
-    columns = {
-        "points": "sum(copies)",
-        "latest": _weighted_mean(_last_rows_weight(1)),
-        **{f"ma{period}": _weighted_mean(_last_rows_weight(period), period) for period in PERIODS},
+    means = {
+        "latest": _weighted_mean(_last_values_weight(1)),
+        **{f"ma{size}": _weighted_mean(_last_values_weight(size), size) for size in PERIODS},
         **{f"smoothed{alpha_tag(a)}": _weighted_mean(_fading_weight(a)) for a in ALPHAS},
     }
-    aged = groups.aged(
-        series.select(*keys, *order, F.col(value).alias("value")), keys, order, _depth(smooth=True)
+    values, factor = _in_smallest_units(aged, value)
+    return values.groupBy(*keys).agg(
+        F.expr("sum(copies) AS points"),
+        *(F.expr(f"{sql} / {sql_double(factor)} AS {name}") for name, sql in means.items()),
     )
-    return aged.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))

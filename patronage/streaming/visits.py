@@ -12,6 +12,7 @@ from patronage.operators.baskets import (
     distinct_baskets,
     heavy_customers,
     till_log,
+    visit_rank,
     with_previous_visit,
 )
 from patronage.sources.store import PartitionedTable
@@ -57,7 +58,7 @@ class VisitGaps(RevisingJob):
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         """The batch's visits that are new, or come before the stored visit of their basket id."""
-        rank = F.struct("transaction_date", "customer_no")
+        rank = visit_rank()
         stored = self.visits.read().select("basket_id", rank.alias("stored"))
         return (
             stored.join(distinct_baskets(batch), "basket_id", "right")
