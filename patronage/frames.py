@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 BROADCAST_BYTES = 32 << 20
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few rows, such as model parameters, that needs no Python worker to read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
@@ -41,6 +43,12 @@ def numbered_columns(frame: DataFrame, prefix: str) -> list[str]:
     return list(takewhile(frame.columns.__contains__, (f"{prefix}{i}" for i in count(1))))
 
 
+def aggregate(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Group by columns or SQL expressions, and compute the named SQL aggregates."""
+    named = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+    return frame.groupBy(*map(F.expr, keys)).agg(*named)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

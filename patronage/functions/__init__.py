@@ -1 +1 @@
-"""Column expressions shared by the operators."""
+"""Expressions shared by the operators, all made of Spark's built-in functions."""

@@ -1,44 +1,44 @@
-"""Calendar arithmetic on local clock times. No result depends on the session time zone."""
+"""Calendar arithmetic on local clock times. No result depends on the session time zone.
+
+The functions take column names or SQL expressions and give SQL, for ``selectExpr`` and ``where``.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
-def clock_time(moment: datetime | None) -> Column:
+def sql_time(moment: datetime | None) -> str:
     """A zoneless timestamp literal; ``lit`` would attach the session time zone."""
-    return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "cast(NULL AS timestamp_ntz)"
 
 
-def shift_months(time: Column, months: int | Column) -> Column:
+def shift_months(time: str, months: int | str) -> str:
     """Add calendar months, keeping the time of day and clamping to the end of the month."""
-    return time + F.make_ym_interval(F.lit(0), F.lit(months))
+    return f"({time} + make_ym_interval(0, {months}))"
 
 
-def elapsed_days(start: Column, end: Column) -> Column:
+def elapsed_days(start: str, end: str) -> str:
     """Whole 24-hour periods from ``start`` to ``end``; ``datediff`` would count midnights."""
-    return F.extract(F.lit("DAY"), end - start).cast("bigint")
+    return f"bigint(extract(DAY FROM ({end}) - ({start})))"
 
 
-def month_start(time: Column | str) -> Column:
+def month_start(time: str) -> str:
     """The first day of the calendar month."""
-    return F.trunc(F.to_date(time), "month")
+    return f"trunc(date({time}), 'month')"
 
 
-def week_start(time: Column | str) -> Column:
+def week_start(time: str) -> str:
     """The Monday of the week."""
-    return F.trunc(F.to_date(time), "week")
+    return f"trunc(date({time}), 'week')"
 
 
-def calendar_months(start: Column, end: Column) -> Column:
+def calendar_months(start: str, end: str) -> str:
     """Month boundaries crossed from ``start`` to ``end``."""
-    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+    return f"((year({end}) - year({start})) * 12 + month({end}) - month({start}))"
 
 
-def months_back(time: Column, latest: Column) -> Column:
+def months_back(time: str, latest: str) -> str:
     """The k for which ``time`` is after ``latest`` minus k + 1 months and not after minus k."""
     apart = calendar_months(time, latest)
-    return apart - (time > shift_months(latest, -apart)).cast("int")
+    return f"({apart} - int({time} > {shift_months(latest, f'-{apart}')}))"

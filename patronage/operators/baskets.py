@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from patronage.config import Roles
+from patronage.frames import aggregate
 from patronage.functions.dates import elapsed_days
+from patronage.functions.money import Money
 from patronage.functions.numeric import quoted
 from patronage.operators.ordering import Groups, HeavyKeys
 
@@ -22,19 +24,19 @@ LOG_ROLES = Roles("customer_no", "transaction_date", "basket_id", "item_net_amou
 BASKET_KEY = ("customer_no", "transaction_date", "basket_id")
 TIME_ORDER = ("transaction_date", "basket_id")
 
-# The sum of a group's line amounts, to which missing amounts add nothing.
-SPEND = "coalesce(sum(item_net_amount), 0)"
+# Of the lines of a basket id, the one that is lowest in this order gives the visit.
+VISIT_RANK = "struct(transaction_date, customer_no)"
 
 
 def till_log(lines: DataFrame, roles: Roles = LOG_ROLES, carry: Sequence[str] = ()) -> DataFrame:
     """The log that all operators take: lines with a customer, a time and a basket id.
 
     The four role columns get their standard names, and ``carry`` names further columns to keep.
-    Ids may be of any type. Decimal amounts give exact sums; a NaN amount counts as missing.
+    Ids may be of any type. Decimal amounts give exact sums; NaN and infinity count as missing.
     """
     amount = quoted(roles.amount)
     if isinstance(lines.schema[roles.amount].dataType, (DoubleType, FloatType)):
-        amount = f"nanvl({amount}, NULL)"
+        amount = f"if(abs({amount}) < double('inf'), {amount}, NULL)"
     return lines.selectExpr(
         f"{quoted(roles.customer)} AS customer_no",
         f"cast({quoted(roles.date)} AS timestamp_ntz) AS transaction_date",
@@ -49,40 +51,39 @@ def heavy_customers(log: DataFrame) -> HeavyKeys:
     return HeavyKeys.find(log, ["customer_no"])
 
 
-def basket_totals(log: DataFrame) -> DataFrame:
-    """One row per customer, time and basket id, with the sum of its lines in ``basket``."""
-    return log.groupBy(*BASKET_KEY).agg(F.expr(f"{SPEND} AS basket"))
-
+def basket_units(log: DataFrame) -> DataFrame:
+    """``basket_totals`` in the log's smallest units, for exact arithmetic on the totals."""
+    return aggregate(log, BASKET_KEY, basket=Money.of(log).sum_units())
 
-def one_line_per_basket(log: DataFrame) -> DataFrame:
-    """A shorter log that gives the same features and labels, for jobs that read it many times."""
-    return basket_totals(log).withColumnRenamed("basket", "item_net_amount")
 
-
-def visit_rank() -> Column:
-    """Of the lines of a basket id, the one that is lowest in this order gives the visit."""
-    return F.struct("transaction_date", "customer_no")
+def basket_totals(log: DataFrame) -> DataFrame:
+    """One row per customer, time and basket id, with the sum of its lines in ``basket``."""
+    return aggregate(log, BASKET_KEY, basket=Money.of(log).sum())
 
 
 def distinct_baskets(log: DataFrame) -> DataFrame:
     """One visit per basket id: its earliest line, that of the smallest customer on ties."""
-    visits = log.groupBy("basket_id").agg(F.min(visit_rank()).alias("visit"))
+    visits = aggregate(log, ["basket_id"], visit=f"min({VISIT_RANK})")
     return visits.select("basket_id", "visit.customer_no", "visit.transaction_date")
 
 
-def distinct_baskets_in_sets(log: DataFrame, sets: Mapping[str, Column]) -> DataFrame:
-    """``distinct_baskets`` of the lines in each of some overlapping sets, from one shuffle."""
-    earliest = (
-        F.struct(F.lit(name).alias("set_name"), F.min(F.when(member, visit_rank())).alias("visit"))
-        for name, member in sets.items()
-    )
-    return (
-        log.groupBy("basket_id")
-        .agg(F.array(*earliest).alias("visits"))
-        .select("basket_id", F.inline("visits"))
+def distinct_baskets_within(
+    log: DataFrame, windows: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """The visits of several overlapping windows, each as if it were the whole log, in one shuffle.
+
+    A visit that windows share is listed once. Also returns, for each window, the predicate that
+    picks its visits.
+    """
+    earliest = ", ".join(f"min(if({inside}, {VISIT_RANK}, NULL))" for inside in windows.values())
+    flags = (f"visit <=> visits[{at}] AS in_{name}" for at, name in enumerate(windows))
+    visits = (
+        aggregate(log, ["basket_id"], visits=f"array({earliest})")
+        .selectExpr("visits", "explode(array_distinct(visits)) AS visit")
         .where("visit IS NOT NULL")
-        .select("set_name", "basket_id", "visit.customer_no", "visit.transaction_date")
+        .selectExpr("visit.*", *flags)
     )
+    return visits, {name: f"in_{name}" for name in windows}
 
 
 def with_previous_visit(visits: DataFrame, groups: Groups) -> DataFrame:
@@ -93,9 +94,7 @@ def with_previous_visit(visits: DataFrame, groups: Groups) -> DataFrame:
         return rows.withColumn("previous_visit", F.lag("transaction_date").over(history))
 
     linked = groups.trailing(visits, ["customer_no"], TIME_ORDER, 1, look_back)
-    return linked.withColumn(
-        "visits", elapsed_days(F.col("previous_visit"), F.col("transaction_date"))
-    )
+    return linked.withColumn("visits", F.expr(elapsed_days("previous_visit", "transaction_date")))
 
 
 def visit_gaps(log: DataFrame) -> DataFrame:
@@ -104,53 +103,26 @@ def visit_gaps(log: DataFrame) -> DataFrame:
     return linked.where("previous_visit IS NOT NULL")
 
 
-def gap_runs(visits: DataFrame, heavy: HeavyKeys, by: Sequence[str] = ()) -> DataFrame:
-    """Each customer's series of visit gaps as runs: ``copies`` gaps of ``visits`` days in a row.
-
-    ``age`` is the place of a run's newest gap from the end. All gaps within one day are 0, so a
-    heavy customer's visits are first counted per day, which leaves at most two runs for each day.
-    A customer has a separate series for each value of the ``by`` columns.
-    """
-    keys = ["customer_no", *by]
-
-    def per_day(rows: DataFrame) -> DataFrame:
-        days = rows.groupBy(*keys, F.to_date("first").alias("day"))
-        bounds = F.min("first").alias("first"), F.max("last").alias("last")
-        return days.agg(*bounds, F.sum("size").alias("size")).drop("day")
-
-    single = visits.selectExpr(
-        *keys, "transaction_date AS first", "transaction_date AS last", "1L AS size"
-    )
-    backwards = Window.partitionBy(*keys).orderBy(F.desc("first"))
-    bursts = heavy.condense(single, per_day).withColumns(
-        {
-            "gap": elapsed_days(F.lead("last").over(backwards), F.col("first")),
-            "oldest": F.sum("size").over(backwards.rowsBetween(Window.unboundedPreceding, 0)),
-        }
-    )
-    runs = "stack(2, gap, 1L, oldest, 0L, size - 1, oldest - size + 1) AS (visits, copies, age)"
-    return bursts.selectExpr(*keys, runs).where("visits IS NOT NULL AND copies > 0")
-
-
 def basket_conflicts(log: DataFrame) -> DataFrame:
     """The basket ids that span several customers or times, with the customer who gets the visit."""
-    per_customer = log.groupBy("basket_id", "customer_no").agg(
-        F.count_distinct("transaction_date").alias("times"),
-        F.count("*").alias("line_count"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"),
-        F.expr(f"{SPEND} AS amount"),
-    )
-    return (
-        per_customer.groupBy("basket_id")
-        .agg(
-            F.sum("times").alias("combinations"),
-            F.count("*").alias("customers"),
-            F.sum("line_count").alias("line_count"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.min(F.struct("first_date", "customer_no"))["customer_no"].alias("owner_no"),
-            F.sum("amount").cast("double").alias("amount"),
-        )
-        .where("combinations > 1")
+    money = Money.of(log)
+    per_customer = aggregate(
+        log,
+        ["basket_id", "customer_no"],
+        times="count(DISTINCT transaction_date)",
+        line_count="count(*)",
+        first_date="min(transaction_date)",
+        last_date="max(transaction_date)",
+        units=money.sum_units(),
     )
+    return aggregate(
+        per_customer,
+        ["basket_id"],
+        combinations="sum(times)",
+        customers="count(*)",
+        line_count="sum(line_count)",
+        first_date="min(first_date)",
+        last_date="max(last_date)",
+        owner_no="min(struct(first_date, customer_no)).customer_no",
+        amount=money.amount("sum(units)"),
+    ).where("combinations > 1")

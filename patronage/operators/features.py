@@ -2,46 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from patronage.config import Setting
-from patronage.operators.baskets import (
-    SPEND,
-    TIME_ORDER,
-    basket_totals,
-    distinct_baskets,
-    distinct_baskets_in_sets,
-    gap_runs,
-    heavy_customers,
-)
-from patronage.operators.labels import label_table
-from patronage.operators.ordering import Groups, HeavyKeys, WholeGroups
-from patronage.operators.periods import Span, Windows, in_sets
+from patronage.frames import aggregate, union_all
+from patronage.functions.money import Money
+from patronage.operators.baskets import distinct_baskets, heavy_customers
+from patronage.operators.labels import still_active
+from patronage.operators.ordering import HeavyKeys
+from patronage.operators.periods import Span, Windows, per_window, with_setting_names
+from patronage.operators.series import SERIES_KEY, BasketSeries, GapSeries
 from patronage.operators.smoothing import PERIODS
-from patronage.operators.statistics import (
-    ages_needed,
-    closing_levels,
-    profile_columns,
-    series_profile,
-)
 
-SET_KEY = ("set_name", "customer_no")
-BEHAVIOUR_COLUMNS = (*profile_columns("basket"), *profile_columns("visits"))
+BEHAVIOUR_COLUMNS = (*BasketSeries.profile_columns(), *GapSeries.profile_columns())
 
-# The longest moving average needs that many gaps, and so one visit more.
-MIN_VISITS = max(PERIODS) + 1
+# Every feature has a value once the longest moving average has; that many gaps take one visit more.
+MIN_POINTS = max(PERIODS)
+MIN_VISITS = MIN_POINTS + 1
 
+_WHOLE_LOG = {"all": "true"}
 
-def lagged_columns(lag: int) -> tuple[str, str]:
-    """The names of the basket count and the spend of the last ``lag`` months."""
-    return f"events_lag{lag}", f"amount_lag{lag}"
 
+def lagged_columns(lag: int | None) -> tuple[str, str]:
+    """The names of the basket count and the spend of the last ``lag`` months, or of any lag."""
+    return f"events_lag{lag or ''}", f"amount_lag{lag or ''}"
 
-def feature_columns(lag: int = 1) -> list[str]:
+
+def feature_columns(lag: int | None = 1) -> list[str]:
     """The 30 feature columns of ``model_sets``, in order."""
     return [*BEHAVIOUR_COLUMNS, *lagged_columns(lag)]
 
@@ -60,120 +50,164 @@ def merge_features(
     return merged.fillna(0, added) if keep_unmatched else merged
 
 
-def _basket_profile(
-    baskets: DataFrame, keys: Sequence[str], heavy: HeavyKeys, smooth: bool
-) -> DataFrame:
-    def profile(rows: DataFrame, groups: Groups) -> DataFrame:
-        aged = groups.aged(rows, keys, TIME_ORDER, ages_needed(smooth))
-        return series_profile(aged, groups, keys, "basket", smooth)
-
-    return heavy.apply(baskets, profile)
-
-
 def basket_profile(
     log: DataFrame, smooth: bool = False, heavy: HeavyKeys | None = None
 ) -> DataFrame:
     """The 14 features of each customer's basket totals."""
-    heavy = heavy or heavy_customers(log)
-    return _basket_profile(basket_totals(log), ["customer_no"], heavy, smooth)
+    series = BasketSeries(log, _WHOLE_LOG, heavy or heavy_customers(log))
+    return series.profile(smooth).drop("window_name")
 
 
 def _behaviour(
-    baskets: DataFrame, visits: DataFrame, by: Sequence[str], heavy: HeavyKeys, smooth: bool
+    log: DataFrame, windows: Mapping[str, str], heavy: HeavyKeys, smooth: bool, min_points: int
 ) -> DataFrame:
-    # The customer comes first because Spark sorts fastest on a leading column that tells rows apart.
-    keys = ["customer_no", *by]
-    spend = _basket_profile(baskets, keys, heavy, smooth)
-    gaps = series_profile(gap_runs(visits, heavy, by), WholeGroups(), keys, "visits", smooth)
-    return merge_features([spend, gaps], [*by, "customer_no"])
+    spend, gaps = (
+        series(log, windows, heavy).profile(smooth, min_points)
+        for series in (BasketSeries, GapSeries)
+    )
+    # Both sides grow with the customers, and neither should wait for a broadcast of the other.
+    return merge_features([spend, gaps.hint("merge")], SERIES_KEY)
 
 
 def behaviour_features(log: DataFrame, smooth: bool = False) -> DataFrame:
     """The 14 basket and 14 visit-gap features of every customer who came more than once."""
-    return _behaviour(basket_totals(log), distinct_baskets(log), [], heavy_customers(log), smooth)
+    return _behaviour(log, _WHOLE_LOG, heavy_customers(log), smooth, 1).drop("window_name")
 
 
-def train_predict_features(
-    log: DataFrame, windows: Windows, smooth: bool = False, heavy: HeavyKeys | None = None
-) -> DataFrame:
+def train_predict_features(log: DataFrame, windows: Windows, smooth: bool = False) -> DataFrame:
     """The behaviour features within the train and predict windows, for complete customers only."""
-    sets = {"train": windows.in_train, "predict": windows.in_predict}
-    baskets = in_sets(basket_totals(log), sets)
-    visits = distinct_baskets_in_sets(log, sets)
-    features = _behaviour(baskets, visits, ["set_name"], heavy or heavy_customers(log), smooth)
-    return features.dropna()
+    features = _behaviour(log, windows.history, heavy_customers(log), smooth, MIN_POINTS)
+    return features.selectExpr("window_name AS set_name", "customer_no", *BEHAVIOUR_COLUMNS)
 
 
 def lagged_features(log: DataFrame, windows: Windows) -> DataFrame:
     """Distinct baskets and spend per customer in each lag window. Idle customers have no row."""
     events, amount = lagged_columns(windows.lag)
-    recent = in_sets(log, {"train": windows.in_train_lag, "predict": windows.in_predict_lag})
-    return (
-        recent.groupBy("customer_no", "set_name")
-        .agg(F.count_distinct("basket_id").alias(events), F.expr(f"double({SPEND}) AS {amount}"))
-        .select(*SET_KEY, events, amount)
+    return aggregate(
+        per_window(log, windows.recent, "set_name"),
+        ["set_name", "customer_no"],
+        **{events: "count(DISTINCT basket_id)", amount: Money.of(log).sum()},
     )
 
 
-def assemble_sets(
-    behaviour: DataFrame, log: DataFrame, windows: Windows, setting: Setting
-) -> DataFrame:
-    """Add recent activity to the rows of ``train_predict_features``, and labels to train rows."""
-    features = merge_features(
-        [behaviour, lagged_features(log, windows)], SET_KEY, setting.keep_idle
+def _window_name(setting: Setting, set_name: str) -> str:
+    """Settings whose behaviour features are the same get the same name for a set's window."""
+    return f"{set_name}{setting.months}{'s' if setting.smooth else ''}"
+
+
+def _recent_activity(log: DataFrame, settings: Sequence[Setting], span: Span) -> DataFrame:
+    """Each customer's last purchase, baskets per lag window, and spend per lag and label window."""
+    lags, labels = {}, {}
+    for setting in settings:
+        windows = Windows(span, setting.months, setting.lag)
+        labels[f"label{setting.months}"] = windows.in_label
+        for set_name, inside in windows.recent.items():
+            lags[f"{set_name}{setting.months}_{setting.lag}"] = inside
+    if not any(setting.keep_idle for setting in settings):
+        log = log.where(" OR ".join((lags | labels).values()))
+
+    money = Money.of(log)
+    baskets = aggregate(
+        log,
+        ["customer_no", f"if({' OR '.join(lags.values())}, basket_id, NULL) AS counted_basket"],
+        last_day="max(transaction_date)",
+        **{f"in_{name}": f"bool_or({inside})" for name, inside in lags.items()},
+        **{name: money.sum_units(inside) for name, inside in (lags | labels).items()},
+    )
+    return aggregate(
+        baskets,
+        ["customer_no"],
+        last_day="max(last_day)",
+        **{f"baskets_{name}": f"count_if(in_{name})" for name in lags},
+        **{f"spend_{name}": money.amount(f"sum({name})") for name in lags | labels},
     )
-    # Keyed like the features, so that the join needs no further shuffle of the wide side.
-    labels = label_table(log, windows, setting.churn_days).select(
-        F.explode(F.array(F.lit("train"))).alias("set_name"), "customer_no", "churn", "clv"
+
+
+def _lags_and_labels(log: DataFrame, settings: Sequence[Setting], span: Span) -> DataFrame:
+    """The lagged features and labels of each setting and set, for the customers that it admits."""
+
+    def describe(number: int, setting: Setting, set_name: str) -> str:
+        lag, labelled = f"{set_name}{setting.months}_{setting.lag}", set_name == "train"
+        active = still_active("last_day", span.end, setting.churn_days)
+        unlabelled = f"{labelled} AND last_day <= {span.before_end(setting.months)}"
+        return f"""struct(
+            {number} AS setting_no,
+            '{set_name}' AS set_name,
+            '{_window_name(setting, set_name)}' AS window_name,
+            baskets_{lag} AS events_lag,
+            spend_{lag} AS amount_lag,
+            if({labelled}, int({active}), NULL) AS churn,
+            if({labelled}, spend_label{setting.months}, NULL) AS clv,
+            {setting.keep_idle} OR NOT (baskets_{lag} = 0 OR {unlabelled}) AS admitted
+        )"""
+
+    rows = ", ".join(
+        describe(number, setting, set_name)
+        for number, setting in enumerate(settings)
+        for set_name in ("train", "predict")
     )
-    sets = features.join(labels, list(SET_KEY), "left")
-    if not setting.keep_idle:
-        return sets.where("set_name = 'predict' OR churn IS NOT NULL")
-    lapsed = F.when(F.col("set_name") == "train", 0)
-    return sets.withColumns({label: F.coalesce(label, lapsed) for label in ("churn", "clv")})
+    customers = _recent_activity(log, settings, span)
+    return customers.selectExpr("customer_no", f"inline(array({rows}))").where("admitted")
+
+
+def model_sets_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    """The ``model_sets`` of several settings, all from the same scans and shuffles.
+
+    Rows start with their ``setting_name``. The names of the lagged features have no number.
+    """
+    span, heavy = Span.of(log), heavy_customers(log)
+
+    def behaviour(smooth: bool) -> DataFrame:
+        histories = {
+            _window_name(setting, set_name): inside
+            for setting in settings
+            for set_name, inside in Windows(span, setting.months).history.items()
+            if setting.smooth == smooth
+        }
+        return _behaviour(log, histories, heavy, smooth, MIN_POINTS)
+
+    features = union_all(map(behaviour, {setting.smooth for setting in settings}))
+    activity = _lags_and_labels(log, settings, span).hint("merge")
+    sets = merge_features([features, activity], SERIES_KEY).selectExpr(
+        "setting_no", "set_name", "customer_no", *feature_columns(lag=None), "churn", "clv"
+    )
+    return with_setting_names(sets, settings)
 
 
 def model_sets(log: DataFrame, setting: Setting = Setting()) -> DataFrame:
-    """The labelled ``train`` set and the unlabelled ``predict`` set, with 30 features each."""
-    windows = Windows(Span.of(log), setting.months, setting.lag)
-    behaviour = train_predict_features(log, windows, setting.smooth)
-    return assemble_sets(behaviour, log, windows, setting)
+    """The labelled ``train`` set and the unlabelled ``predict`` set, with 30 features each.
+
+    A customer needs ``MIN_VISITS`` visits in the set's window. Unless the setting keeps idle
+    customers, they also need a purchase in its lag window and, for ``train``, in the label window.
+    """
+    sets = model_sets_by_setting(log, [setting]).drop("setting_name")
+    return sets.toDF("set_name", "customer_no", *feature_columns(setting.lag), "churn", "clv")
 
 
 def customer_eligibility(log: DataFrame, windows: Windows) -> DataFrame:
     """For every customer, ``kept`` or the first rule that keeps them out of the train set."""
-    presence = log.groupBy("customer_no").agg(
-        F.bool_or(windows.in_train).alias("has_history"),
-        F.bool_or(windows.in_train_lag).alias("has_recent"),
-        F.bool_or(windows.in_label).alias("has_label"),
+    presence = aggregate(
+        log,
+        ["customer_no"],
+        has_history=f"bool_or({windows.in_train})",
+        has_recent=f"bool_or({windows.in_train_lag})",
+        has_label=f"bool_or({windows.in_label})",
     )
-    visits = (
-        distinct_baskets(log.where(windows.in_train))
-        .groupBy("customer_no")
-        .agg(F.count("*").alias("train_visits"))
-    )
-    status = (
-        F.when(~F.col("has_history"), "no_history")
-        .when(F.col("train_visits") < MIN_VISITS, "few_visits")
-        .when(~F.col("has_recent"), "idle_in_lag")
-        .when(~F.col("has_label"), "no_label")
-        .otherwise("kept")
-    )
-    customers = merge_features([presence, visits], ["customer_no"], keep_unmatched=True)
-    return customers.select("customer_no", "train_visits", status.alias("status"))
+    visits = distinct_baskets(log.where(windows.in_train))
+    counts = aggregate(visits, ["customer_no"], train_visits="count(*)")
+    status = f"""CASE
+        WHEN NOT has_history THEN 'no_history'
+        WHEN train_visits < {MIN_VISITS} THEN 'few_visits'
+        WHEN NOT has_recent THEN 'idle_in_lag'
+        WHEN NOT has_label THEN 'no_label'
+        ELSE 'kept'
+    END"""
+    customers = merge_features([presence, counts], ["customer_no"], keep_unmatched=True)
+    return customers.selectExpr("customer_no", "train_visits", f"{status} AS status")
 
 
 def latest_trends(log: DataFrame) -> DataFrame:
     """The level at which each customer's ``basket`` and ``visits`` series currently stand."""
-
-    def levels(aged: DataFrame, series: str) -> DataFrame:
-        named = aged.withColumn("series_name", F.lit(series))
-        return closing_levels(named, ["customer_no", "series_name"], series)
-
-    def of_baskets(baskets: DataFrame, groups: Groups) -> DataFrame:
-        aged = groups.aged(baskets, ["customer_no"], TIME_ORDER, ages_needed(smooth=True))
-        return levels(aged, "basket")
-
     heavy = heavy_customers(log)
-    gaps = levels(gap_runs(distinct_baskets(log), heavy), "visits")
-    return heavy.apply(basket_totals(log), of_baskets).unionByName(gaps)
+    trends = (series(log, _WHOLE_LOG, heavy).trend() for series in (BasketSeries, GapSeries))
+    return union_all(trends).drop("window_name")

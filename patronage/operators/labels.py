@@ -7,27 +7,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from patronage.config import Setting
+from patronage.frames import aggregate
 from patronage.functions.dates import elapsed_days
+from patronage.functions.money import Money
 from patronage.operators.periods import Span, Windows, per_setting
 
 
-def _sum_where(condition: Column, amount: str) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0))
+def still_active(last_purchase: str, at: str, churn_days: int) -> str:
+    """Whether a customer has been idle for fewer than ``churn_days`` whole days at some time."""
+    return f"({elapsed_days(last_purchase, at)} < {churn_days})"
 
 
 def customer_status(log: DataFrame, windows: Windows, churn_days: int = 14) -> DataFrame:
     """Every customer's last purchase, idle days, active flag and spend in the label window."""
-    last_day = F.max("transaction_date")
-    idle_days = elapsed_days(last_day, windows.span.end)
-    return log.groupBy("customer_no").agg(
-        last_day.alias("last_day"),
-        idle_days.alias("last_pur"),
-        (idle_days < churn_days).cast("int").alias("churn"),
-        _sum_where(windows.in_label, "item_net_amount").cast("double").alias("clv"),
+    last_day, end = "max(transaction_date)", windows.span.end
+    return aggregate(
+        log,
+        ["customer_no"],
+        last_day=last_day,
+        last_pur=elapsed_days(last_day, end),
+        churn=f"int({still_active(last_day, end, churn_days)})",
+        clv=Money.of(log).sum(where=windows.in_label),
     )
 
 
@@ -38,28 +41,26 @@ def label_table(log: DataFrame, windows: Windows, churn_days: int = 14) -> DataF
 
 def labels_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFrame:
     """Class sizes and spend under each setting. The log is reduced to customers once for all."""
-    span = Span.of(log)
-    time = F.col("transaction_date")
-    customers = log.groupBy("customer_no").agg(
-        F.max(time).alias("last_day"),
-        elapsed_days(F.max(time), span.end).alias("idle_days"),
-        *(
-            _sum_where(time > span.before_end(months), "item_net_amount").alias(f"clv_{months}")
-            for months in sorted({setting.months for setting in settings})
-        ),
+    span, money = Span.of(log), Money.of(log)
+    horizons = sorted({setting.months for setting in settings or [Setting()]})
+    customers = aggregate(
+        log,
+        ["customer_no"],
+        last_day="max(transaction_date)",
+        **{f"clv_{months}": money.sum_units(Windows(span, months).in_label) for months in horizons},
     )
 
-    def describe(setting: Setting) -> Column:
-        present = F.col("last_day") > span.before_end(setting.months)
-        recent = F.col("idle_days") < setting.churn_days
-        active, lapsed, clv = present & recent, present & ~recent, f"clv_{setting.months}"
-        return F.struct(
-            F.lit(setting.name).alias("setting_name"),
-            F.count_if(active).alias("active_count"),
-            F.count_if(lapsed).alias("lapsed_count"),
-            F.count_if(~present).alias("absent_count"),
-            _sum_where(active, clv).cast("double").alias("active_clv"),
-            _sum_where(lapsed, clv).cast("double").alias("lapsed_clv"),
-        )
+    def describe(setting: Setting) -> list[str]:
+        present = f"last_day > {span.before_end(setting.months)}"
+        recent = still_active("last_day", span.end, setting.churn_days)
+        active, lapsed = f"{present} AND {recent}", f"{present} AND NOT {recent}"
+        spend = Money(f"clv_{setting.months}", money.factor)
+        return [
+            f"count_if({active}) AS active_count",
+            f"count_if({lapsed}) AS lapsed_count",
+            f"count_if(NOT {present}) AS absent_count",
+            f"{spend.sum(active)} AS active_clv",
+            f"{spend.sum(lapsed)} AS lapsed_clv",
+        ]
 
     return per_setting(customers, settings, describe)

@@ -6,131 +6,124 @@ no more rows per customer than the calendar has periods, however many lines the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from patronage.functions.dates import calendar_months, elapsed_days, month_start, months_back
-from patronage.operators.baskets import SPEND
+from patronage.frames import aggregate
+from patronage.functions.dates import calendar_months, month_start, months_back
+from patronage.functions.money import Money
+from patronage.operators.labels import still_active
 from patronage.operators.periods import Span
 
+# A customer's periods from the oldest to the newest, which is period 0.
+_PERIODS = "(PARTITION BY customer_no ORDER BY period DESC)"
 
-def _period(span: Span) -> Column:
-    return months_back(F.col("transaction_date"), span.end).alias("period")
+
+def _by_period(span: Span) -> list[str]:
+    return ["customer_no", f"{months_back('transaction_date', span.end)} AS period"]
 
 
 def rolling_snapshots(log: DataFrame, churn_days: int = 14) -> DataFrame:
     """At every monthly cutoff back from the end: the month's activity and next month's labels."""
     span = Span.of(log)
-    months = log.groupBy("customer_no", _period(span)).agg(
-        F.count_distinct("basket_id").alias("events"),
-        F.expr(f"double({SPEND}) AS amount"),
-        F.max("transaction_date").alias("last_day"),
+    months = aggregate(
+        log,
+        _by_period(span),
+        events_lag1="count(DISTINCT basket_id)",
+        amount_lag1=Money.of(log).sum(),
+        last_day="max(transaction_date)",
     )
-    period = F.col("period")
-    history = Window.partitionBy("customer_no").orderBy(period.desc())
-    came_back = F.lead(period).over(history) == period - 1
-    idle_days = elapsed_days(F.lead("last_day").over(history), span.before_end(period - 1))
-    return months.select(
-        period.alias("months_back"),
+    came_back = f"lead(period) OVER {_PERIODS} = period - 1"
+    next_cutoff = span.before_end("period - 1")
+    stayed = still_active(f"lead(last_day) OVER {_PERIODS}", next_cutoff, churn_days)
+    return months.selectExpr(
+        "period AS months_back",
         "customer_no",
-        span.before_end(period).alias("cutoff"),
-        F.col("events").alias("events_lag1"),
-        F.col("amount").alias("amount_lag1"),
-        F.when(came_back & (idle_days < churn_days), 1).otherwise(0).alias("churn"),
-        F.when(came_back, F.lead("amount").over(history)).otherwise(0.0).alias("clv"),
+        f"{span.before_end('period')} AS cutoff",
+        "events_lag1",
+        "amount_lag1",
+        f"if({came_back} AND {stayed}, 1, 0) AS churn",
+        f"if({came_back}, lead(amount_lag1) OVER {_PERIODS}, 0) AS clv",
     ).where("months_back >= 1")
 
 
 def status_transitions(log: DataFrame, churn_days: int = 14) -> DataFrame:
     """How many customers move between unseen, active and lapsed from one cutoff to the next."""
     span = Span.of(log)
-    history = Window.partitionBy("customer_no").orderBy(F.desc("period"))
-    months = (
-        log.groupBy("customer_no", _period(span))
-        .agg(F.max("transaction_date").alias("last_day"))
-        .withColumns(
-            {
-                "earlier_day": F.lag("last_day").over(history),
-                "next_period": F.lead("period", default=-1).over(history),
-            }
-        )
+    months = aggregate(log, _by_period(span), last_day="max(transaction_date)").selectExpr(
+        "*",
+        f"lag(last_day) OVER {_PERIODS} AS earlier_day",
+        f"lead(period, 1, -1) OVER {_PERIODS} AS next_period",
     )
     # A period's last purchase decides every check until the customer buys again.
-    checks = months.withColumn("months_back", F.explode(F.expr("sequence(period, next_period + 1)")))
-    back = F.col("months_back")
+    checks = months.selectExpr("*", "explode(sequence(period, next_period + 1)) AS months_back")
 
-    def status(last_purchase: Column, at: Column) -> Column:
-        recent = elapsed_days(last_purchase, at) < churn_days
-        return F.when(last_purchase.isNull(), "unseen").when(recent, "active").otherwise("lapsed")
+    def status(last_purchase: str, back: str) -> str:
+        active = still_active(last_purchase, span.before_end(back), churn_days)
+        return f"CASE WHEN {active} THEN 'active' WHEN NOT {active} THEN 'lapsed' ELSE 'unseen' END"
 
-    known_before = F.expr("if(months_back = period, earlier_day, last_day)")
-    return checks.groupBy(
-        back,
-        status(known_before, span.before_end(back + 1)).alias("from_status"),
-        status(F.col("last_day"), span.before_end(back)).alias("to_status"),
-        span.before_end(back).alias("checked_at"),
-    ).agg(F.count("*").alias("customers"))
+    known_before = "if(months_back = period, earlier_day, last_day)"
+    move = [
+        "months_back",
+        f"{status(known_before, 'months_back + 1')} AS from_status",
+        f"{status('last_day', 'months_back')} AS to_status",
+        f"{span.before_end('months_back')} AS checked_at",
+    ]
+    return aggregate(checks, move, customers="count(*)")
 
 
 def cohort_value(log: DataFrame) -> DataFrame:
     """Retention and accumulated spend per customer, by calendar month of the first purchase."""
-    months = log.groupBy("customer_no", month_start("transaction_date").alias("month")).agg(
-        F.expr(f"{SPEND} AS amount")
-    )
-    members = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_no")))
-    cohorts = members.groupBy("cohort_month", "month").agg(
-        F.count("*").alias("buyers"), F.sum("amount").alias("spend")
+    money = Money.of(log)
+    by_month = ["customer_no", f"{month_start('transaction_date')} AS month"]
+    members = aggregate(log, by_month, spend=money.sum_units()).selectExpr(
+        "*", "min(month) OVER (PARTITION BY customer_no) AS cohort_month"
     )
-    so_far = Window.partitionBy("cohort_month").orderBy("month")
-    size = F.first("buyers").over(so_far)
-    return cohorts.select(
+    cohorts = aggregate(members, ["cohort_month", "month"], buyers="count(*)", spend="sum(spend)")
+    so_far = "(PARTITION BY cohort_month ORDER BY month)"
+    size = f"first(buyers) OVER {so_far}"
+    return cohorts.selectExpr(
         "cohort_month",
-        calendar_months(F.col("cohort_month"), F.col("month")).alias("months_since"),
-        size.alias("cohort_size"),
+        f"{calendar_months('cohort_month', 'month')} AS months_since",
+        f"{size} AS cohort_size",
         "buyers",
-        (F.col("buyers") / size).alias("retention"),
-        F.col("spend").cast("double").alias("amount"),
-        (F.sum("spend").over(so_far).cast("double") / size).alias("value_per_customer"),
+        f"buyers / {size} AS retention",
+        f"{money.amount('spend')} AS amount",
+        f"{money.amount(f'sum(spend) OVER {so_far}')} / {size} AS value_per_customer",
     )
 
 
 def monthly_activity(log: DataFrame) -> DataFrame:
     """Distinct baskets and spend per customer and calendar month."""
-    return log.groupBy("customer_no", month_start("transaction_date").alias("month_start")).agg(
-        F.count_distinct("basket_id").alias("baskets"), F.expr(f"double({SPEND}) AS amount")
-    )
+    by_month = ["customer_no", f"{month_start('transaction_date')} AS month_start"]
+    return aggregate(log, by_month, baskets="count(DISTINCT basket_id)", amount=Money.of(log).sum())
 
 
 def spell_pieces(log: DataFrame, idle_days: int = 14) -> DataFrame:
     """A customer's lines per stretch of ``idle_days`` days, which is too short to hold a lapse."""
-    stretch = F.floor(F.unix_date(F.to_date("transaction_date")) / idle_days).alias("stretch")
-    return (
-        log.groupBy("customer_no", stretch)
-        .agg(
-            F.min("transaction_date").alias("spell_start"),
-            F.max("transaction_date").alias("spell_end"),
-            F.count("*").alias("line_count"),
-            F.expr(f"{SPEND} AS amount"),
-        )
-        .drop("stretch")
-    )
+    stretch = f"floor(unix_date(date(transaction_date)) / {idle_days}) AS stretch"
+    return aggregate(
+        log,
+        ["customer_no", stretch],
+        spell_start="min(transaction_date)",
+        spell_end="max(transaction_date)",
+        line_count="count(*)",
+        amount="coalesce(sum(item_net_amount), 0)",
+    ).drop("stretch")
 
 
 def join_spells(pieces: DataFrame, span: Span, idle_days: int = 14) -> DataFrame:
     """Join pieces or earlier spells that lie less than ``idle_days`` apart, and flag the lapses."""
-    history = Window.partitionBy("customer_no").orderBy("spell_start", "spell_end")
-    reached = F.max("spell_end").over(history.rowsBetween(Window.unboundedPreceding, -1))
-    opens = elapsed_days(reached, F.col("spell_start")) >= idle_days
-    return (
-        pieces.withColumn("opens", opens)
-        .withColumn("spell", F.count_if("opens").over(history))
-        .groupBy("customer_no", "spell")
-        .agg(
-            F.min("spell_start").alias("spell_start"),
-            F.max("spell_end").alias("spell_end"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("amount").alias("amount"),
-            (elapsed_days(F.max("spell_end"), span.end) >= idle_days).alias("lapsed"),
-        )
-        .drop("spell")
-    )
+    history = "PARTITION BY customer_no ORDER BY spell_start, spell_end"
+    reached = f"max(spell_end) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    numbered = pieces.selectExpr(
+        "*", f"NOT {still_active(reached, 'spell_start', idle_days)} AS opens"
+    ).selectExpr("*", f"count_if(opens) OVER ({history}) AS spell")
+    return aggregate(
+        numbered,
+        ["customer_no", "spell"],
+        spell_start="min(spell_start)",
+        spell_end="max(spell_end)",
+        line_count="sum(line_count)",
+        amount="sum(amount)",
+        lapsed=f"NOT {still_active('max(spell_end)', span.end, idle_days)}",
+    ).drop("spell")

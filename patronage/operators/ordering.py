@@ -1,8 +1,8 @@
 """Order-dependent work on groups of any size.
 
 A window partitioned by customer hands a whole customer to one task, and a store's house card can
-hold a third of the log. So operators ask for the three ordered steps they need (running totals,
-trailing windows and the newest rows) from a ``Groups`` object instead of using a window directly:
+hold a third of the log. So operators ask a ``Groups`` object for their running totals and trailing
+windows instead of using a window directly:
 
 * ``WholeGroups`` uses plain windows. One shuffle then serves a whole chain of steps.
 * ``SlicedGroups`` cuts each group into ranges that tasks handle side by side, and passes only
@@ -25,11 +25,14 @@ from patronage.functions.numeric import quoted
 from patronage.sources.scratch import pin
 
 GROUP_ROWS_SETTING = "spark.patronage.maxGroupRows"
-DEFAULT_GROUP_ROWS = 500_000
+DEFAULT_GROUP_ROWS = 1_000_000
 MAX_HEAVY_KEYS = 10_000
+# How many rows of a key at the limit are counted when keys are sized up: a standard error of 5%.
+PROBED_ROWS = 400
 
 Merge = Callable[[Column], Column]
 Totals = Mapping[str, tuple[Merge, Column]]
+Step = Callable[[DataFrame], DataFrame]
 Trailing = Callable[[DataFrame, list[str]], DataFrame]
 
 
@@ -37,8 +40,14 @@ def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _age(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+def newest(frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int) -> DataFrame:
+    """The last ``rows`` rows of each group, however large it is.
+
+    Spark applies a limit on ``row_number`` in every task before it shuffles, so only that many
+    rows per group and task travel.
+    """
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return frame.withColumn("_age", age).where(F.col("_age") <= rows).drop("_age")
 
 
 class WholeGroups:
@@ -71,16 +80,6 @@ class WholeGroups:
         """Apply ``compute(rows, partition_columns)``, whose windows look ``depth`` rows back."""
         return compute(frame, list(keys))
 
-    def aged(
-        self, frame: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
-    ) -> DataFrame:
-        """Prepare rows for an aggregate that also looks at the ``depth`` newest of each group.
-
-        These carry their ``age``, 1 being the newest. Whatever concerns the whole group must
-        weigh each row by ``copies``.
-        """
-        return frame.withColumns({"age": _age(keys, order), "copies": F.lit(1)})
-
 
 @dataclass(frozen=True)
 class SlicedGroups:
@@ -136,7 +135,7 @@ class SlicedGroups:
     ) -> DataFrame:
         """Lend each slice the ``depth`` rows before it, however many slices those lie in."""
         rows, slice_keys = self._cut(frame, keys, order)
-        tails = rows.withColumn("_age", _age(slice_keys, order)).where(F.col("_age") <= depth)
+        tails = newest(rows, slice_keys, order, depth)
         ahead = Window.partitionBy(*keys).orderBy(*order).rowsBetween(0, depth)
         borrowers = F.array_remove(F.collect_set("_slice").over(ahead), F.col("_slice"))
         lent = tails.withColumn("_borrowers", borrowers).select(
@@ -146,18 +145,6 @@ class SlicedGroups:
         computed = compute(self._by_slice(padded), slice_keys)
         return computed.where(~F.col("_lent")).drop("_slice", "_lent")
 
-    def aged(
-        self, frame: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
-    ) -> DataFrame:
-        """Leave the rows unsorted and add weightless repeats of the newest ones.
-
-        Spark applies a limit on ``row_number`` in every task before it shuffles, so only
-        ``depth`` rows per group and task travel.
-        """
-        newest = frame.withColumn("age", _age(keys, order)).where(F.col("age") <= depth)
-        unaged = frame.withColumns({"age": F.lit(None).cast("int"), "copies": F.lit(1)})
-        return unaged.unionByName(newest.withColumn("copies", F.lit(0)))
-
     def _cut(
         self, frame: DataFrame, keys: Sequence[str], order: Sequence[str]
     ) -> tuple[DataFrame, list[str]]:
@@ -189,50 +176,58 @@ def groups_of_sizes(spark: SparkSession, sizes: Sequence[int]) -> Groups:
 class HeavyKeys:
     """The keys with more rows than one task should take.
 
-    They are held as hashes, which works for any key type. A collision only sends a light key the
-    slower way. At most ``MAX_HEAVY_KEYS`` are kept, the largest first; any further key then holds
-    less than that fraction of the rows, as any shuffle partition of a large job does.
+    They only decide which plan a row takes, never what comes out. So they are estimated, and held
+    as hashes, which works for any key type. Should there be more than ``MAX_HEAVY_KEYS``, the list
+    is not ``complete``, and every key takes the plan that suits any size.
     """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...]
     rows: int
+    complete: bool = True
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-        """Count the rows per key, with partial counts taken before the shuffle."""
-        sizes = frame.groupBy(F.xxhash64(*keys).alias("key")).count()
-        heavy = sizes.where(F.col("count") > max_group_rows(frame.sparkSession))
-        largest = heavy.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
-        hashes = tuple(sorted(row["key"] for row in largest))
-        return cls(tuple(keys), hashes, sum(row["count"] for row in largest))
-
-    def apply(self, frame: DataFrame, job: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-        """Run a per-key ``job`` on the light and on the heavy keys, each in its own way."""
+        """Size up the keys in one scan of their columns, which shuffles next to nothing."""
+        limit = max_group_rows(frame.sparkSession)
+        share = min(1.0, PROBED_ROWS / limit)
+        sizes = frame.select(*keys).sample(share, seed=1).groupBy(F.xxhash64(*keys).alias("key"))
+        heavy = sizes.count().where(F.col("count") > limit * share)
+        found = heavy.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1)
+        hashes = tuple(sorted(row["key"] for row in found[:MAX_HEAVY_KEYS]))
+        if len(found) > MAX_HEAVY_KEYS:
+            return cls(tuple(keys), hashes, frame.count(), complete=False)
+        return cls(tuple(keys), hashes, round(sum(row["count"] for row in found) / share))
+
+    def route(self, frame: DataFrame, light: Step, heavy: Step) -> DataFrame:
+        """Pass the rows of light keys through one step and those of heavy keys through another."""
+        if not self.complete:
+            return heavy(frame)
         if not self.hashes:
-            return job(frame, WholeGroups())
-        heavy, sliced = self._is_heavy(), SlicedGroups.for_rows(frame.sparkSession, self.rows)
-        return job(frame.where(~heavy), WholeGroups()).unionByName(job(frame.where(heavy), sliced))
+            return light(frame)
+        listed = self._is_listed()
+        return light(frame.where(~listed)).unionByName(heavy(frame.where(listed)))
 
-    def condense(self, frame: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Pass the rows of heavy keys through a ``step`` that shrinks them; leave the others."""
-        if not self.hashes:
-            return frame
-        heavy = self._is_heavy()
-        return frame.where(~heavy).unionByName(step(frame.where(heavy)))
+    def apply(self, frame: DataFrame, job: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+        """Run a per-key ``job`` on whole light groups and on sliced heavy ones."""
+        return self.route(
+            frame,
+            lambda rows: job(rows, WholeGroups()),
+            lambda rows: job(rows, SlicedGroups.for_rows(rows.sparkSession, self.rows)),
+        )
 
     def join(self, frame: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        """Join a table with one row per key, without shuffling the rows of heavy keys.
+        """Join a table with one row per key, without shuffling the rows of the listed keys.
 
-        The broadcast side has one row for each heavy key, so ``MAX_HEAVY_KEYS`` bounds it.
+        The broadcast side has one row for each of those, so ``MAX_HEAVY_KEYS`` bounds it.
         """
         keys = list(self.columns)
         if not self.hashes:
             return frame.join(per_key, keys, how)
-        heavy = self._is_heavy()
-        in_place = frame.where(heavy).join(F.broadcast(per_key.where(heavy)), keys, how)
-        return frame.where(~heavy).join(per_key, keys, how).unionByName(in_place)
+        listed = self._is_listed()
+        in_place = frame.where(listed).join(F.broadcast(per_key.where(listed)), keys, how)
+        return frame.where(~listed).join(per_key, keys, how).unionByName(in_place)
 
-    def _is_heavy(self) -> Column:
+    def _is_listed(self) -> Column:
         key = ", ".join(map(quoted, self.columns))
         return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)})")

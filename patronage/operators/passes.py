@@ -49,7 +49,7 @@ def ship_package(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    folder = files.OwnFolder(spark, shared_folder(spark), "patronage-code").path
+    folder = files.OwnFolder(spark, shared_folder(spark), "patronage-code").release_on_exit().path
     files.write_new(spark, folder, "patronage-code.zip", archive.getvalue())
     context.addPyFile(f"{folder}/patronage-code.zip")
 

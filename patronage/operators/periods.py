@@ -1,26 +1,24 @@
-"""The time windows of a log: what a model learns from, what it predicts and what it is fed now."""
+"""The time windows of a log: what a model learns from, what it predicts and what it is fed now.
+
+Cutoffs and predicates are SQL text made of constants, so a window's filter reaches the scan.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property, reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.config import Setting
-from patronage.functions.dates import clock_time, shift_months
+from patronage.functions.dates import shift_months, sql_time
 
 
 @dataclass(frozen=True)
 class Span:
-    """The earliest and latest time of a log, both ``None`` if it is empty.
-
-    They are fetched once, so every window is a filter against constants rather than a join.
-    """
+    """The earliest and latest time of a log, both ``None`` if it is empty."""
 
     first: datetime | None
     last: datetime | None
@@ -28,21 +26,21 @@ class Span:
     @classmethod
     def of(cls, log: DataFrame) -> Span:
         """Scan a log for its span."""
-        return cls(*log.agg(F.min("transaction_date"), F.max("transaction_date")).first())
+        return cls(*log.selectExpr("min(transaction_date)", "max(transaction_date)").first())
 
-    @cached_property
-    def start(self) -> Column:
-        """The earliest time as a literal."""
-        return clock_time(self.first)
+    @property
+    def start(self) -> str:
+        """The earliest time."""
+        return sql_time(self.first)
 
-    @cached_property
-    def end(self) -> Column:
-        """The latest time as a literal."""
-        return clock_time(self.last)
+    @property
+    def end(self) -> str:
+        """The latest time."""
+        return sql_time(self.last)
 
-    def before_end(self, months: int | Column) -> Column:
+    def before_end(self, months: int | str) -> str:
         """The latest time minus some months. Month ends clamp, so shifts must not be chained."""
-        return shift_months(self.end, -months)
+        return shift_months(self.end, f"-({months})")
 
 
 class Windows:
@@ -51,6 +49,10 @@ class Windows:
     The *label* window is the last ``months`` months and the *train* window all before it. The
     *predict* window is as long as the train window but ends with the log. The two *lag* windows
     are the last ``lag`` months of the train and predict windows.
+
+    Attributes:
+        history: the window behind the behaviour features of each set.
+        recent: the window behind the lagged features of each set.
     """
 
     def __init__(self, span: Span, months: int = 1, lag: int = 1):
@@ -61,63 +63,74 @@ class Windows:
         self.train_lag_cutoff = span.before_end(months + lag)
         self.predict_lag_cutoff = span.before_end(lag)
 
-        time = F.col("transaction_date")
-        self.in_train = time <= self.label_cutoff
-        self.in_label = time > self.label_cutoff
-        self.in_predict = time >= self.predict_start
-        self.in_train_lag = self.in_train & (time > self.train_lag_cutoff)
-        self.in_predict_lag = self.in_predict & (time > self.predict_lag_cutoff)
+        time = "transaction_date"
+        self.in_train = f"{time} <= {self.label_cutoff}"
+        self.in_label = f"{time} > {self.label_cutoff}"
+        self.in_predict = f"{time} >= {self.predict_start}"
+        self.in_train_lag = f"({self.in_train} AND {time} > {self.train_lag_cutoff})"
+        self.in_predict_lag = f"({self.in_predict} AND {time} > {self.predict_lag_cutoff})"
+
+        self.history = {"train": self.in_train, "predict": self.in_predict}
+        self.recent = {"train": self.in_train_lag, "predict": self.in_predict_lag}
 
 
 def flag_windows(log: DataFrame, windows: Windows) -> DataFrame:
     """Every line with one flag for each window."""
-    return log.withColumns(
-        {
-            "in_train": windows.in_train,
-            "in_label": windows.in_label,
-            "in_predict": windows.in_predict,
-            "in_train_lag": windows.in_train_lag,
-            "in_predict_lag": windows.in_predict_lag,
-        }
+    return log.selectExpr(
+        "*",
+        f"{windows.in_train} AS in_train",
+        f"{windows.in_label} AS in_label",
+        f"{windows.in_predict} AS in_predict",
+        f"{windows.in_train_lag} AS in_train_lag",
+        f"{windows.in_predict_lag} AS in_predict_lag",
     )
 
 
-def in_sets(rows: DataFrame, sets: Mapping[str, Column]) -> DataFrame:
-    """Repeat each row for every set whose predicate it meets, so that one scan serves all sets."""
-    names = F.array(*(F.when(member, name) for name, member in sets.items()))
+def per_window(rows: DataFrame, windows: Mapping[str, str], column: str) -> DataFrame:
+    """Repeat each row for every window that holds it, named in ``column``. One scan serves all."""
+    names = ", ".join(f"if({inside}, '{name}', NULL)" for name, inside in windows.items())
     return (
-        rows.where(reduce(or_, sets.values()))
-        .select(F.explode(names).alias("set_name"), "*")
-        .where("set_name IS NOT NULL")
+        rows.where(" OR ".join(windows.values()))
+        .selectExpr(f"explode(array({names})) AS {column}", "*")
+        .where(f"{column} IS NOT NULL")
     )
 
 
+def with_setting_names(rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    """Start the rows with the ``setting_name`` of the position that they hold in ``setting_no``."""
+    names = F.lit([setting.name for setting in settings]).cast("array<string>")
+    return rows.select(F.get(names, "setting_no").alias("setting_name"), "*").drop("setting_no")
+
+
 def per_setting(
-    rows: DataFrame, settings: Sequence[Setting], describe: Callable[[Setting], Column]
+    rows: DataFrame, settings: Sequence[Setting], describe: Callable[[Setting], Sequence[str]]
 ) -> DataFrame:
-    """One row for each setting, from a struct of aggregates. All are computed in the same scan."""
+    """One row for each setting, from its named aggregates. All are computed in the same scan."""
     # Without settings, a stand-in gives the empty result its columns.
-    described = F.slice(F.array(*map(describe, settings or [Setting()])), 1, len(settings))
-    return rows.agg(described.alias("rows")).select(F.inline("rows"))
+    structs = ", ".join(
+        f"struct({number} AS setting_no, {', '.join(describe(setting))})"
+        for number, setting in enumerate(settings or [Setting()])
+    )
+    described = rows.selectExpr(f"slice(array({structs}), 1, {len(settings)}) AS described")
+    return with_setting_names(described.selectExpr("inline(described)"), settings)
 
 
 def window_bounds(log: DataFrame, settings: Sequence[Setting]) -> DataFrame:
     """The span, the cutoffs and the window sizes of each setting, all counted in one scan."""
     span = Span.of(log)
 
-    def describe(setting: Setting) -> Column:
+    def describe(setting: Setting) -> list[str]:
         windows = Windows(span, setting.months, setting.lag)
-        return F.struct(
-            F.lit(setting.name).alias("setting_name"),
-            span.end.alias("max_date"),
-            span.start.alias("min_date"),
-            windows.label_cutoff.alias("label_cutoff"),
-            windows.predict_start.alias("predict_start"),
-            windows.train_lag_cutoff.alias("train_lag_cutoff"),
-            windows.predict_lag_cutoff.alias("predict_lag_cutoff"),
-            F.count_if(windows.in_train).alias("train_lines"),
-            F.count_if(windows.in_label).alias("label_lines"),
-            F.count_if(windows.in_predict).alias("predict_lines"),
-        )
+        return [
+            f"{span.end} AS max_date",
+            f"{span.start} AS min_date",
+            f"{windows.label_cutoff} AS label_cutoff",
+            f"{windows.predict_start} AS predict_start",
+            f"{windows.train_lag_cutoff} AS train_lag_cutoff",
+            f"{windows.predict_lag_cutoff} AS predict_lag_cutoff",
+            f"count_if({windows.in_train}) AS train_lines",
+            f"count_if({windows.in_label}) AS label_lines",
+            f"count_if({windows.in_predict}) AS predict_lines",
+        ]
 
     return per_setting(log, settings, describe)

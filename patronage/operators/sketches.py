@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.frames import aggregate
 from patronage.functions.dates import month_start
+from patronage.functions.money import Money
 from patronage.functions.numeric import sql_doubles
-from patronage.operators.baskets import SPEND, basket_totals
+from patronage.operators.baskets import basket_totals
 from patronage.operators.metrics import roc_auc
 from patronage.operators.ordering import WholeGroups
 
@@ -25,35 +27,38 @@ AUC_POINTS = 500
 
 def approx_basket_stats(log: DataFrame) -> DataFrame:
     """Each customer's basket count, with estimates of the median, mode and distinct totals."""
-    totals = basket_totals(log).withColumn("basket", F.col("basket").cast("double"))
-    median = F.percentile_approx("basket", 0.5, QUANTILE_ACCURACY)
-    # The sketch names no value if none stands out from its error, and then any value will do.
-    frequent = F.expr(f"get(approx_top_k(basket, 1, {TRACKED_VALUES}), 0).item")
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("basket"), DISTINCT_BITS))
-    return totals.groupBy("customer_no").agg(
-        F.count("*").alias("baskets"),
-        median.alias("median_basket"),
-        F.coalesce(frequent, median).alias("mode_basket"),
-        distinct.alias("unique_basket"),
+    median = f"percentile_approx(basket, 0.5, {QUANTILE_ACCURACY})"
+    frequent = f"get(approx_top_k(basket, 1, {TRACKED_VALUES}), 0).item"
+    return aggregate(
+        basket_totals(log),
+        ["customer_no"],
+        baskets="count(*)",
+        median_basket=median,
+        # The sketch names no value if none stands out from its error, and then any value will do.
+        mode_basket=f"coalesce({frequent}, {median})",
+        unique_basket=f"hll_sketch_estimate(hll_sketch_agg(xxhash64(basket), {DISTINCT_BITS}))",
     )
 
 
 def approx_monthly_reach(log: DataFrame) -> DataFrame:
     """Exact lines and spend per month, with estimated customers, baskets and customers to date."""
-    months = log.groupBy(month_start("transaction_date").alias("month_start")).agg(
-        F.count("*").alias("line_count"),
-        F.expr(f"double({SPEND}) AS amount"),
-        F.hll_sketch_agg("customer_no", DISTINCT_BITS).alias("customer_sketch"),
-        F.hll_sketch_agg("basket_id", DISTINCT_BITS).alias("basket_sketch"),
+    months = aggregate(
+        log,
+        [f"{month_start('transaction_date')} AS month_start"],
+        line_count="count(*)",
+        amount=Money.of(log).sum(),
+        customer_sketch=f"hll_sketch_agg(customer_no, {DISTINCT_BITS})",
+        basket_sketch=f"hll_sketch_agg(basket_id, {DISTINCT_BITS})",
     )
-    to_date = F.hll_union_agg("customer_sketch").over(Window.orderBy("month_start"))
-    return months.select(
+    # This window sees one row per month.
+    to_date = "hll_union_agg(customer_sketch) OVER (ORDER BY month_start)"
+    return months.selectExpr(
         "month_start",
         "line_count",
         "amount",
-        F.hll_sketch_estimate("customer_sketch").alias("customers"),
-        F.hll_sketch_estimate("basket_sketch").alias("baskets"),
-        F.hll_sketch_estimate(to_date).alias("customers_to_date"),
+        "hll_sketch_estimate(customer_sketch) AS customers",
+        "hll_sketch_estimate(basket_sketch) AS baskets",
+        f"hll_sketch_estimate({to_date}) AS customers_to_date",
     )
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from patronage.functions.money import Money
+from patronage.functions.numeric import quoted, sql_double
+from patronage.operators.baskets import BASKET_KEY, TIME_ORDER, basket_units, heavy_customers
 from patronage.operators.ordering import Groups
 
 # The moving-average lengths and smoothing factors of the standard features.
@@ -32,6 +34,10 @@ def memory(alpha: float) -> int:
     return math.ceil(math.log(VANISHING_WEIGHT) / math.log(1 - alpha))
 
 
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
 def rolling_means(
     series: DataFrame,
     groups: Groups,
@@ -43,13 +49,11 @@ def rolling_means(
     """Add ``ma<period>``, the mean of the last ``period`` rows, null until there are that many."""
 
     def add_means(rows: DataFrame, partition: list[str]) -> DataFrame:
-        history = Window.partitionBy(*partition).orderBy(*order)
-
-        def mean(period: int) -> Column:
-            total = F.sum(value).over(history.rowsBetween(1 - period, 0))
-            return F.when(F.row_number().over(history) >= period, total.cast("double") / period)
-
-        return rows.withColumns({f"ma{period}": mean(period) for period in periods})
+        history = f"(PARTITION BY {_listed(partition)} ORDER BY {_listed(order)})"
+        earlier = (f"lag({quoted(value)}, {back}) OVER {history}" for back in range(1, max(periods)))
+        terms = [quoted(value), *earlier]
+        means = (f"({' + '.join(terms[:period])}) / {period} AS ma{period}" for period in periods)
+        return rows.selectExpr("*", *means)
 
     return groups.trailing(series, keys, order, max(periods) - 1, add_means)
 
@@ -71,31 +75,41 @@ def exponential_means(
     size = max(map(memory, alphas))
     if (1 - max(alphas)) ** size < SMALLEST_SCALE:
         raise ValueError(f"the smoothing factors {alphas} are too far apart for one call")
-    decays = {f"ewma{alpha_tag(alpha)}": 1 - alpha for alpha in alphas}
-    position = F.col("_position")
-    offset = position % size
+    decays = {f"ewma{alpha_tag(alpha)}": sql_double(1 - alpha) for alpha in alphas}
 
     def add_means(rows: DataFrame, partition: list[str]) -> DataFrame:
-        history = Window.partitionBy(*partition)
-        block = Window.partitionBy(*partition, "_block").orderBy(position)
-        so_far = block.rowsBetween(Window.unboundedPreceding, 0)
-        earlier = history.orderBy("_block", position).rowsBetween(Window.unboundedPreceding, -1)
-
-        def sum_in_block(decay: float) -> Column:
-            fade = F.pow(decay, offset)
-            return F.sum(F.col(value).cast("double") / fade).over(so_far) * fade
-
-        def mean(in_block: Column, decay: float) -> Column:
-            closing = F.last(F.when(offset == size - 1, in_block), ignorenulls=True).over(earlier)
-            weighted = in_block + F.coalesce(closing, F.lit(0.0)) * F.pow(decay, offset + 1)
-            return weighted / ((1 - F.pow(decay, position + 1)) / (1 - decay))
-
+        group = f"PARTITION BY {_listed(partition)}"
+        block_so_far = f"({group}, _block ORDER BY _offset ROWS UNBOUNDED PRECEDING)"
+        before = f"({group} ORDER BY _block, _offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+        def sum_in_block(name: str) -> str:
+            scaled = f"sum({quoted(value)} / _fade_{name}) OVER {block_so_far}"
+            return f"{scaled} * _fade_{name} AS _sum_{name}"
+
+        def mean(name: str) -> str:
+            closing = f"last(if(_offset = {size - 1}, _sum_{name}, NULL), true) OVER {before}"
+            carried = f"(_fade_{name} * {decays[name]})"
+            weights = f"(1 - if(_block = 0, {carried}, 0)) / (1 - {decays[name]})"
+            return f"(_sum_{name} + coalesce({closing}, 0) * {carried}) / ({weights}) AS {name}"
+
+        position = f"row_number() OVER ({group} ORDER BY {_listed(order)}) - 1"
+        fades = (f"pow({decay}, _offset) AS _fade_{name}" for name, decay in decays.items())
         return (
-            rows.withColumn("_position", F.row_number().over(history.orderBy(*order)) - 1)
-            .withColumn("_block", F.floor(position / size))
-            .withColumns({name: sum_in_block(decay) for name, decay in decays.items()})
-            .withColumns({name: mean(F.col(name), decay) for name, decay in decays.items()})
-            .drop("_position", "_block")
+            rows.selectExpr("*", f"{position} AS _position")
+            .selectExpr("*", f"_position div {size} AS _block", f"_position % {size} AS _offset")
+            .selectExpr("*", *fades)
+            .selectExpr("*", *map(sum_in_block, decays))
+            .selectExpr(*map(quoted, rows.columns), *map(mean, decays))
         )
 
     return groups.trailing(series, keys, order, size, add_means)
+
+
+def smooth_baskets(log: DataFrame, means: Callable[..., DataFrame]) -> DataFrame:
+    """Every basket with the ``rolling_means`` or ``exponential_means`` of its customer's totals."""
+    smoothed = heavy_customers(log).apply(
+        basket_units(log),
+        lambda rows, groups: means(rows, groups, ["customer_no"], TIME_ORDER, "basket"),
+    )
+    money, in_units = Money.of(log), smoothed.columns[len(BASKET_KEY) :]
+    return smoothed.selectExpr(*BASKET_KEY, *(f"{money.amount(name)} AS {name}" for name in in_units))

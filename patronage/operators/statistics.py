@@ -1,10 +1,11 @@
-"""Exact summaries of a series: ten statistics of its values and the level at which it ends.
+"""Ten exact statistics of a group of values.
 
-Spark's own ``median`` and ``mode`` keep a group's values in the memory of one task. Here the values
-are counted first, and all statistics come from those counts and one running total over them.
+Spark's own ``median`` and ``mode`` keep a whole group in the memory of one task. Here a group comes
+either as an array, if it is known to be short, or as counts of its distinct values, which works for
+groups of any size. Both forms give the same results.
 
-A series comes in as *aged* rows, as ``Groups.aged`` and ``gap_runs`` give them: a row stands for
-``copies`` equal values in a row, the newest of which is the ``age``-th from the end.
+``std`` is the sample deviation. ``skew`` and the excess ``kurtosis`` are those of the population,
+and 0 and -3 for equal values. ``mode`` is the smallest of the most frequent values.
 """
 
 from __future__ import annotations
@@ -13,150 +14,119 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from patronage.functions.numeric import quoted, sql_double
+from patronage.frames import aggregate
+from patronage.functions.money import Money
+from patronage.functions.numeric import quoted
 from patronage.operators.ordering import Groups, HeavyKeys
-from patronage.operators.smoothing import ALPHAS, PERIODS, alpha_tag, memory
 from patronage.sources.scratch import pin
 
-
-def _moment(power: int) -> str:
-    return f"(sum(copies * {' * '.join(['deviation'] * power)}) / max(size))"
-
-
-def _value_at(rank: str) -> str:
-    return f"min(if(upto >= {rank}, value, NULL))"
-
-
-# Aggregates over the counted values of a group. A constant series has skew 0 and kurtosis -3.
+# Each statistic in terms of the columns of ``summarise_arrays`` and ``summarise_counts``.
 STATISTICS = {
-    "mean": "max(total) / max(size)",
-    "median": f"({_value_at('(size + 1) div 2')} + {_value_at('size div 2 + 1')}) / 2",
-    "std": "sqrt(try_divide(sum(copies * deviation * deviation), max(size) - 1))",
-    "min": "min(value)",
-    "max": "max(value)",
-    "sum": "max(total)",
-    "skew": f"if(count(*) = 1, 0, {_moment(3)} / pow({_moment(2)}, 1.5))",
-    "kurtosis": f"if(count(*) = 1, 0, {_moment(4)} / pow({_moment(2)}, 2)) - 3",
-    "mode": "min(if(copies = most_copies, value, NULL))",
-    "unique": "count(*)",
+    "mean": "total / size",
+    "median": "(low_middle + high_middle) / 2",
+    "std": "sqrt(try_divide(if(kinds = 1, 0, moment2), size - 1))",
+    "min": "lowest",
+    "max": "highest",
+    "sum": "total",
+    "skew": "if(kinds = 1, 0, moment3 / size / pow(moment2 / size, 1.5))",
+    "kurtosis": "if(kinds = 1, 0, moment4 / size / pow(moment2 / size, 2)) - 3",
+    "mode": "commonest",
+    "unique": "bigint(kinds)",
 }
 _UNITLESS = ("skew", "kurtosis", "unique")
 
+# Subtracting before dividing keeps the deviations of whole numbers exact.
+_DEVIATION = "(value * size - total) / size"
+_POWERS = {f"moment{power}": " * ".join(["deviation"] * power) for power in (2, 3, 4)}
 
-def _in_smallest_units(rows: DataFrame, value: str) -> tuple[DataFrame, int]:
-    """Put a column into ``value`` as doubles, decimals as whole cents or the like, and say the factor.
 
-    Whole numbers add up exactly in doubles, and several times faster than wide decimals do.
-    """
-    kind, number = rows.schema[value].dataType, f"double({quoted(value)})"
-    if not isinstance(kind, DecimalType):
-        return rows.withColumn("value", F.expr(number)), 1
-    factor = 10**kind.scale
-    return rows.withColumn("value", F.expr(f"rint({number} * {sql_double(factor)})")), factor
-
-
-def _summarise(
-    counted: DataFrame,
-    groups: Groups,
-    keys: Sequence[str],
-    factor: int,
-    suffix: str,
-    aggregates: Mapping[str, str],
-) -> DataFrame:
-    """Reduce rows of a distinct ``value`` and its ``copies`` to ``aggregates``."""
-    copies = F.col("copies")
-    totals = {
-        "size": (F.sum, copies),
-        "total": (F.sum, F.expr("value * copies")),
-        "most_copies": (F.max, copies),
-    }
-    results = (
-        f"({sql}){'' if name in _UNITLESS else f' / {sql_double(factor)}'} AS {name}_{suffix}"
-        for name, sql in aggregates.items()
-    )
-    return (
-        groups.running(counted, keys, ["value"], {"upto": copies}, totals)
-        # Subtracting before dividing keeps the deviations of whole numbers exact.
-        .withColumn("deviation", F.expr("(value * size - total) / size"))
-        .groupBy(*keys)
-        .agg(*map(F.expr, results))
+def summarise_arrays(rows: DataFrame) -> DataFrame:
+    """Add the columns that ``STATISTICS`` need to rows with a non-empty array ``values``."""
+    with_sums = rows.selectExpr(
+        "*",
+        "size(values) AS size",
+        "aggregate(values, 0D, (sum, value) -> sum + value) AS total",
+        "sort_array(values) AS sorted",
     )
-
-
-def summary_statistics(rows: DataFrame, keys: Sequence[str], value: str, suffix: str) -> DataFrame:
-    """The ten statistics of ``value`` per key, as ``<statistic>_<suffix>``.
-
-    Rows that lack a key or the value are ignored. The input is read once.
-    """
-    present, factor = _in_smallest_units(rows.select(*keys, value).dropna(), value)
-    counted = pin(present.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
-    return HeavyKeys.find(counted, keys).apply(
-        counted, lambda part, groups: _summarise(part, groups, keys, factor, suffix, STATISTICS)
+    with_runs = with_sums.selectExpr(
+        "*",
+        f"transform(values, value -> {_DEVIATION}) AS deviations",
+        "filter(sequence(1, size), i -> i = size OR sorted[i] != sorted[i - 1]) AS run_ends",
+    ).selectExpr("*", "transform(run_ends, (upto, i) -> upto - nvl(get(run_ends, i - 1), 0)) AS runs")
+    return with_runs.selectExpr(
+        *rows.columns,
+        "size",
+        "total",
+        *(
+            f"aggregate(deviations, 0D, (sum, deviation) -> sum + {power}) AS {name}"
+            for name, power in _POWERS.items()
+        ),
+        "sorted[0] AS lowest",
+        "sorted[size - 1] AS highest",
+        "sorted[(size - 1) div 2] AS low_middle",
+        "sorted[size div 2] AS high_middle",
+        "sorted[run_ends[array_position(runs, array_max(runs)) - 1] - 1] AS commonest",
+        "size(runs) AS kinds",
     )
 
 
-def _last_values_weight(period: int) -> str:
-    return f"if(age <= {period}, least({period + 1} - age, greatest(copies, 1)), 0)"
+def count_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct ``value`` of a group with its number of ``copies``."""
+    return rows.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
 
 
-def _fading_weight(alpha: float) -> str:
-    decay = sql_double(1 - alpha)
-    run = f"(1 - pow({decay}, greatest(copies, 1))) / (1 - {decay})"
-    return f"if(age <= {memory(alpha)}, pow({decay}, age - 1) * ({run}), 0)"
-
-
-def _weighted_mean(weight: str, at_least: int = 1) -> str:
-    return f"if(sum({weight}) >= {at_least}, sum(value * {weight}) / sum({weight}), NULL)"
-
-
-def _levels(smooth: bool) -> dict[str, tuple[str, int]]:
-    """For each closing level, a row's weight by its age and the total weight that the level needs."""
-    exponential = {
-        f"ewma{alpha_tag(alpha)}": (_fading_weight(alpha) if smooth else _last_values_weight(1), 1)
-        for alpha in ALPHAS
-    }
-    return exponential | {f"ma{size}": (_last_values_weight(size), size) for size in PERIODS}
-
-
-def ages_needed(smooth: bool) -> int:
-    """How many of a series' newest values must carry their age."""
-    return max(*PERIODS, *map(memory, ALPHAS)) if smooth else max(PERIODS)
+def summarise_counts(
+    counted: DataFrame, keys: Sequence[str], groups: Groups | None = None
+) -> DataFrame:
+    """Reduce the rows of ``count_values`` to the columns that ``STATISTICS`` need.
 
+    Without ``groups``, the counts are stored and measured first, to slice the groups that have too
+    many distinct values for one task.
+    """
 
-def profile_columns(value: str) -> list[str]:
-    """The 14 columns that ``series_profile`` derives from ``value``, in order."""
-    return [f"{name}_{value}" for name in (*STATISTICS, *_levels(smooth=False))]
+    def summarise(rows: DataFrame, groups: Groups) -> DataFrame:
+        copies = F.col("copies")
+        totals = {
+            "size": (F.sum, copies),
+            "total": (F.sum, F.expr("value * copies")),
+            "most_copies": (F.max, copies),
+        }
+        ranked = groups.running(rows, keys, ["value"], {"upto": copies}, totals)
+        return aggregate(
+            ranked.selectExpr("*", f"{_DEVIATION} AS deviation"),
+            list(map(quoted, keys)),
+            size="max(size)",
+            total="max(total)",
+            **{name: f"sum(copies * {power})" for name, power in _POWERS.items()},
+            lowest="min(value)",
+            highest="max(value)",
+            low_middle="min(if(upto > (size - 1) div 2, value, NULL))",
+            high_middle="min(if(upto > size div 2, value, NULL))",
+            commonest="min(if(copies = most_copies, value, NULL))",
+            kinds="count(*)",
+        )
+
+    if groups:
+        return summarise(counted, groups)
+    counted = pin(counted)
+    return HeavyKeys.find(counted, keys).apply(counted, summarise)
+
+
+def scaled_back(formulas: Mapping[str, str], factor: int, suffix: str = "") -> list[str]:
+    """Named SQL formulas on values that were multiplied by ``factor``, with that undone."""
+    return [
+        f"({formula}){'' if name in _UNITLESS else f' / {factor}D'} AS {name}{suffix}"
+        for name, formula in formulas.items()
+    ]
 
 
-def series_profile(
-    aged: DataFrame, groups: Groups, keys: Sequence[str], value: str, smooth: bool = False
-) -> DataFrame:
-    """Fourteen features per key: the ten statistics, two exponential and two moving means.
+def summary_statistics(rows: DataFrame, keys: Sequence[str], value: str, suffix: str) -> DataFrame:
+    """The ten statistics of ``value`` per key, as ``<statistic>_<suffix>``.
 
-    In the standard feature set both ``ewma`` columns hold the last value as it is. ``smooth`` makes
-    them true exponential means.
+    Rows that lack a key or the value are ignored. The input is read once.
     """
-    levels = _levels(smooth)
-    values, factor = _in_smallest_units(aged, value)
-    counted = values.groupBy(*keys, "value").agg(
-        F.expr("sum(copies) AS copies"),
-        *(F.expr(f"sum({weight}) AS {name}") for name, (weight, _) in levels.items()),
-    )
-    means = {name: _weighted_mean(name, needed) for name, (_, needed) in levels.items()}
-    return _summarise(counted, groups, keys, factor, value, STATISTICS | means)
-
-
-def closing_levels(aged: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The length of each series, its last value, and its moving and smoothed means at the end."""
-    means = {
-        "latest": _weighted_mean(_last_values_weight(1)),
-        **{f"ma{size}": _weighted_mean(_last_values_weight(size), size) for size in PERIODS},
-        **{f"smoothed{alpha_tag(a)}": _weighted_mean(_fading_weight(a)) for a in ALPHAS},
-    }
-    values, factor = _in_smallest_units(aged, value)
-    return values.groupBy(*keys).agg(
-        F.expr("sum(copies) AS points"),
-        *(F.expr(f"{sql} / {sql_double(factor)} AS {name}") for name, sql in means.items()),
-    )
+    money, names = Money.of(rows, value), list(map(quoted, keys))
+    present = rows.select(*keys, value).dropna().selectExpr(*names, f"{money.units} AS value")
+    summaries = summarise_counts(count_values(present, keys), keys)
+    return summaries.selectExpr(*names, *scaled_back(STATISTICS, money.factor, f"_{suffix}"))

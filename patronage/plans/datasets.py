@@ -10,15 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.config import Setting
-from patronage.frames import union_all
 from patronage.models.training import TrainingDataError
-from patronage.operators.baskets import heavy_customers, one_line_per_basket
-from patronage.operators.features import (
-    assemble_sets,
-    feature_columns,
-    model_sets,
-    train_predict_features,
-)
+from patronage.operators.features import feature_columns, model_sets, model_sets_by_setting
 from patronage.operators.matrices import (
     TARGETS,
     complete_rows,
@@ -27,7 +20,6 @@ from patronage.operators.matrices import (
     target_frames,
     train_moments,
 )
-from patronage.operators.periods import Span, Windows
 from patronage.operators.scaling import Projection, project_groups
 from patronage.plans.ingest import load_log
 from patronage.plans.job_config import JobConfig
@@ -65,30 +57,6 @@ def build_datasets(spark: SparkSession, config: JobConfig) -> Bundle:
     return bundle
 
 
-def _sets_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFrame:
-    """The model sets of all settings. Those with one horizon share their behaviour features."""
-    baskets = pin(one_line_per_basket(log))
-    span, heavy = Span.of(baskets), heavy_customers(baskets)
-    variants = sorted({(setting.months, setting.smooth) for setting in settings})
-    behaviour = pin(
-        union_all(
-            train_predict_features(baskets, Windows(span, months), smooth, heavy).withColumn(
-                "variant", F.lit(number)
-            )
-            for number, (months, smooth) in enumerate(variants)
-        )
-    )
-
-    def sets_of(setting: Setting) -> DataFrame:
-        own = behaviour.where(F.col("variant") == variants.index((setting.months, setting.smooth)))
-        windows = Windows(span, setting.months, setting.lag)
-        sets = assemble_sets(own.drop("variant"), baskets, windows, setting)
-        packed = complete_rows(sets, feature_columns(setting.lag))
-        return packed.withColumn("setting_name", F.lit(setting.name))
-
-    return pin(union_all(map(sets_of, settings)))
-
-
 def build_datasets_by_setting(log: DataFrame, settings: Sequence[Setting], path: str) -> Snapshot:
     """Publish the matrices of several settings, partitioned by setting, target and split.
 
@@ -100,7 +68,8 @@ def build_datasets_by_setting(log: DataFrame, settings: Sequence[Setting], path:
     by = ["setting_name", "target_name"]
     output = Snapshot(log.sparkSession, path)
     with scratch_scope():
-        split = split_targets(target_frames(_sets_by_setting(log, settings)), settings[0], by[:1])
+        sets = complete_rows(pin(model_sets_by_setting(log, settings)), feature_columns(lag=None))
+        split = split_targets(target_frames(sets), settings[0], by[:1])
         moments = train_moments(split, by[:1])
 
         fits, built, skipped = {}, {}, {}

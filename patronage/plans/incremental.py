@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.frames import aggregate
 from patronage.functions.dates import month_start
 from patronage.operators.baskets import BASKET_KEY, heavy_customers, till_log
 from patronage.operators.features import basket_profile
@@ -30,18 +31,13 @@ class BasketStore(PartitionedTable):
     def add(self, log: DataFrame, note: Mapping[str, Any]) -> None:
         """Merge in the lines of a log that carries ``loaded_at``; the note gains the ``months``."""
         months = self.parts_of(log)
-        arrivals = log.selectExpr(
-            *BASKET_KEY, "item_net_amount AS basket", "1L AS line_count", "loaded_at AS last_loaded_at"
-        )
-        merged = (
-            self.read(months)
-            .unionByName(arrivals)
-            .groupBy(*BASKET_KEY)
-            .agg(
-                F.expr("coalesce(sum(basket), 0) AS basket"),
-                F.expr("sum(line_count) AS line_count"),
-                F.expr("max(last_loaded_at) AS last_loaded_at"),
-            )
+        arrivals = log.selectExpr(*BASKET_KEY, "item_net_amount", "1L", "loaded_at")
+        merged = aggregate(
+            self.read(months).union(arrivals),
+            BASKET_KEY,
+            basket="coalesce(sum(basket), 0)",
+            line_count="sum(line_count)",
+            last_loaded_at="max(last_loaded_at)",
         )
         self.replace_parts(months, merged, {**note, "months": months})
 
@@ -62,7 +58,8 @@ def monthly_loads(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Sort till lines into one folder per month of arrival, so that each load reads only its own."""
     spark = lines.sparkSession
     needed = lines.select(*BASKET_KEY, "item_net_amount", "loaded_at")
-    needed.withColumn("load", month_start("loaded_at")).write.partitionBy("load").parquet(folder)
+    by_load = needed.selectExpr("*", f"{month_start('loaded_at')} AS load")
+    by_load.write.partitionBy("load").parquet(folder)
     return {
         name.removeprefix("load="): spark.read.schema(needed.schema).parquet(f"{folder}/{name}")
         for name in files.list_names(spark, folder)

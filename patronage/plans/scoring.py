@@ -68,7 +68,7 @@ def publish_scores(bundle: Bundle, models: SavedModels, path: str) -> DataFrame:
     scores = customer_scores(bundle.read(), models)
     schema = SCORES_SCHEMA.format(key=scores.schema["customer_no"].dataType.simpleString())
     release = (models.latest_release or date.max).isoformat()
-    table = PartitionedTable(bundle.spark, path, schema, F.lit(release))
+    table = PartitionedTable(bundle.spark, path, schema, f"'{release}'")
     table.replace_parts([release], scores)
     return table.read([release])
 

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.operators import baskets, features, periods, sketches, smoothing, statistics
 from patronage.operators.periods import Span, Windows
@@ -13,18 +10,6 @@ from patronage.queries.inputs import log_in, settings_in
 from patronage.sources.tables import load_table
 
 
-def _basket_as_double(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("basket", F.col("basket").cast("double"))
-
-
-def _along_basket_series(log: DataFrame, step: Callable[..., DataFrame]) -> DataFrame:
-    series = baskets.heavy_customers(log).apply(
-        baskets.basket_totals(log),
-        lambda rows, groups: step(rows, groups, ["customer_no"], baskets.TIME_ORDER, "basket"),
-    )
-    return _basket_as_double(series)
-
-
 def window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's time span and, for every setting, the window cutoffs and window sizes."""
     return periods.window_bounds(log_in(spark, data_dir), settings_in(spark, data_dir))
@@ -38,7 +23,7 @@ def window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total of each customer's baskets."""
-    return _basket_as_double(baskets.basket_totals(log_in(spark, data_dir)))
+    return baskets.basket_totals(log_in(spark, data_dir))
 
 
 def distinct_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +43,12 @@ def basket_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basket with the means of the customer's last three and last five totals."""
-    return _along_basket_series(log_in(spark, data_dir), smoothing.rolling_means)
+    return smoothing.smooth_baskets(log_in(spark, data_dir), smoothing.rolling_means)
 
 
 def ewma_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basket with two exponentially weighted means of the customer's totals so far."""
-    return _along_basket_series(log_in(spark, data_dir), smoothing.exponential_means)
+    return smoothing.smooth_baskets(log_in(spark, data_dir), smoothing.exponential_means)
 
 
 def latest_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.config import CLV_BOOSTING
 from patronage.frames import union_all
-from patronage.functions.dates import clock_time
+from patronage.functions.dates import sql_time
 from patronage.functions.numeric import unpack_vector
 from patronage.models.churn_model import ChurnModel
 from patronage.operators.baskets import till_log
@@ -121,7 +121,7 @@ def profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles stored a week before the last load, after a refresh with that week's lines."""
     lines = load_table(spark, data_dir, "transaction_lines")
     (last_load,) = lines.agg(F.max("loaded_at")).first()
-    is_new = F.col("loaded_at") > clock_time(last_load) - F.lit(REFRESH_INTERVAL)
+    is_new = F.col("loaded_at") > F.expr(sql_time(last_load)) - F.lit(REFRESH_INTERVAL)
     store = incremental.ProfileStore(spark, scratch_folder(spark, "profiles"))
     store.build(till_log(lines.where(~is_new)))
     store.refresh(till_log(lines), till_log(lines.where(is_new)))

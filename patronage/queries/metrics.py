@@ -53,5 +53,5 @@ def regression_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each churn model's AUC month by month, from quantile sketches."""
-    scores = _churn(spark, data_dir).withColumn("month_start", month_start("scored_at"))
+    scores = _churn(spark, data_dir).selectExpr("*", f"{month_start('scored_at')} AS month_start")
     return sketches.approx_auc(scores, [*MODEL, "month_start"])

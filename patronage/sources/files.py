@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out. An absent folder has none."""
     system, location = _resolve(spark, folder)
@@ -58,15 +64,20 @@ def measure(spark: SparkSession, pattern: str) -> tuple[int, int, int]:
 
 
 class OwnFolder:
-    """A freshly made folder with a unique name, which lasts until the application ends at most."""
+    """A folder with a new, unique name. It is the only kind of thing that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
+
+    def release_on_exit(self) -> OwnFolder:
+        """Give the space back when the application ends."""
         self._system.deleteOnExit(self._location)
+        return self
 
     def release(self) -> None:
-        """Give the space back before the application ends."""
+        """Give the space back now."""
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)

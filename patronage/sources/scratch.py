@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder, kept until the application or the enclosing ``scratch_scope`` ends."""
-    folder = OwnFolder(spark, shared_folder(spark), f"patronage-{label}")
+    folder = OwnFolder(spark, shared_folder(spark), f"patronage-{label}").release_on_exit()
     if (owned := _scope.get()) is not None:
         owned.append(folder)
     return folder.path

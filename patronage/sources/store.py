@@ -2,23 +2,29 @@
 
 A job writes into a new folder and then adds a numbered JSON record that points to it. Readers
 follow the newest record, so they never see half-written output, and a job that stops leaves the
-earlier output readable. Nothing is overwritten or deleted. Each output has one writer at a time.
+earlier output readable. Spark's own overwrite mode deletes first and gives neither promise.
+
+Each output has one writer at a time. A writer that keeps publishing, as a stream does, removes the
+folders that it wrote itself once they are several versions old. Those of earlier runs stay.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.frames import collect_bounded, local_frame
 from patronage.sources import files
 
 MAX_PARTS = 200_000
+# How many versions stay readable, for readers that are still at work on an earlier one.
+KEPT_VERSIONS = 10
 
 
 class Journal:
@@ -27,22 +33,32 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = f"{path}/commits"
-
-    def _newest_number(self) -> int:
-        names = files.list_names(self.spark, self.folder)
-        return int(names[-1].removesuffix(".json")) if names else 0
+        self._number = 0
+        self._text = b"{}"
+
+    def _catch_up(self) -> None:
+        # Versions are numbered without gaps, so growing strides find the newest without a listing.
+        number, stride = self._number, 1
+        while stride:
+            if files.exists(self.spark, f"{self.folder}/{number + stride:010d}.json"):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > self._number:
+            self._text = files.read_bytes(self.spark, f"{self.folder}/{number:010d}.json")
+            self._number = number
 
     def latest(self) -> dict[str, Any]:
         """The newest version, or an empty document if there is none."""
-        number = self._newest_number()
-        if not number:
-            return {}
-        return json.loads(files.read_bytes(self.spark, f"{self.folder}/{number:010d}.json"))
+        self._catch_up()
+        return json.loads(self._text)
 
     def append(self, document: Mapping[str, Any]) -> None:
         """Make ``document`` the newest version."""
-        name = f"{self._newest_number() + 1:010d}.json"
-        files.write_new(self.spark, self.folder, name, json.dumps(document).encode())
+        self._catch_up()
+        text = json.dumps(document).encode()
+        files.write_new(self.spark, self.folder, f"{self._number + 1:010d}.json", text)
+        self._number, self._text = self._number + 1, text
 
 
 class Output:
@@ -53,6 +69,8 @@ class Output:
         self.path = path
         self.schema = schema
         self._journal = Journal(spark, path)
+        self._written: dict[str, files.OwnFolder] = {}
+        self._versions: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
     def exists(self) -> bool:
         """Whether anything has been published here."""
@@ -62,13 +80,51 @@ class Output:
         """What the writer recorded together with the current rows."""
         return self._journal.latest().get("note", {})
 
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some parts. Filters on partition columns skip folders."""
+        record = self._journal.latest()
+        if record:
+            return self._rows(record, parts)
+        if self.schema:
+            return local_frame(self.spark, [], self.schema)
+        raise FileNotFoundError(f"nothing has been published at {self.path}")
+
+    def superseded(self) -> list[str]:
+        """The folders that the current version does not need, for a clean-up between runs."""
+        needed = self._needed_by(self._journal.latest())
+        names = files.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if name not in needed]
+
+    def _rows(self, record: Mapping[str, Any], parts: Collection[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(record["schema"])
+        paths = [
+            f"{self.path}/data/{folder}"
+            for part, folder in record["folders"].items()
+            if parts is None or part in parts
+        ]
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
     def _conform(self, frame: DataFrame) -> DataFrame:
         return frame.to(StructType.fromDDL(self.schema)) if self.schema else frame
 
     def _write(self, frame: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        frame.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        return folder
+        folder = files.OwnFolder(self.spark, f"{self.path}/data", "rows")
+        self._written[folder.name] = folder
+        frame.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+        return folder.name
+
+    @staticmethod
+    def _needed_by(record: Mapping[str, Any]) -> set[str]:
+        return {folder.split("/")[0] for folder in record.get("folders", {}).values()}
+
+    def _publish(self, record: Mapping[str, Any]) -> None:
+        self._journal.append(record)
+        self._versions.append(self._needed_by(record))
+        for name in set(self._written).difference(*self._versions):
+            self._written.pop(name).release()
 
 
 class Snapshot(Output):
@@ -84,35 +140,21 @@ class Snapshot(Output):
         """Publish ``frame``. ``verify`` sees the written rows first and can refuse by raising."""
         frame = self._conform(frame)
         record = {
-            "folder": self._write(frame, partition_by),
+            "folders": {"all": self._write(frame, partition_by)},
             "schema": frame.schema.jsonValue(),
             "note": note or {},
         }
         if verify:
             verify(self._rows(record))
-        self._journal.append(record)
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the partition columns skip whole folders."""
-        record = self._journal.latest()
-        if record:
-            return self._rows(record)
-        if self.schema:
-            return local_frame(self.spark, [], self.schema)
-        raise FileNotFoundError(f"nothing has been published at {self.path}")
-
-    def _rows(self, record: Mapping[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(record["schema"])
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{record['folder']}")
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        self._publish(record)
 
 
 class PartitionedTable(Output):
     """A table cut into parts by a date, of which an update rewrites only those it touches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: str):
         super().__init__(spark, path, schema)
-        self._part = part.cast("string")
+        self._part = F.expr(f"string({part})")
 
     def parts(self) -> list[str]:
         """The dates of the stored parts, as ISO text in rising order."""
@@ -123,32 +165,22 @@ class PartitionedTable(Output):
         rows = collect_bounded(frame.select(self._part).distinct(), MAX_PARTS, "table parts")
         return sorted(row[0] for row in rows)
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of some parts, or of all. A table not yet written is empty."""
-        paths = [
-            f"{self.path}/{folder}"
-            for part, folder in self._folders().items()
-            if parts is None or part in parts
-        ]
-        if not paths:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
     def replace_parts(
         self, parts: Collection[str], frame: DataFrame, note: Mapping[str, Any] | None = None
     ) -> None:
         """Swap ``parts``, and any other part in which ``frame`` has rows, for those rows."""
-        written = self._write(self._conform(frame).withColumn("part", self._part), ["part"])
+        rows = self._conform(frame)
+        written = self._write(rows.withColumn("part", self._part), ["part"])
         folders = {part: folder for part, folder in self._folders().items() if part not in parts}
-        for name in files.list_names(self.spark, f"{self.path}/{written}"):
+        for name in files.list_names(self.spark, f"{self.path}/data/{written}"):
             folders[name.removeprefix("part=")] = f"{written}/{name}"
-        self._journal.append({"parts": folders, "schema": self.schema, "note": note or {}})
+        self._publish({"folders": folders, "schema": rows.schema.jsonValue(), "note": note or {}})
 
     def _folders(self) -> dict[str, str]:
-        return self._journal.latest().get("parts", {})
+        return self._journal.latest().get("folders", {})
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows at ``path``, be it a published snapshot or plain Parquet."""
-    snapshot = Snapshot(spark, path)
-    return snapshot.read() if snapshot.exists() else spark.read.parquet(path)
+    """The rows at ``path``, be it a published output or plain Parquet."""
+    output = Output(spark, path)
+    return output.read() if output.exists() else spark.read.parquet(path)

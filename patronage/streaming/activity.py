@@ -65,7 +65,7 @@ class CustomerStatus(RevisingJob):
 
     def _condensed(self, batch: DataFrame, clock: datetime) -> DataFrame:
         # At a month's end the cutoff can step back within its day, so that whole day is kept.
-        day_of_cutoff = F.to_date(self._windows(clock).label_cutoff)
+        day_of_cutoff = F.to_date(F.expr(self._windows(clock).label_cutoff))
         time = F.col("transaction_date")
         return (
             self.purchases.read()

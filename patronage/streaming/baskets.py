@@ -29,7 +29,7 @@ class _MonthlySummary(RevisingJob):
         super().__init__(spark, path)
         self.baskets = BasketStore(spark, f"{path}/baskets")
         self.months = PartitionedTable(
-            spark, f"{path}/months", self.summary_schema, F.col("month_start")
+            spark, f"{path}/months", self.summary_schema, "month_start"
         )
 
     @abstractmethod
@@ -78,7 +78,7 @@ class BasketStatistics(_MonthlySummary):
         )
 
     def summarise(self, baskets: DataFrame) -> DataFrame:
-        month = month_start("transaction_date").alias("month_start")
+        month = F.expr(month_start("transaction_date")).alias("month_start")
         return baskets.groupBy("customer_no", month).agg(
             F.expr("count(*) AS baskets"),
             F.expr("sum(basket) AS total"),

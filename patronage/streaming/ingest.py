@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from patronage.operators.baskets import SPEND
+from patronage.frames import aggregate
+from patronage.functions.money import Money
 from patronage.sources.export import Layout, classify_lines
 from patronage.streaming.base import AppendingJob
 
@@ -34,12 +34,13 @@ class ExportIngest(AppendingJob):
 
 def file_receipts(classified: DataFrame) -> DataFrame:
     """What became of each file's lines, with the spend and time span of the accepted ones."""
-    return classified.groupBy("file_name").agg(
-        *(
-            F.count_if(F.col("status") == status).alias(status)
-            for status in ("accepted", "rejected", "skipped")
-        ),
-        F.expr(f"double({SPEND}) AS amount"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"),
+    return aggregate(
+        classified,
+        ["file_name"],
+        accepted="count_if(status = 'accepted')",
+        rejected="count_if(status = 'rejected')",
+        skipped="count_if(status = 'skipped')",
+        amount=Money.of(classified).sum(),
+        first_date="min(transaction_date)",
+        last_date="max(transaction_date)",
     )

@@ -47,7 +47,7 @@ def _rows_per_file(table: DataFrame, batches: int) -> int:
 
 
 def _files_per_batch(landed: DataFrame, batches: int) -> int:
-    return max(1, len(landed.inputFiles()) // batches)
+    return max(1, math.ceil(len(landed.inputFiles()) / batches))
 
 
 def replay_rows(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:

@@ -51,7 +51,7 @@ class WeeklyMetrics(RevisingJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             churn_predictions(stream)
-            .groupBy("model_name", week_start("scored_at").alias("week_start"))
+            .groupBy("model_name", F.expr(week_start("scored_at")).alias("week_start"))
             .agg(
                 F.count("*").alias("row_count"),
                 hit_rate().alias("accuracy"),

@@ -9,10 +9,10 @@ from patronage.frames import broadcast_if_small, persisted
 from patronage.functions.dates import month_start
 from patronage.operators.baskets import (
     BASKET_KEY,
+    VISIT_RANK,
     distinct_baskets,
     heavy_customers,
     till_log,
-    visit_rank,
     with_previous_visit,
 )
 from patronage.sources.store import PartitionedTable
@@ -44,7 +44,7 @@ class VisitGaps(RevisingJob):
         if not self.is_behind(self.visits, number):
             return
         with persisted(self._changes(batch)) as changes:
-            first_month = F.min(month_start("transaction_date")).cast("string")
+            first_month = F.min(F.expr(month_start("transaction_date"))).cast("string")
             count, since = changes.agg(F.count("*"), first_month).first()
             if not count:
                 return
@@ -58,7 +58,7 @@ class VisitGaps(RevisingJob):
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         """The batch's visits that are new, or come before the stored visit of their basket id."""
-        rank = visit_rank()
+        rank = F.expr(VISIT_RANK)
         stored = self.visits.read().select("basket_id", rank.alias("stored"))
         return (
             stored.join(distinct_baskets(batch), "basket_id", "right")
