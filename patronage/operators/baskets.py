@@ -19,6 +19,7 @@ from patronage.functions.dates import elapsed_days
 from patronage.functions.money import Money
 from patronage.functions.numeric import quoted
 from patronage.operators.ordering import Groups, HeavyKeys
+from patronage.sources.scratch import pin
 
 LOG_ROLES = Roles("customer_no", "transaction_date", "basket_id", "item_net_amount")
 BASKET_KEY = ("customer_no", "transaction_date", "basket_id")
@@ -35,7 +36,7 @@ def till_log(lines: DataFrame, roles: Roles = LOG_ROLES, carry: Sequence[str] =
     Ids may be of any type. Decimal amounts give exact sums; NaN and infinity count as missing.
     """
     amount = quoted(roles.amount)
-    if isinstance(lines.schema[roles.amount].dataType, (DoubleType, FloatType)):
+    if isinstance(lines.select(amount).schema[0].dataType, (DoubleType, FloatType)):
         amount = f"if(abs({amount}) < double('inf'), {amount}, NULL)"
     return lines.selectExpr(
         f"{quoted(roles.customer)} AS customer_no",
@@ -99,8 +100,11 @@ def with_previous_visit(visits: DataFrame, groups: Groups) -> DataFrame:
 
 def visit_gaps(log: DataFrame) -> DataFrame:
     """Every visit but a customer's first, with the whole days since the one before."""
-    linked = heavy_customers(log).apply(distinct_baskets(log), with_previous_visit)
-    return linked.where("previous_visit IS NOT NULL")
+    heavy, visits = heavy_customers(log), distinct_baskets(log)
+    if heavy.hashes:
+        # Whose visit it is shows only after the shuffle, which both plans would otherwise repeat.
+        visits = pin(visits)
+    return heavy.apply(visits, with_previous_visit).where("previous_visit IS NOT NULL")
 
 
 def basket_conflicts(log: DataFrame) -> DataFrame:

@@ -85,7 +85,6 @@ def pairs_within_budget(examples: DataFrame, pairs_per_customer: int = 20) -> Da
 
     It is ``pairs_per_customer`` times as long as the larger class, so every customer appears.
     """
-    spark = examples.sparkSession
     sizes = class_sizes(examples)
     if len(sizes) > 1:
         raise ValueError(f"pairs are listed for one split at a time, not for {list(sizes)}")
@@ -94,14 +93,22 @@ def pairs_within_budget(examples: DataFrame, pairs_per_customer: int = 20) -> Da
     positioned = class_pairs(examples, sizes)
     width = len(examples.select("features").first().features) if count else 0
 
-    pairs = spark.range(0, count, numPartitions=partitions_for(count)).toDF("pair_no")
-    for label, side in enumerate("ab"):
-        members = positioned.where(F.col("label_value") == label).selectExpr(
-            f"class_position AS at_{side}", f"customer_no AS key_{side}", f"features AS features_{side}"
+    def members(label: int) -> DataFrame:
+        side = "ab"[label]
+        return positioned.where(f"label_value = {label}").selectExpr(
+            "class_position", f"customer_no AS key_{side}", f"features AS features_{side}"
         )
-        # A small class recurs in very many pairs and is broadcast; a large one spreads evenly.
-        members = broadcast_if_small(members, size[label] * 8 * (width + 8))
-        pairs = pairs.join(members, F.col("pair_no") % max(size[label], 1) == F.col(f"at_{side}"))
+
+    smaller, larger = sorted((0, 1), key=size.__getitem__)
+    turns = f"explode(sequence(class_position, {count - 1}L, {size[larger]}L)) AS pair_no"
+    halves = members(larger).repartition(partitions_for(count), "class_position")
+    # A small class recurs in very many pairs and is broadcast; a large one spreads evenly.
+    partners = broadcast_if_small(members(smaller), size[smaller] * 8 * (width + 8))
+    pairs = (
+        halves.selectExpr("*", turns)
+        .withColumn("class_position", F.expr(f"pair_no % {max(size[smaller], 1)}"))
+        .join(partners, "class_position")
+    )
     return pairs.select(
         "pair_no", "key_a", "features_a", "key_b", "features_b", F.lit(1).alias("pair_label")
     )

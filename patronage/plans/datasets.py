@@ -90,9 +90,11 @@ def build_datasets_by_setting(log: DataFrame, settings: Sequence[Setting], path:
             }
 
         matrices = project_groups(split.where(F.col("setting_name").isin(list(built))), by, fits)
+        folders = [*by, "split_name"]
         output.replace(
-            matrices.select("setting_name", *MATRIX_COLUMNS),
-            partition_by=[*by, "split_name"],
+            # Without the rebalance, every task would leave a small file in each of many folders.
+            matrices.select("setting_name", *MATRIX_COLUMNS).hint("rebalance", *folders),
+            partition_by=folders,
             note={"settings": built, "skipped": skipped},
         )
     return output

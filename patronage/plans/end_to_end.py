@@ -6,14 +6,16 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patronage.frames import collect_bounded
 from patronage.plans.datasets import build_datasets
 from patronage.plans.job_config import JobConfig
 from patronage.plans.scoring import holdout_report, predictions
 from patronage.plans.training import train_clv, train_pairwise, train_pointwise
 from patronage.sources import files
 from patronage.sources.bundle import SET_NAME, Bundle
-from patronage.sources.saved_models import SavedModels
+from patronage.sources.saved_models import MODEL_TARGETS, SavedModels
 from patronage.sources.store import Journal, Snapshot
 
 logger = logging.getLogger(__name__)
@@ -25,9 +27,14 @@ def stored_bundle(spark: SparkSession, config: JobConfig) -> Bundle:
 
 
 def stored_models(spark: SparkSession, config: JobConfig) -> SavedModels:
-    """The three models that the training stages have saved."""
+    """The three current models as one release, even if they were trained on different days."""
     scorers = [config.path("models", kind) for kind in ("pointwise", "pairwise")]
-    return SavedModels.load(spark, scorers, config.path("models", "clv"))
+    saved = SavedModels.load(spark, scorers, config.path("models", "clv"))
+    release = max(saved.latest_release, *saved.trees)
+    return SavedModels(
+        {(release, kind): scorer for (_, kind), scorer in saved.scorers.items()},
+        {release: trees for trees in saved.trees.values()},
+    )
 
 
 def _pointwise(spark: SparkSession, config: JobConfig) -> None:
@@ -87,15 +94,20 @@ def run_all(spark: SparkSession, config: JobConfig) -> list[str]:
 
 def predictions_with_metrics(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Every stored row with each saved model's prediction and that model's test metric."""
-    report = Snapshot(spark, config.path("report")).read()
-    tested = report.where("metric_name IN ('auc', 'mse')").select("model_kind", "metric_value")
-    predicted = predictions(stored_bundle(spark, config).read(), stored_models(spark, config))
-    return predicted.join(tested, "model_kind").selectExpr(
+    models, report = stored_models(spark, config), Snapshot(spark, config.path("report")).read()
+    tested = report.where("metric_name IN ('auc', 'mse')").where(
+        F.col("release_date") == models.latest_release
+    )
+    metrics = (
+        F.when(F.col("model_kind") == row.model_kind, F.lit(row.metric_value).cast("double"))
+        for row in collect_bounded(tested, len(MODEL_TARGETS), "test metrics")
+    )
+    return predictions(stored_bundle(spark, config).read(), models).select(
         "model_kind",
-        SET_NAME,
+        F.expr(SET_NAME),
         "customer_no",
         "split_name",
         "label_value",
         "prediction",
-        "metric_value AS test_metric",
+        F.coalesce(*metrics).alias("test_metric"),
     )

@@ -33,7 +33,7 @@ def ingest_export(spark: SparkSession, config: JobConfig) -> DataFrame:
     if config.input_format == "archive":
         lines = spark.read.schema(SCHEMAS["transaction_export"]).parquet(config.input_path)
     else:
-        lines = read_lines(spark, config.input_path, config.number_lines)
+        lines = read_lines(spark, config.input_path, config.number_lines, config.layout.line_break)
     table = Snapshot(spark, config.path("log"))
     table.replace(
         classify_lines(lines, config.layout),
@@ -50,7 +50,8 @@ def load_log(spark: SparkSession, config: JobConfig) -> DataFrame:
     if config.input_format == "table":
         return till_log(read_table(spark, config.input_path), config.layout.roles)
 
-    typed = read_inferred(read_lines(spark, config.input_path, numbered=True))
+    lines = read_lines(spark, config.input_path, numbered=True, line_break=config.layout.line_break)
+    typed = read_inferred(lines)
     if absent := [name for name in astuple(config.layout.roles) if name not in typed.columns]:
         raise ValueError(f"the header of the export lacks {absent}")
     table = Snapshot(spark, config.path("log"))

@@ -55,7 +55,8 @@ class JobConfig:
     def from_mapping(cls, values: Mapping[str, Any]) -> JobConfig:
         """A configuration from plain values. Whatever is left out keeps its default."""
         values = dict(values)
-        layout = Layout(Roles(**values.pop("roles", {})), tuple(values.pop("columns", ())))
+        roles, columns = Roles(**values.pop("roles", {})), tuple(values.pop("columns", ()))
+        layout = Layout(roles, columns, values.pop("line_break", None))
         setting = Setting(**values.pop("setting", {}))
         boosting = replace(CLV_BOOSTING, **values.pop("boosting", {}))
         if values.get("release"):

@@ -39,7 +39,7 @@ def _from_export_files(spark: SparkSession, data_dir: str) -> JobConfig:
     """The standard configuration, reading the export as the text files that were delivered."""
     folder = scratch_folder(spark, "job")
     export.unpack_archive(load_table(spark, data_dir, "transaction_export"), f"{folder}/export")
-    return JobConfig(f"{folder}/export", f"{folder}/output")
+    return JobConfig(f"{folder}/export", f"{folder}/output", layout=export.Layout(line_break="\n"))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ class Layout:
     """The declared columns of an export in file order, and which of them have the four roles.
 
     Without ``columns``, the roles come first: customer, date, basket, amount. Columns after the
-    last role need not be declared.
+    last role need not be declared. Without a ``line_break``, any of LF, CR and CRLF ends a line.
     """
 
     roles: Roles = Roles()
     columns: tuple[str, ...] = ()
+    line_break: str | None = None
 
     def __post_init__(self) -> None:
         if absent := [name for name in astuple(self.roles) if name not in self.header]:
@@ -51,13 +52,15 @@ class Layout:
         return [self.header.index(name) for name in astuple(self.roles)]
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, numbered: bool = False, line_break: str | None = None
+) -> DataFrame:
     """The lines of the text files under a path, as ``file_name``, ``line_no`` and ``raw_line``.
 
     Large files are read by many tasks, none of which knows how many lines came before. Numbering
     the lines therefore costs a copy of them, and ``line_no`` is null unless ``numbered`` is set.
     """
-    text = spark.read.text(path)
+    text = spark.read.text(path, lineSep=line_break)
     if not numbered:
         return text.selectExpr(
             f"{FILE_NAME} AS file_name",

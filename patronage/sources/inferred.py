@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.frames import collect_bounded
 from patronage.functions.fields import is_missing, matches
 from patronage.functions.numeric import quoted
 
@@ -44,21 +45,25 @@ class FieldType:
         return fitting.try_cast(self.sql_type)
 
 
-_YEAR_FIRST = f"([0-9]{{4}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{1,2}}){_CLOCK}"
-_YEAR_LAST = f"([0-9]{{1,2}})[-/.]([0-9]{{1,2}})[-/.]([0-9]{{4}}){_CLOCK}"
+_YEAR, _MONTH, _DAY = "([0-9]{4})", "(1[0-2]|0?[1-9])", "(3[01]|[12][0-9]|0?[1-9])"
+
+
+def _date_type(name: str, parts: Sequence[str], iso_date: str) -> FieldType:
+    return FieldType(name, "timestamp_ntz", "[-/.]".join(parts) + _CLOCK, f"{iso_date} $4")
+
 
 TEXT = FieldType("text", "string", "(?s).*")
 DOUBLE = FieldType("double", "double", r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?")
 
 # In order of preference, where two read equally many values.
 CANDIDATES = (
-    FieldType("integer", "bigint", "[-+]?[0-9]{1,19}"),
+    FieldType("integer", "bigint", "[-+]?[0-8]?[0-9]{1,18}"),
     FieldType("amount", "decimal(18,2)", r"[-+]?[0-9]{1,16}(\.[0-9]{1,2})?"),
     FieldType("decimal", "decimal(28,8)", r"[-+]?[0-9]{1,20}(\.[0-9]{1,8})?"),
     DOUBLE,
-    FieldType("year-month-day", "timestamp_ntz", _YEAR_FIRST, "$1-$2-$3 $4"),
-    FieldType("month-day-year", "timestamp_ntz", _YEAR_LAST, "$3-$1-$2 $4"),
-    FieldType("day-month-year", "timestamp_ntz", _YEAR_LAST, "$3-$2-$1 $4"),
+    _date_type("year-month-day", (_YEAR, _MONTH, _DAY), "$1-$2-$3"),
+    _date_type("month-day-year", (_MONTH, _DAY, _YEAR), "$3-$1-$2"),
+    _date_type("day-month-year", (_DAY, _MONTH, _YEAR), "$3-$2-$1"),
     FieldType("boolean", "boolean", "(?i:true|false)"),
 )
 
@@ -92,9 +97,6 @@ def infer_types(lines: DataFrame, header: Sequence[str]) -> dict[str, FieldType]
     if len(set(names)) < len(names):
         raise ValueError(f"column names must differ from each other and from {ADDED_COLUMNS}")
 
-    def readable(text: Column) -> Column:
-        return F.array(F.count(text), *(F.count(kind.read(text)) for kind in CANDIDATES))
-
     def choose(values: int, *read: int) -> FieldType:
         def merit(entry: tuple[FieldType, int]) -> float:
             return entry[1] - (DOUBLE_MARGIN * values if entry[0] is DOUBLE else 0)
@@ -102,9 +104,15 @@ def infer_types(lines: DataFrame, header: Sequence[str]) -> dict[str, FieldType]
         kind, count = max(zip(CANDIDATES, read), key=merit)
         return kind if values and count >= MIN_COVERAGE * values else TEXT
 
-    fields = _text_fields(lines, header)
-    counts = fields.agg(*(readable(F.col(f"field_{at}")) for at in range(len(header)))).first()
-    return {name: choose(*column) for name, column in zip(header, counts)}
+    fields = F.array(*(f"field_{at}" for at in range(len(header))))
+    counts = (
+        _text_fields(lines, header)
+        .select(F.posexplode(fields).alias("position", "text"))
+        .groupBy("position")
+        .agg(F.count("text"), *(F.count_if(matches(F.col("text"), k.pattern)) for k in CANDIDATES))
+    )
+    chosen = {at: choose(*row) for at, *row in collect_bounded(counts, len(header), "columns")}
+    return {name: chosen.get(at, TEXT) for at, name in enumerate(header)}
 
 
 def read_typed(lines: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:

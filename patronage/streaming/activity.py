@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.config import Setting
+from patronage.frames import aggregate
 from patronage.functions.dates import month_start
 from patronage.operators.baskets import till_log
 from patronage.operators.labels import customer_status
 from patronage.operators.lifecycle import join_spells, spell_pieces
 from patronage.operators.periods import Span, Windows
+from patronage.plans.job_config import JobConfig
 from patronage.sources.store import Output, PartitionedTable, Snapshot
 from patronage.streaming.base import RevisingJob
 
@@ -44,6 +45,10 @@ class CustomerStatus(RevisingJob):
             "customer_no bigint, last_day timestamp_ntz, last_pur bigint, churn int, clv double",
         )
 
+    @classmethod
+    def configured(cls, spark: SparkSession, path: str, config: JobConfig) -> CustomerStatus:
+        return cls(spark, path, config.setting)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return till_log(stream).drop("basket_id")
 
@@ -65,16 +70,12 @@ class CustomerStatus(RevisingJob):
 
     def _condensed(self, batch: DataFrame, clock: datetime) -> DataFrame:
         # At a month's end the cutoff can step back within its day, so that whole day is kept.
-        day_of_cutoff = F.to_date(F.expr(self._windows(clock).label_cutoff))
-        time = F.col("transaction_date")
-        return (
-            self.purchases.read()
-            .unionByName(batch)
-            .groupBy("customer_no", F.when(F.to_date(time) >= day_of_cutoff, time).alias("recent"))
-            .agg(
-                F.max(time).alias("transaction_date"),
-                F.sum("item_net_amount").alias("item_net_amount"),
-            )
+        is_recent = f"date(transaction_date) >= date({self._windows(clock).label_cutoff})"
+        return aggregate(
+            self.purchases.read().unionByName(batch),
+            ["customer_no", f"if({is_recent}, transaction_date, NULL) AS recent"],
+            transaction_date="max(transaction_date)",
+            item_net_amount="sum(item_net_amount)",
         )
 
     def read(self) -> DataFrame:
@@ -100,6 +101,10 @@ class ActivitySpells(RevisingJob):
             month_start("spell_end"),
         )
 
+    @classmethod
+    def configured(cls, spark: SparkSession, path: str, config: JobConfig) -> ActivitySpells:
+        return cls(spark, path, config.setting.churn_days)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return till_log(stream)
 

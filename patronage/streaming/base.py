@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from patronage.plans.job_config import JobConfig
 from patronage.sources.scratch import scratch_scope
 from patronage.sources.store import Output
 
@@ -18,10 +19,18 @@ from patronage.sources.store import Output
 class StreamJob(ABC):
     """A job that keeps a stored result current from a stream."""
 
+    # The standard table whose rows the job takes.
+    source = "transaction_lines"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    @classmethod
+    def configured(cls, spark: SparkSession, path: str, config: JobConfig) -> StreamJob:
+        """The job with those parameters of a configuration that concern it."""
+        return cls(spark, path)
+
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is a streaming query."""

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from patronage.frames import aggregate
 from patronage.functions.dates import month_start
+from patronage.functions.money import Money
 from patronage.operators.baskets import till_log
 from patronage.operators.lifecycle import monthly_activity
 from patronage.plans.incremental import BasketStore
@@ -78,13 +79,15 @@ class BasketStatistics(_MonthlySummary):
         )
 
     def summarise(self, baskets: DataFrame) -> DataFrame:
-        month = F.expr(month_start("transaction_date")).alias("month_start")
-        return baskets.groupBy("customer_no", month).agg(
-            F.expr("count(*) AS baskets"),
-            F.expr("sum(basket) AS total"),
-            F.expr("min(double(basket)) AS low"),
-            F.expr("max(double(basket)) AS high"),
-            F.expr("var_pop(basket) * count(*) AS squares"),
+        money = Money.of(baskets, "basket")
+        return aggregate(
+            baskets.selectExpr("*", "double(basket) AS value"),
+            ["customer_no", f"{month_start('transaction_date')} AS month_start"],
+            baskets="count(*)",
+            total=f"cast({money.sum()} AS decimal(26,2))",
+            low="min(value)",
+            high="max(value)",
+            squares="var_pop(value) * count(*)",
         )
 
     def revise(self, batch: DataFrame, number: int) -> None:
@@ -94,17 +97,18 @@ class BasketStatistics(_MonthlySummary):
 
     def _across_months(self) -> DataFrame:
         """Pool the months: the spread within each, plus that of their means."""
-        customer = Window.partitionBy("customer_no")
-        mean = F.sum("total").over(customer).cast("double") / F.sum("baskets").over(customer)
-        months = self.months.read().withColumn("offset", F.expr("double(total) / baskets") - mean)
-        squares = "if(min(low) = max(high), 0, sum(squares + baskets * offset * offset))"
-        return months.groupBy("customer_no").agg(
-            F.expr("sum(baskets) AS baskets"),
-            F.expr("double(sum(total)) AS sum_basket"),
-            F.expr("double(sum(total)) / sum(baskets) AS mean_basket"),
-            F.expr("min(low) AS min_basket"),
-            F.expr("max(high) AS max_basket"),
-            F.expr(f"sqrt(try_divide({squares}, sum(baskets) - 1)) AS std_basket"),
+        customer = "(PARTITION BY customer_no)"
+        mean = f"double(sum(total) OVER {customer}) / sum(baskets) OVER {customer}"
+        squares = "if(min(low) = max(high), 0, sum(squares + baskets * shift * shift))"
+        return aggregate(
+            self.months.read().selectExpr("*", f"double(total) / baskets - {mean} AS shift"),
+            ["customer_no"],
+            baskets="sum(baskets)",
+            sum_basket="double(sum(total))",
+            mean_basket="double(sum(total)) / sum(baskets)",
+            min_basket="min(low)",
+            max_basket="max(high)",
+            std_basket=f"sqrt(try_divide({squares}, sum(baskets) - 1))",
         )
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.frames import aggregate
 from patronage.functions.money import Money
+from patronage.plans.job_config import JobConfig
 from patronage.sources.export import Layout, classify_lines
 from patronage.streaming.base import AppendingJob
 
@@ -17,6 +18,7 @@ class ExportIngest(AppendingJob):
     with ``accepted_lines`` and ``rejected_lines``.
     """
 
+    source = "transaction_export"
     schema = (
         "file_name string, line_no bigint, customer_no bigint, transaction_date timestamp_ntz, "
         "basket_id bigint, item_net_amount decimal(12,2), raw_line string, reason string, "
@@ -28,6 +30,10 @@ class ExportIngest(AppendingJob):
         super().__init__(spark, path)
         self.layout = layout
 
+    @classmethod
+    def configured(cls, spark: SparkSession, path: str, config: JobConfig) -> ExportIngest:
+        return cls(spark, path, config.layout)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return classify_lines(stream, self.layout)
 

@@ -27,7 +27,11 @@ def read_rows(
 
 
 def read_export_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, in_parts: bool = False
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    line_break: str | None = None,
+    in_parts: bool = False,
 ) -> DataFrame:
     """The lines of the export files that land in a folder, without line numbers.
 
@@ -37,7 +41,7 @@ def read_export_lines(
     if in_parts:
         reader = reader.schema("value string, file_name string")
     name = "coalesce(file_name, '')" if in_parts else FILE_NAME
-    return reader.text(folder).selectExpr(
+    return reader.text(folder, lineSep=line_break).selectExpr(
         f"{name} AS file_name", "bigint(NULL) AS line_no", "value AS raw_line"
     )
 
@@ -65,4 +69,4 @@ def replay_export(archive: DataFrame, folder: str, batches: int = 3) -> DataFram
     writer.option("maxRecordsPerFile", _rows_per_file(archive, batches)).text(folder)
     landed = spark.read.text(folder)
     in_parts = "file_name" in landed.columns
-    return read_export_lines(spark, folder, _files_per_batch(landed, batches), in_parts)
+    return read_export_lines(spark, folder, _files_per_batch(landed, batches), "\n", in_parts)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from patronage.frames import persisted
 from patronage.functions.dates import month_start, week_start
 from patronage.operators.metrics import churn_predictions, hit_rate, mean_log_loss
+from patronage.plans.end_to_end import stored_models
+from patronage.plans.job_config import JobConfig
 from patronage.plans.scoring import predictions
+from patronage.session import session_setting
 from patronage.sources.bundle import as_matrices
 from patronage.sources.saved_models import SavedModels
 from patronage.sources.store import PartitionedTable
@@ -18,6 +22,7 @@ from patronage.streaming.base import AppendingJob, RevisingJob
 class Scoring(AppendingJob):
     """Appends one prediction per arriving matrix row and latest model of its target."""
 
+    source = "model_datasets"
     schema = "model_kind string, split_name string, customer_no bigint, prediction double"
     partition_by = "model_kind"
 
@@ -25,6 +30,10 @@ class Scoring(AppendingJob):
         super().__init__(spark, path)
         self.models = models
 
+    @classmethod
+    def configured(cls, spark: SparkSession, path: str, config: JobConfig) -> Scoring:
+        return cls(spark, path, stored_models(spark, config))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return predictions(as_matrices(stream), self.models).drop("label_value")
 
@@ -39,6 +48,10 @@ class WeeklyMetrics(RevisingJob):
     hands over the weeks that a batch has changed.
     """
 
+    source = "prediction_log"
+    # Every state partition writes files in every batch, however little it holds.
+    state_partitions = 4
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.weeks = PartitionedTable(
@@ -59,6 +72,10 @@ class WeeklyMetrics(RevisingJob):
             )
         )
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
+            return super().start(stream, interval)
+
     def revise(self, batch: DataFrame, number: int) -> None:
         # Replacing a week is harmless to repeat, and the state advances only if the batch is read.
         with persisted(batch) as changed:

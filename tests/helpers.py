@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
+from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patronage.frames import local_frame
 from patronage.operators.baskets import till_log
+from patronage.sources.store import Journal
 
 LINE_SCHEMA = (
     "customer_no bigint, transaction_date timestamp_ntz, basket_id bigint, "
@@ -89,8 +95,37 @@ def assert_same_table(actual, expected, tolerance: float = 1e-9) -> None:
         assert not differing, f"in row {ours[:4]}: {differing}"
 
 
-def pairwise_auc(scores, labels) -> float:
-    """The AUC by comparing every positive with every negative."""
-    scores, labels = np.asarray(scores, dtype=float), np.asarray(labels, dtype=float)
-    margins = scores[labels == 1][:, None] - scores[labels == 0]
-    return float(np.mean((margins > 0) + 0.5 * (margins == 0)))
+def by_key(frame: DataFrame, *key: str) -> dict:
+    """The rows of a frame by the value of one key column, or by the values of several."""
+    rows = frame.collect()
+    keyed = {itemgetter(*key)(row): row for row in rows}
+    assert len(keyed) == len(rows), f"{key} is not a key"
+    return keyed
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for whatever kills a job halfway."""
+
+
+@contextmanager
+def stopping_before_publishing(table: str, after: int = 0) -> Iterator[None]:
+    """Fail a job when it has written a table's files and is about to publish them.
+
+    The first ``after`` versions of the table go through.
+    """
+    publish, attempts = Journal.append, count()
+
+    def append(journal: Journal, document: dict) -> None:
+        if journal.folder.endswith(f"{table}/commits") and next(attempts) >= after:
+            raise Stopped(table)
+        publish(journal, document)
+
+    with patch.object(Journal, "append", append):
+        yield
