@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -16,18 +17,28 @@ def quoted(name: str) -> str:
 
 
 def sql_double(value: float) -> str:
-    """A finite number as a SQL double that reads back bit for bit."""
-    return f"{float(value)!r}D"
+    """A number as a SQL double that reads back bit for bit."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def sql_doubles(values: Iterable[float]) -> str:
-    """Finite numbers as a SQL array of doubles."""
+    """Numbers as a SQL array of doubles."""
     return f"array({', '.join(map(sql_double, values))})"
 
 
+def is_finite(value: str) -> str:
+    """SQL that is true unless a value is null, NaN or infinite. Spark sorts NaN above infinity."""
+    return f"abs({value}) < double('inf')"
+
+
+def finite_or_null(name: str) -> str:
+    """SQL for a column as doubles, with null in the place of NaN and infinity."""
+    return f"if({is_finite(quoted(name))}, double({quoted(name)}), NULL)"
+
+
 def all_finite(*names: str) -> Column:
-    """True where none of the columns is null, NaN or infinite. Spark sorts NaN above infinity."""
-    return F.expr(" AND ".join(f"abs({quoted(name)}) < double('inf')" for name in names))
+    """True where all of the columns are finite."""
+    return F.expr(" AND ".join(is_finite(quoted(name)) for name in names))
 
 
 def as_vector(names: Sequence[str]) -> Column:

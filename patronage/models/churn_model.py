@@ -23,7 +23,9 @@ class ChurnModel:
     scorer: LinearScorer
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str], components: int | None = 8) -> ChurnModel:
+    def fit(
+        cls, train: DataFrame, features: Sequence[str], components: int | None = 8
+    ) -> ChurnModel:
         """Fit all stages on the rows with finite features and a ``churn`` label of 0 or 1."""
         rows = complete_rows(train.where("churn IN (0, 1)"), features).selectExpr(
             "customer_no", "features", "double(churn) AS label_value"

@@ -29,14 +29,15 @@ class LinearScorer:
         bias, *weights = map(float, parameters)
         return cls(bias, weights)
 
-    def margin(self) -> Column:
-        """The log odds."""
+    @property
+    def margin(self) -> str:
+        """The log odds, as SQL."""
         terms = (f"{sql_double(weight)} * features[{i}]" for i, weight in enumerate(self.weights))
-        return F.expr(" + ".join([sql_double(self.bias), *terms]))
+        return " + ".join([sql_double(self.bias), *terms])
 
     def predict(self) -> Column:
         """The score, from 0 to 1."""
-        return logistic(self.margin())
+        return logistic(F.expr(self.margin))
 
 
 def logistic(margin: Column) -> Column:
@@ -44,19 +45,17 @@ def logistic(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def score_with_each(
-    rows: DataFrame, scorers: Mapping[Any, LinearScorer], key: str, key_type: str
-) -> DataFrame:
-    """Repeat every row per scorer, adding the scorer's ``key``, its ``margin`` and ``score``."""
-    outputs = F.array(
-        *(
-            F.struct(F.lit(str(name)).alias(key), scorer.margin().alias("margin"))
-            for name, scorer in scorers.items()
-        )
-    ).cast(f"array<struct<{key}: string, margin: double>>")
-    return rows.select("*", F.inline(outputs)).withColumns(
-        {key: F.col(key).cast(key_type), "score": logistic(F.col("margin"))}
+def score_with_each(rows: DataFrame, scorers: Mapping[Any, LinearScorer], key: str) -> DataFrame:
+    """Repeat every row per scorer, adding the scorer's key, its ``margin`` and its ``score``.
+
+    ``key`` declares the column for the keys, such as ``epoch_no int``, or several for tuples.
+    """
+    outputs = (
+        F.struct(*map(F.lit, name if isinstance(name, tuple) else [name]), F.expr(scorer.margin))
+        for name, scorer in scorers.items()
     )
+    margins = F.inline(F.array(*outputs).cast(f"array<struct<{key}, margin double>>"))
+    return rows.select("*", margins).withColumn("score", logistic(F.col("margin")))
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -65,7 +64,7 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
 
 
 def with_intercept(features: np.ndarray) -> np.ndarray:
-    """A feature matrix with a leading column of ones, to match parameters that start with a bias."""
+    """A feature matrix with a leading column of ones, for parameters that start with a bias."""
     return np.column_stack([np.ones(len(features)), features])
 
 

@@ -126,7 +126,8 @@ def validate(
 
     The AUC is the cheap one at 200 thresholds unless ``exact_auc`` is set.
     """
-    scored = score_with_each(rows.withColumnRenamed("label_value", "outcome"), scorers, key, "int")
+    outcomes = rows.withColumnRenamed("label_value", "outcome")
+    scored = score_with_each(outcomes, scorers, f"{key} int")
     # Taken from the margin, the loss needs no clipping however sure the scorer is.
     loss = "greatest(if(outcome = 1, -margin, margin), 0) + log1p(exp(-abs(margin)))"
     means = scored.groupBy(key).agg(

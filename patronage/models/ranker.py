@@ -119,7 +119,7 @@ class PairObjective:
     penalty: float
 
     def __call__(self, parameters: np.ndarray) -> dict[str, Objective]:
-        group_rows = np.array([sum(size) // size.groups for size in self.sizes.values()])
+        group_rows = np.array([size.customers // size.groups for size in self.sizes.values()])
         sums = fold(
             self.rows,
             lambda batch: _close(*_power_sums(batch, parameters), group_rows),
@@ -143,7 +143,7 @@ def _lay_out(examples: DataFrame, sizes: Mapping[str, ClassSizes], partitions: i
         return F.lit(list(values)).cast("array<bigint>")[split]
 
     lapsed = per_split([size.lapsed for size in sizes.values()])
-    rows = per_split([sum(size) for size in sizes.values()])
+    rows = per_split([size.customers for size in sizes.values()])
     within_group = (F.col("label_value") * lapsed + F.col("class_position")) / rows
     along_split = (F.col("pair_group") + within_group) / F.col("weight")
     return (
@@ -156,24 +156,27 @@ def _lay_out(examples: DataFrame, sizes: Mapping[str, ClassSizes], partitions: i
 
 
 @contextmanager
-def pair_objective(examples: DataFrame, penalty: float = WEIGHT_PENALTY) -> Iterator[PairObjective]:
+def pair_objective(
+    examples: DataFrame, pairing: str = "cyclic", penalty: float = WEIGHT_PENALTY
+) -> Iterator[PairObjective]:
     """Cache labelled rows of ``train`` and any other splits, and yield their objective."""
-    sizes = class_sizes(examples)
+    sizes = class_sizes(examples, pairing)
     if "train" not in sizes:
         raise TrainingDataError("the train rows lack a class, so there are no pairs to rank")
-    partitions = partitions_for(sum(map(sum, sizes.values())))
+    partitions = partitions_for(sum(size.customers for size in sizes.values()))
     with persisted(_lay_out(examples, sizes, partitions)) as rows:
         yield PairObjective(rows, sizes, partitions, len(rows.first().features), penalty)
 
 
 def fit_ranker(
     train: DataFrame,
+    pairing: str = "cyclic",
     penalty: float = WEIGHT_PENALTY,
     max_passes: int = 100,
     tolerance: float = 1e-4,
 ) -> LinearScorer:
     """Descend from zero by BFGS until no entry of the gradient exceeds ``tolerance``."""
-    with pair_objective(train, penalty) as objective:
+    with pair_objective(train, pairing, penalty) as objective:
         point = np.zeros(objective.width + 1)
         inverse_hessian = np.eye(len(point))
         here, stride = objective(point)["train"], 1.0
@@ -216,11 +219,12 @@ def descend_on_schedule(
     examples: DataFrame,
     epochs: int = 100,
     schedule: Callable[[int], float] = decaying_rate,
+    pairing: str = "cyclic",
     penalty: float = WEIGHT_PENALTY,
 ) -> list[RankerEpoch]:
     """Take one full gradient step per epoch on the ``train`` rows, tracking the ``val`` rows."""
     history = []
-    with pair_objective(examples, penalty) as objective:
+    with pair_objective(examples, pairing, penalty) as objective:
         point = np.zeros(objective.width + 1)
         splits = objective(point)
         for rate in map(schedule, range(epochs)):

@@ -85,7 +85,8 @@ class Ensemble:
         @F.arrow_udf("double")
         def sum_of_trees(features: pa.Array) -> pa.Array:
             inputs = matrix_of(features)
-            return pa.array(sum((tree.output(inputs) for tree in self.trees), np.zeros(len(inputs))))
+            outputs = (tree.output(inputs) for tree in self.trees)
+            return pa.array(sum(outputs, np.zeros(len(inputs))))
 
         return sum_of_trees("features")
 

@@ -17,7 +17,7 @@ from patronage.config import Roles
 from patronage.frames import aggregate
 from patronage.functions.dates import elapsed_days
 from patronage.functions.money import Money
-from patronage.functions.numeric import quoted
+from patronage.functions.numeric import finite_or_null, quoted
 from patronage.operators.ordering import Groups, HeavyKeys
 from patronage.sources.scratch import pin
 
@@ -37,7 +37,7 @@ def till_log(lines: DataFrame, roles: Roles = LOG_ROLES, carry: Sequence[str] =
     """
     amount = quoted(roles.amount)
     if isinstance(lines.select(amount).schema[0].dataType, (DoubleType, FloatType)):
-        amount = f"if(abs({amount}) < double('inf'), {amount}, NULL)"
+        amount = finite_or_null(roles.amount)
     return lines.selectExpr(
         f"{quoted(roles.customer)} AS customer_no",
         f"cast({quoted(roles.date)} AS timestamp_ntz) AS transaction_date",

@@ -12,9 +12,10 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.frames import local_frame, top_ranked
+from patronage.frames import aggregate, local_frame, top_ranked
 from patronage.functions.numeric import as_vector
-from patronage.operators.moments import Moments, feature_moments, grouped_moments
+from patronage.operators.moments import Moments, feature_moments
+from patronage.operators.scaling import finite_values
 
 
 def _correlate(
@@ -55,34 +56,38 @@ def top_correlations(frame: DataFrame, columns: Sequence[str], count: int = 5) -
     return top_ranked(distinct_correlations(frame, columns).drop("pair_rows"), order, count)
 
 
+def _with_blank_row(frame: DataFrame) -> DataFrame:
+    """Add a row of nulls, which no aggregate counts, so that even an empty frame lists features."""
+    nothing = local_frame(frame.sparkSession, [[None]], "blank int").select()
+    return frame.unionByName(nothing, allowMissingColumns=True)
+
+
 def label_correlations(
     frame: DataFrame, features: Sequence[str], labels: Sequence[str]
 ) -> DataFrame:
-    """The absolute correlation of every feature with every label."""
-    pairs = _correlate(frame, [*features, *labels], product(features, labels))
-    return pairs.toDF("feature_name", "target_name", "customers", "abs_corr")
+    """The absolute correlation of every feature with every label, where both are finite."""
+    values = finite_values(_with_blank_row(frame), features, keep=labels)
+    pairs = finite_values(values, labels, ["feature_name", "value"], "target_name", "label")
+    # Unlike corr, this gives null rather than an error for a constant column.
+    spread = "sqrt(regr_sxx(label, value)) * sqrt(regr_syy(label, value))"
+    return aggregate(
+        pairs,
+        ["feature_name", "target_name"],
+        customers="regr_count(label, value)",
+        abs_corr=f"if({spread} > 0, least(abs(regr_sxy(label, value)) / ({spread}), 1), NULL)",
+    )
 
 
 def feature_drift(sets: DataFrame, features: Sequence[str]) -> DataFrame:
     """How far the mean of each feature moves from ``train`` to ``predict``, in train deviations."""
-    moments = grouped_moments(sets.withColumn("features", as_vector(features)), ["set_name"])
-
-    def mean_and_deviation(set_name: str, i: int) -> tuple[float | None, float | None]:
-        of_set = moments.get((set_name,))
-        if of_set is None or not of_set.count[i, i]:
-            return None, None
-        variance = of_set.squares[i, i] / of_set.count[i, i] if of_set.varies[i, i] else 0.0
-        return float(of_set.mean[i, i]), math.sqrt(variance)
-
-    levels = local_frame(
-        sets.sparkSession,
-        (
-            (name, *mean_and_deviation("train", i), *mean_and_deviation("predict", i))
-            for i, name in enumerate(features)
-        ),
-        "feature_name string, train_mean double, train_std double, "
-        "predict_mean double, predict_std double",
+    levels = aggregate(
+        finite_values(_with_blank_row(sets), features, keep=["set_name"]),
+        ["feature_name"],
+        train_mean="avg(value) FILTER (WHERE set_name = 'train')",
+        train_std="stddev_pop(value) FILTER (WHERE set_name = 'train')",
+        predict_mean="avg(value) FILTER (WHERE set_name = 'predict')",
+        predict_std="stddev_pop(value) FILTER (WHERE set_name = 'predict')",
     )
-    return levels.withColumn(
-        "mean_shift", F.expr("(predict_mean - train_mean) / if(train_std = 0, 1, train_std)")
+    return levels.selectExpr(
+        "*", "(predict_mean - train_mean) / if(train_std = 0, 1, train_std) AS mean_shift"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.config import Setting
-from patronage.functions.numeric import all_finite, as_vector
+from patronage.functions.numeric import all_finite, as_vector, is_finite
 from patronage.operators.moments import Moments, grouped_moments
 from patronage.operators.scaling import Projection, project_groups
 from patronage.operators.splits import exact_split
@@ -16,7 +16,7 @@ from patronage.operators.splits import exact_split
 TARGETS = ("churn", "clv")
 SPLITS = ("train", "val", "test", "pred")
 
-HAS_LABEL = "if(target_name = 'churn', label_value IN (0, 1), abs(label_value) < double('inf'))"
+HAS_LABEL = f"if(target_name = 'churn', label_value IN (0, 1), {is_finite('label_value')})"
 
 
 def complete_rows(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -31,7 +31,9 @@ def target_frames(sets: DataFrame) -> DataFrame:
     A ``train`` row without a usable label is left out of that target only. ``predict`` rows have no
     label.
     """
-    targets = ", ".join(f"'{name}', double(if(set_name = 'train', {name}, NULL))" for name in TARGETS)
+    targets = ", ".join(
+        f"'{name}', double(if(set_name = 'train', {name}, NULL))" for name in TARGETS
+    )
     others = [name for name in sets.columns if name not in TARGETS]
     return (
         sets.selectExpr("*", f"stack({len(TARGETS)}, {targets}) AS (target_name, label_value)")
@@ -63,11 +65,11 @@ def train_moments(split: DataFrame, by: Sequence[str] = ()) -> dict[tuple, Momen
 def model_matrices(
     sets: DataFrame, features: Sequence[str], setting: Setting
 ) -> tuple[DataFrame, dict[str, Projection]]:
-    """Split, scale and reduce ``sets`` for both targets; also returns each target's projection.
+    """Split, scale and reduce ``complete_rows`` for both targets; also returns their projections.
 
     ``sets`` is read several times, mostly for a few columns, so it should be a stored table.
     """
-    split = split_targets(target_frames(complete_rows(sets, features)), setting)
+    split = split_targets(target_frames(sets), setting)
     fits = {
         key: Projection.from_moments(moments, features, setting.components, setting.standardize)
         for key, moments in train_moments(split).items()
@@ -83,7 +85,7 @@ def model_inputs(matrices: DataFrame, target: str, *splits: str) -> DataFrame:
     rows = matrices.where(F.col("target_name") == target)
     if splits:
         rows = rows.where(F.col("split_name").isin(*splits))
-    return rows.where("forall(features, x -> abs(x) < double('inf'))")
+    return rows.where(f"forall(features, x -> {is_finite('x')})")
 
 
 def examples(matrices: DataFrame, target: str, *splits: str) -> DataFrame:

@@ -5,6 +5,9 @@ position i mod p and the active one at i mod n. If g is the greatest common divi
 customers thus meet g times if their positions agree modulo g, and otherwise never. So the pair list
 is fully described by each customer's ``pair_group``, and everything here works on that: the cost
 grows with p + n, not with p * n.
+
+That is the ``cyclic`` pairing. With classes of equal size it gives each customer a single partner.
+Under the pairing ``all``, everyone is in one group and meets the whole other class once.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from numpy.polynomial import Chebyshev, Polynomial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.frames import broadcast_if_small, collect_bounded, local_frame
+from patronage.frames import aggregate, broadcast_if_small, collect_bounded, local_frame
 from patronage.functions.numeric import sql_double
 from patronage.operators.metrics import pair_order
 from patronage.operators.ordering import Groups, groups_of_sizes
@@ -29,29 +32,38 @@ PAIRINGS = ("all", "cyclic")
 
 
 class ClassSizes(NamedTuple):
-    """The customers with label 0 and with label 1 in a split."""
+    """A split's customers with label 0 and 1, and its pair groups; each pair recurs that often."""
 
     lapsed: int
     active: int
+    groups: int
 
     @property
-    def groups(self) -> int:
-        """The number of pair groups, which is also how often each pair recurs."""
-        return math.gcd(self.lapsed, self.active)
+    def customers(self) -> int:
+        """Both classes together."""
+        return self.lapsed + self.active
 
 
-def class_sizes(examples: DataFrame) -> dict[str, ClassSizes]:
+def class_sizes(examples: DataFrame, pairing: str = "cyclic") -> dict[str, ClassSizes]:
     """The class sizes of the splits that have both classes, and so have pairs."""
-    counts = examples.groupBy("split_name").agg(
-        F.expr("count_if(label_value = 0)"), F.expr("count_if(label_value = 1)")
+    if pairing not in PAIRINGS:
+        raise ValueError(f"the pairing is one of {PAIRINGS}, not {pairing!r}")
+    counts = aggregate(
+        examples,
+        ["split_name"],
+        lapsed="count_if(label_value = 0)",
+        active="count_if(label_value = 1)",
     )
-    rows = sorted(collect_bounded(counts, MAX_SPLITS, "splits"))
-    return {split: ClassSizes(lapsed, active) for split, lapsed, active in rows if lapsed * active}
+    return {
+        split: ClassSizes(lapsed, active, math.gcd(lapsed, active) if pairing == "cyclic" else 1)
+        for split, lapsed, active in sorted(collect_bounded(counts, MAX_SPLITS, "splits"))
+        if lapsed and active
+    }
 
 
 def split_groups(examples: DataFrame, sizes: Mapping[str, ClassSizes]) -> Groups:
     """The way to order the rows of splits of these sizes."""
-    return groups_of_sizes(examples.sparkSession, [sum(size) for size in sizes.values()])
+    return groups_of_sizes(examples.sparkSession, [size.customers for size in sizes.values()])
 
 
 def class_pairs(examples: DataFrame, sizes: Mapping[str, ClassSizes]) -> DataFrame:
@@ -62,7 +74,7 @@ def class_pairs(examples: DataFrame, sizes: Mapping[str, ClassSizes]) -> DataFra
     """
     table = local_frame(
         examples.sparkSession,
-        [(split, *size, size.groups) for split, size in sizes.items()],
+        [(split, *size) for split, size in sizes.items()],
         "split_name string, _lapsed bigint, _active bigint, weight bigint",
     )
     numbered = split_groups(examples, sizes).running(
@@ -88,8 +100,8 @@ def pairs_within_budget(examples: DataFrame, pairs_per_customer: int = 20) -> Da
     sizes = class_sizes(examples)
     if len(sizes) > 1:
         raise ValueError(f"pairs are listed for one split at a time, not for {list(sizes)}")
-    size = next(iter(sizes.values()), ClassSizes(0, 0))
-    count = min(size.lapsed * size.active, pairs_per_customer * max(size))
+    size = next(iter(sizes.values()), ClassSizes(0, 0, 0))
+    count = min(size.lapsed * size.active, pairs_per_customer * max(size.lapsed, size.active))
     positioned = class_pairs(examples, sizes)
     width = len(examples.select("features").first().features) if count else 0
 
@@ -137,10 +149,8 @@ def under_pairings(scored: DataFrame, pairings: Sequence[str] = PAIRINGS) -> Dat
 
 def _mean_over_pairs(groups: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Turn each group's ``total`` into a mean. All pairs recur equally often, so weights cancel."""
-    return groups.groupBy(*by).agg(
-        F.expr("sum(lapsed) * sum(active) AS pairs"),
-        F.expr(f"sum(total) / sum(double(lapsed) * active) AS {name}"),
-    )
+    mean = "sum(total) / sum(double(lapsed) * active)"
+    return aggregate(groups, by, pairs="sum(lapsed) * sum(active)", **{name: mean})
 
 
 def pair_accuracy(scored: DataFrame, by: Sequence[str], groups: Groups) -> DataFrame:
@@ -154,13 +164,13 @@ def pair_accuracy(scored: DataFrame, by: Sequence[str], groups: Groups) -> DataF
 
 def pair_log_loss(scored: DataFrame, by: Sequence[str], degree: int = 8) -> DataFrame:
     """The mean over all pairs of ln(1 + exp(active score - lapsed score)), from power sums."""
-    power_sums = scored.groupBy(*by, "pair_group").agg(
-        *(
-            F.expr(f"sum(if(label_value = {label}, pow(score - 0.5, {power}), 0)) AS {side}{power}")
-            for label, side in enumerate("ab")
-            for power in range(degree + 1)
-        )
-    )
+    sums = {
+        f"{side}{power}": f"sum(if(label_value = {label}, 1D{' * centred' * power}, 0))"
+        for label, side in enumerate("ab")
+        for power in range(degree + 1)
+    }
+    centred = scored.selectExpr("*", "score - 0.5 AS centred")
+    power_sums = aggregate(centred, [*by, "pair_group"], **sums)
     terms = (
         f"{sql_double(coefficient)} * a{j} * b{k}"
         for (j, k), coefficient in np.ndenumerate(loss_expansion(degree))

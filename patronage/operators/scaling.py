@@ -10,11 +10,11 @@ from operator import and_, eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.frames import local_frame
-from patronage.functions.numeric import quoted, sql_double
+from patronage.frames import aggregate, collect_bounded, local_frame
+from patronage.functions.numeric import finite_or_null, quoted, sql_double
 from patronage.operators.moments import Moments, feature_moments
 from patronage.operators.passes import matrix_of, ship_package, values_of
 
@@ -22,6 +22,50 @@ from patronage.operators.passes import matrix_of, ship_package, values_of
 LOADING_TOLERANCE = 1e-9
 
 
+def finite_values(
+    frame: DataFrame,
+    columns: Sequence[str],
+    keep: Sequence[str] = (),
+    name: str = "feature_name",
+    value: str = "value",
+) -> DataFrame:
+    """Columns in long form: one row per cell, with the column's name and its value if finite."""
+    cells = (f"{finite_or_null(column)} AS {quoted(column)}" for column in columns)
+    return frame.selectExpr(*keep, *cells).unpivot(list(keep), None, name, value)
+
+
+@dataclass(frozen=True)
+class Scaler:
+    """The mean and population deviation of columns that may have gaps, each taken on its own.
+
+    A constant column divides by 1, and one without a finite value has ``None`` for both.
+    """
+
+    levels: dict[str, tuple[float | None, float | None]]
+
+    @classmethod
+    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Scaler:
+        """Measure the finite values of ``columns`` in one scan."""
+        levels = aggregate(
+            finite_values(frame, columns),
+            ["feature_name"],
+            centre="if(min(value) < max(value), avg(value), min(value))",
+            scale="if(min(value) = max(value), 1, stddev_pop(value))",
+        )
+        found = {row[0]: row[1:] for row in collect_bounded(levels, len(columns), "columns")}
+        return cls({name: found.get(name, (None, None)) for name in columns})
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Scale the columns in place. Whatever is not finite, or was not fitted, becomes null."""
+
+        def scaled(name: str, centre: float | None, scale: float | None) -> Column:
+            if centre is None:
+                return F.lit(None).cast("double")
+            return F.expr(f"({finite_or_null(name)} - {sql_double(centre)}) / {sql_double(scale)}")
+
+        return frame.withColumns({name: scaled(name, *fit) for name, fit in self.levels.items()})
+
+
 def _scales(moments: Moments) -> np.ndarray:
     """Population deviations, with 1 in the place of a constant feature's."""
     variance = moments.squares.diagonal() / np.maximum(moments.count.diagonal(), 1)
@@ -33,22 +77,6 @@ def _centres(moments: Moments) -> np.ndarray:
     return np.where(moments.varies, moments.mean, moments.low).diagonal()
 
 
-def standardize(frame: DataFrame, columns: Sequence[str], moments: Moments | None) -> DataFrame:
-    """Scale ``columns`` in place by the ``moments`` of their finite values in the fitted rows.
-
-    A value that is not finite becomes null, as does a column that had no finite value to fit.
-    """
-    moments = moments or Moments.empty(len(columns))
-    scaled = {}
-    for name, rows, centre, scale in zip(
-        columns, moments.count.diagonal(), _centres(moments), _scales(moments)
-    ):
-        value = quoted(name)
-        formula = f"({value} - {sql_double(centre)}) / {sql_double(scale)}" if rows else "NULL"
-        scaled[name] = F.expr(f"double(if(abs({value}) < double('inf'), {formula}, NULL))")
-    return frame.withColumns(scaled)
-
-
 @dataclass(frozen=True)
 class Projection:
     """A fitted scaling of named features and, optionally, their leading principal axes.

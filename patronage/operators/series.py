@@ -8,7 +8,7 @@ values, and the closing levels from the newest few values, the only ones that ca
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -51,13 +51,14 @@ def _exponential_mean(alpha: float) -> str:
 
 def _features(smooth: bool) -> dict[str, str]:
     exponential = {
-        f"ewma{alpha_tag(alpha)}": _exponential_mean(alpha) if smooth else _LATEST for alpha in ALPHAS
+        f"ewma{alpha_tag(alpha)}": _exponential_mean(alpha) if smooth else _LATEST
+        for alpha in ALPHAS
     }
     return STATISTICS | exponential | _MOVING_MEANS
 
 
-def _histories(rows: DataFrame, windows: Mapping[str, str], entry: str) -> DataFrame:
-    """Each customer's sorted entries in each window. No customer may be heavy."""
+def _histories(rows: DataFrame, windows: Mapping[str, str], entry: str, at_least: int) -> DataFrame:
+    """Each customer's sorted entries in each window that has enough. No customer may be heavy."""
     histories = ", ".join(
         f"struct('{name}' AS window_name, "
         f"sort_array(collect_list(if({inside}, {entry}, NULL))) AS history)"
@@ -66,7 +67,16 @@ def _histories(rows: DataFrame, windows: Mapping[str, str], entry: str) -> DataF
     # Partial lists would be no smaller than the rows themselves, so the rows are shuffled first.
     together = rows.repartition("customer_no")
     customers = aggregate(together, ["customer_no"], histories=f"array({histories})")
-    return customers.selectExpr("customer_no", "inline(histories)")
+    long_enough = f"filter(histories, window -> size(window.history) >= {at_least})"
+    return customers.selectExpr("customer_no", f"inline({long_enough})")
+
+
+def _computed_once(columns: Sequence[str]) -> str:
+    """Named expressions as the output of a generator, through which Spark pushes no filter.
+
+    A filter that was pushed down would repeat each array function for every use of its result.
+    """
+    return f"inline(array(struct({', '.join(columns)})))"
 
 
 class Series(ABC):
@@ -100,9 +110,8 @@ class Series(ABC):
             lambda counted: summarise_counts(counted, SERIES_KEY, self.value_groups),
             min_points,
         )
-        return summaries.selectExpr(
-            *SERIES_KEY, *scaled_back(_features(smooth), self.factor, f"_{self.name}")
-        )
+        features = scaled_back(_features(smooth), self.factor, f"_{self.name}")
+        return summaries.selectExpr(*SERIES_KEY, _computed_once(features))
 
     def trend(self) -> DataFrame:
         """The length of each series, its last value, and its closing moving and smoothed means."""
@@ -116,7 +125,7 @@ class Series(ABC):
             *SERIES_KEY,
             f"'{self.name}' AS series_name",
             "points",
-            *scaled_back(levels, self.factor),
+            _computed_once(scaled_back(levels, self.factor)),
         )
 
     def _summarise(self, of_arrays: Step, of_counts: Step, min_points: int = 1) -> DataFrame:
@@ -152,9 +161,8 @@ class BasketSeries(Series):
         super().__init__(baskets, windows, heavy, Money.of(log).factor)
 
     def _arrays(self, rows: DataFrame, windows: Mapping[str, str], min_points: int) -> DataFrame:
-        histories = _histories(rows, windows, f"struct({', '.join(TIME_ORDER)}, value)")
-        long_enough = histories.where(f"size(history) >= {min_points}")
-        return long_enough.selectExpr(*SERIES_KEY, "history.value AS values")
+        histories = _histories(rows, windows, f"struct({', '.join(TIME_ORDER)}, value)", min_points)
+        return histories.selectExpr(*SERIES_KEY, "history.value AS values")
 
     def _condense(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         baskets = per_window(pin(rows), self.windows, "window_name")
@@ -172,9 +180,9 @@ class GapSeries(Series):
         super().__init__(*distinct_baskets_within(log, windows), heavy)
 
     def _arrays(self, rows: DataFrame, windows: Mapping[str, str], min_points: int) -> DataFrame:
-        histories = _histories(rows, windows, "transaction_date")
+        histories = _histories(rows, windows, "transaction_date", min_points + 1)
         gap = f"(later, i) -> double({elapsed_days('history[i]', 'later')})"
-        return histories.where(f"size(history) > {min_points}").selectExpr(
+        return histories.selectExpr(
             *SERIES_KEY, f"transform(slice(history, 2, size(history)), {gap}) AS values"
         )
 

@@ -50,8 +50,7 @@ def rolling_means(
 
     def add_means(rows: DataFrame, partition: list[str]) -> DataFrame:
         history = f"(PARTITION BY {_listed(partition)} ORDER BY {_listed(order)})"
-        earlier = (f"lag({quoted(value)}, {back}) OVER {history}" for back in range(1, max(periods)))
-        terms = [quoted(value), *earlier]
+        terms = [f"lag({quoted(value)}, {back}) OVER {history}" for back in range(max(periods))]
         means = (f"({' + '.join(terms[:period])}) / {period} AS ma{period}" for period in periods)
         return rows.selectExpr("*", *means)
 
@@ -80,7 +79,8 @@ def exponential_means(
     def add_means(rows: DataFrame, partition: list[str]) -> DataFrame:
         group = f"PARTITION BY {_listed(partition)}"
         block_so_far = f"({group}, _block ORDER BY _offset ROWS UNBOUNDED PRECEDING)"
-        before = f"({group} ORDER BY _block, _offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        before = f"({group} ORDER BY _block, _offset {earlier_rows})"
 
         def sum_in_block(name: str) -> str:
             scaled = f"sum({quoted(value)} / _fade_{name}) OVER {block_so_far}"
@@ -112,4 +112,5 @@ def smooth_baskets(log: DataFrame, means: Callable[..., DataFrame]) -> DataFrame
         lambda rows, groups: means(rows, groups, ["customer_no"], TIME_ORDER, "basket"),
     )
     money, in_units = Money.of(log), smoothed.columns[len(BASKET_KEY) :]
-    return smoothed.selectExpr(*BASKET_KEY, *(f"{money.amount(name)} AS {name}" for name in in_units))
+    amounts = (f"{money.amount(name)} AS {name}" for name in in_units)
+    return smoothed.selectExpr(*BASKET_KEY, *amounts)

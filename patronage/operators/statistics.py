@@ -49,11 +49,14 @@ def summarise_arrays(rows: DataFrame) -> DataFrame:
         "aggregate(values, 0D, (sum, value) -> sum + value) AS total",
         "sort_array(values) AS sorted",
     )
-    with_runs = with_sums.selectExpr(
+    with_ends = with_sums.selectExpr(
         "*",
         f"transform(values, value -> {_DEVIATION}) AS deviations",
         "filter(sequence(1, size), i -> i = size OR sorted[i] != sorted[i - 1]) AS run_ends",
-    ).selectExpr("*", "transform(run_ends, (upto, i) -> upto - nvl(get(run_ends, i - 1), 0)) AS runs")
+    )
+    with_runs = with_ends.selectExpr(
+        "*", "transform(run_ends, (upto, i) -> upto - coalesce(get(run_ends, i - 1), 0)) AS runs"
+    )
     return with_runs.selectExpr(
         *rows.columns,
         "size",

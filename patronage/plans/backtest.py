@@ -23,7 +23,8 @@ def churn_backtest(log: DataFrame, setting: Setting = Setting(keep_idle=True)) -
     model = ChurnModel.fit(
         sets.where("set_name = 'train'"), feature_columns(setting.lag), setting.components
     )
-    predicted = model.transform(sets.where("set_name = 'predict'")).select("customer_no", "p_active")
+    scored = model.transform(sets.where("set_name = 'predict'"))
+    predicted = scored.select("customer_no", "p_active")
     actual = label_table(log, windows, setting.churn_days).selectExpr(
         "customer_no", "churn AS actual_churn", "clv AS actual_clv"
     )

@@ -38,13 +38,13 @@ def build_datasets(spark: SparkSession, config: JobConfig) -> Bundle:
     The output ``matrices`` holds them together with each target's fitted scaling and projection,
     and the variance that its components explain.
     """
-    setting = config.setting
+    setting, features = config.setting, feature_columns(config.setting.lag)
     bundle = Bundle(spark, config.path("matrices"))
     with scratch_scope():
-        sets = pin(model_sets(load_log(spark, config), setting))
-        matrices, projections = model_matrices(sets, feature_columns(setting.lag), setting)
+        sets = pin(complete_rows(model_sets(load_log(spark, config), setting), features))
+        matrices, projections = model_matrices(sets, features, setting)
         if len(projections) < len(TARGETS):
-            raise TrainingDataError("too few customers have features and labels to fill a train split")
+            raise TrainingDataError("too few customers have features and labels for a train split")
         bundle.replace(matrices, projections)
     for target, fit in projections.items():
         logger.info(
@@ -68,7 +68,7 @@ def build_datasets_by_setting(log: DataFrame, settings: Sequence[Setting], path:
     by = ["setting_name", "target_name"]
     output = Snapshot(log.sparkSession, path)
     with scratch_scope():
-        sets = complete_rows(pin(model_sets_by_setting(log, settings)), feature_columns(lag=None))
+        sets = pin(complete_rows(model_sets_by_setting(log, settings), feature_columns(lag=None)))
         split = split_targets(target_frames(sets), settings[0], by[:1])
         moments = train_moments(split, by[:1])
 

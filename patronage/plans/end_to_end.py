@@ -38,11 +38,13 @@ def stored_models(spark: SparkSession, config: JobConfig) -> SavedModels:
 
 
 def _pointwise(spark: SparkSession, config: JobConfig) -> None:
-    train_pointwise(stored_bundle(spark, config), config.path("models", "pointwise"), config.release)
+    path = config.path("models", "pointwise")
+    train_pointwise(stored_bundle(spark, config), path, config.release)
 
 
 def _pairwise(spark: SparkSession, config: JobConfig) -> None:
-    train_pairwise(stored_bundle(spark, config), config.path("models", "pairwise"), config.release)
+    path = config.path("models", "pairwise")
+    train_pairwise(stored_bundle(spark, config), path, config.release, config.pairing)
 
 
 def _clv(spark: SparkSession, config: JobConfig) -> None:

@@ -55,7 +55,7 @@ class BasketStore(PartitionedTable):
 
 
 def monthly_loads(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Sort till lines into one folder per month of arrival, so that each load reads only its own."""
+    """Sort till lines into one folder per month of arrival, so each load reads only its own."""
     spark = lines.sparkSession
     needed = lines.select(*BASKET_KEY, "item_net_amount", "loaded_at")
     by_load = needed.selectExpr("*", f"{month_start('loaded_at')} AS load")

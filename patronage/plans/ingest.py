@@ -44,7 +44,7 @@ def ingest_export(spark: SparkSession, config: JobConfig) -> DataFrame:
 
 
 def load_log(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """The configured input as a till log. Text is stored as Parquet first, to be parsed only once."""
+    """The configured input as a till log. Text is parsed once and stored as Parquet."""
     if config.input_format in ("csv", "archive"):
         return till_log(accepted_lines(ingest_export(spark, config)))
     if config.input_format == "table":

@@ -10,6 +10,7 @@ from pathlib import Path
 from typing import Any
 
 from patronage.config import CLV_BOOSTING, Boosting, Roles, Setting
+from patronage.operators.pairs import PAIRINGS
 from patronage.sources.export import Layout
 
 INPUT_FORMATS = ("csv", "archive", "inferred_csv", "table")
@@ -29,6 +30,7 @@ class JobConfig:
         strict: whether an unreadable date fails the load, instead of being set aside.
         number_lines: whether lines of ``csv`` files get numbers, at the cost of one more pass.
         setting: horizon, lag, churn definition and reduction.
+        pairing: ``cyclic`` or ``all``, the pairs of customers on which the ranker is trained.
         boosting: how the spend regressor is grown.
         release: the date under which trained models are saved; today if unset.
     """
@@ -40,12 +42,15 @@ class JobConfig:
     strict: bool = False
     number_lines: bool = False
     setting: Setting = Setting()
+    pairing: str = "cyclic"
     boosting: Boosting = CLV_BOOSTING
     release: date | None = None
 
     def __post_init__(self) -> None:
         if self.input_format not in INPUT_FORMATS:
             raise ValueError(f"input_format is one of {INPUT_FORMATS}, not {self.input_format!r}")
+        if self.pairing not in PAIRINGS:
+            raise ValueError(f"pairing is one of {PAIRINGS}, not {self.pairing!r}")
 
     def path(self, *names: str) -> str:
         """Where an output lies, such as ``matrices`` or ``models``, ``clv``."""

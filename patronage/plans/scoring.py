@@ -16,7 +16,8 @@ from patronage.sources.saved_models import MODEL_TARGETS, SavedModels
 from patronage.sources.store import PartitionedTable
 
 SCORES_SCHEMA = (
-    "customer_no {key}, release_date date, p_active double, lapse_score double, predicted_clv double"
+    "customer_no {key}, release_date date, p_active double, lapse_score double, "
+    "predicted_clv double"
 )
 
 
@@ -30,11 +31,12 @@ def predictions(matrices: DataFrame, models: SavedModels) -> DataFrame:
 
     def of_target(target: str) -> DataFrame:
         outputs = (
-            F.struct(F.lit(kind).alias("model_kind"), _latest_output(models, kind).alias("prediction"))
+            F.struct(F.lit(kind), _latest_output(models, kind).alias("output"))
             for kind, predicted in MODEL_TARGETS.items()
             if predicted == target
         )
-        return model_inputs(matrices, target).select("*", F.inline(F.array(*outputs)))
+        by_model = F.inline(F.array(*outputs)).alias("model_kind", "prediction")
+        return model_inputs(matrices, target).select("*", by_model)
 
     available = [kind for kind in MODEL_TARGETS if models.latest(kind)]
     return (
@@ -76,7 +78,10 @@ def publish_scores(bundle: Bundle, models: SavedModels, path: str) -> DataFrame:
 def value_at_risk(scores: DataFrame, customers: int = 100) -> DataFrame:
     """The customers whose predicted spend times their chance to lapse is highest."""
     at_risk = scores.selectExpr(
-        "customer_no", "p_active", "predicted_clv", "(1 - p_active) * predicted_clv AS value_at_risk"
+        "customer_no",
+        "p_active",
+        "predicted_clv",
+        "(1 - p_active) * predicted_clv AS value_at_risk",
     )
     order = [F.round("value_at_risk", 6).desc_nulls_last(), "customer_no"]
     # Filtering after the limit keeps Spark from running the trees once more for the filter.
@@ -85,12 +90,12 @@ def value_at_risk(scores: DataFrame, customers: int = 100) -> DataFrame:
 
 def _test_auc(matrices: DataFrame, models: SavedModels) -> DataFrame:
     test = examples(matrices, "churn", "test").withColumnRenamed("label_value", "outcome")
-    scored = union_all(
-        score_with_each(test, models.of_kind(kind), "release_date", "date").withColumn(
-            "model_kind", F.lit(kind)
-        )
+    scorers = {
+        (release, kind): scorer
         for kind in ("pointwise", "pairwise")
-    )
+        for release, scorer in models.of_kind(kind).items()
+    }
+    scored = score_with_each(test, scorers, "release_date date, model_kind string")
     return metrics.roc_auc(scored, ["release_date", "model_kind"]).selectExpr(
         "release_date", "model_kind", "auc AS measured", "positives + negatives AS test_rows"
     )

@@ -69,13 +69,11 @@ def train_pointwise(bundle: Bundle, model_path: str, release: date | None = None
     return _publish_scorer(bundle, model_path, release, "pointwise", scorer, report)
 
 
-def _validate_ranker(val: DataFrame, scorer: LinearScorer) -> dict[str, Any]:
-    sizes = pairs.class_sizes(val)
+def _validate_ranker(val: DataFrame, scorer: LinearScorer, pairing: str) -> dict[str, Any]:
+    sizes = pairs.class_sizes(val, pairing)
     if not sizes:
         return {"val_pairs": 0}
-    scored = pairs.class_pairs(
-        val.select("split_name", "customer_no", "label_value", scorer.predict().alias("score")), sizes
-    )
+    scored = pairs.class_pairs(val.withColumn("score", scorer.predict()).drop("features"), sizes)
     loss = pairs.pair_log_loss(scored, ["split_name"])
     ordered = pairs.pair_accuracy(scored, ["split_name"], pairs.split_groups(val, sizes))
     report = loss.join(ordered, ["split_name", "pairs"]).select(
@@ -86,11 +84,13 @@ def _validate_ranker(val: DataFrame, scorer: LinearScorer) -> dict[str, Any]:
     return report.first().asDict()
 
 
-def train_pairwise(bundle: Bundle, model_path: str, release: date | None = None) -> Trained:
+def train_pairwise(
+    bundle: Bundle, model_path: str, release: date | None = None, pairing: str = "cyclic"
+) -> Trained:
     """Fit the ranker, which scores lapsed customers high, and report on the ``val`` pairs."""
     matrices = bundle.read()
-    scorer = fit_ranker(examples(matrices, "churn", "train"))
-    report = _validate_ranker(examples(matrices, "churn", "val"), scorer)
+    scorer = fit_ranker(examples(matrices, "churn", "train"), pairing)
+    report = _validate_ranker(examples(matrices, "churn", "val"), scorer, pairing)
     return _publish_scorer(bundle, model_path, release, "pairwise", scorer, report)
 
 

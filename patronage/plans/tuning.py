@@ -78,7 +78,8 @@ def early_stopping_curve(
     rows = []
     for release, curve in zip(regressors, curves):
         stop = early_stop(curve, patience)
-        rows += [(release, *entry, at <= stop.last, at == stop.best) for at, entry in enumerate(curve)]
+        for position, entry in enumerate(curve):
+            rows.append((release, *entry, position <= stop.last, position == stop.best))
     return local_frame(
         matrices.sparkSession,
         rows,
@@ -92,7 +93,7 @@ def _scored_pairs(
 ) -> tuple[DataFrame, Groups]:
     rows = examples(matrices, "churn", "train", "val")
     sizes = pairs.class_sizes(rows)
-    scored = score_with_each(pairs.class_pairs(rows, sizes), rankers, "release_date", "date")
+    scored = score_with_each(pairs.class_pairs(rows, sizes), rankers, "release_date date")
     return pairs.under_pairings(scored), pairs.split_groups(rows, sizes)
 
 

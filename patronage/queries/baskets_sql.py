@@ -29,7 +29,8 @@ def visits_of(log: str) -> str:
     """The earliest line of each basket id."""
     return f"""(
         SELECT basket_id, customer_no, transaction_date FROM {log}
-        QUALIFY row_number() OVER (PARTITION BY basket_id ORDER BY transaction_date, customer_no) = 1
+        QUALIFY
+            row_number() OVER (PARTITION BY basket_id ORDER BY transaction_date, customer_no) = 1
     )"""
 
 
@@ -37,7 +38,9 @@ def gaps_of(log: str) -> str:
     """The gaps between a customer's visits."""
     return f"""(
         SELECT *, {days_between("previous_visit", "transaction_date")} AS visits
-        FROM (SELECT *, lag(transaction_date) OVER ({HISTORY}) AS previous_visit FROM {visits_of(log)})
+        FROM (
+            SELECT *, lag(transaction_date) OVER ({HISTORY}) AS previous_visit FROM {visits_of(log)}
+        )
         WHERE previous_visit IS NOT NULL
     )"""
 
@@ -126,8 +129,10 @@ FROM {LOG} GROUP BY basket_id HAVING combinations > 1
 
 ROLLING_MEAN_SQL = f"""
 SELECT * REPLACE (basket::DOUBLE AS basket),
-    if(row_number() OVER ({HISTORY}) >= 3, avg(basket) OVER ({HISTORY} ROWS 2 PRECEDING), NULL) AS ma3,
-    if(row_number() OVER ({HISTORY}) >= 5, avg(basket) OVER ({HISTORY} ROWS 4 PRECEDING), NULL) AS ma5
+    if(row_number() OVER ({HISTORY}) >= 3,
+        avg(basket) OVER ({HISTORY} ROWS 2 PRECEDING), NULL) AS ma3,
+    if(row_number() OVER ({HISTORY}) >= 5,
+        avg(basket) OVER ({HISTORY} ROWS 4 PRECEDING), NULL) AS ma5
 FROM {baskets_of(LOG)}
 """
 
@@ -137,7 +142,8 @@ WITH recent AS (
     SELECT *, list_reverse(list(basket::DOUBLE) OVER ({HISTORY} ROWS 150 PRECEDING)) AS past
     FROM {baskets_of(LOG)}
 ), weighted AS (
-    SELECT *, [0.5 ** i FOR i IN range(len(past))] AS slow, [0.1 ** i FOR i IN range(len(past))] AS fast
+    SELECT *, [0.5 ** i FOR i IN range(len(past))] AS slow,
+        [0.1 ** i FOR i IN range(len(past))] AS fast
     FROM recent
 )
 SELECT customer_no, transaction_date, basket_id, basket::DOUBLE AS basket,

@@ -57,7 +57,8 @@ BEHAVIOUR_FEATURES_SQL = f"SELECT * FROM {_behaviour(LOG, smooth=False)}"
 TRAIN_PREDICT_FEATURES_SQL = _complete_behaviour(smooth=False)
 
 LAGGED_FEATURES_SQL = f"""
-SELECT set_name, customer_no, count(DISTINCT basket_id) AS events_lag1, {SPEND}::DOUBLE AS amount_lag1
+SELECT set_name, customer_no, count(DISTINCT basket_id) AS events_lag1,
+    {SPEND}::DOUBLE AS amount_lag1
 FROM (
     SELECT 'train' AS set_name, * FROM {_window("in_train_lag")}
     UNION ALL

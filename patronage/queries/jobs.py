@@ -95,7 +95,7 @@ def dataset_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predict set of ``customer_frame``, scored by a churn model that was saved and reloaded."""
+    """The predict set of ``customer_frame``, scored by a saved and reloaded churn model."""
     frame = load_table(spark, data_dir, "customer_frame")
     path = scratch_folder(spark, "model")
     ChurnModel.fit(frame.where("set_name = 'train'"), MEASURES).save(spark, path)

@@ -24,12 +24,15 @@ JUDGED_LINES = rf"""(
             ELSE 'bad_amount' END AS verdict
     FROM (
         SELECT *,
-            [regexp_replace(trim(x, ' '), '^"(.*)"$', '\1') FOR x IN string_split(raw_line, ',')] AS f
+            [regexp_replace(trim(x, ' '), '^"(.*)"$', '\1')
+                FOR x IN string_split(raw_line, ',')] AS f
         FROM transaction_export
     )
 )"""
 
-TYPED_LOG_SQL = f"SELECT * EXCLUDE (raw_line, verdict) FROM {JUDGED_LINES} WHERE verdict = 'accepted'"
+TYPED_LOG_SQL = f"""
+SELECT * EXCLUDE (raw_line, verdict) FROM {JUDGED_LINES} WHERE verdict = 'accepted'
+"""
 
 REJECTED_LINES_SQL = f"""
 SELECT file_name, line_no, raw_line, verdict AS reason
@@ -37,7 +40,8 @@ FROM {JUDGED_LINES} WHERE verdict NOT IN ('accepted', 'skipped')
 """
 
 STORED_BUNDLE_SQL = f"""
-SELECT target_name, split_name, customer_no, {", ".join(COMPONENTS)}, label_value FROM model_datasets
+SELECT target_name, split_name, customer_no, {", ".join(COMPONENTS)}, label_value
+FROM model_datasets
 WHERE target_name IN ('churn', 'clv') AND split_name IN ('train', 'val', 'test', 'pred')
 """
 

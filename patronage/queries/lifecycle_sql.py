@@ -62,7 +62,8 @@ WITH members AS (
 ), sizes AS (
     SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY cohort_month
 ), months AS (
-    SELECT cohort_month, date_diff('month', cohort_month, transaction_date::DATE)::INT AS months_since,
+    SELECT cohort_month,
+        date_diff('month', cohort_month, transaction_date::DATE)::INT AS months_since,
         count(DISTINCT customer_no) AS buyers, {SPEND} AS spend
     FROM {LOG} JOIN members USING (customer_no) GROUP BY 1, 2
 )

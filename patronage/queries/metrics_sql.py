@@ -49,7 +49,8 @@ WINDOW model AS (PARTITION BY model_name), above AS (PARTITION BY model_name ORD
 """
 
 LOG_LOSS_SQL = f"""
-SELECT model_name, count(*) AS row_count, {MEAN_LOG_LOSS} AS log_loss FROM {CHURN} GROUP BY model_name
+SELECT model_name, count(*) AS row_count, {MEAN_LOG_LOSS} AS log_loss
+FROM {CHURN} GROUP BY model_name
 """
 
 ACCURACY_SQL = f"""

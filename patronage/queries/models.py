@@ -44,6 +44,12 @@ def train_pairwise_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_pairwise(bundle, scratch_folder(spark, "model")).score(bundle.read())
 
 
+def train_pairwise_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and apply the ranker with every lapsed customer set against every active one."""
+    bundle, path = bundle_in(spark, data_dir), scratch_folder(spark, "model")
+    return training.train_pairwise(bundle, path, pairing="all").score(bundle.read())
+
+
 def train_clv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, validate and save the spend regressor, and score all splits with it."""
     bundle, path = bundle_in(spark, data_dir), scratch_folder(spark, "model")

@@ -62,7 +62,8 @@ _POSITIONED = f"""(
 )"""
 
 CLASS_PAIRS_SQL = f"""
-SELECT split_name, customer_no, label_value, class_position, class_position % gcd(p, n) AS pair_group,
+SELECT split_name, customer_no, label_value, class_position,
+    class_position % gcd(p, n) AS pair_group,
     if(label_value = 0, n, p) // gcd(p, n) AS partners, gcd(p, n) AS weight
 FROM {_POSITIONED}
 """
@@ -84,7 +85,8 @@ JOIN train b ON b.label_value = 1 AND b.class_position = pair_no % numbers.n
 def _over_pairs(name: str, term: str) -> str:
     return f"""
     WITH scored AS (
-        SELECT *, unnest(['all', 'cyclic']) AS pairing, unnest([0, class_position % gcd(p, n)]) AS cell
+        SELECT *, unnest(['all', 'cyclic']) AS pairing,
+            unnest([0, class_position % gcd(p, n)]) AS cell
         FROM {_POSITIONED} JOIN {CHURN_SCORES} USING (split_name, customer_no)
         WHERE model_kind = 'pairwise'
     )
@@ -118,7 +120,8 @@ WITH errors AS (
         ) AS gain
     FROM curve WINDOW trees AS (PARTITION BY release_date ORDER BY tree_no)
 ), waits AS (
-    SELECT *, place - max(place) FILTER (gain) OVER (PARTITION BY release_date ORDER BY place) AS wait
+    SELECT *,
+        place - max(place) FILTER (gain) OVER (PARTITION BY release_date ORDER BY place) AS wait
     FROM gains
 ), cut AS (
     SELECT *, coalesce(

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.config import Setting
-from patronage.functions.numeric import all_finite, as_vector, unpack_vector
+from patronage.functions.numeric import all_finite, unpack_vector
 from patronage.operators import diagnostics, matrices, scaling, splits
-from patronage.operators.moments import feature_moments
 from patronage.operators.scaling import Projection
 from patronage.sources.tables import COMPONENTS, MEASURES, load_table
 
@@ -50,8 +49,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows, with each feature scaled by its mean and deviation in the train set."""
     frame = _frame(spark, data_dir).select("set_name", "customer_no", *MEASURES)
-    moments = feature_moments(frame.where(IS_TRAIN).select(as_vector(MEASURES).alias("features")))
-    return scaling.standardize(frame, MEASURES, moments)
+    return scaling.Scaler.fit(frame.where(IS_TRAIN), MEASURES).transform(frame)
 
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +72,14 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both targets' rows, split and standardized on their own train split, without reduction."""
-    result, _ = matrices.model_matrices(_frame(spark, data_dir), MEASURES, Setting(components=None))
-    return result
+    rows = _complete(spark, data_dir)
+    return matrices.model_matrices(rows, MEASURES, Setting(components=None))[0]
+
+
+def model_matrices_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both targets' rows, split and reduced to eight components of the features as they are."""
+    rows = _complete(spark, data_dir)
+    return matrices.model_matrices(rows, MEASURES, Setting(standardize=False))[0]
 
 
 def abs_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

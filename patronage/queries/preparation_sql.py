@@ -42,7 +42,9 @@ SELECT feature_a, feature_b, count(x) AS pair_rows,
 FROM paired GROUP BY feature_a, feature_b
 """
 
-NONREDUNDANT_CORRELATIONS_SQL = f"SELECT * FROM ({ABS_CORRELATIONS_SQL}) WHERE feature_a < feature_b"
+NONREDUNDANT_CORRELATIONS_SQL = f"""
+SELECT * FROM ({ABS_CORRELATIONS_SQL}) WHERE feature_a < feature_b
+"""
 
 TOP_CORRELATIONS_SQL = f"""
 SELECT row_number() OVER (ORDER BY round(abs_corr, 9) DESC NULLS LAST, feature_a, feature_b)::INT

@@ -17,9 +17,9 @@ FROM {JUDGED_LINES} GROUP BY file_name
 """
 
 BASKET_STATISTICS_SQL = f"""
-SELECT customer_no, count(*) AS baskets, sum(basket)::DOUBLE AS sum_basket, avg(basket) AS mean_basket,
-    min(basket)::DOUBLE AS min_basket, max(basket)::DOUBLE AS max_basket,
-    stddev_samp(basket) AS std_basket
+SELECT customer_no, count(*) AS baskets, sum(basket)::DOUBLE AS sum_basket,
+    avg(basket) AS mean_basket, min(basket)::DOUBLE AS min_basket,
+    max(basket)::DOUBLE AS max_basket, stddev_samp(basket) AS std_basket
 FROM {baskets_of(LOG)} GROUP BY customer_no
 """
 
@@ -27,7 +27,8 @@ CUSTOMER_STATUS_SQL = f"""
 SELECT customer_no, max(transaction_date) AS last_day,
     {days_between("max(transaction_date)", "max(hi)")} AS last_pur,
     if(last_pur >= 14, 0, 1) AS churn,
-    coalesce(sum(item_net_amount) FILTER (transaction_date > hi - INTERVAL 1 MONTH), 0)::DOUBLE AS clv
+    coalesce(sum(item_net_amount) FILTER (transaction_date > hi - INTERVAL 1 MONTH), 0)::DOUBLE
+        AS clv
 FROM (SELECT *, {LAST} AS hi FROM {LOG}) GROUP BY customer_no
 """
 

@@ -20,7 +20,7 @@ SET_NAME = "if(split_name = 'pred', 'predict', 'train') AS set_name"
 
 
 def as_matrices(table: DataFrame) -> DataFrame:
-    """A table of matrices with its inputs in one ``features`` array, even if it had ``pc_`` columns."""
+    """Matrices with their inputs in one ``features`` array, even if they had ``pc_`` columns."""
     if "features" not in table.columns:
         table = table.withColumn("features", as_vector(numbered_columns(table, "pc_")))
     return table.select(*MATRIX_COLUMNS)

@@ -78,7 +78,8 @@ def read_lines(
     )
     # Serial numbers are consecutive within a block, so one offset per block turns them into lines.
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file").orderBy("block"))
-    blocks = pin(lines.groupBy("file", "block").agg((lines_so_far - F.max("serial")).alias("offset")))
+    offset = (lines_so_far - F.max("serial")).alias("offset")
+    blocks = pin(lines.groupBy("file", "block").agg(offset))
     offsets = broadcast_if_small(blocks, 32 * blocks.count())
     return lines.join(offsets, ["file", "block"]).selectExpr(
         "file_name", "serial + offset AS line_no", "raw_line"
@@ -103,7 +104,10 @@ def classify_lines(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
         "raw_line",
         F.size("fields").alias("field_count"),
         strip_field(F.get("fields", 0)).alias("opening"),
-        *(strip_field(F.get("fields", at)).alias(name) for name, at in zip(names, layout.positions)),
+        *(
+            strip_field(F.get("fields", position)).alias(name)
+            for name, position in zip(names, layout.positions)
+        ),
     )
     parsers = (parse_id, parse_time, parse_id, parse_amount)
     parsed = fields.withColumns(

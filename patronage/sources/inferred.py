@@ -124,7 +124,9 @@ def read_typed(lines: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
     typed = fields.withColumns(
         {f"value_{at}": kind.read(F.col(f"field_{at}")) for at, kind in enumerate(types.values())}
     )
-    lost = " OR ".join(f"(value_{at} IS NULL AND field_{at} IS NOT NULL)" for at in range(len(types)))
+    lost = " OR ".join(
+        f"(value_{at} IS NULL AND field_{at} IS NOT NULL)" for at in range(len(types))
+    )
     return typed.selectExpr(
         "file_name",
         "line_no",

@@ -70,7 +70,8 @@ def load_trees(spark: SparkSession, path: str) -> dict[date, Ensemble]:
     if len(nodes) > MAX_TREE_NODES:
         raise ValueError(f"expected at most {MAX_TREE_NODES} saved tree nodes")
     releases: dict[date, list[Tree]] = {}
-    for (release, number), tree in nodes.sort_values("node_no").groupby(["release_date", "tree_no"]):
+    by_tree = nodes.sort_values("node_no").groupby(["release_date", "tree_no"])
+    for (release, number), tree in by_tree:
         columns = (tree[name].to_numpy() for name in ("node_no", "feature_no", "node_value"))
         releases.setdefault(release, []).append(Tree(int(number), *columns))
     return {release: Ensemble(trees) for release, trees in releases.items()}

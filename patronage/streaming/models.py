@@ -57,7 +57,8 @@ class WeeklyMetrics(RevisingJob):
         self.weeks = PartitionedTable(
             spark,
             f"{path}/weeks",
-            "model_name string, week_start date, row_count bigint, accuracy double, log_loss double",
+            "model_name string, week_start date, row_count bigint, accuracy double, "
+            "log_loss double",
             month_start("week_start"),
         )
 

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from patronage.frames import broadcast_if_small, persisted
+from patronage.frames import aggregate, broadcast_if_small, persisted
 from patronage.functions.dates import month_start
 from patronage.operators.baskets import (
     BASKET_KEY,
-    VISIT_RANK,
     distinct_baskets,
     heavy_customers,
     till_log,
     with_previous_visit,
 )
+from patronage.operators.ordering import HeavyKeys
 from patronage.sources.store import PartitionedTable
 from patronage.streaming.base import RevisingJob
 
@@ -28,7 +27,7 @@ class VisitGaps(RevisingJob):
     """Stores every visit, by month, with the time of the customer's visit before it.
 
     A batch can add a visit, or move one to an earlier time or to another customer. Nothing before
-    the earliest such change is affected, so only the months from there on are linked anew.
+    the batch's earliest line is affected, so only the months from there on are linked anew.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -43,35 +42,30 @@ class VisitGaps(RevisingJob):
     def revise(self, batch: DataFrame, number: int) -> None:
         if not self.is_behind(self.visits, number):
             return
-        with persisted(self._changes(batch)) as changes:
-            first_month = F.min(F.expr(month_start("transaction_date"))).cast("string")
-            count, since = changes.agg(F.count("*"), first_month).first()
+        with persisted(distinct_baskets(batch)) as arrivals:
+            first_month = f"string(min({month_start('transaction_date')}))"
+            count, since = arrivals.selectExpr("count(*)", first_month).first()
             if not count:
                 return
             months = self.visits.parts()
-            settled = [month for month in months if month < since]
-            reopened = months[len(settled) :]
-            moved = broadcast_if_small(changes.select("basket_id"), 16 * count)
-            staying = self.visits.read(reopened).join(moved, "basket_id", "left_anti")
-            linked = _link(staying.select(*BASKET_KEY).unionByName(changes), self.visits.read(settled))
-            self.visits.replace_parts(reopened, linked, {"batch": number})
-
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """The batch's visits that are new, or come before the stored visit of their basket id."""
-        rank = F.expr(VISIT_RANK)
-        stored = self.visits.read().select("basket_id", rank.alias("stored"))
-        return (
-            stored.join(distinct_baskets(batch), "basket_id", "right")
-            .where(F.col("stored").isNull() | (rank < F.col("stored")))
-            .select(*BASKET_KEY)
-        )
+            reopened = [month for month in months if month >= since]
+            settled = self.visits.read(set(months).difference(reopened))
+            stored = self.visits.read(reopened).select(*BASKET_KEY)
+            ids = broadcast_if_small(arrivals.select("basket_id"), 16 * count)
+            rivals = self.visits.read().select(*BASKET_KEY).join(ids, "basket_id", "left_semi")
+            winners = distinct_baskets(rivals.unionByName(arrivals))
+            visits = stored.join(ids, "basket_id", "left_anti").unionByName(
+                winners.where(f"transaction_date >= TIMESTAMP_NTZ '{since}'")
+            )
+            heavy = heavy_customers(stored.unionByName(arrivals))
+            self.visits.replace_parts(reopened, _link(visits, settled, heavy), {"batch": number})
 
     def read(self) -> DataFrame:
         return self.visits.read().where("previous_visit IS NOT NULL")
 
 
-def _link(visits: DataFrame, earlier: DataFrame) -> DataFrame:
+def _link(visits: DataFrame, earlier: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Give ``visits`` their gaps. Of ``earlier`` ones, only each customer's last time matters."""
-    anchors = earlier.groupBy("customer_no").agg(F.max("transaction_date").alias("transaction_date"))
+    anchors = aggregate(earlier, ["customer_no"], transaction_date="max(transaction_date)")
     chained = visits.unionByName(anchors, allowMissingColumns=True)
-    return heavy_customers(visits).apply(chained, with_previous_visit).where("basket_id IS NOT NULL")
+    return heavy.apply(chained, with_previous_visit).where("basket_id IS NOT NULL")

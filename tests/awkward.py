@@ -119,7 +119,8 @@ def _lines(rng: random.Random) -> list[tuple]:
 
     shared = datetime(2023, 11, 10, 12)
     rows += [(12, shared, 1, 100), (11, shared, 1, 200), (13, shared + timedelta(days=100), 1, 300)]
-    rows += [(7, shared + timedelta(days=30), 1, 50), (14, some_time(), 2, 5), (14, some_time(), 2, 5)]
+    rows += [(7, shared + timedelta(days=30), 1, 50)]
+    rows += [(14, some_time(), 2, 5), (14, some_time(), 2, 5)]
     rows += [(None, LAST + timedelta(days=9), 3, 1), (15, None, 4, 1), (16, FIRST - tick, None, 1)]
     return rows + rng.sample(rows, 40)
 
@@ -232,7 +233,8 @@ def _prediction_log(rng: random.Random) -> pa.Table:
             outcome = float(rng.random() < 0.7)
             rows.append((name, "churn", _spoiled(rng, scorer(outcome), 0.05), outcome))
     rows += [("one class", "churn", 0.9, 1.0), ("no positives", "churn", 0.2, 0.0)] * 2
-    rows += [("plain", "churn", -1.0, 1.0), ("plain", "churn", 0.5, 9.0), ("mute", "churn", 0.5, None)]
+    rows += [("plain", "churn", -1.0, 1.0), ("plain", "churn", 0.5, 9.0)]
+    rows += [("mute", "churn", 0.5, None)]
     for _ in range(40):
         rows.append(("spend", "clv", *(_spoiled(rng, rng.uniform(-5, 90), 0.1) for _ in range(2))))
     names, targets, scores, outcomes = zip(*rows)
@@ -241,7 +243,9 @@ def _prediction_log(rng: random.Random) -> pa.Table:
             "customer_no": [rng.randrange(50) for _ in rows],
             "model_name": names,
             "target_name": targets,
-            "scored_at": [datetime(2023, 12, 24) + timedelta(hours=rng.randrange(400)) for _ in rows],
+            "scored_at": [
+                datetime(2023, 12, 24) + timedelta(hours=rng.randrange(400)) for _ in rows
+            ],
             "score": scores,
             "outcome": outcomes,
         }

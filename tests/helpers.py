@@ -66,7 +66,7 @@ def _sort_key(value):
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        return all(_close(*pair, tolerance) for pair in zip(left, right, strict=True))
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance / 100, abs_tol=tolerance)

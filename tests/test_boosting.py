@@ -38,7 +38,9 @@ def two_groups(spark, target, labels_by_split):
 
 def stumps(loss: str, max_rounds: int, patience: int = 100) -> Boosting:
     """Textbook boosting of single splits at half steps, on all rows."""
-    return Boosting(loss, 0.5, 1, 1.0, 1.0, max_rounds, patience, rounds_per_pass=1, min_leaf_rows=1)
+    return Boosting(
+        loss, 0.5, 1, 1.0, 1.0, max_rounds, patience, rounds_per_pass=1, min_leaf_rows=1
+    )
 
 
 def margins(ensemble, inputs) -> np.ndarray:
@@ -82,6 +84,16 @@ def test_training_ends_when_patience_runs_out_and_keeps_the_best_round(spark):
     assert model.best.tree_no == 1 and len(model.ensemble.trees) == 2
 
 
+def test_trees_that_share_a_pass_follow_the_curve_of_one_tree_per_pass(spark):
+    matrices = planted.as_frame(spark, ROWS)
+    shared = replace(CLV_BOOSTING, max_depth=2, max_rounds=CLV_BOOSTING.rounds_per_pass)
+    together, one_by_one = (
+        [entry.val_loss for entry in training.boost(matrices, "clv", parameters).history]
+        for parameters in (shared, replace(shared, rounds_per_pass=1))
+    )
+    assert together == pytest.approx(one_by_one, rel=0.025)
+
+
 def test_the_saved_regressor_has_the_reported_errors(spark, folder, tmp_path):
     trained = training.train_clv(bundle_in(spark, folder), str(tmp_path), parameters=SHORT)
     report = Snapshot(spark, str(tmp_path)).note()
@@ -94,10 +106,10 @@ def test_the_saved_regressor_has_the_reported_errors(spark, folder, tmp_path):
 
 
 def test_neither_row_order_nor_held_out_rows_change_the_trees(spark):
-    others = ROWS[ROWS.split_name.isin(["train", "val"])][::-1]
+    others = planted.as_frame(spark, ROWS[ROWS.split_name.isin(["train", "val"])][::-1])
     first, second = (
         list(training.boost(matrices, "clv", SHORT).ensemble.node_rows())
-        for matrices in (planted.as_frame(spark, ROWS), planted.as_frame(spark, others).repartition(3))
+        for matrices in (planted.as_frame(spark, ROWS), others.repartition(3))
     )
     assert first == second
 

@@ -48,7 +48,7 @@ def test_lines_are_numbered_across_the_tasks_that_share_a_file(spark, tmp_path):
 
 
 def test_a_byte_order_mark_and_windows_line_breaks_are_understood(spark, tmp_path):
-    config = delivered(tmp_path, f"﻿{HEADER}\r\n7,2024-01-25,9,1.5\r\n")
+    config = delivered(tmp_path, f"\ufeff{HEADER}\r\n7,2024-01-25,9,1.5\r\n")
     assert sorted(row.status for row in ingest_export(spark, config).collect()) == [
         "accepted",
         "skipped",

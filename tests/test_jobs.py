@@ -156,8 +156,8 @@ def test_each_setting_is_built_or_skipped_on_its_own(spark, awkward_dir, tmp_pat
 
     labels = run_sql(awkward_dir, features_sql.MODEL_SETS_SQL)["churn"].to_pylist()
     lapsed, active = split_sizes([labels.count(0), labels.count(1)])
-    for split, inactive_rows, active_rows in zip(("test", "val"), lapsed, active):
-        assert sizes["standard", "churn", split][3:] == (inactive_rows + active_rows, 3, active_rows)
+    for split, lapsed_rows, active_rows in zip(("test", "val"), lapsed, active):
+        assert sizes["standard", "churn", split][3:] == (lapsed_rows + active_rows, 3, active_rows)
     assert sizes["standard", "clv", "pred"][3:] == (labels.count(None), 3, None)
 
     one = Bundle(spark, str(tmp_path), "standard")

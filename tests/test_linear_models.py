@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from patronage.frames import local_frame
 from patronage.models.logistic import fit_logistic
@@ -52,6 +54,14 @@ def test_the_logistic_job_saves_the_minimum_with_its_report(spark, folder, tmp_p
     assert report["val_auc"] == pytest.approx(brute_force.auc(np.ceil(scores * 199), VAL[1]))
 
 
+def test_the_logistic_fit_agrees_with_mllib(spark):
+    rows, _, _ = two_classes(spark, 12, 20)
+    estimator = LogisticRegression(regParam=0.2, standardization=False, labelCol="label_value")
+    expected = estimator.setTol(1e-10).fit(rows.withColumn("features", array_to_vector("features")))
+    fitted = parameters_of(fit_logistic(rows)[-1].scorer)
+    np.testing.assert_allclose(fitted, [expected.intercept, *expected.coefficients], atol=1e-6)
+
+
 def test_the_logistic_fit_survives_outliers_and_separable_classes(spark):
     inputs = np.array([[-1e4, 1.0], [-1.0, 1.0], [2.0, 1.0], [3.0, 1.0], [1e6, 1.0]])
     labels = np.array([0.0, 0.0, 1.0, 1.0, 1.0])
@@ -121,7 +131,16 @@ def test_the_pair_objective_covers_all_pairs(spark, monkeypatch, lapsed, active)
         with pair_objective(rows) as objective:
             value, gradient = objective(point)["train"]
     assert value == pytest.approx(brute_force.pair_objective(inputs, labels, point), abs=1e-12)
-    np.testing.assert_allclose(gradient, brute_force.pair_gradient(inputs, labels, point), atol=1e-8)
+    assert gradient == pytest.approx(brute_force.pair_gradient(inputs, labels, point), abs=1e-8)
+
+
+def test_under_the_pairing_all_everyone_meets_the_whole_other_class(spark):
+    rows, inputs, labels = two_classes(spark, 6, 6)
+    point = np.array([0.3, -1.2, 0.5, 2.0])
+    scores = brute_force.score(inputs, point)
+    losses = np.log1p(np.exp(scores[labels == 1] - scores[labels == 0][:, None]))
+    with pair_objective(rows, "all", penalty=0) as objective:
+        assert objective(point)["train"].value == pytest.approx(losses.mean(), abs=1e-12)
 
 
 def test_the_ranker_job_saves_a_minimum_with_its_report(spark, folder, tmp_path):
@@ -154,7 +173,11 @@ def test_the_ranker_history_follows_the_rate_schedule(spark, folder):
 
 @pytest.mark.parametrize(
     ("query", "lowest", "highest"),
-    [(models.train_pointwise_job, 0.85, 1), (models.train_pairwise_job, 0, 0.15)],
+    [
+        (models.train_pointwise_job, 0.85, 1),
+        (models.train_pairwise_job, 0, 0.15),
+        (models.train_pairwise_all_pairs, 0, 0.15),
+    ],
 )
 def test_held_out_customers_are_ranked_well(spark, folder, query, lowest, highest):
     scores = query(spark, folder).toPandas()

@@ -105,13 +105,23 @@ def test_each_target_is_scaled_by_its_own_train_split(spark, awkward_dir, comple
         np.testing.assert_allclose(np.stack(rows.features), expected, atol=1e-8)
 
 
+def test_without_scaling_the_components_are_those_of_the_raw_features(spark, awkward_dir, complete):
+    matrices = preparation.model_matrices_unscaled(spark, awkward_dir).toPandas()
+    for _, rows in matrices.merge(complete, on=KEY).groupby("target_name"):
+        train = measures(rows.query("split_name == 'train'"))
+        _, _, axes = np.linalg.svd(train - train.mean(axis=0))
+        expected = (measures(rows) - train.mean(axis=0)) @ axes[:8].T
+        np.testing.assert_allclose(abs(np.stack(rows.features)), abs(expected), atol=1e-6)
+
+
 def test_held_out_rows_never_shape_a_fit(spark, awkward_dir):
     frame = load_table(spark, awkward_dir, "customer_frame")
-    matrices, fits = model_matrices(frame, MEASURES, Setting())
+    matrices, fits = model_matrices(complete_rows(frame, MEASURES), MEASURES, Setting())
     train = matrices.where("target_name = 'churn' AND split_name = 'train'").collect()
     fitted = F.col("customer_no").isin([row.customer_no for row in train])
     factor = F.when(fitted & (F.col("set_name") == "train"), 1).otherwise(1000)
-    _, refits = model_matrices(frame.withColumn("f09", F.col("f09") * factor), MEASURES, Setting())
+    changed = complete_rows(frame.withColumn("f09", F.col("f09") * factor), MEASURES)
+    _, refits = model_matrices(changed, MEASURES, Setting())
     assert refits["churn"] == fits["churn"] and refits["clv"] != fits["clv"]
 
 

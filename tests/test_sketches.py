@@ -81,7 +81,8 @@ def test_spend_bands_when_a_third_of_the_customers_spend_the_same(spark):
 
 def test_monthly_auc(spark, folder):
     scores = metrics.churn_predictions(load_table(spark, folder, "prediction_log")).toPandas()
-    groups = scores.groupby(["model_name", scores.scored_at.dt.to_period("M").dt.start_time.dt.date])
+    months = scores.scored_at.dt.to_period("M").dt.start_time.dt.date
+    groups = scores.groupby(["model_name", months])
     estimates = metric_queries.approx_roc_auc(spark, folder).collect()
     assert len(estimates) == len(groups)
     for row in estimates:

@@ -104,7 +104,7 @@ ORDERING = {
     streams.stream_visit_gaps,
 }
 
-# These list every feature even without rows, whereas their statements derive the list from the rows.
+# These list every feature even without rows, whereas their statements take the list from the rows.
 PER_FEATURE = {
     features.feature_drift,
     features.feature_label_correlations,

@@ -91,7 +91,8 @@ def test_weekly_metrics(spark, awkward_dir, tmp_path):
 
 
 def test_rows_are_scored_once_and_exactly_as_in_a_batch(spark, awkward_dir, tmp_path):
-    rows, models = pq.read_table(f"{awkward_dir}/model_datasets.parquet"), models_in(spark, awkward_dir)
+    rows = pq.read_table(f"{awkward_dir}/model_datasets.parquet")
+    models = models_in(spark, awkward_dir)
     for number, part in enumerate([rows[:100], rows[100:]]):
         land(part, tmp_path / "landing", number)
         scored = catch_up(spark, partial(Scoring, models=models), tmp_path)
@@ -101,7 +102,11 @@ def test_rows_are_scored_once_and_exactly_as_in_a_batch(spark, awkward_dir, tmp_
 
 def test_export_files_are_loaded_once(spark, tmp_path):
     # The second line of the first file is deliberately corrupted.
-    files = {"a 1.csv": "7,2024-01-25,9,1.5\n7,25/01/2024,9,1", "b.csv": "7,2020-01-01,8,2", "c.csv": ""}
+    files = {
+        "a 1.csv": "7,2024-01-25,9,1.5\n7,25/01/2024,9,1",
+        "b.csv": "7,2020-01-01,8,2",
+        "c.csv": "",
+    }
     (tmp_path / "landing").mkdir()
     for name, text in files.items():
         (tmp_path / "landing" / name).write_text(f"{HEADER}\n{text}")
