@@ -14,6 +14,7 @@ from patronage.plans.incremental import BasketStore, ProfileStore
 from patronage.plans.ingest import load_log
 from patronage.plans.job_config import JobConfig
 from patronage.plans.scoring import publish_scores
+from patronage.plans.training import train_boosted_churn
 from patronage.queries.catalog import all_queries, purpose
 from patronage.session import get_session
 from patronage.sources.store import read_table
@@ -26,6 +27,7 @@ JOBS = {
     "train-pointwise": "Train and save the logistic churn scorer.",
     "train-pairwise": "Train and save the pairwise ranker. This is the default.",
     "train-clv": "Train and save the spend regressor.",
+    "train-boosted-churn": "Train and save a churn classifier of boosted trees.",
     "report": "Report the saved models' results on the test split.",
     "score": "Publish the scores of the current customers.",
     "all": "Run datasets, the three trainers and the report, resuming after a stop.",
@@ -41,6 +43,9 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         bundle = end_to_end.stored_bundle(spark, config)
         models = end_to_end.stored_models(spark, config)
         print(f"scored {publish_scores(bundle, models, config.path('scores')).count()} customers")
+    elif options.job == "train-boosted-churn":
+        bundle, path = end_to_end.stored_bundle(spark, config), config.path("models", "boosted")
+        train_boosted_churn(bundle, path, config.release, config.churn_boosting)
     elif options.job == "all":
         end_to_end.run_all(spark, config)
     else:

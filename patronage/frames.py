@@ -49,6 +49,14 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Da
     return frame.groupBy(*map(F.expr, keys)).agg(*named)
 
 
+def computed_once(*columns: str) -> str:
+    """Named SQL expressions as the output of a generator, through which Spark pushes no filter.
+
+    Pushed down, a filter repeats every costly step behind a column for each use of its result.
+    """
+    return f"inline(array(struct({', '.join(columns)})))"
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

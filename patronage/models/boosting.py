@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -62,8 +62,15 @@ class BoostedModel:
             "train_loss": self.best.train_loss,
             "val_loss": self.best.val_loss,
             "rounds": [entry._asdict() for entry in self.history],
+            "parameters": asdict(self.parameters),
         }
 
+    @classmethod
+    def from_report(cls, ensemble: Ensemble, report: dict) -> BoostedModel:
+        """The model that some trees and their ``report`` describe."""
+        history = [Round(**entry) for entry in report["rounds"]]
+        return cls(ensemble, history, Boosting(**report["parameters"]))
+
 
 def fit_boosted(train: DataFrame, val: DataFrame, parameters: Boosting) -> BoostedModel:
     """Boost on ``train`` until the cap, or until ``val`` has not gained for ``patience`` rounds.

@@ -8,11 +8,11 @@ values, and the closing levels from the newest few values, the only ones that ca
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from patronage.frames import aggregate
+from patronage.frames import aggregate, computed_once
 from patronage.functions.dates import elapsed_days
 from patronage.functions.money import Money
 from patronage.functions.numeric import sql_double
@@ -57,26 +57,16 @@ def _features(smooth: bool) -> dict[str, str]:
     return STATISTICS | exponential | _MOVING_MEANS
 
 
-def _histories(rows: DataFrame, windows: Mapping[str, str], entry: str, at_least: int) -> DataFrame:
-    """Each customer's sorted entries in each window that has enough. No customer may be heavy."""
-    histories = ", ".join(
-        f"struct('{name}' AS window_name, "
-        f"sort_array(collect_list(if({inside}, {entry}, NULL))) AS history)"
-        for name, inside in windows.items()
-    )
-    # Partial lists would be no smaller than the rows themselves, so the rows are shuffled first.
-    together = rows.repartition("customer_no")
-    customers = aggregate(together, ["customer_no"], histories=f"array({histories})")
-    long_enough = f"filter(histories, window -> size(window.history) >= {at_least})"
-    return customers.selectExpr("customer_no", f"inline({long_enough})")
-
+def _histories(rows: DataFrame, gather: str, picks: Mapping[str, str], at_least: int) -> DataFrame:
+    """Each customer's ``history`` in each window where it is long enough. None may be heavy.
 
-def _computed_once(columns: Sequence[str]) -> str:
-    """Named expressions as the output of a generator, through which Spark pushes no filter.
-
-    A filter that was pushed down would repeat each array function for every use of its result.
+    The aggregate ``gather`` gives ``gathered``, from which ``picks`` take an array per window.
     """
-    return f"inline(array(struct({', '.join(columns)})))"
+    # Partial lists would be no smaller than the rows themselves, so the rows are shuffled first.
+    customers = aggregate(rows.repartition("customer_no"), ["customer_no"], gathered=gather)
+    windows = (f"struct('{name}' AS window_name, {sql} AS history)" for name, sql in picks.items())
+    long_enough = f"filter(array({', '.join(windows)}), own -> size(own.history) >= {at_least})"
+    return customers.selectExpr("customer_no", f"inline({long_enough})")
 
 
 class Series(ABC):
@@ -111,7 +101,7 @@ class Series(ABC):
             min_points,
         )
         features = scaled_back(_features(smooth), self.factor, f"_{self.name}")
-        return summaries.selectExpr(*SERIES_KEY, _computed_once(features))
+        return summaries.selectExpr(*SERIES_KEY, computed_once(*features))
 
     def trend(self) -> DataFrame:
         """The length of each series, its last value, and its closing moving and smoothed means."""
@@ -125,7 +115,7 @@ class Series(ABC):
             *SERIES_KEY,
             f"'{self.name}' AS series_name",
             "points",
-            _computed_once(scaled_back(levels, self.factor)),
+            computed_once(*scaled_back(levels, self.factor)),
         )
 
     def _summarise(self, of_arrays: Step, of_counts: Step, min_points: int = 1) -> DataFrame:
@@ -161,8 +151,10 @@ class BasketSeries(Series):
         super().__init__(baskets, windows, heavy, Money.of(log).factor)
 
     def _arrays(self, rows: DataFrame, windows: Mapping[str, str], min_points: int) -> DataFrame:
-        histories = _histories(rows, windows, f"struct({', '.join(TIME_ORDER)}, value)", min_points)
-        return histories.selectExpr(*SERIES_KEY, "history.value AS values")
+        flags = (f"{inside} AS in_{name}" for name, inside in windows.items())
+        gather = f"sort_array(collect_list(struct({', '.join([*TIME_ORDER, 'value', *flags])})))"
+        picks = {name: f"filter(gathered, basket -> basket.in_{name}).value" for name in windows}
+        return _histories(rows, gather, picks, min_points).withColumnRenamed("history", "values")
 
     def _condense(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         baskets = per_window(pin(rows), self.windows, "window_name")
@@ -180,7 +172,12 @@ class GapSeries(Series):
         super().__init__(*distinct_baskets_within(log, windows), heavy)
 
     def _arrays(self, rows: DataFrame, windows: Mapping[str, str], min_points: int) -> DataFrame:
-        histories = _histories(rows, windows, "transaction_date", min_points + 1)
+        times = ", ".join(
+            f"sort_array(collect_list(transaction_date) FILTER (WHERE {inside}))"
+            for inside in windows.values()
+        )
+        picks = {name: f"gathered[{position}]" for position, name in enumerate(windows)}
+        histories = _histories(rows, f"array({times})", picks, min_points + 1)
         gap = f"(later, i) -> double({elapsed_days('history[i]', 'later')})"
         return histories.selectExpr(
             *SERIES_KEY, f"transform(slice(history, 2, size(history)), {gap}) AS values"

@@ -30,13 +30,15 @@ def ingest_export(spark: SparkSession, config: JobConfig) -> DataFrame:
     They are the ``accepted`` and ``rejected`` partitions of the output ``log``, which replaces that
     of an earlier run. A strict load that fails publishes nothing. Returns the stored rows.
     """
+    layout = config.layout
     if config.input_format == "archive":
         lines = spark.read.schema(SCHEMAS["transaction_export"]).parquet(config.input_path)
     else:
-        lines = read_lines(spark, config.input_path, config.number_lines, config.layout.line_break)
+        layout = layout.for_files(spark, config.input_path)
+        lines = read_lines(spark, config.input_path, config.number_lines, layout.line_break)
     table = Snapshot(spark, config.path("log"))
     table.replace(
-        classify_lines(lines, config.layout),
+        classify_lines(lines, layout),
         partition_by=["status"],
         verify=_refuse_bad_dates if config.strict else None,
     )

@@ -9,11 +9,19 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
-from patronage.config import CLV_BOOSTING, Boosting, Roles, Setting
+from patronage.config import (
+    CLV_BOOSTING,
+    DEEP_CHURN_BOOSTING,
+    SHALLOW_CHURN_BOOSTING,
+    Boosting,
+    Roles,
+    Setting,
+)
 from patronage.operators.pairs import PAIRINGS
 from patronage.sources.export import Layout
 
 INPUT_FORMATS = ("csv", "archive", "inferred_csv", "table")
+CHURN_TREES = {"shallow": SHALLOW_CHURN_BOOSTING, "deep": DEEP_CHURN_BOOSTING}
 
 
 @dataclass(frozen=True)
@@ -32,6 +40,7 @@ class JobConfig:
         setting: horizon, lag, churn definition and reduction.
         pairing: ``cyclic`` or ``all``, the pairs of customers on which the ranker is trained.
         boosting: how the spend regressor is grown.
+        churn_boosting: how the boosted churn classifier is grown.
         release: the date under which trained models are saved; today if unset.
     """
 
@@ -44,6 +53,7 @@ class JobConfig:
     setting: Setting = Setting()
     pairing: str = "cyclic"
     boosting: Boosting = CLV_BOOSTING
+    churn_boosting: Boosting = SHALLOW_CHURN_BOOSTING
     release: date | None = None
 
     def __post_init__(self) -> None:
@@ -61,12 +71,16 @@ class JobConfig:
         """A configuration from plain values. Whatever is left out keeps its default."""
         values = dict(values)
         roles, columns = Roles(**values.pop("roles", {})), tuple(values.pop("columns", ()))
-        layout = Layout(roles, columns, values.pop("line_break", None))
-        setting = Setting(**values.pop("setting", {}))
-        boosting = replace(CLV_BOOSTING, **values.pop("boosting", {}))
+        values["layout"] = Layout(roles, columns, values.pop("line_break", None))
+        values["setting"] = Setting(**values.get("setting", {}))
+        values["boosting"] = replace(CLV_BOOSTING, **values.get("boosting", {}))
+        churn = dict(values.get("churn_boosting", {}))
+        if (trees := churn.pop("trees", "shallow")) not in CHURN_TREES:
+            raise ValueError(f"trees is one of {tuple(CHURN_TREES)}, not {trees!r}")
+        values["churn_boosting"] = replace(CHURN_TREES[trees], **churn)
         if values.get("release"):
             values["release"] = date.fromisoformat(str(values["release"]))
-        return cls(layout=layout, setting=setting, boosting=boosting, **values)
+        return cls(**values)
 
     @classmethod
     def from_file(cls, path: str) -> JobConfig:

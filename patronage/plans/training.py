@@ -10,41 +10,32 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.config import CLV_BOOSTING, Boosting
+from patronage.config import CLV_BOOSTING, SHALLOW_CHURN_BOOSTING, Boosting
 from patronage.models.boosting import BoostedModel, fit_boosted
 from patronage.models.linear import LinearScorer
 from patronage.models.logistic import fit_logistic, validate
 from patronage.models.ranker import fit_ranker
-from patronage.models.trees import Ensemble
 from patronage.operators import pairs
 from patronage.operators.matrices import examples, model_inputs
 from patronage.sources.bundle import Bundle
-from patronage.sources.saved_models import (
-    MODEL_TARGETS,
-    load_scorers,
-    load_trees,
-    save_scorer,
-    save_trees,
-)
+from patronage.sources.saved_models import load_boosted, load_scorers, save_boosted, save_scorer
 
 logger = logging.getLogger(__name__)
 
-# The column in which each kind of model reports its output.
-OUTPUT_COLUMNS = {"pointwise": "p_active", "pairwise": "lapse_score", "clv": "predicted_clv"}
-
 
 @dataclass(frozen=True)
 class Trained:
     """A model as it was loaded back from its store, and the report that was saved with it."""
 
-    kind: str
-    model: LinearScorer | Ensemble
+    target: str
+    output: str
+    model: LinearScorer | BoostedModel
     report: dict[str, Any]
 
-    def score(self, matrices: DataFrame) -> DataFrame:
-        """The model's output for the usable rows of every split of its target."""
-        output = self.model.predict().alias(OUTPUT_COLUMNS[self.kind])
-        rows = model_inputs(matrices, MODEL_TARGETS[self.kind])
+    def score(self, matrices: DataFrame, *splits: str) -> DataFrame:
+        """The column ``output`` for the usable rows of the target, in the given splits or all."""
+        rows = model_inputs(matrices, self.target, *splits)
+        output = self.model.predict().alias(self.output)
         return rows.select("split_name", "customer_no", "label_value", output)
 
 
@@ -54,7 +45,8 @@ def _publish_scorer(
     release = release or date.today()
     logger.info("%s scorer: %s", kind, report)
     save_scorer(bundle.spark, path, release, kind, scorer, report)
-    return Trained(kind, load_scorers(bundle.spark, path)[release, kind], report)
+    output = "lapse_score" if kind == "pairwise" else "p_active"
+    return Trained("churn", output, load_scorers(bundle.spark, path)[release, kind], report)
 
 
 def train_pointwise(bundle: Bundle, model_path: str, release: date | None = None) -> Trained:
@@ -109,6 +101,15 @@ def boost(matrices: DataFrame, target: str, parameters: Boosting) -> BoostedMode
     return model
 
 
+def _publish_boosted(
+    bundle: Bundle, path: str, release: date | None, target: str, parameters: Boosting
+) -> Trained:
+    fitted = boost(bundle.read(), target, parameters)
+    save_boosted(bundle.spark, path, release or date.today(), fitted)
+    output = "predicted_clv" if target == "clv" else "p_active"
+    return Trained(target, output, load_boosted(bundle.spark, path), fitted.report())
+
+
 def train_clv(
     bundle: Bundle,
     model_path: str,
@@ -116,8 +117,14 @@ def train_clv(
     parameters: Boosting = CLV_BOOSTING,
 ) -> Trained:
     """Fit the spend regressor, and report the RMSE of every round, the cap and the best round."""
-    release = release or date.today()
-    model = boost(bundle.read(), "clv", parameters)
-    report = model.report()
-    save_trees(bundle.spark, model_path, release, model.ensemble, report)
-    return Trained("clv", load_trees(bundle.spark, model_path)[release], report)
+    return _publish_boosted(bundle, model_path, release, "clv", parameters)
+
+
+def train_boosted_churn(
+    bundle: Bundle,
+    model_path: str,
+    release: date | None = None,
+    parameters: Boosting = SHALLOW_CHURN_BOOSTING,
+) -> Trained:
+    """Fit a churn classifier of boosted trees, and report its log loss likewise."""
+    return _publish_boosted(bundle, model_path, release, "churn", parameters)

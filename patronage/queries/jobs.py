@@ -26,20 +26,25 @@ from patronage.sources.bundle import SET_NAME, Bundle
 from patronage.sources.scratch import scratch_folder
 from patronage.sources.tables import COMPONENTS, MEASURES, load_table, table_path
 
+EXPORT_LAYOUT = export.Layout(
+    columns=("Customer_no", "Transaction_date", "Basket_id", "item_net_amount", "item_text"),
+    line_break="\n",
+)
 REFRESH_INTERVAL = timedelta(days=7)
 
 
 def _ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived export, whose lines know their file and position."""
     archive = table_path(data_dir, "transaction_export")
-    return ingest.ingest_export(spark, JobConfig(archive, scratch_folder(spark, "job"), "archive"))
+    config = JobConfig(archive, scratch_folder(spark, "job"), "archive", EXPORT_LAYOUT)
+    return ingest.ingest_export(spark, config)
 
 
 def _from_export_files(spark: SparkSession, data_dir: str) -> JobConfig:
     """The standard configuration, reading the export as the text files that were delivered."""
     folder = scratch_folder(spark, "job")
     export.unpack_archive(load_table(spark, data_dir, "transaction_export"), f"{folder}/export")
-    return JobConfig(f"{folder}/export", f"{folder}/output", layout=export.Layout(line_break="\n"))
+    return JobConfig(f"{folder}/export", f"{folder}/output", layout=EXPORT_LAYOUT)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

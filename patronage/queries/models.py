@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.config import CLV_BOOSTING, DEEP_CHURN_BOOSTING, SHALLOW_CHURN_BOOSTING, Boosting
 from patronage.models.linear import LinearScorer
 from patronage.operators import pairs
-from patronage.operators.matrices import examples, model_inputs
+from patronage.operators.matrices import examples
 from patronage.plans import scoring, training, tuning
 from patronage.queries.inputs import bundle_in, capped, models_in
 from patronage.sources.saved_models import SavedModels, load_scorers, load_trees
@@ -26,10 +26,9 @@ def _rankers(spark: SparkSession, data_dir: str) -> dict[date, LinearScorer]:
 
 
 def _boosted_test_scores(spark: SparkSession, data_dir: str, parameters: Boosting) -> DataFrame:
-    matrices = bundle_in(spark, data_dir).read()
-    model = training.boost(matrices, "churn", capped(parameters))
-    test = model_inputs(matrices, "churn", "test")
-    return test.select("customer_no", "label_value", model.predict().alias("p_active"))
+    bundle, path = bundle_in(spark, data_dir), scratch_folder(spark, "model")
+    trained = training.train_boosted_churn(bundle, path, parameters=capped(parameters))
+    return trained.score(bundle.read(), "test").drop("split_name")
 
 
 def train_pointwise_job(spark: SparkSession, data_dir: str) -> DataFrame:

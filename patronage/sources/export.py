@@ -8,13 +8,14 @@ the fields. Commas always divide fields; for files with quoted commas ahead of a
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+import csv
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.config import Roles
-from patronage.frames import broadcast_if_small
+from patronage.frames import broadcast_if_small, computed_once
 from patronage.functions.fields import is_missing, parse_amount, parse_id, parse_time, strip_field
 from patronage.sources.scratch import pin
 
@@ -25,6 +26,12 @@ TYPED_COLUMNS = ("customer_no", "transaction_date", "basket_id", "item_net_amoun
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
+def header_names(line: str) -> list[str]:
+    """The column names in a header line."""
+    fields = next(csv.reader(line.splitlines(), skipinitialspace=True), [])
+    return [name.strip() for name in fields]
+
+
 @dataclass(frozen=True)
 class Layout:
     """The declared columns of an export in file order, and which of them have the four roles.
@@ -51,6 +58,12 @@ class Layout:
         """Where the customer, date, basket and amount stand in a line."""
         return [self.header.index(name) for name in astuple(self.roles)]
 
+    def for_files(self, spark: SparkSession, path: str) -> Layout:
+        """Unless columns are declared, take them from a first line that names all four roles."""
+        opening = None if self.columns else spark.read.text(path, lineSep=self.line_break).first()
+        names = tuple(header_names(opening.value)) if opening else ()
+        return replace(self, columns=names) if set(names) >= set(astuple(self.roles)) else self
+
 
 def read_lines(
     spark: SparkSession, path: str, numbered: bool = False, line_break: str | None = None
@@ -124,10 +137,12 @@ def classify_lines(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
     rejected = "verdict NOT IN ('accepted', 'skipped')"
     return parsed.withColumn("verdict", verdict.otherwise("accepted")).selectExpr(
         *LINE_KEY,
-        *(f"if(verdict = 'accepted', {typed}, NULL) AS {typed}" for typed in TYPED_COLUMNS),
-        f"if({rejected}, raw_line, NULL) AS raw_line",
-        f"if({rejected}, verdict, NULL) AS reason",
-        f"if({rejected}, 'rejected', verdict) AS status",
+        computed_once(
+            *(f"if(verdict = 'accepted', {typed}, NULL) AS {typed}" for typed in TYPED_COLUMNS),
+            f"if({rejected}, raw_line, NULL) AS raw_line",
+            f"if({rejected}, verdict, NULL) AS reason",
+            f"if({rejected}, 'rejected', verdict) AS status",
+        ),
     )
 
 

@@ -7,7 +7,6 @@ column takes the type that reads the most of its values.
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from patronage.frames import collect_bounded
 from patronage.functions.fields import is_missing, matches
 from patronage.functions.numeric import quoted
+from patronage.sources.export import header_names
 
 # A column stays text unless one type reads at least this share of its values.
 MIN_COVERAGE = 0.9
@@ -74,7 +74,7 @@ def find_header(lines: DataFrame) -> list[str]:
     usual = openings.orderBy(F.desc("count"), "raw_line").first()
     if usual is None:
         raise ValueError("no file opens with a header line")
-    return [name.strip() for name in next(csv.reader([usual.raw_line], skipinitialspace=True))]
+    return header_names(usual.raw_line)
 
 
 def _text_fields(lines: DataFrame, header: Sequence[str]) -> DataFrame:

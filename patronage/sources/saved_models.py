@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from patronage.frames import collect_bounded, local_frame, numbered_columns
+from patronage.models.boosting import BoostedModel
 from patronage.models.linear import LinearScorer
 from patronage.models.trees import Ensemble, Tree
 from patronage.sources.store import Snapshot, read_table
@@ -46,12 +47,10 @@ def save_scorer(
     Snapshot(spark, path).replace(table, note=report)
 
 
-def save_trees(
-    spark: SparkSession, path: str, release: date, ensemble: Ensemble, report: Mapping[str, Any]
-) -> None:
-    """Publish an ensemble with its training report, in the place of what ``path`` held."""
-    table = local_frame(spark, ((release, *node) for node in ensemble.node_rows()), NODE_SCHEMA)
-    Snapshot(spark, path).replace(table, note=report)
+def save_boosted(spark: SparkSession, path: str, release: date, model: BoostedModel) -> None:
+    """Publish boosted trees with their training report, in the place of what ``path`` held."""
+    nodes = ((release, *node) for node in model.ensemble.node_rows())
+    Snapshot(spark, path).replace(local_frame(spark, nodes, NODE_SCHEMA), note=model.report())
 
 
 def load_scorers(spark: SparkSession, path: str) -> dict[tuple[date, str], LinearScorer]:
@@ -77,6 +76,12 @@ def load_trees(spark: SparkSession, path: str) -> dict[date, Ensemble]:
     return {release: Ensemble(trees) for release, trees in releases.items()}
 
 
+def load_boosted(spark: SparkSession, path: str) -> BoostedModel:
+    """The model that ``save_boosted`` last published."""
+    (ensemble,) = load_trees(spark, path).values()
+    return BoostedModel.from_report(ensemble, Snapshot(spark, path).note())
+
+
 @dataclass(frozen=True)
 class SavedModels:
     """The churn scorers and spend regressors of one or more releases."""

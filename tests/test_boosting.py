@@ -96,12 +96,12 @@ def test_trees_that_share_a_pass_follow_the_curve_of_one_tree_per_pass(spark):
 
 def test_the_saved_regressor_has_the_reported_errors(spark, folder, tmp_path):
     trained = training.train_clv(bundle_in(spark, folder), str(tmp_path), parameters=SHORT)
-    report = Snapshot(spark, str(tmp_path)).note()
+    ensemble, report = trained.model.ensemble, Snapshot(spark, str(tmp_path)).note()
     assert (report["round_cap"], report["best_round"]) == (7, 7)
-    assert max(tree.nodes.max() for tree in trained.model.trees) < 2 ** (SHORT.max_depth + 1)
+    assert max(tree.nodes.max() for tree in ensemble.trees) < 2 ** (SHORT.max_depth + 1)
     for split in ("train", "val"):
         inputs, labels = planted.labelled(ROWS, "clv", split)
-        errors = np.sqrt(np.mean((margins(trained.model, inputs) - labels) ** 2, axis=1))
+        errors = np.sqrt(np.mean((margins(ensemble, inputs) - labels) ** 2, axis=1))
         assert [entry[f"{split}_loss"] for entry in report["rounds"]] == pytest.approx(errors)
 
 

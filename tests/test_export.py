@@ -60,8 +60,11 @@ def test_a_declared_line_break_is_the_only_one(spark, tmp_path):
     assert [row.status for row in ingest_export(spark, config).collect()] == ["accepted"]
 
 
-def test_roles_may_stand_anywhere_among_other_columns(spark, tmp_path):
-    layout = Layout(OTHER_ROLES, ("shop", "net", "day", "card", "receipt"))
+@pytest.mark.parametrize(
+    "columns", [("shop", "net", "day", "card", "receipt"), ()], ids=["declared", "from the header"]
+)
+def test_roles_may_stand_anywhere_among_other_columns(spark, tmp_path, columns):
+    layout = Layout(OTHER_ROLES, columns)
     text = "shop,net,day,card,receipt,note\nA,1.5,2024-01-25,7,9,x\nA,1.5,2024-01-25,7"
     config = delivered(tmp_path, text, layout=layout, number_lines=True)
     assert load_log(spark, config).collect() == [ONE_LINE]

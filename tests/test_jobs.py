@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from patronage import cli
-from patronage.config import Setting
+from patronage.config import DEEP_CHURN_BOOSTING, Setting
 from patronage.models.churn_model import ChurnModel
 from patronage.models.training import TrainingDataError
 from patronage.operators.features import feature_columns
@@ -21,6 +21,7 @@ from patronage.plans.job_config import JobConfig
 from patronage.queries import features_sql, jobs
 from patronage.queries.inputs import log_in, settings_in
 from patronage.sources.bundle import SET_NAME, Bundle
+from patronage.sources.saved_models import load_boosted
 from patronage.sources.store import read_table
 from patronage.sources.tables import COMPONENTS, MEASURES, load_table
 from tests import awkward, brute_force, planted
@@ -61,6 +62,7 @@ def config_file(tmp_path_factory):
         "input_path": planted.write_export(root / "export", LINES, files=3),
         "output_path": str(root / "output"),
         "boosting": {"max_rounds": 60},
+        "churn_boosting": {"trees": "deep", "max_rounds": 5},
         "release": "2024-06-01",
     }
     (root / "job.json").write_text(json.dumps(values))
@@ -145,6 +147,14 @@ def test_models_of_different_days_are_scored_together(spark, config, config_file
     assert scores.notna().all(axis=None) and set(scores.release_date) == {date(2024, 6, 2)}
 
 
+def test_the_boosted_classifier_is_saved_with_its_history(spark, config, config_file, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda: spark)
+    cli.main(["run", config_file, "train-boosted-churn"])
+    model = load_boosted(spark, config.path("models", "boosted"))
+    assert model.parameters == replace(DEEP_CHURN_BOOSTING, max_rounds=5)
+    assert model.best.val_loss == min(entry.val_loss for entry in model.history)
+
+
 def test_each_setting_is_built_or_skipped_on_its_own(spark, awkward_dir, tmp_path):
     log, settings = log_in(spark, awkward_dir), settings_in(spark, awkward_dir)
     output = datasets.build_datasets_by_setting(log, settings, str(tmp_path))
