@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.config import Boosting
+from patronage.frames import union_all
 from patronage.models.linear import logistic
-from patronage.models.training import TrainingSet
+from patronage.models.training import TrainingSet, in_fixed_order
 from patronage.models.trees import Ensemble, Round, Tree, early_stop, loss_curves
 from patronage.sources.scratch import checkpoint
 
@@ -77,20 +78,20 @@ def fit_boosted(train: DataFrame, val: DataFrame, parameters: Boosting) -> Boost
 
     Without validation rows, all rounds are run and kept.
     """
-    data = TrainingSet.of(train, classes=parameters.loss == "logistic")
-    held_out = val.repartition(data.partitions, "customer_no").select(*data.rows.columns)
-    rows = checkpoint(
-        data.rows.withColumn("split_name", F.lit("train")).unionByName(
-            held_out.withColumn("split_name", F.lit("val"))
-        )
-    ).withColumn("margin", F.lit(0.0))
+    partitions = TrainingSet.of(train, classes=parameters.loss == "logistic").partitions
+    both = union_all(
+        split.selectExpr("customer_no", "features", "label_value", f"'{name}' AS split_name")
+        for name, split in (("train", train), ("val", val))
+    )
+    rows = checkpoint(in_fixed_order(both, partitions).drop("customer_no"))
+    rows = rows.withColumn("margin", F.lit(0.0))
 
     trees: list[Tree] = []
     history: list[Round] = []
     grown = [_starting_tree(rows, parameters.loss)]
     while True:
         trees += grown
-        history += loss_curves(rows, [Ensemble(grown)], parameters.loss, 2 * data.partitions)[0]
+        history += loss_curves(rows, [Ensemble(grown)], parameters.loss, partitions)[0]
         validated = history[0].val_loss is not None
         stop = early_stop(history, parameters.patience)
         if len(trees) > parameters.max_rounds or (validated and stop.stopped):

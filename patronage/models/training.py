@@ -13,13 +13,18 @@ class TrainingDataError(ValueError):
     """The train rows cannot support the model."""
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """``features`` and ``label_value`` in a layout that depends on the rows alone.
+def in_fixed_order(rows: DataFrame, partitions: int) -> DataFrame:
+    """Customers in a layout that depends on nothing but the rows.
 
     Sums are then added in the same order and samples drawn from the same sequence on every run,
     and also when a lost partition is computed again.
     """
+    return rows.repartition(partitions, "customer_no").sortWithinPartitions("customer_no")
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """The ``features`` and ``label_value`` of the train rows, in a fixed order, and their size."""
 
     rows: DataFrame
     count: int
@@ -38,5 +43,5 @@ class TrainingSet:
             missing = "lapsed (label 0)" if active else "active (label 1)"
             raise TrainingDataError(f"the train rows lack a class: no customer is {missing}")
         partitions = partitions_for(count)
-        rows = train.repartition(partitions, "customer_no").sortWithinPartitions("customer_no")
-        return cls(rows.select("features", "label_value"), count, width, partitions)
+        rows = in_fixed_order(train, partitions).select("features", "label_value")
+        return cls(rows, count, width, partitions)
