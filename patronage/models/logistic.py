@@ -25,7 +25,7 @@ from patronage.models.linear import (
     sigmoid,
     with_intercept,
 )
-from patronage.models.training import TrainingSet
+from patronage.models.training import TrainingDataError, TrainingSet
 from patronage.operators import metrics
 from patronage.operators.passes import fold, matrix_of, values_of
 
@@ -55,6 +55,8 @@ class _Descent:
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Take the tried step if it lowered the objective, and otherwise halve it."""
+        if not np.isfinite(hessian).all():
+            raise TrainingDataError("the inputs are too large to square; scale them first")
         tried = self.point + self.step
         factors = penalty_factors(len(tried), self.penalty)
         objective = float(loss + factors @ tried**2)

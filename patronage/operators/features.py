@@ -15,7 +15,7 @@ from patronage.operators.labels import still_active
 from patronage.operators.ordering import HeavyKeys
 from patronage.operators.periods import Span, Windows, per_window, with_setting_names
 from patronage.operators.series import SERIES_KEY, BasketSeries, GapSeries
-from patronage.operators.smoothing import PERIODS
+from patronage.operators.smoothing import ALPHAS, PERIODS
 
 BEHAVIOUR_COLUMNS = (*BasketSeries.profile_columns(), *GapSeries.profile_columns())
 
@@ -168,7 +168,7 @@ def model_sets_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFr
 
     features = union_all(map(behaviour, {setting.smooth for setting in settings}))
     activity = _lags_and_labels(log, settings, span).hint("merge")
-    sets = merge_features([features, activity], SERIES_KEY).selectExpr(
+    sets = features.join(activity, list(SERIES_KEY)).selectExpr(
         "setting_no", "set_name", "customer_no", *feature_columns(lag=None), "churn", "clv"
     )
     return with_setting_names(sets, settings)
@@ -206,8 +206,10 @@ def customer_eligibility(log: DataFrame, windows: Windows) -> DataFrame:
     return customers.selectExpr("customer_no", "train_visits", f"{status} AS status")
 
 
-def latest_trends(log: DataFrame) -> DataFrame:
+def latest_trends(
+    log: DataFrame, periods: Sequence[int] = PERIODS, alphas: Sequence[float] = ALPHAS
+) -> DataFrame:
     """The level at which each customer's ``basket`` and ``visits`` series currently stand."""
     heavy = heavy_customers(log)
-    trends = (series(log, _WHOLE_LOG, heavy).trend() for series in (BasketSeries, GapSeries))
-    return union_all(trends).drop("window_name")
+    both = BasketSeries(log, _WHOLE_LOG, heavy), GapSeries(log, _WHOLE_LOG, heavy)
+    return union_all(series.trend(periods, alphas) for series in both).drop("window_name")

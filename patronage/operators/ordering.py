@@ -43,11 +43,19 @@ def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 def newest(frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int) -> DataFrame:
     """The last ``rows`` rows of each group, however large it is.
 
-    Spark applies a limit on ``row_number`` in every task before it shuffles, so only that many
-    rows per group and task travel.
+    Spark applies a small limit on ``row_number`` in every task before it shuffles, so only that
+    many rows per group and task travel. A larger one is first applied to salted shares of a group.
     """
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
-    return frame.withColumn("_age", age).where(F.col("_age") <= rows).drop("_age")
+    spark = frame.sparkSession
+
+    def last_rows(of: DataFrame, *partition: Column | str) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*partition).orderBy(*map(F.desc, order)))
+        return of.withColumn("_age", age).where(f"_age <= {rows}").drop("_age")
+
+    if rows > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.hash(*order), spark.sparkContext.defaultParallelism)
+        frame = last_rows(frame, *keys, salt)
+    return last_rows(frame, *keys)
 
 
 class WholeGroups:

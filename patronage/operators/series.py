@@ -8,7 +8,7 @@ values, and the closing levels from the newest few values, the only ones that ca
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -31,16 +31,12 @@ from patronage.sources.scratch import pin
 
 SERIES_KEY = ("customer_no", "window_name")
 
-# How many of a series' newest values can affect a closing level.
-TAIL = max(*PERIODS, *map(memory, ALPHAS))
-
 _LATEST = "element_at(values, -1)"
-_MOVING_MEANS = {
-    f"ma{period}": "({}) / {}".format(
-        " + ".join(f"try_element_at(values, -{back + 1})" for back in range(period)), period
-    )
-    for period in PERIODS
-}
+
+
+def _moving_means(periods: Sequence[int]) -> dict[str, str]:
+    backwards = [f"try_element_at(values, -{back + 1})" for back in range(max(periods))]
+    return {f"ma{period}": f"({' + '.join(backwards[:period])}) / {period}" for period in periods}
 
 
 def _exponential_mean(alpha: float) -> str:
@@ -49,12 +45,17 @@ def _exponential_mean(alpha: float) -> str:
     return f"{weighted} / ((1 - pow({decay}, size(values))) / (1 - {decay}))"
 
 
+def _depth(periods: Sequence[int], alphas: Sequence[float]) -> int:
+    """How many of a series' newest values can affect its closing means."""
+    return max([*periods, *map(memory, alphas)])
+
+
 def _features(smooth: bool) -> dict[str, str]:
     exponential = {
         f"ewma{alpha_tag(alpha)}": _exponential_mean(alpha) if smooth else _LATEST
         for alpha in ALPHAS
     }
-    return STATISTICS | exponential | _MOVING_MEANS
+    return STATISTICS | exponential | _moving_means(PERIODS)
 
 
 def _histories(rows: DataFrame, gather: str, picks: Mapping[str, str], at_least: int) -> DataFrame:
@@ -70,7 +71,10 @@ def _histories(rows: DataFrame, gather: str, picks: Mapping[str, str], at_least:
 
 
 class Series(ABC):
-    """A sequence of numbers per customer, taken separately within each of some named windows."""
+    """A sequence of numbers per customer, taken separately within each of some windows.
+
+    ``windows`` maps identifiers to predicates on ``rows``. Values count in 1 / ``factor`` units.
+    """
 
     name: str
     # The way to order a heavy customer's distinct values, if their number has a known bound.
@@ -98,18 +102,20 @@ class Series(ABC):
         summaries = self._summarise(
             summarise_arrays,
             lambda counted: summarise_counts(counted, SERIES_KEY, self.value_groups),
+            _depth(PERIODS, ALPHAS if smooth else ()),
             min_points,
         )
         features = scaled_back(_features(smooth), self.factor, f"_{self.name}")
         return summaries.selectExpr(*SERIES_KEY, computed_once(*features))
 
-    def trend(self) -> DataFrame:
+    def trend(self, periods: Sequence[int], alphas: Sequence[float]) -> DataFrame:
         """The length of each series, its last value, and its closing moving and smoothed means."""
-        smoothed = {f"smoothed{alpha_tag(alpha)}": _exponential_mean(alpha) for alpha in ALPHAS}
-        levels = {"latest": _LATEST} | _MOVING_MEANS | smoothed
+        smoothed = {f"smoothed{alpha_tag(alpha)}": _exponential_mean(alpha) for alpha in alphas}
+        levels = {"latest": _LATEST} | _moving_means(periods) | smoothed
         summaries = self._summarise(
             lambda arrays: arrays.selectExpr("*", "bigint(size(values)) AS points"),
             lambda counted: aggregate(counted, SERIES_KEY, points="sum(copies)"),
+            _depth(periods, alphas),
         )
         return summaries.selectExpr(
             *SERIES_KEY,
@@ -118,14 +124,16 @@ class Series(ABC):
             computed_once(*scaled_back(levels, self.factor)),
         )
 
-    def _summarise(self, of_arrays: Step, of_counts: Step, min_points: int = 1) -> DataFrame:
-        """A summary of each whole series, beside at least its last ``TAIL`` ``values``."""
+    def _summarise(
+        self, of_arrays: Step, of_counts: Step, depth: int, min_points: int = 1
+    ) -> DataFrame:
+        """A summary of each whole series, beside at least its last ``depth`` ``values``."""
 
         def light(rows: DataFrame) -> DataFrame:
             return of_arrays(self._arrays(rows, self.windows, min_points))
 
         def heavy(rows: DataFrame) -> DataFrame:
-            counted, tails = self._condense(rows)
+            counted, tails = self._condense(rows, depth)
             by_name = {name: f"window_name = '{name}'" for name in self.windows}
             arrays = self._arrays(tails, by_name, min_points)
             return of_counts(counted).join(arrays, list(SERIES_KEY))
@@ -137,8 +145,8 @@ class Series(ABC):
         """The series of at least ``min_points`` values, as arrays ``values`` in time order."""
 
     @abstractmethod
-    def _condense(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Per ``window_name``: the counted values, and rows that give the last ``TAIL`` of them."""
+    def _condense(self, rows: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+        """Per ``window_name``: the counted values, and rows that give the last ``depth``."""
 
 
 class BasketSeries(Series):
@@ -156,9 +164,9 @@ class BasketSeries(Series):
         picks = {name: f"filter(gathered, basket -> basket.in_{name}).value" for name in windows}
         return _histories(rows, gather, picks, min_points).withColumnRenamed("history", "values")
 
-    def _condense(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _condense(self, rows: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
         baskets = per_window(pin(rows), self.windows, "window_name")
-        return count_values(baskets, SERIES_KEY), newest(baskets, SERIES_KEY, TIME_ORDER, TAIL)
+        return count_values(baskets, SERIES_KEY), newest(baskets, SERIES_KEY, TIME_ORDER, depth)
 
 
 class GapSeries(Series):
@@ -183,7 +191,7 @@ class GapSeries(Series):
             *SERIES_KEY, f"transform(slice(history, 2, size(history)), {gap}) AS values"
         )
 
-    def _condense(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _condense(self, rows: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
         # All gaps within one day are 0, so its first and last visit and their number say it all.
         days = aggregate(
             per_window(rows, self.windows, "window_name"),
@@ -198,8 +206,8 @@ class GapSeries(Series):
             .selectExpr(*SERIES_KEY, "stack(2, gap, 1L, 0D, zeros) AS (value, copies)")
             .where("value IS NOT NULL AND copies > 0")
         )
-        times = f"array_append(array_repeat(opening, int(least(zeros, {TAIL}))), closing)"
-        last_days = newest(days, SERIES_KEY, ["day"], TAIL + 1)
+        times = f"array_append(array_repeat(opening, int(least(zeros, {depth}))), closing)"
+        last_days = newest(days, SERIES_KEY, ["day"], depth + 1)
         return (
             aggregate(runs, [*SERIES_KEY, "value"], copies="sum(copies)"),
             last_days.selectExpr(*SERIES_KEY, f"explode({times}) AS transaction_date"),

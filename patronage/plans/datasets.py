@@ -50,9 +50,9 @@ def build_datasets(spark: SparkSession, config: JobConfig) -> Bundle:
         logger.info(
             "%s: components explain %s of the variance (%.4f in all), singular values %s",
             target,
-            fit.variance_ratios,
+            [round(ratio, 4) for ratio in fit.variance_ratios],
             sum(fit.variance_ratios),
-            fit.singular_values,
+            [round(value, 2) for value in fit.singular_values],
         )
     return bundle
 

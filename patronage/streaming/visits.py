@@ -45,20 +45,25 @@ class VisitGaps(RevisingJob):
         with persisted(distinct_baskets(batch)) as arrivals:
             first_month = f"string(min({month_start('transaction_date')}))"
             count, since = arrivals.selectExpr("count(*)", first_month).first()
-            if not count:
-                return
-            months = self.visits.parts()
-            reopened = [month for month in months if month >= since]
-            settled = self.visits.read(set(months).difference(reopened))
-            stored = self.visits.read(reopened).select(*BASKET_KEY)
-            ids = broadcast_if_small(arrivals.select("basket_id"), 16 * count)
-            rivals = self.visits.read().select(*BASKET_KEY).join(ids, "basket_id", "left_semi")
-            winners = distinct_baskets(rivals.unionByName(arrivals))
-            visits = stored.join(ids, "basket_id", "left_anti").unionByName(
-                winners.where(f"transaction_date >= TIMESTAMP_NTZ '{since}'")
-            )
-            heavy = heavy_customers(stored.unionByName(arrivals))
-            self.visits.replace_parts(reopened, _link(visits, settled, heavy), {"batch": number})
+            if count:
+                ids = broadcast_if_small(arrivals.select("basket_id"), 16 * count)
+                self._relink(arrivals, ids, since, {"batch": number})
+
+    def _relink(self, arrivals: DataFrame, ids: DataFrame, since: str, note: dict) -> None:
+        """Let arrivals compete with stored visits of their ``ids``, and store months ``since``."""
+        months = self.visits.parts()
+        reopened = [month for month in months if month >= since]
+        stored = self.visits.read(reopened).select(*BASKET_KEY)
+
+        rivals = self.visits.read().select(*BASKET_KEY).join(ids, "basket_id", "left_semi")
+        winners = distinct_baskets(rivals.unionByName(arrivals))
+        visits = stored.join(ids, "basket_id", "left_anti").unionByName(
+            winners.where(f"transaction_date >= TIMESTAMP_NTZ '{since}'")
+        )
+
+        settled = self.visits.read(set(months).difference(reopened))
+        heavy = heavy_customers(stored.unionByName(arrivals))
+        self.visits.replace_parts(reopened, _link(visits, settled, heavy), note)
 
     def read(self) -> DataFrame:
         return self.visits.read().where("previous_visit IS NOT NULL")

@@ -145,6 +145,12 @@ def test_training_needs_rows_to_learn_from(spark, target, parameters, message):
         training.boost(two_groups(spark, "churn", {"train": ([1], [1])}), target, parameters)
 
 
+@pytest.mark.parametrize("labels", [[5], [4, 6] * 30], ids=["one row", "equal inputs"])
+def test_without_anything_to_split_on_the_prediction_stays_at_the_mean(spark, labels):
+    model = training.boost(two_groups(spark, "clv", {"train": (labels, [])}), "clv", SHORT)
+    assert margins(model.ensemble, [[0]]).ravel() == pytest.approx([5] * 8, abs=0.02)
+
+
 def test_a_pass_may_not_overshoot():
     with pytest.raises(ValueError, match="at most 1"):
         replace(CLV_BOOSTING, rounds_per_pass=101)

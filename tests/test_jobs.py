@@ -176,6 +176,10 @@ def test_each_setting_is_built_or_skipped_on_its_own(spark, awkward_dir, tmp_pat
         Bundle(spark, str(tmp_path)).read()
 
 
+def test_without_lines_every_setting_is_skipped(spark, empty_dir):
+    assert jobs.datasets_by_setting(spark, empty_dir).collect() == []
+
+
 def churn_scores(rows: pd.DataFrame, features: list[str]) -> dict:
     """What a churn model that is fitted on the labelled train rows gives the predict rows."""
     train = rows.query("set_name == 'train' and churn in (0, 1)")

@@ -73,6 +73,12 @@ def test_the_logistic_fit_survives_outliers_and_separable_classes(spark):
     np.testing.assert_allclose(gradient, 0, atol=1e-7)
 
 
+def test_inputs_that_overflow_are_refused_rather_than_fitted_to_nan(spark):
+    rows = [("churn", "train", 1, [1e200], 1.0), ("churn", "train", 2, [0.0], 0.0)]
+    with pytest.raises(TrainingDataError, match="too large"):
+        fit_logistic(local_frame(spark, rows, planted.MATRIX_SCHEMA))
+
+
 def test_every_epoch_reports_on_its_own_parameters(spark, folder):
     epochs = models.pointwise_history(spark, folder).orderBy("epoch_no").collect()
     assert [epoch.epoch_no for epoch in epochs] == list(range(len(epochs)))

@@ -1,5 +1,7 @@
 """Groups that are too large for one task give the same results as any other."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,7 +15,7 @@ from patronage.queries.baskets_sql import LATEST_TRENDS_SQL
 from patronage.queries.features_sql import BEHAVIOUR_FEATURES_SQL
 from patronage.queries.inputs import log_in
 from patronage.session import session_setting
-from tests.helpers import assert_same_table, physical_plan, run_sql
+from tests.helpers import assert_same_table, by_key, physical_plan, run_sql
 
 PLANS = [WholeGroups(), SlicedGroups(3), SlicedGroups(40)]
 PLAN_NAMES = ["whole", "long slices", "slices shorter than the look back"]
@@ -74,6 +76,26 @@ def test_the_newest_rows_are_picked_before_the_shuffle(series):
     assert "row_number(), 3, Partial" in physical_plan(newest)
 
 
+def test_many_newest_rows_are_picked_from_salted_shares(series):
+    newest = ordering.newest(series, ["key"], ["time"], 1500)
+    assert sorted(row.time for row in newest.collect()) == list(range(500, 2004))
+    salted_shuffle = r"pmod\(hash\(.*? AS (\w+#\d+).*hashpartitioning\(key#\d+L, \1,"
+    assert re.search(salted_shuffle, physical_plan(newest), re.DOTALL)
+
+
+def test_trends_of_a_heavy_customer_with_other_periods_and_factors(sliced, series):
+    log = series.selectExpr(
+        "key AS customer_no",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, int(time * 7)) AS transaction_date",
+        "time AS basket_id",
+        "value AS item_net_amount",
+    )
+    trends = by_key(latest_trends(log, [12], [0.1]), "customer_no", "series_name")
+    values = series.where("key = 1").orderBy("time").toPandas().value
+    expected = values.iloc[-1], values[-12:].mean(), values.ewm(alpha=0.1).mean().iloc[-1]
+    assert trends[1, "basket"][2:] == pytest.approx((2000, *expected), abs=1e-9)
+
+
 def test_a_join_keeps_the_rows_of_light_and_heavy_keys(spark, sliced, series):
     heavy = HeavyKeys.find(series, ["key"])
     wanted = spark.range(1, 3).toDF("key")

@@ -20,6 +20,7 @@ from patronage.queries import (
     streams,
     streams_sql,
 )
+from tests import awkward
 from tests.helpers import assert_same_table, run_sql
 
 CASES = [
@@ -113,6 +114,17 @@ PER_FEATURE = {
     preparation.top_correlations,
 }
 
+# The queries that apply saved models.
+SCORING = {
+    models.early_stopping_curve,
+    models.pair_accuracy,
+    models.pair_log_loss,
+    models.holdout_report_job,
+    models.score_customers_job,
+    models.value_at_risk_top,
+    streams.stream_scoring,
+}
+
 
 def for_cases(keep=lambda query: True):
     cases = [pytest.param(query, sql, id=query.__name__) for query, sql in CASES if keep(query)]
@@ -142,3 +154,10 @@ def test_with_heavy_groups_sliced(spark, sliced, awkward_dir, query, statement):
 @for_cases(lambda query: query not in PER_FEATURE)
 def test_without_rows(spark, empty_dir, query, statement):
     check(spark, empty_dir, query, statement)
+
+
+@for_cases(SCORING.__contains__)
+def test_without_saved_models(spark, tmp_path, query, statement):
+    tables = awkward.tables()
+    tables |= {name: tables[name][:0] for name in ("saved_scorers", "saved_trees")}
+    check(spark, awkward.write_tables(tmp_path, tables), query, statement)
