@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from numbers import Integral
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,17 @@ class Setting:
     seed: int = 1
 
     def __post_init__(self) -> None:
-        for field in ("months", "lag", "churn_days", "components"):
-            value = getattr(self, field)
-            if value is not None and value < 1:
+        counts = {"months": self.months, "lag": self.lag, "churn_days": self.churn_days}
+        if self.components is not None:
+            counts["components"] = self.components
+        for field, value in counts.items():
+            if not isinstance(value, Integral):
+                raise TypeError(f"setting {self.name!r}: {field} must be whole, not {value!r}")
+            if value < 1:
                 raise ValueError(f"setting {self.name!r}: {field} must be positive, not {value}")
+        for field in ("standardize", "keep_idle", "smooth"):
+            if not isinstance(getattr(self, field), bool):
+                raise TypeError(f"setting {self.name!r}: {field} must be true or false")
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from patronage.plans.scoring import predictions
 from patronage.queries import baskets_sql, streams_sql
 from patronage.queries.inputs import bundle_in, models_in
+from patronage.sources import store
 from patronage.sources.export import accepted_lines, rejected_lines
 from patronage.sources.tables import SCHEMAS
 from patronage.streaming.activity import ActivitySpells, CustomerStatus
@@ -78,6 +79,23 @@ def test_till_streams(spark, tmp_path, job, last_table, statement):
         assert_same_table(catch_up(spark, job, tmp_path), expected)
 
 
+def test_a_running_stream_does_not_pile_up_superseded_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "KEPT_VERSIONS", 2)
+    landing, job = tmp_path / "landing", CustomerStatus(spark, str(tmp_path / "output"))
+    landing.mkdir()
+    query = job.start(read_rows(spark, str(landing), SCHEMAS[job.source]), "100 milliseconds")
+    try:
+        for lines in BATCHES:
+            make_lines(spark, lines).coalesce(1).write.mode("append").parquet(str(landing))
+            query.processAllAvailable()
+        # A listing that began before the last file landed may have ended the wait above.
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert dict(job.read().select("customer_no", "churn").collect()) == {1: 1, 2: 0, 3: 1}
+    assert len(job.status.superseded()) == len(job.purchases.superseded()) == 1
+
+
 def test_weekly_metrics(spark, awkward_dir, tmp_path):
     log = pq.read_table(f"{awkward_dir}/prediction_log.parquet")
     land(log[:200], tmp_path / "landing", 0)
