@@ -5,19 +5,22 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from patronage.operators.baskets import till_log
 from patronage.plans import end_to_end
+from patronage.plans.backtest import clv_backtest
 from patronage.plans.incremental import BasketStore, ProfileStore
 from patronage.plans.ingest import load_log
 from patronage.plans.job_config import JobConfig
+from patronage.plans.new_export import score_export
 from patronage.plans.scoring import publish_scores
 from patronage.plans.training import train_boosted_churn
 from patronage.queries.catalog import all_queries, purpose
 from patronage.session import get_session
-from patronage.sources.store import read_table
+from patronage.sources.store import Snapshot, read_table
 from patronage.sources.tables import SCHEMAS
 from patronage.streaming.launch import STREAMS, start_stream
 
@@ -30,6 +33,7 @@ JOBS = {
     "train-boosted-churn": "Train and save a churn classifier of boosted trees.",
     "report": "Report the saved models' results on the test split.",
     "score": "Publish the scores of the current customers.",
+    "backtest-clv": "Test the spend regressor on the last horizon of the log.",
     "all": "Run datasets, the three trainers and the report, resuming after a stop.",
 }
 
@@ -46,6 +50,11 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     elif options.job == "train-boosted-churn":
         bundle, path = end_to_end.stored_bundle(spark, config), config.path("models", "boosted")
         train_boosted_churn(bundle, path, config.release, config.churn_boosting)
+    elif options.job == "backtest-clv":
+        setting = replace(config.setting, keep_idle=True)
+        customers, report = clv_backtest(load_log(spark, config), setting, config.boosting)
+        Snapshot(spark, config.path("backtest")).replace(customers, note=report)
+        print(f"mean squared error {report['mse']}, against {report['baseline_mse']} for the mean")
     elif options.job == "all":
         end_to_end.run_all(spark, config)
     else:
@@ -55,6 +64,12 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         read_table(spark, config.path("report")).show(truncate=False)
 
 
+def _score(spark: SparkSession, options: Namespace) -> None:
+    """Score a new export with the saved models of another run."""
+    scores = score_export(spark, options.config, options.saved_run)
+    scores.groupBy("status").count().orderBy("status").show()
+
+
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge loads of till lines into the stored basket totals, each load once."""
     reader = spark.read.schema(SCHEMAS["transaction_lines"])
@@ -110,6 +125,8 @@ def _parser() -> ArgumentParser:
     run = command(_run, JOBS)
     run.add_argument("job", nargs="?", choices=JOBS, default="train-pairwise", metavar="job")
 
+    command(_score).add_argument("saved_run", help="the output_path of the run that trained them")
+
     merge = command(_merge)
     merge.add_argument("loads", nargs="+", help="Parquet files or folders, in order of arrival")
 

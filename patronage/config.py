@@ -66,11 +66,12 @@ class Boosting:
         loss: ``squared`` for amounts or ``logistic`` for 0/1 labels.
         learning_rate: the factor on the output of every tree.
         max_depth: the most splits from the root of a tree to a leaf.
-        row_share: the share of train rows that a tree sees.
+        row_share: the share of train rows on which a tree's splits are chosen.
         feature_share: the share of features that a split may choose from.
         max_rounds: the most trees to grow.
         patience: stop after this many rounds without a lower validation loss.
-        rounds_per_pass: the trees grown together on the same residuals, in the same scans.
+        rounds_per_pass: the trees whose splits are chosen together, in the same scans. Their leaf
+            values are still fitted one tree after the other.
         min_leaf_rows: the fewest train rows in a leaf.
         max_bins: the candidate thresholds per feature.
         seed: decides the row and feature samples.
@@ -83,7 +84,7 @@ class Boosting:
     feature_share: float
     max_rounds: int
     patience: int
-    rounds_per_pass: int = 20
+    rounds_per_pass: int = 50
     min_leaf_rows: int = 20
     max_bins: int = 64
     seed: int = 42
@@ -104,6 +105,7 @@ CLV_BOOSTING = Boosting(
     feature_share=0.9,
     max_rounds=5000,
     patience=1000,
+    max_bins=512,
 )
 SHALLOW_CHURN_BOOSTING = Boosting(
     loss="logistic",
@@ -123,4 +125,5 @@ DEEP_CHURN_BOOSTING = Boosting(
     feature_share=0.6,
     max_rounds=15000,
     patience=100,
+    rounds_per_pass=100,
 )

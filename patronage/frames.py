@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import count, takewhile
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 32 << 20
+MAX_PUSHED_KEYS = 200
 
 
 def local_frame(
@@ -76,3 +77,17 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+@contextmanager
+def key_filter(keys: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For the length of a block, a function that keeps the rows that match a row of ``keys``.
+
+    Few keys also become a filter on their first column, which reaches the scan.
+    """
+    with persisted(keys.distinct()) as wanted:
+        size, first = wanted.count(), wanted.columns[0]
+        few = size <= MAX_PUSHED_KEYS
+        pushed = F.col(first).isin([row[0] for row in wanted.collect()]) if few else F.lit(True)
+        side = broadcast_if_small(wanted, 32 * len(wanted.columns) * size)
+        yield lambda rows: rows.where(pushed).join(side, wanted.columns, "left_semi")

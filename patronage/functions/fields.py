@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What an export writes in place of a value.
 MISSING_MARKERS = ("", "NA", "NaN", "NULL")
 
+ISO_DATE = "yyyy-MM-dd"
 ID_PATTERN = "[0-9]{1,18}"
 AMOUNT_PATTERN = r"-?[0-9]{1,10}(\.[0-9]{1,2})?"
 TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
+# A field of RFC 4180 and the comma after it. Quotes in an unquoted field are plain text.
+_QUOTED_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
+_DATE_PARTS = ("yyyy", "MM", "dd")
+
 
 def matches(text: Column, pattern: str) -> Column:
     """True where the whole text matches."""
@@ -25,6 +32,22 @@ def strip_field(field: Column) -> Column:
     return F.when(enclosed, F.substring(text, 2, F.length(text) - 2)).otherwise(text)
 
 
+def split_quoted(line: Column) -> Column:
+    """The fields of a line, still in their quotes, up to the first one that is badly quoted."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_QUOTED_FIELD))
+
+
+def is_whole(fields: Column, line: Column) -> Column:
+    """True where splitting a line got to its end."""
+    return F.array_join(fields, ",") == line
+
+
+def unquote_field(field: Column) -> Column:
+    """The text of a field of ``split_quoted``, without outer spaces."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.trim(F.when(field.startswith('"'), inner).otherwise(field))
+
+
 def is_missing(text: Column) -> Column:
     """True where the text stands for no value."""
     return text.isin(*MISSING_MARKERS)
@@ -40,6 +63,20 @@ def parse_amount(text: Column) -> Column:
     return F.when(matches(text, AMOUNT_PATTERN), text).try_cast("decimal(12,2)")
 
 
-def parse_time(text: Column) -> Column:
-    """A real ISO date with an optional time of day, as a local clock time."""
+def date_pattern(date_format: str) -> str:
+    """The regular expression for a format of ``yyyy``, ``MM``, ``dd`` and separators."""
+    pieces = re.split(f"({'|'.join(_DATE_PARTS)})", date_format)
+    if sorted(pieces[1::2]) != sorted(_DATE_PARTS) or re.search(r"\w", "".join(pieces[::2])):
+        raise ValueError(f"a date format has each of {_DATE_PARTS} once, unlike {date_format!r}")
+    return "".join(
+        f"(?<{piece}>[0-9]{{{len(piece)}}})" if piece in _DATE_PARTS else re.escape(piece)
+        for piece in pieces
+    )
+
+
+def parse_time(text: Column, date_format: str = ISO_DATE) -> Column:
+    """A real date with an optional time of day, as a local clock time."""
+    if date_format != ISO_DATE:
+        date = rf"\A{date_pattern(date_format)}"
+        text = F.when(text.rlike(date), F.regexp_replace(text, date, "${yyyy}-${MM}-${dd}"))
     return F.when(matches(text, TIME_PATTERN), text).try_cast("timestamp_ntz")

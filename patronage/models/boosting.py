@@ -1,23 +1,29 @@
 """Gradient boosting with early stopping, on top of MLlib's distributed tree learner.
 
 MLlib's own boosters do not shrink their first tree, cannot wait some rounds for a gain, and scan
-the data once per level of every single tree. At a learning rate of 0.01 the residuals hardly move
-from one round to the next, so here ``rounds_per_pass`` trees are grown on the same residuals, each
-from its own sample, and share their scans. With ``rounds_per_pass=1`` this is textbook boosting.
+the data once per level of every single tree. Here the two halves of a round are done apart:
 
-Trees fit the Newton step of the loss, weighted by its curvature (Friedman, Hastie and Tibshirani,
-2000). The loss is still tracked, and the model cut, tree by tree.
+- The *splits* of ``rounds_per_pass`` trees are chosen in the same scans, each on its own sample of
+  the residuals at the start of the pass. At a low learning rate, good splits stay good that long.
+- The *leaf values* of every tree are the Newton step on the residuals that all earlier trees leave
+  (Friedman, Hastie and Tibshirani, 2000), those of the same pass included.
+
+The loss is tracked, and the model cut, tree by tree. With ``rounds_per_pass=1`` the splits too
+follow every tree.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator
+from contextlib import ExitStack, closing
+from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.config import Boosting
@@ -25,12 +31,19 @@ from patronage.frames import union_all
 from patronage.models.linear import logistic
 from patronage.models.training import TrainingSet, in_fixed_order
 from patronage.models.trees import Ensemble, Round, Tree, early_stop, loss_curves
-from patronage.sources.scratch import checkpoint
+from patronage.operators.passes import fold, matrix_of, values_of
+from patronage.sources.scratch import pin, temporary_folder
 
 # Keeps the Newton step of a row finite where the model is all but certain.
 MIN_CURVATURE = 1e-6
+# Leaf values count as settled once a scan changes them by less than this share of their size.
+LEAF_TOLERANCE = 0.02
+PASSES_PER_COPY = 5
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+_SAVED_NODES = """treeID int, nodeData struct<
+    id: int, prediction: double, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
+>"""
 
 
 @dataclass(frozen=True)
@@ -59,7 +72,9 @@ class BoostedModel:
         return {
             "metric": "rmse" if self.parameters.loss == "squared" else "log_loss",
             "round_cap": self.parameters.max_rounds,
+            "rounds_run": self.history[-1].tree_no,
             "best_round": self.best.tree_no,
+            "step_per_pass": self.parameters.learning_rate * self.parameters.rounds_per_pass,
             "train_loss": self.best.train_loss,
             "val_loss": self.best.val_loss,
             "rounds": [entry._asdict() for entry in self.history],
@@ -73,45 +88,80 @@ class BoostedModel:
         return cls(ensemble, history, Boosting(**report["parameters"]))
 
 
+class _Margins:
+    """The train and validation ``rows`` with the model's output so far, in ``margin``.
+
+    They are cached after every pass. Every few passes they are also stored, which bounds the work
+    of rebuilding lost blocks, and the copy before is freed.
+    """
+
+    def __init__(self, rows: DataFrame, partitions: int):
+        self.partitions = partitions
+        self._passes, self._copy = 0, ExitStack()
+        self.rows = self._stored(rows.withColumn("margin", F.lit(0.0))).persist()
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where("split_name = 'train'").select("features", "label_value", "margin")
+
+    def add(self, trees: list[Tree]) -> None:
+        self._passes += 1
+        rows = self.rows.withColumn("margin", F.col("margin") + Ensemble(trees).predict())
+        rows = (rows if self._passes % PASSES_PER_COPY else self._stored(rows)).persist()
+        rows.write.format("noop").mode("overwrite").save()
+        self.rows.unpersist()
+        self.rows = rows
+
+    def close(self) -> None:
+        self.rows.unpersist()
+        self._copy.close()
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        with self._copy.pop_all():
+            folder = self._copy.enter_context(temporary_folder(rows.sparkSession, "margins"))
+            return in_fixed_order(pin(rows, folder), self.partitions)
+
+
 def fit_boosted(train: DataFrame, val: DataFrame, parameters: Boosting) -> BoostedModel:
     """Boost on ``train`` until the cap, or until ``val`` has not gained for ``patience`` rounds.
 
-    Without validation rows, all rounds are run and kept.
+    The best round counts from 1. Without validation rows, all rounds are run and kept.
     """
     partitions = TrainingSet.of(train, classes=parameters.loss == "logistic").partitions
     both = union_all(
         split.selectExpr("customer_no", "features", "label_value", f"'{name}' AS split_name")
         for name, split in (("train", train), ("val", val))
     )
-    rows = checkpoint(in_fixed_order(both, partitions).drop("customer_no"))
-    rows = rows.withColumn("margin", F.lit(0.0))
-
-    trees: list[Tree] = []
-    history: list[Round] = []
-    grown = [_starting_tree(rows, parameters.loss)]
-    while True:
-        trees += grown
-        history += loss_curves(rows, [Ensemble(grown)], parameters.loss, partitions)[0]
+    with closing(_Margins(both, partitions)) as margins:
+
+        def losses(added: list[Tree]) -> list[Round]:
+            return loss_curves(margins.rows, [Ensemble(added)], parameters.loss, partitions)[0]
+
+        grown = [_starting_tree(margins.train, parameters.loss)]
+        trees, history = list(grown), losses(grown)
         validated = history[0].val_loss is not None
-        stop = early_stop(history, parameters.patience)
-        if len(trees) > parameters.max_rounds or (validated and stop.stopped):
-            break
-        rows = checkpoint(rows.withColumn("margin", F.col("margin") + Ensemble(grown).predict()))
-        grown = _grow(rows.where("split_name = 'train'"), parameters, first=len(trees))
+        stop = early_stop([], parameters.patience)
+        while len(trees) <= parameters.max_rounds and not (validated and stop.stopped):
+            margins.add(grown)
+            grown = _grow(margins.train, parameters, first=len(trees))
+            grown = _fit_leaves(margins, grown, parameters)
+            trees += grown
+            history += losses(grown)
+            stop = early_stop(history[1:], parameters.patience)
 
     if validated:
-        trees, history = trees[: stop.best + 1], history[: stop.last + 1]
+        trees, history = trees[: stop.best + 2], history[: stop.last + 2]
     return BoostedModel(Ensemble(trees), history, parameters)
 
 
-def _starting_tree(rows: DataFrame, loss: str) -> Tree:
+def _starting_tree(train: DataFrame, loss: str) -> Tree:
     """The best constant: the mean amount, or the log odds of label 1."""
-    (mean,) = rows.where("split_name = 'train'").agg(F.avg("label_value")).first()
+    (mean,) = train.agg(F.avg("label_value")).first()
     return Tree.of(0, [(1, 0, mean if loss == "squared" else math.log(mean / (1 - mean)))])
 
 
 def _grow(train: DataFrame, parameters: Boosting, first: int) -> list[Tree]:
-    """The trees of one pass, numbered from ``first`` and scaled by the learning rate."""
+    """The trees of one pass, numbered from ``first``, with a first guess at their leaf values."""
     fitted, curvature = F.col("margin"), F.lit(1.0)
     if parameters.loss == "logistic":
         fitted = logistic(fitted)
@@ -132,22 +182,66 @@ def _grow(train: DataFrame, parameters: Boosting, first: int) -> list[Tree]:
         weightCol="weight",
         seed=parameters.seed * 1_000_003 + first * 100_003,
     )
-    return _read_trees(learner.fit(steps), first, parameters.learning_rate)
-
-
-def _read_trees(forest: RandomForestRegressionModel, first: int, scale: float) -> list[Tree]:
-    """A fitted forest as node tables. Its description lists each tree's nodes in preorder."""
-    trees, nodes, pending = [], [], [1]
-    for feature, threshold, output in _NODE.findall(forest.toDebugString):
-        number = pending.pop()
-        if feature:
-            nodes.append((number, int(feature) + 1, float(threshold)))
-            pending += [2 * number + 1, 2 * number]
-        else:
-            nodes.append((number, 0, scale * float(output)))
-        if not pending:
-            trees.append(Tree.of(first + len(trees), nodes))
-            nodes, pending = [], [1]
-    if len(trees) != forest.getNumTrees:
-        raise RuntimeError("the description of the fitted trees could not be read")
+    forest, rate = _saved_nodes(train.sparkSession, learner.fit(steps)), parameters.learning_rate
+    # Were all trees alike, each would leave ``1 - rate`` of its residuals to the next.
+    return [
+        Tree.of(first + number, list(_node_rows(nodes, rate * (1 - rate) ** number)))
+        for number, nodes in sorted(forest.items())
+    ]
+
+
+def _saved_nodes(spark: SparkSession, forest: RandomForestRegressionModel) -> dict[int, dict]:
+    """The nodes of a forest by tree and id, from the table in which MLlib saves them."""
+    with temporary_folder(spark, "forest") as folder:
+        forest.save(f"{folder}/forest")
+        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/forest/data").toArrow()
+    trees: dict[int, dict] = {}
+    for tree, node in zip(*saved.to_pydict().values()):
+        trees.setdefault(tree, {})[node["id"]] = node
     return trees
+
+
+def _node_rows(nodes: dict, scale: float, at: int = 0, number: int = 1) -> Iterator[tuple]:
+    node = nodes[at]
+    if node["leftChild"] < 0:
+        yield number, 0, scale * node["prediction"]
+        return
+    yield number, node["split"]["featureIndex"] + 1, node["split"]["leftCategoriesOrThreshold"][0]
+    yield from _node_rows(nodes, scale, node["leftChild"], 2 * number)
+    yield from _node_rows(nodes, scale, node["rightChild"], 2 * number + 1)
+
+
+def _fit_leaves(margins: _Margins, trees: list[Tree], parameters: Boosting) -> list[Tree]:
+    """Set every tree's leaves to the Newton step on what the trees before it leave over.
+
+    One scan updates all trees from the values of the scan before. The k-th scan makes the k-th
+    tree exact and shrinks the error of the others by the pass's step over k, so a few suffice.
+    """
+    for _ in trees[1:]:
+        sums = _leaf_sums(margins, trees, parameters.loss)
+        old = np.concatenate([tree.values for tree in trees])
+        new = np.divide(parameters.learning_rate * sums[0], sums[1], old.copy(), where=sums[1] > 0)
+        ends = np.cumsum([len(tree.values) for tree in trees])
+        trees = [replace(tree, values=own) for tree, own in zip(trees, np.split(new, ends))]
+        if sums[1] @ (new - old) ** 2 <= LEAF_TOLERANCE**2 * (sums[1] @ new**2):
+            break
+    return trees
+
+
+def _leaf_sums(margins: _Margins, trees: list[Tree], loss: str) -> np.ndarray:
+    """The residuals and the curvatures in every node, with the margin updated after each tree."""
+
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        inputs, labels = matrix_of(batch["features"]), values_of(batch["label_value"])
+        margin, sums = values_of(batch["margin"]), []
+        for tree in trees:
+            fitted, curvature = margin, np.ones(len(margin))
+            if loss == "logistic":
+                fitted = np.exp(-np.logaddexp(0, -margin))
+                curvature = np.maximum(fitted * (1 - fitted), MIN_CURVATURE)
+            leaves, size = tree.leaves(inputs), len(tree.values)
+            sums.append([np.bincount(leaves, each, size) for each in (labels - fitted, curvature)])
+            margin = margin + tree.values[leaves]
+        return np.hstack(sums)
+
+    return fold(margins.train, summarise, partitions=margins.partitions)

@@ -26,7 +26,7 @@ from patronage.models.linear import (
     sigmoid,
     with_intercept,
 )
-from patronage.models.training import TrainingDataError
+from patronage.models.training import ConvergenceError, TrainingDataError
 from patronage.operators.pairs import ClassSizes, class_pairs, class_sizes, loss_expansion
 from patronage.operators.passes import fold, matrix_of, partitions_for, values_of
 
@@ -172,10 +172,13 @@ def fit_ranker(
     train: DataFrame,
     pairing: str = "cyclic",
     penalty: float = WEIGHT_PENALTY,
-    max_passes: int = 100,
+    max_passes: int = 500,
     tolerance: float = 1e-4,
 ) -> LinearScorer:
-    """Descend from zero by BFGS until no entry of the gradient exceeds ``tolerance``."""
+    """Descend from zero by BFGS until no entry of the gradient exceeds ``tolerance``.
+
+    Not getting there in ``max_passes`` is an error.
+    """
     with pair_objective(train, pairing, penalty) as objective:
         point = np.zeros(objective.width + 1)
         inverse_hessian = np.eye(len(point))
@@ -190,6 +193,8 @@ def fit_ranker(
                 continue
             inverse_hessian = _bfgs_update(inverse_hessian, step, there.gradient - here.gradient)
             point, here, stride = point + step, there, 1.0
+    if (steepest := np.abs(here.gradient).max()) > tolerance:
+        raise ConvergenceError(f"the ranker's gradient is {steepest:.2g} after {max_passes} passes")
     return LinearScorer.of(point)
 
 

@@ -13,6 +13,10 @@ class TrainingDataError(ValueError):
     """The train rows cannot support the model."""
 
 
+class ConvergenceError(RuntimeError):
+    """A solver used up its passes before it reached its tolerance."""
+
+
 def in_fixed_order(rows: DataFrame, partitions: int) -> DataFrame:
     """Customers in a layout that depends on nothing but the rows.
 

@@ -52,6 +52,10 @@ class Tree:
 
     def output(self, inputs: np.ndarray) -> np.ndarray:
         """The tree's output for each row of a matrix."""
+        return np.append(self.values, 0.0)[self.leaves(inputs)]
+
+    def leaves(self, inputs: np.ndarray) -> np.ndarray:
+        """Where the node is stored at which each row of a matrix ends."""
         rows, width = inputs.shape
         splits = np.append((self.features >= 1) & (self.features <= width), False)
         values = np.append(self.values, 0.0)
@@ -63,7 +67,7 @@ class Tree:
         at = np.full(rows, self._slots(np.array(1)))
         for _ in range(int(self.nodes[splits[:-1]].max(initial=0)).bit_length()):
             at = moves.ravel()[2 * at + (flat[row_starts + columns[at]] > values[at])]
-        return values[at]
+        return at
 
 
 @dataclass(frozen=True)

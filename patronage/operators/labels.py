@@ -21,22 +21,21 @@ def still_active(last_purchase: str, at: str, churn_days: int) -> str:
     return f"({elapsed_days(last_purchase, at)} < {churn_days})"
 
 
-def customer_status(log: DataFrame, windows: Windows, churn_days: int = 14) -> DataFrame:
-    """Every customer's last purchase, idle days, active flag and spend in the label window."""
+def status_aggregates(log: DataFrame, windows: Windows, churn_days: int) -> dict[str, str]:
+    """A customer's last purchase, idle days, active flag and spend in the label window, in SQL."""
     last_day, end = "max(transaction_date)", windows.span.end
-    return aggregate(
-        log,
-        ["customer_no"],
-        last_day=last_day,
-        last_pur=elapsed_days(last_day, end),
-        churn=f"int({still_active(last_day, end, churn_days)})",
-        clv=Money.of(log).sum(where=windows.in_label),
-    )
+    return {
+        "last_day": last_day,
+        "last_pur": elapsed_days(last_day, end),
+        "churn": f"int({still_active(last_day, end, churn_days)})",
+        "clv": Money.of(log).sum(where=windows.in_label),
+    }
 
 
 def label_table(log: DataFrame, windows: Windows, churn_days: int = 14) -> DataFrame:
     """The status of the customers who bought in the label window."""
-    return customer_status(log.where(windows.in_label), windows, churn_days)
+    status = status_aggregates(log, windows, churn_days)
+    return aggregate(log.where(windows.in_label), ["customer_no"], **status)
 
 
 def labels_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFrame:

@@ -97,10 +97,8 @@ class SlicedGroups:
 
     @classmethod
     def for_rows(cls, spark: SparkSession, rows: int) -> SlicedGroups:
-        """Slices well below the limit on a group, but no more than a shuffle has partitions."""
-        wanted = math.ceil(4 * rows / max_group_rows(spark))
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(min(wanted, max(partitions, spark.sparkContext.defaultParallelism)))
+        """Slices well below the limit on a group, however many that takes."""
+        return cls(max(1, math.ceil(4 * rows / max_group_rows(spark))))
 
     def running(
         self,

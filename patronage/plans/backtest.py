@@ -1,31 +1,91 @@
-"""Testing the churn model out of time."""
+"""Testing the models out of time.
+
+A model sees only the train window, as if the log had ended one horizon ago. What customers then
+did is put beside its predictions; one who bought nothing has lapsed and spent 0.
+"""
 
 from __future__ import annotations
 
+import logging
+from typing import Any, NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from patronage.config import Setting
+from patronage.config import CLV_BOOSTING, Boosting, Setting
+from patronage.models.boosting import fit_boosted
 from patronage.models.churn_model import ChurnModel
+from patronage.models.training import TrainingDataError
 from patronage.operators.features import feature_columns, merge_features, model_sets
 from patronage.operators.labels import label_table
+from patronage.operators.matrices import complete_rows
 from patronage.operators.periods import Span, Windows
+from patronage.operators.scaling import Projection
+from patronage.operators.splits import exact_split
 from patronage.sources.scratch import pin
 
+logger = logging.getLogger(__name__)
 
-def churn_backtest(log: DataFrame, setting: Setting = Setting(keep_idle=True)) -> DataFrame:
-    """Train and predict as of one horizon ago, and put what customers then did beside that.
+WITH_LAPSED = Setting(keep_idle=True)
 
-    The model sees only the train window, as if the log had ended there. A customer who bought
-    nothing afterwards has lapsed and spent 0.
-    """
+
+class Backtest(NamedTuple):
+    """Predictions beside outcomes, and a report that is fit for JSON."""
+
+    customers: DataFrame
+    report: dict[str, Any]
+
+
+def _then_and_now(log: DataFrame, setting: Setting) -> tuple[DataFrame, DataFrame]:
+    """The model sets as of one horizon ago, and the labels that have since become known."""
     windows = Windows(Span.of(log), setting.months, setting.lag)
-    sets = pin(model_sets(log.where(windows.in_train), setting))
+    actual = label_table(log, windows, setting.churn_days).selectExpr(
+        "customer_no", "churn AS actual_churn", "clv AS actual_clv"
+    )
+    return pin(model_sets(log.where(windows.in_train), setting)), actual
+
+
+def churn_backtest(log: DataFrame, setting: Setting = WITH_LAPSED) -> DataFrame:
+    """Each customer's ``p_active`` as of one horizon ago, beside their later churn and spend."""
+    sets, actual = _then_and_now(log, setting)
     model = ChurnModel.fit(
         sets.where("set_name = 'train'"), feature_columns(setting.lag), setting.components
     )
     scored = model.transform(sets.where("set_name = 'predict'"))
     predicted = scored.select("customer_no", "p_active")
-    actual = label_table(log, windows, setting.churn_days).selectExpr(
-        "customer_no", "churn AS actual_churn", "clv AS actual_clv"
-    )
     return merge_features([predicted, actual], ["customer_no"], keep_unmatched=True)
+
+
+def clv_backtest(
+    log: DataFrame, setting: Setting = WITH_LAPSED, parameters: Boosting = CLV_BOOSTING
+) -> Backtest:
+    """Each customer's predicted spend as of one horizon ago, beside what they then spent.
+
+    The baseline is the train set's mean spend. The report adds the later mean squared error of
+    both to the regressor's RMSE per round.
+    """
+    sets, actual = _then_and_now(log, setting)
+    features = feature_columns(setting.lag)
+    rows = complete_rows(sets, features).withColumnRenamed("clv", "label_value")
+    labelled = rows.where("set_name = 'train'")
+    split = exact_split(labelled, "customer_no", test_share=setting.test_share, seed=setting.seed)
+    train, val = labelled.where(split != "val"), labelled.where(split == "val")
+    projection = Projection.fit(train, features, setting.components)
+    if projection is None or val.isEmpty():
+        raise TrainingDataError("too few customers have features to fit and validate a regressor")
+    model = fit_boosted(projection.transform(train), projection.transform(val), parameters)
+
+    report = model.report()
+    (baseline,) = labelled.agg(F.avg("label_value")).first()
+    predicted = projection.transform(rows.where("set_name = 'predict'")).select(
+        "customer_no", model.predict().alias("predicted_clv"), F.lit(baseline).alias("baseline_clv")
+    )
+    tables = [predicted, actual.drop("actual_churn")]
+    customers = pin(merge_features(tables, ["customer_no"], keep_unmatched=True))
+    errors = customers.selectExpr(
+        "avg(pow(predicted_clv - actual_clv, 2)) AS mse",
+        "avg(pow(baseline_clv - actual_clv, 2)) AS baseline_mse",
+    ).first()
+    logger.info("out-of-time MSE: %s for the regressor, %s for the baseline", *errors)
+    rounds = {name: F.lit(report[name]) for name in ("best_round", "rounds_run")}
+    return Backtest(customers.withColumns(rounds), report | errors.asDict())

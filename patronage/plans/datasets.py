@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from patronage.operators.matrices import (
 from patronage.operators.scaling import Projection, project_groups
 from patronage.plans.ingest import load_log
 from patronage.plans.job_config import JobConfig
-from patronage.sources.bundle import MATRIX_COLUMNS, Bundle
+from patronage.sources.bundle import MATRIX_COLUMNS, Bundle, provenance
 from patronage.sources.scratch import pin, scratch_scope
 from patronage.sources.store import Snapshot
 
@@ -45,7 +44,7 @@ def build_datasets(spark: SparkSession, config: JobConfig) -> Bundle:
         matrices, projections = model_matrices(sets, features, setting)
         if len(projections) < len(TARGETS):
             raise TrainingDataError("too few customers have features and labels for a train split")
-        bundle.replace(matrices, projections)
+        bundle.replace(matrices, projections, setting)
     for target, fit in projections.items():
         logger.info(
             "%s: components explain %s of the variance (%.4f in all), singular values %s",
@@ -85,9 +84,8 @@ def build_datasets_by_setting(log: DataFrame, settings: Sequence[Setting], path:
                 fits[setting.name, target] = Projection.from_moments(
                     found, feature_columns(setting.lag), setting.components, setting.standardize
                 )
-            built[setting.name] = {
-                "projections": {target: asdict(fits[setting.name, target]) for target in TARGETS}
-            }
+            projections = {target: fits[setting.name, target] for target in TARGETS}
+            built[setting.name] = provenance(projections, setting)
 
         matrices = project_groups(split.where(F.col("setting_name").isin(list(built))), by, fits)
         folders = [*by, "split_name"]

@@ -80,7 +80,7 @@ def run_all(spark: SparkSession, config: JobConfig) -> list[str]:
     and input files with which it ran. If either has changed, all stages run again.
     """
     progress = Journal(spark, config.path("progress"))
-    run = {"config": repr(config), "input": list(files.measure(spark, config.input_path))}
+    run = {"config": repr(config), "input": files.fingerprint(spark, config.input_path)}
     if progress.latest().get("run") != run:
         progress.append({"run": run, "finished": []})
     finished = progress.latest()["finished"]

@@ -14,7 +14,7 @@ from patronage.operators.baskets import BASKET_KEY, heavy_customers, till_log
 from patronage.operators.features import basket_profile
 from patronage.sources import files
 from patronage.sources.scratch import scratch_scope
-from patronage.sources.store import PartitionedTable, Snapshot
+from patronage.sources.store import LayeredTable, PartitionedTable, Rollup
 
 BASKETS_SCHEMA = (
     "customer_no bigint, transaction_date timestamp_ntz, basket_id bigint, basket decimal(22,2), "
@@ -29,7 +29,7 @@ class BasketStore(PartitionedTable):
         super().__init__(spark, path, BASKETS_SCHEMA, month_start("transaction_date"))
 
     def add(self, log: DataFrame, note: Mapping[str, Any]) -> None:
-        """Merge in the lines of a log that carries ``loaded_at``; the note gains the ``months``."""
+        """Merge in the lines of a log that carries ``loaded_at``."""
         months = self.parts_of(log)
         arrivals = log.selectExpr(*BASKET_KEY, "item_net_amount", "1L", "loaded_at")
         merged = aggregate(
@@ -39,7 +39,7 @@ class BasketStore(PartitionedTable):
             line_count="sum(line_count)",
             last_loaded_at="max(last_loaded_at)",
         )
-        self.replace_parts(months, merged, {**note, "months": months})
+        self.replace_parts(months, merged, note)
 
     def apply_loads(self, loads: Mapping[str, DataFrame]) -> list[str]:
         """Merge named loads of till lines in order, and return the names of those that were new.
@@ -66,27 +66,29 @@ def monthly_loads(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     }
 
 
-class ProfileStore(Snapshot):
+class ProfileStore(LayeredTable):
     """Customers' basket profiles. ``refreshed`` marks those that the last update computed anew."""
 
     def build(self, log: DataFrame) -> None:
         """Publish the profiles of a whole log."""
         with scratch_scope():
-            self.replace(basket_profile(log).withColumn("refreshed", F.lit(False)))
+            self._put(basket_profile(log), refreshed="false", afresh=True)
 
     def refresh(self, history: DataFrame, arrivals: DataFrame) -> None:
         """Recompute the customers of ``arrivals`` from ``history``, which includes those lines.
 
-        Medians and modes cannot be updated from an old profile, hence the history. The profiles of
-        all other customers are carried over as they are.
+        Medians and modes cannot be updated from an old profile, hence the history. Only the fresh
+        profiles are written; the stored ones are not even read.
         """
+        if not self.exists():
+            raise FileNotFoundError(f"there are no profiles to refresh at {self.path}")
         affected = arrivals.select("customer_no").distinct()
         heavy = heavy_customers(history)
-        kept = self.read().join(affected, "customer_no", "left_anti")
         with scratch_scope():
             fresh = basket_profile(heavy.join(history, affected, "left_semi"), heavy=heavy)
-            self.replace(
-                kept.withColumn("refreshed", F.lit(False)).unionByName(
-                    fresh.withColumn("refreshed", F.lit(True))
-                )
-            )
+            self._put(fresh, refreshed=f"max(layer) = {self.next_layer}")
+
+    def _put(self, profiles: DataFrame, refreshed: str, afresh: bool = False) -> None:
+        newest = Rollup.newest(["customer_no"], profiles.columns)
+        view = newest._replace(aggregates={**newest.aggregates, "refreshed": refreshed})
+        self.add(profiles, newest, view, afresh=afresh)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators.baskets import till_log
+from patronage.operators.baskets import LOG_ROLES, till_log
 from patronage.plans.job_config import JobConfig
-from patronage.sources.export import accepted_lines, classify_lines, read_lines, rejected_lines
+from patronage.sources.export import classify_lines, rejected_lines
 from patronage.sources.inferred import read_inferred
+from patronage.sources.lines import ARCHIVE_SCHEMA, archived_lines, read_lines
+from patronage.sources.scratch import scratch_scope
 from patronage.sources.store import Snapshot, read_table
-from patronage.sources.tables import SCHEMAS
 
 
 class UnreadableDateError(ValueError):
@@ -21,7 +20,19 @@ class UnreadableDateError(ValueError):
 def _refuse_bad_dates(classified: DataFrame) -> None:
     line = rejected_lines(classified).where("reason = 'bad_date'").first()
     if line:
-        raise UnreadableDateError(f"unreadable date in {line.file_name}: {line.raw_line!r}")
+        place = f"{line.file_name}, line {line.line_no}" if line.line_no else line.file_name
+        raise UnreadableDateError(f"unreadable date in {place}: {line.raw_line!r}")
+
+
+def _classified(spark: SparkSession, config: JobConfig) -> DataFrame:
+    layout, path = config.layout, config.input_path
+    if config.input_format == "inferred_csv":
+        return read_inferred(read_lines(spark, path, line_break=layout.line_break), layout.roles)
+    if config.input_format == "archive":
+        lines = archived_lines(spark.read.schema(ARCHIVE_SCHEMA).parquet(path))
+    else:
+        lines = read_lines(spark, path, config.number_lines, layout.line_break)
+    return classify_lines(lines, layout)
 
 
 def ingest_export(spark: SparkSession, config: JobConfig) -> DataFrame:
@@ -30,32 +41,19 @@ def ingest_export(spark: SparkSession, config: JobConfig) -> DataFrame:
     They are the ``accepted`` and ``rejected`` partitions of the output ``log``, which replaces that
     of an earlier run. A strict load that fails publishes nothing. Returns the stored rows.
     """
-    layout = config.layout
-    if config.input_format == "archive":
-        lines = spark.read.schema(SCHEMAS["transaction_export"]).parquet(config.input_path)
-    else:
-        layout = layout.for_files(spark, config.input_path)
-        lines = read_lines(spark, config.input_path, config.number_lines, layout.line_break)
     table = Snapshot(spark, config.path("log"))
-    table.replace(
-        classify_lines(lines, layout),
-        partition_by=["status"],
-        verify=_refuse_bad_dates if config.strict else None,
-    )
+    with scratch_scope():
+        table.replace(
+            _classified(spark, config),
+            partition_by=["status"],
+            verify=_refuse_bad_dates if config.strict else None,
+        )
     return table.read()
 
 
 def load_log(spark: SparkSession, config: JobConfig) -> DataFrame:
     """The configured input as a till log. Text is parsed once and stored as Parquet."""
-    if config.input_format in ("csv", "archive"):
-        return till_log(accepted_lines(ingest_export(spark, config)))
     if config.input_format == "table":
         return till_log(read_table(spark, config.input_path), config.layout.roles)
-
-    lines = read_lines(spark, config.input_path, numbered=True, line_break=config.layout.line_break)
-    typed = read_inferred(lines)
-    if absent := [name for name in astuple(config.layout.roles) if name not in typed.columns]:
-        raise ValueError(f"the header of the export lacks {absent}")
-    table = Snapshot(spark, config.path("log"))
-    table.replace(typed)
-    return till_log(table.read(), config.layout.roles)
+    roles = config.layout.roles if config.input_format == "inferred_csv" else LOG_ROLES
+    return till_log(ingest_export(spark, config).where("status = 'accepted'"), roles)

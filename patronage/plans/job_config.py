@@ -34,9 +34,10 @@ class JobConfig:
         input_format: ``csv`` for export files in the declared ``layout``, ``archive`` for a Parquet
             table of such files' lines, ``inferred_csv`` for files whose columns and types are found
             from their content, or ``table`` for an already typed Parquet log.
-        layout: the columns of the export and their roles.
+        layout: how the export is written, and the roles of its columns.
         strict: whether an unreadable date fails the load, instead of being set aside.
         number_lines: whether lines of ``csv`` files get numbers, at the cost of one more pass.
+            Only a layout that declares its columns can do without.
         setting: horizon, lag, churn definition and reduction.
         pairing: ``cyclic`` or ``all``, the pairs of customers on which the ranker is trained.
         boosting: how the spend regressor is grown.
@@ -49,7 +50,7 @@ class JobConfig:
     input_format: str = "csv"
     layout: Layout = Layout()
     strict: bool = False
-    number_lines: bool = False
+    number_lines: bool = True
     setting: Setting = Setting()
     pairing: str = "cyclic"
     boosting: Boosting = CLV_BOOSTING
@@ -61,6 +62,8 @@ class JobConfig:
             raise ValueError(f"input_format is one of {INPUT_FORMATS}, not {self.input_format!r}")
         if self.pairing not in PAIRINGS:
             raise ValueError(f"pairing is one of {PAIRINGS}, not {self.pairing!r}")
+        if not (self.number_lines or self.layout.columns):
+            raise ValueError("finding each file's header takes number_lines, or declare columns")
 
     def path(self, *names: str) -> str:
         """Where an output lies, such as ``matrices`` or ``models``, ``clv``."""
@@ -71,7 +74,8 @@ class JobConfig:
         """A configuration from plain values. Whatever is left out keeps its default."""
         values = dict(values)
         roles, columns = Roles(**values.pop("roles", {})), tuple(values.pop("columns", ()))
-        values["layout"] = Layout(roles, columns, values.pop("line_break", None))
+        options = {key: values.pop(key) for key in vars(Layout()) if key in values}
+        values["layout"] = Layout(roles, columns, **options)
         values["setting"] = Setting(**values.get("setting", {}))
         values["boosting"] = replace(CLV_BOOSTING, **values.get("boosting", {}))
         churn = dict(values.get("churn_boosting", {}))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.config import Boosting, Setting
+from patronage.config import Setting
 from patronage.operators.baskets import till_log
 from patronage.sources.bundle import Bundle
+from patronage.sources.export import Layout
 from patronage.sources.saved_models import SavedModels
 from patronage.sources.tables import load_table, read_settings, table_path
 
-# Queries are meant to answer within seconds, so they boost for fewer rounds than the jobs do.
-QUERY_ROUND_CAP = 60
+# How the files behind ``transaction_export`` and ``partner_export`` are written.
+EXPORT_LAYOUT = Layout(
+    columns=("Customer_no", "Transaction_date", "Basket_id", "item_net_amount", "item_text"),
+    line_break="\n",
+)
+PARTNER_LAYOUT = Layout(line_break="\n", quoted=True, text_ids=True, date_format="dd/MM/yyyy")
 
 
 def log_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +34,7 @@ def bundle_in(spark: SparkSession, data_dir: str) -> Bundle:
     return Bundle(spark, table_path(data_dir, "model_datasets"))
 
 
-def models_in(spark: SparkSession, data_dir: str) -> SavedModels:
+def models_in(spark: SparkSession, data_dir: str, all_releases: bool = False) -> SavedModels:
     """The models in ``saved_scorers`` and ``saved_trees``."""
     scorers, trees = (table_path(data_dir, name) for name in ("saved_scorers", "saved_trees"))
-    return SavedModels.load(spark, [scorers], trees)
-
-
-def capped(parameters: Boosting) -> Boosting:
-    """Boosting parameters with the round cap of the queries."""
-    return replace(parameters, max_rounds=QUERY_ROUND_CAP)
+    return SavedModels.load(spark, [scorers], trees, all_releases)

@@ -5,66 +5,72 @@ The jobs write to a scratch folder of the session.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.config import CLV_BOOSTING
 from patronage.frames import union_all
 from patronage.functions.dates import sql_time
 from patronage.functions.numeric import unpack_vector
 from patronage.models.churn_model import ChurnModel
 from patronage.operators.baskets import till_log
 from patronage.operators.matrices import SPLITS, TARGETS
-from patronage.plans import backtest, datasets, end_to_end, incremental, ingest
+from patronage.plans import backtest, datasets, end_to_end, incremental, ingest, new_export
 from patronage.plans.job_config import JobConfig
-from patronage.queries.inputs import capped, log_in, settings_in
+from patronage.queries.inputs import EXPORT_LAYOUT, PARTNER_LAYOUT, log_in, settings_in
 from patronage.sources import export, inferred
 from patronage.sources.bundle import SET_NAME, Bundle
+from patronage.sources.lines import archived_lines, is_intact, unpack_archive
 from patronage.sources.scratch import scratch_folder
+from patronage.sources.store import Snapshot
 from patronage.sources.tables import COMPONENTS, MEASURES, load_table, table_path
 
-EXPORT_LAYOUT = export.Layout(
-    columns=("Customer_no", "Transaction_date", "Basket_id", "item_net_amount", "item_text"),
-    line_break="\n",
-)
 REFRESH_INTERVAL = timedelta(days=7)
 
 
-def _ingest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived export, whose lines know their file and position."""
-    archive = table_path(data_dir, "transaction_export")
-    config = JobConfig(archive, scratch_folder(spark, "job"), "archive", EXPORT_LAYOUT)
-    return ingest.ingest_export(spark, config)
+def _delivered(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "transaction_export",
+    layout: export.Layout = EXPORT_LAYOUT,
+) -> JobConfig:
+    """The standard configuration, reading an archived export as the files that were delivered.
 
-
-def _from_export_files(spark: SparkSession, data_dir: str) -> JobConfig:
-    """The standard configuration, reading the export as the text files that were delivered."""
-    folder = scratch_folder(spark, "job")
-    export.unpack_archive(load_table(spark, data_dir, "transaction_export"), f"{folder}/export")
-    return JobConfig(f"{folder}/export", f"{folder}/output", layout=EXPORT_LAYOUT)
+    An archive that lacks lines is read in place, because files could not keep its line numbers.
+    """
+    archive, folder = load_table(spark, data_dir, table), scratch_folder(spark, "job")
+    if not is_intact(archive):
+        return JobConfig(table_path(data_dir, table), f"{folder}/output", "archive", layout)
+    unpack_archive(archive, f"{folder}/export")
+    return JobConfig(f"{folder}/export", f"{folder}/output", layout=layout)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export as a typed, validated log."""
-    return export.accepted_lines(_ingest_archive(spark, data_dir))
+    return export.accepted_lines(ingest.ingest_export(spark, _delivered(spark, data_dir)))
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines that cannot be loaded, each with its reason."""
-    return export.rejected_lines(_ingest_archive(spark, data_dir))
+    return export.rejected_lines(ingest.ingest_export(spark, _delivered(spark, data_dir)))
+
+
+def csv_layout_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the partner's export, typed or with the reason for its rejection."""
+    config = _delivered(spark, data_dir, "partner_export", PARTNER_LAYOUT)
+    judged = ingest.ingest_export(spark, config).where("status != 'skipped'")
+    return judged.drop("raw_line", "status")
 
 
 def csv_inferred_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export with all its columns, typed by what their values look like."""
-    return inferred.read_inferred(load_table(spark, data_dir, "transaction_export"))
+    return inferred.read_inferred(archived_lines(load_table(spark, data_dir, "transaction_export")))
 
 
 def etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored churn and spend matrices that the dataset job makes of the export."""
-    bundle = datasets.build_datasets(spark, _from_export_files(spark, data_dir))
+    bundle = datasets.build_datasets(spark, _delivered(spark, data_dir))
     return bundle.read().select(
         "target_name",
         F.expr(SET_NAME),
@@ -77,11 +83,19 @@ def etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on the export; returns every prediction with its model's test metric."""
-    config = replace(_from_export_files(spark, data_dir), boosting=capped(CLV_BOOSTING))
+    config = _delivered(spark, data_dir)
     end_to_end.run_all(spark, config)
     return end_to_end.predictions_with_metrics(spark, config)
 
 
+def score_new_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the export, then score the partner's customers with the saved models."""
+    trained = _delivered(spark, data_dir)
+    end_to_end.run_all(spark, trained)
+    partner = _delivered(spark, data_dir, "partner_export", PARTNER_LAYOUT)
+    return new_export.score_export(spark, partner, trained.output_path)
+
+
 def datasets_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every set, after building and storing the matrices of all settings."""
     stored = datasets.build_datasets_by_setting(
@@ -113,6 +127,14 @@ def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.churn_backtest(log_in(spark, data_dir))
 
 
+def clv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend predicted as of a month ago, beside what the customers then spent."""
+    customers, report = backtest.clv_backtest(log_in(spark, data_dir))
+    table = Snapshot(spark, scratch_folder(spark, "backtest"))
+    table.replace(customers, note=report)
+    return table.read()
+
+
 def basket_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored basket totals after merging in the log month of arrival by month of arrival."""
     folder = scratch_folder(spark, "job")

@@ -9,12 +9,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.config import CLV_BOOSTING, DEEP_CHURN_BOOSTING, SHALLOW_CHURN_BOOSTING, Boosting
+from patronage.config import DEEP_CHURN_BOOSTING, SHALLOW_CHURN_BOOSTING, Boosting
 from patronage.models.linear import LinearScorer
 from patronage.operators import pairs
 from patronage.operators.matrices import examples
 from patronage.plans import scoring, training, tuning
-from patronage.queries.inputs import bundle_in, capped, models_in
+from patronage.queries.inputs import bundle_in, models_in
 from patronage.sources.saved_models import SavedModels, load_scorers, load_trees
 from patronage.sources.scratch import scratch_folder
 from patronage.sources.tables import table_path
@@ -27,7 +27,7 @@ def _rankers(spark: SparkSession, data_dir: str) -> dict[date, LinearScorer]:
 
 def _boosted_test_scores(spark: SparkSession, data_dir: str, parameters: Boosting) -> DataFrame:
     bundle, path = bundle_in(spark, data_dir), scratch_folder(spark, "model")
-    trained = training.train_boosted_churn(bundle, path, parameters=capped(parameters))
+    trained = training.train_boosted_churn(bundle, path, parameters=parameters)
     return trained.score(bundle.read(), "test").drop("split_name")
 
 
@@ -52,7 +52,7 @@ def train_pairwise_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_clv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, validate and save the spend regressor, and score all splits with it."""
     bundle, path = bundle_in(spark, data_dir), scratch_folder(spark, "model")
-    return training.train_clv(bundle, path, parameters=capped(CLV_BOOSTING)).score(bundle.read())
+    return training.train_clv(bundle, path).score(bundle.read())
 
 
 def churn_boosted_shallow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def churn_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_boosting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log loss per round of the classifier with larger trees."""
     matrices = bundle_in(spark, data_dir).read()
-    return tuning.boosting_history(matrices, "churn", capped(DEEP_CHURN_BOOSTING))
+    return tuning.boosting_history(matrices, "churn", DEEP_CHURN_BOOSTING)
 
 
 def pointwise_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,8 @@ def pair_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test AUC of the saved churn scorers and test error of the saved spend regressors."""
-    return scoring.holdout_report(bundle_in(spark, data_dir), models_in(spark, data_dir))
+    models = models_in(spark, data_dir, all_releases=True)
+    return scoring.holdout_report(bundle_in(spark, data_dir), models)
 
 
 def score_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:

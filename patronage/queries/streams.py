@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.queries.inputs import models_in
+from patronage.queries.inputs import EXPORT_LAYOUT, models_in
 from patronage.sources.scratch import scratch_folder
 from patronage.sources.tables import load_table
 from patronage.streaming.activity import ActivitySpells, CustomerStatus
@@ -35,7 +35,7 @@ def _till_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the lines of each export file after it landed."""
     archive = load_table(spark, data_dir, "transaction_export")
-    return file_receipts(_run(ExportIngest, archive, replay_export))
+    return file_receipts(_run(partial(ExportIngest, layout=EXPORT_LAYOUT), archive, replay_export))
 
 
 def stream_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:

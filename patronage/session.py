@@ -14,8 +14,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python line of every column operation slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Boosting checkpoints its running predictions after every pass; superseded ones can go.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

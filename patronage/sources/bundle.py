@@ -8,6 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.config import Setting
 from patronage.frames import numbered_columns
 from patronage.functions.numeric import as_vector
 from patronage.operators.matrices import SPLITS, TARGETS
@@ -26,6 +27,12 @@ def as_matrices(table: DataFrame) -> DataFrame:
     return table.select(*MATRIX_COLUMNS)
 
 
+def provenance(projections: Mapping[str, Projection], setting: Setting | None) -> dict:
+    """What is noted beside matrices, so that the same inputs can be derived from another log."""
+    fits = {target: asdict(fit) for target, fit in projections.items()}
+    return {"projections": fits, "setting": setting and asdict(setting)}
+
+
 class Bundle:
     """The eight sets of both targets, each in a folder of its own, and the fitted projections.
 
@@ -39,13 +46,17 @@ class Bundle:
         self.setting = setting
 
     def replace(
-        self, matrices: DataFrame, projections: Mapping[str, Projection] | None = None
+        self,
+        matrices: DataFrame,
+        projections: Mapping[str, Projection] | None = None,
+        built_with: Setting | None = None,
     ) -> None:
-        """Publish the sets and projections together. Nothing of an earlier bundle shows through."""
+        """Publish the sets together with how they were made. No earlier bundle shows through."""
         known = F.col("target_name").isin(*TARGETS) & F.col("split_name").isin(*SPLITS)
-        fits = {target: asdict(fit) for target, fit in (projections or {}).items()}
         Snapshot(self.spark, self.path).replace(
-            as_matrices(matrices).where(known), ["target_name", "split_name"], {"projections": fits}
+            as_matrices(matrices).where(known),
+            ["target_name", "split_name"],
+            provenance(projections or {}, built_with),
         )
 
     def read(self) -> DataFrame:
@@ -63,7 +74,15 @@ class Bundle:
 
     def projections(self) -> dict[str, Projection]:
         """The scaling and projection that made each target's inputs from raw features."""
+        fits = self._provenance().get("projections", {})
+        return {target: Projection(**fit) for target, fit in fits.items()}
+
+    def built_with(self) -> Setting:
+        """The setting by which the raw features were derived."""
+        if not (setting := self._provenance().get("setting")):
+            raise FileNotFoundError(f"the dataset job has published nothing at {self.path}")
+        return Setting(**setting)
+
+    def _provenance(self) -> dict:
         note = Snapshot(self.spark, self.path).note()
-        if self.setting is not None:
-            note = note["settings"][self.setting]
-        return {target: Projection(**fit) for target, fit in note.get("projections", {}).items()}
+        return note if self.setting is None else note["settings"][self.setting]

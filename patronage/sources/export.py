@@ -1,141 +1,144 @@
-"""The comma-separated till export: reading its lines, and judging each against a declared layout.
+"""The comma-separated till export: judging each of its lines against a layout.
 
-Spark's CSV parser cannot say why a line is malformed, takes repeated headers for data and guesses
-leniently at dates and numbers. So files are read as lines, and built-in expressions split and check
-the fields. Commas always divide fields; for files with quoted commas ahead of a role column, see
-``patronage.sources.inferred``.
+Spark's CSV parser cannot say why a line is malformed, binds all files by one header, takes repeated
+headers for data and guesses leniently at dates and numbers. So files are read as lines, and
+built-in expressions split and check the fields.
 """
 
 from __future__ import annotations
 
-import csv
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.config import Roles
-from patronage.frames import broadcast_if_small, computed_once
-from patronage.functions.fields import is_missing, parse_amount, parse_id, parse_time, strip_field
-from patronage.sources.scratch import pin
+from patronage.frames import computed_once
+from patronage.functions import fields
+from patronage.sources.lines import LINE_KEY, per_file
 
-LINE_KEY = ("file_name", "line_no")
+ROLE_NAMES = ("customer", "date", "basket", "amount")
 TYPED_COLUMNS = ("customer_no", "transaction_date", "basket_id", "item_net_amount")
 
-# The name of the file that a row was read from. Spark reports it percent-encoded.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
-
-def header_names(line: str) -> list[str]:
-    """The column names in a header line."""
-    fields = next(csv.reader(line.splitlines(), skipinitialspace=True), [])
-    return [name.strip() for name in fields]
-
 
 @dataclass(frozen=True)
 class Layout:
-    """The declared columns of an export in file order, and which of them have the four roles.
-
-    Without ``columns``, the roles come first: customer, date, basket, amount. Columns after the
-    last role need not be declared. Without a ``line_break``, any of LF, CR and CRLF ends a line.
+    """How the files of an export are written.
+
+    Attributes:
+        roles: the names of the four columns that matter.
+        columns: the columns in file order, at least up to the last role; files then need no
+            header. If there are none, each file's first line names its own columns.
+        line_break: what ends a line; by default any of LF, CR and CRLF.
+        quoted: whether fields are quoted as in RFC 4180. Otherwise every comma divides.
+        text_ids: whether customer and basket ids are any text, leading zeros included.
+        date_format: the order of ``yyyy``, ``MM`` and ``dd``, and what stands between them.
     """
 
     roles: Roles = Roles()
     columns: tuple[str, ...] = ()
     line_break: str | None = None
+    quoted: bool = False
+    text_ids: bool = False
+    date_format: str = fields.ISO_DATE
 
     def __post_init__(self) -> None:
-        if absent := [name for name in astuple(self.roles) if name not in self.header]:
+        absent = [name for name in astuple(self.roles) if name not in self.columns]
+        if self.columns and absent:
             raise ValueError(f"the declared columns {self.columns} lack {absent}")
+        fields.date_pattern(self.date_format)
 
-    @property
-    def header(self) -> tuple[str, ...]:
-        """The column names with which a header line starts."""
-        return self.columns or astuple(self.roles)
+    def split(self, line: Column) -> Column:
+        """The fields of a line as they are written."""
+        if self.quoted:
+            return fields.split_quoted(line)
+        return F.split(line, ",", len(self.columns) + 1 if self.columns else -1)
 
-    @property
-    def positions(self) -> list[int]:
-        """Where the customer, date, basket and amount stand in a line."""
-        return [self.header.index(name) for name in astuple(self.roles)]
+    def text_of(self, field: Column) -> Column:
+        """A field without its quotes and outer spaces."""
+        return fields.unquote_field(field) if self.quoted else fields.strip_field(field)
 
-    def for_files(self, spark: SparkSession, path: str) -> Layout:
-        """Unless columns are declared, take them from a first line that names all four roles."""
-        opening = None if self.columns else spark.read.text(path, lineSep=self.line_break).first()
-        names = tuple(header_names(opening.value)) if opening else ()
-        return replace(self, columns=names) if set(names) >= set(astuple(self.roles)) else self
+    def parse(self, customer: Column, date: Column, basket: Column, amount: Column) -> list[Column]:
+        """The typed values of the four roles."""
+        if not self.text_ids:
+            customer, basket = fields.parse_id(customer), fields.parse_id(basket)
+        time = fields.parse_time(date, self.date_format)
+        return [customer, time, basket, fields.parse_amount(amount)]
 
 
-def read_lines(
-    spark: SparkSession, path: str, numbered: bool = False, line_break: str | None = None
-) -> DataFrame:
-    """The lines of the text files under a path, as ``file_name``, ``line_no`` and ``raw_line``.
+def file_headers(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Each ``file`` of numbered lines with its first line, ``header``, and the ``names`` in it.
 
-    Large files are read by many tasks, none of which knows how many lines came before. Numbering
-    the lines therefore costs a copy of them, and ``line_no`` is null unless ``numbered`` is set.
+    The names are null if the line is badly quoted, repeats a name or lacks a role.
     """
-    text = spark.read.text(path, lineSep=line_break)
-    if not numbered:
-        return text.selectExpr(
-            f"{FILE_NAME} AS file_name",
-            "bigint(NULL) AS line_no",
-            "value AS raw_line",
-        )
-    lines = pin(
-        text.selectExpr(
-            f"{FILE_NAME} AS file_name",
-            "xxhash64(_metadata.file_path) AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS raw_line",
-        )
+    written, names = layout.split(F.col("header")), F.col("names")
+    usable = (
+        fields.is_whole(written, F.col("header"))
+        & (F.array_distinct(names) == names)
+        & (F.size(F.array_except(F.lit(list(astuple(layout.roles))), names)) == 0)
     )
-    # Serial numbers are consecutive within a block, so one offset per block turns them into lines.
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file").orderBy("block"))
-    offset = (lines_so_far - F.max("serial")).alias("offset")
-    blocks = pin(lines.groupBy("file", "block").agg(offset))
-    offsets = broadcast_if_small(blocks, 32 * blocks.count())
-    return lines.join(offsets, ["file", "block"]).selectExpr(
-        "file_name", "serial + offset AS line_no", "raw_line"
+    return per_file(
+        lines.where("line_no = 1")
+        .selectExpr("file", "raw_line AS header")
+        .withColumn("names", F.transform(written, layout.text_of))
+        .withColumn("names", F.when(usable, names))
     )
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write archived export lines back as text files, for jobs that start from delivered files."""
-    archive.select("raw_line").write.text(folder)
+def is_blank_or_header() -> Column:
+    """True for a line that holds no data, given its file's ``header``."""
+    return (F.trim("raw_line") == "") | F.col("raw_line").eqNullSafe(F.col("header"))
+
+
+def field_faults(texts: Sequence[Column], values: Sequence[Column]) -> Column:
+    """The first fault among the four roles, or null. Only the amount may be missing."""
+    faults = (
+        F.when(fields.is_missing(text), None if name == "amount" else f"missing_{name}").when(
+            value.isNull(), f"bad_{name}"
+        )
+        for name, text, value in zip(ROLE_NAMES, texts, values)
+    )
+    return F.coalesce(*faults)
+
+
+def _bound(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The text of each role, and a ``verdict`` for the lines that need no closer look."""
+    written, line, roles = F.col("fields"), F.col("raw_line"), astuple(layout.roles)
+    if layout.columns:
+        positions = [F.lit(layout.columns.index(name)) for name in roles]
+        is_header = layout.text_of(F.get(written, 0)) == layout.columns[0]
+        verdict = F.when((F.trim(line) == "") | is_header, "skipped")
+        misshapen = ~fields.is_whole(written, line)
+    else:
+        lines = lines.join(file_headers(lines, layout), "file", "left")
+        positions = [F.array_position("names", name).cast("int") - 1 for name in roles]
+        verdict = F.when(is_blank_or_header(), "skipped").when(F.isnull("names"), "bad_header")
+        misshapen = ~fields.is_whole(written, line) | (F.size(written) != F.size("names"))
+    if layout.quoted:
+        verdict = verdict.when(misshapen, "malformed")
+    verdict = verdict.when(F.size(written) <= F.greatest(*positions), "too_few_fields")
+    texts = (layout.text_of(F.get(written, position)) for position in positions)
+    return lines.withColumn("fields", layout.split(line)).select(
+        *LINE_KEY,
+        line,
+        verdict.alias("verdict"),
+        *(text.alias(name) for text, name in zip(texts, ROLE_NAMES)),
+    )
 
 
-def classify_lines(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
+def classify_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Give every line a ``status``: ``accepted``, ``rejected`` or ``skipped``.
 
     Accepted lines get the four typed columns. Rejected lines keep their ``raw_line`` and get the
     first ``reason`` that applies. Blank lines and headers, wherever they stand, are skipped.
+    Unless the layout declares its columns, the lines must be numbered.
     """
-    needed = max(layout.positions) + 1
-    names = ("customer", "date", "basket", "amount")
-    fields = lines.withColumn("fields", F.split("raw_line", ",", needed + 1)).select(
-        *LINE_KEY,
-        "raw_line",
-        F.size("fields").alias("field_count"),
-        strip_field(F.get("fields", 0)).alias("opening"),
-        *(
-            strip_field(F.get("fields", position)).alias(name)
-            for name, position in zip(names, layout.positions)
-        ),
-    )
-    parsers = (parse_id, parse_time, parse_id, parse_amount)
-    parsed = fields.withColumns(
-        {typed: parse(F.col(name)) for typed, parse, name in zip(TYPED_COLUMNS, parsers, names)}
-    )
-
-    skipped = (F.trim("raw_line") == "") | (F.col("opening") == layout.header[0])
-    verdict = F.when(skipped, "skipped").when(F.col("field_count") < needed, "too_few_fields")
-    for name, typed in zip(names, TYPED_COLUMNS):
-        missing = is_missing(F.col(name))
-        verdict = verdict.when(missing, "accepted" if name == "amount" else f"missing_{name}")
-        verdict = verdict.when(F.col(typed).isNull(), f"bad_{name}")
-
+    texts, values = ([F.col(name) for name in names] for names in (ROLE_NAMES, TYPED_COLUMNS))
+    verdict = F.coalesce("verdict", field_faults(texts, values), F.lit("accepted"))
     rejected = "verdict NOT IN ('accepted', 'skipped')"
-    return parsed.withColumn("verdict", verdict.otherwise("accepted")).selectExpr(
+    parsed = _bound(lines, layout).withColumns(dict(zip(TYPED_COLUMNS, layout.parse(*texts))))
+    return parsed.withColumn("verdict", verdict).selectExpr(
         *LINE_KEY,
         computed_once(
             *(f"if(verdict = 'accepted', {typed}, NULL) AS {typed}" for typed in TYPED_COLUMNS),

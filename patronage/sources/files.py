@@ -51,16 +51,24 @@ def write_new(spark: SparkSession, folder: str, name: str, content: bytes) -> No
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 
-def measure(spark: SparkSession, pattern: str) -> tuple[int, int, int]:
-    """File count, bytes and latest change under a path or glob, to tell when input has changed."""
-    system, location = _resolve(spark, pattern)
-    count = size = changed = 0
-    for status in system.globStatus(location) or []:
-        summary = system.getContentSummary(status.getPath())
-        count += summary.getFileCount()
-        size += summary.getLength()
-        changed = max(changed, status.getModificationTime())
-    return count, size, changed
+def fingerprint(spark: SparkSession, pattern: str) -> list[int]:
+    """A digest of the name, length and time of every file under a path or glob."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return list(listing.selectExpr("count(*)", f"coalesce({digest}, 0)").first())
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of all files under a path."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def reveal(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its public name, so that readers see all of its files or none."""
+    (system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"{path} was written by another job")
 
 
 class OwnFolder:

@@ -1,29 +1,28 @@
 """Reading an export that comes without a schema.
 
-Spark's ``inferSchema`` makes a column text as soon as one value is dirty, and knows one date format
-at a time. Here every value of every column is tried against each candidate type in one scan, and a
-column takes the type that reads the most of its values.
+Every value of every column is tried against each candidate type in one scan. A column takes a type
+only if that reads all of its values, and otherwise stays text, so no value is lost. The date and
+the amount must be typed: they take the type that reads most of them, and a line with a value that
+it cannot read is rejected with a reason. Columns are bound by each file's own header.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.config import Roles
 from patronage.frames import collect_bounded
-from patronage.functions.fields import is_missing, matches
-from patronage.functions.numeric import quoted
-from patronage.sources.export import header_names
+from patronage.functions.fields import is_missing, is_whole, matches
+from patronage.sources.export import Layout, field_faults, file_headers, is_blank_or_header
+from patronage.sources.lines import LINE_KEY
+from patronage.sources.scratch import pin
 
-# A column stays text unless one type reads at least this share of its values.
-MIN_COVERAGE = 0.9
-# Exact numbers are preferred to doubles unless doubles read this much more of a column.
-DOUBLE_MARGIN = 0.01
-
-ADDED_COLUMNS = ("file_name", "line_no", "unread_line")
+MAX_HEADERS = 1000
+ADDED_COLUMNS = (*LINE_KEY, "raw_line", "reason", "status")
 
 _CLOCK = r"(?:[ T]([0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?))?"
 
@@ -53,88 +52,99 @@ def _date_type(name: str, parts: Sequence[str], iso_date: str) -> FieldType:
 
 
 TEXT = FieldType("text", "string", "(?s).*")
-DOUBLE = FieldType("double", "double", r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?")
+INTEGER = FieldType("integer", "bigint", "[-+]?[0-9]{1,19}")
 
 # In order of preference, where two read equally many values.
-CANDIDATES = (
-    FieldType("integer", "bigint", "[-+]?[0-8]?[0-9]{1,18}"),
+NUMBERS = (
+    INTEGER,
     FieldType("amount", "decimal(18,2)", r"[-+]?[0-9]{1,16}(\.[0-9]{1,2})?"),
     FieldType("decimal", "decimal(28,8)", r"[-+]?[0-9]{1,20}(\.[0-9]{1,8})?"),
-    DOUBLE,
+    FieldType("double", "double", r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?"),
+)
+DATES = (
     _date_type("year-month-day", (_YEAR, _MONTH, _DAY), "$1-$2-$3"),
     _date_type("month-day-year", (_MONTH, _DAY, _YEAR), "$3-$1-$2"),
     _date_type("day-month-year", (_DAY, _MONTH, _YEAR), "$3-$2-$1"),
-    FieldType("boolean", "boolean", "(?i:true|false)"),
 )
+CANDIDATES = (*NUMBERS, *DATES, FieldType("boolean", "boolean", "(?i:true|false)"))
 
 
-def find_header(lines: DataFrame) -> list[str]:
-    """The column names in the line with which most files open. Lines must be numbered."""
-    openings = lines.where("line_no = 1 AND trim(raw_line) != ''").groupBy("raw_line").count()
-    usual = openings.orderBy(F.desc("count"), "raw_line").first()
-    if usual is None:
-        raise ValueError("no file opens with a header line")
-    return header_names(usual.raw_line)
+def text_columns(lines: DataFrame, roles: Roles) -> tuple[list[str], DataFrame]:
+    """The column names of all files, and each data line's ``texts`` in that order.
 
+    A line is ``misshapen`` if it is badly quoted or has not as many fields as its header. That is
+    a ``fault`` unless the roles come first, where no stray comma can have moved them.
+    """
+    layout = Layout(roles, quoted=True)
+    headers = file_headers(lines, layout)
+    usual_first = headers.dropna().groupBy("names").count().orderBy(F.desc("count"), "names")
+    rows = collect_bounded(usual_first, MAX_HEADERS, "different headers")
+    names = list(dict.fromkeys(name for row in rows for name in row.names))
+    if not names:
+        raise ValueError(f"every header repeats a name or lacks one of {astuple(roles)}")
+    folded = [name.lower() for name in (*names, *ADDED_COLUMNS)]
+    if len(set(folded)) < len(folded):
+        raise ValueError(f"column names must differ from each other and from {ADDED_COLUMNS}")
 
-def _text_fields(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """The data lines with their fields as ``field_<position>``, null where a value is missing."""
-    positions = range(len(header))
-    schema = ", ".join(f"field_{at} string" for at in positions)
-    options = {"escape": '"', "ignoreLeadingWhiteSpace": "true"}
-    # Inlining parses a line once; filters on separately extracted fields would parse it again.
-    fields = lines.where("trim(raw_line) != ''").select(
-        "*", F.inline(F.array(F.from_csv("raw_line", schema, options)))
+    def text_of(name: Column) -> Column:
+        return layout.text_of(F.get("fields", F.array_position("names", name).cast("int") - 1))
+
+    written, wanted = F.col("fields"), sorted(astuple(roles))
+    misshapen = ~is_whole(written, F.col("raw_line")) | (F.size(written) != F.size("names"))
+    leading = F.slice("names", 1, F.least(F.size(written), F.lit(len(wanted))))
+    malformed = misshapen & (F.sort_array(leading) != F.lit(wanted))
+    fault = F.when(F.isnull("names"), "bad_header").when(malformed, "malformed")
+    texts = F.when(F.isnull("fault"), F.transform(F.lit(names), text_of))
+    return names, pin(
+        lines.join(headers, "file", "left")
+        .where(~is_blank_or_header())
+        .withColumn("fields", layout.split(F.col("raw_line")))
+        .withColumns({"misshapen": misshapen, "fault": fault})
+        .select(*LINE_KEY, "raw_line", "misshapen", "fault", texts.alias("texts"))
     )
-    texts = {f"field_{at}": F.trim(f"field_{at}") for at in positions}
-    data = fields.where(~texts["field_0"].eqNullSafe(header[0]))
-    return data.withColumns({name: F.when(~is_missing(text), text) for name, text in texts.items()})
 
 
-def infer_types(lines: DataFrame, header: Sequence[str]) -> dict[str, FieldType]:
-    """The type of each column, judged on all of its values."""
-    names = [name.lower() for name in (*header, *ADDED_COLUMNS)]
-    if len(set(names)) < len(names):
-        raise ValueError(f"column names must differ from each other and from {ADDED_COLUMNS}")
-
-    def choose(values: int, *read: int) -> FieldType:
-        def merit(entry: tuple[FieldType, int]) -> float:
-            return entry[1] - (DOUBLE_MARGIN * values if entry[0] is DOUBLE else 0)
+def infer_types(names: Sequence[str], rows: DataFrame, roles: Roles) -> dict[str, FieldType]:
+    """The type of each of the ``text_columns``, judged on all of its values."""
 
-        kind, count = max(zip(CANDIDATES, read), key=merit)
-        return kind if values and count >= MIN_COVERAGE * values else TEXT
+    def choose(name: str, values: int, *counts: int) -> FieldType:
+        read = dict(zip(CANDIDATES, counts))
+        if name in (roles.date, roles.amount):
+            return max(DATES if name == roles.date else NUMBERS, key=read.get)
+        allowed = [INTEGER] if name in (roles.customer, roles.basket) else CANDIDATES
+        return next((kind for kind in allowed if read[kind] == values > 0), TEXT)
 
-    fields = F.array(*(f"field_{at}" for at in range(len(header))))
-    counts = (
-        _text_fields(lines, header)
-        .select(F.posexplode(fields).alias("position", "text"))
+    text = F.col("text")
+    tried = (
+        rows.select(F.posexplode("texts").alias("position", "text"))
+        .where(~is_missing(text))
         .groupBy("position")
-        .agg(F.count("text"), *(F.count_if(matches(F.col("text"), k.pattern)) for k in CANDIDATES))
+        .agg(F.count(text), *(F.count(kind.read(text)) for kind in CANDIDATES))
     )
-    chosen = {at: choose(*row) for at, *row in collect_bounded(counts, len(header), "columns")}
-    return {name: chosen.get(at, TEXT) for at, name in enumerate(header)}
+    counts = {at: row for at, *row in collect_bounded(tried, len(names), "columns")}
+    none = [0] * (1 + len(CANDIDATES))
+    return {name: choose(name, *counts.get(at, none)) for at, name in enumerate(names)}
 
 
-def read_typed(lines: DataFrame, types: Mapping[str, FieldType]) -> DataFrame:
-    """One typed row per data line.
+def read_typed(rows: DataFrame, types: Mapping[str, FieldType], roles: Roles) -> DataFrame:
+    """One typed row per line of ``text_columns``, with the ``ADDED_COLUMNS``.
 
-    A value that does not fit its column becomes null, and ``unread_line`` then keeps the line.
+    A ``rejected`` line has its ``reason``. It keeps its ``raw_line``, as does a misshapen one.
     """
-    fields = _text_fields(lines, list(types))
-    typed = fields.withColumns(
-        {f"value_{at}": kind.read(F.col(f"field_{at}")) for at, kind in enumerate(types.values())}
-    )
-    lost = " OR ".join(
-        f"(value_{at} IS NULL AND field_{at} IS NOT NULL)" for at in range(len(types))
-    )
-    return typed.selectExpr(
-        "file_name",
-        "line_no",
-        *(f"value_{at} AS {quoted(name)}" for at, name in enumerate(types)),
-        f"if({lost}, raw_line, NULL) AS unread_line",
+    texts = {name: F.get("texts", at) for at, name in enumerate(types)}
+    values = {name: types[name].read(F.when(~is_missing(t), t)) for name, t in texts.items()}
+    of_roles = ([columns[name] for name in astuple(roles)] for columns in (texts, values))
+    rejected = F.col("reason").isNotNull()
+    return rows.withColumn("reason", F.coalesce("fault", field_faults(*of_roles))).select(
+        *LINE_KEY,
+        *(value.alias(name) for name, value in values.items()),
+        F.when(rejected | F.col("misshapen"), F.col("raw_line")).alias("raw_line"),
+        "reason",
+        F.when(rejected, "rejected").otherwise("accepted").alias("status"),
     )
 
 
-def read_inferred(lines: DataFrame) -> DataFrame:
-    """Read numbered export lines, taking names from the header and types from the values."""
-    return read_typed(lines, infer_types(lines, find_header(lines)))
+def read_inferred(lines: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Read numbered export lines, taking names from the headers and types from the values."""
+    names, rows = text_columns(lines, roles)
+    return read_typed(rows, infer_types(names, rows, roles), roles)

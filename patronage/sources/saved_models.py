@@ -63,9 +63,12 @@ def load_scorers(spark: SparkSession, path: str) -> dict[tuple[date, str], Linea
     }
 
 
-def load_trees(spark: SparkSession, path: str) -> dict[date, Ensemble]:
-    """The ensembles in a table, by release."""
-    nodes = read_table(spark, path).limit(MAX_TREE_NODES + 1).toArrow().to_pandas()
+def load_trees(spark: SparkSession, path: str, only: date | None = None) -> dict[date, Ensemble]:
+    """The ensembles in a table by release, or ``only`` that of one release."""
+    table = read_table(spark, path)
+    if only:
+        table = table.where(table.release_date == only)
+    nodes = table.limit(MAX_TREE_NODES + 1).toArrow().to_pandas()
     if len(nodes) > MAX_TREE_NODES:
         raise ValueError(f"expected at most {MAX_TREE_NODES} saved tree nodes")
     releases: dict[date, list[Tree]] = {}
@@ -90,12 +93,19 @@ class SavedModels:
     trees: Mapping[date, Ensemble]
 
     @classmethod
-    def load(cls, spark: SparkSession, scorer_paths: Sequence[str], trees_path: str) -> SavedModels:
-        """Read the models; nothing is fitted again."""
+    def load(
+        cls,
+        spark: SparkSession,
+        scorer_paths: Sequence[str],
+        trees_path: str,
+        all_releases: bool = True,
+    ) -> SavedModels:
+        """Read the scorers, and the trees of all releases or the latest. Nothing is fitted."""
         scorers = {}
         for path in scorer_paths:
             scorers |= load_scorers(spark, path)
-        return cls(scorers, load_trees(spark, trees_path))
+        only = None if all_releases else cls(scorers, {}).latest_release
+        return cls(scorers, load_trees(spark, trees_path, only))
 
     @property
     def latest_release(self) -> date | None:

@@ -49,18 +49,19 @@ def scratch_scope() -> Iterator[None]:
             folder.release()
 
 
-def pin(frame: DataFrame) -> DataFrame:
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new empty folder for the length of a block."""
+    folder = OwnFolder(spark, shared_folder(spark), f"patronage-{label}").release_on_exit()
+    try:
+        yield folder.path
+    finally:
+        folder.release()
+
+
+def pin(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute a frame once into Parquet, so that later steps can prune its columns and rows."""
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'pinned')}/rows"
+    path = f"{folder or scratch_folder(spark, 'pinned')}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut a frame's lineage while keeping its partitions and their row order."""
-    context = frame.sparkSession.sparkContext
-    folder = shared_folder(frame.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return frame.checkpoint()

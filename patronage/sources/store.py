@@ -13,18 +13,19 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Callable, Collection, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.frames import collect_bounded, local_frame
+from patronage.frames import aggregate, collect_bounded, local_frame
 from patronage.sources import files
 
 MAX_PARTS = 200_000
 # How many versions stay readable, for readers that are still at work on an earlier one.
 KEPT_VERSIONS = 10
+LAYERS_MERGED_AT_ONCE = 4
 
 
 class Journal:
@@ -61,6 +62,23 @@ class Journal:
         self._number, self._text = self._number + 1, text
 
 
+class Rollup(NamedTuple):
+    """A grouping in SQL: keys, aggregates by name, and which of the resulting rows count."""
+
+    keys: Sequence[str]
+    aggregates: Mapping[str, str]
+    having: str = "true"
+
+    @classmethod
+    def newest(cls, keys: Sequence[str], columns: Sequence[str]) -> Rollup:
+        """For each key, the row of the latest layer."""
+        return cls(keys, {name: f"max_by({name}, layer)" for name in columns if name not in keys})
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The grouped rows."""
+        return aggregate(rows, self.keys, **self.aggregates).where(self.having)
+
+
 class Output:
     """A published table. With a declared schema, it reads as empty until it is first written."""
 
@@ -84,7 +102,8 @@ class Output:
         """The current rows, or those of some parts. Filters on partition columns skip folders."""
         record = self._journal.latest()
         if record:
-            return self._rows(record, parts)
+            rows = self._rows(record, parts)
+            return Rollup(*record["view"]).of(rows) if "view" in record else rows
         if self.schema:
             return local_frame(self.spark, [], self.schema)
         raise FileNotFoundError(f"nothing has been published at {self.path}")
@@ -170,7 +189,9 @@ class PartitionedTable(Output):
     ) -> None:
         """Swap ``parts``, and any other part in which ``frame`` has rows, for those rows."""
         rows = self._conform(frame)
-        written = self._write(rows.withColumn("part", self._part), ["part"])
+        # Without the rebalance, every task would leave a small file in each part.
+        by_part = rows.withColumn("part", self._part).hint("rebalance", "part")
+        written = self._write(by_part, ["part"])
         folders = {part: folder for part, folder in self._folders().items() if part not in parts}
         for name in files.list_names(self.spark, f"{self.path}/data/{written}"):
             folders[name.removeprefix("part=")] = f"{written}/{name}"
@@ -180,6 +201,69 @@ class PartitionedTable(Output):
         return self._journal.latest().get("folders", {})
 
 
+class LayeredTable(Output):
+    """A table to which an update only adds its own rows, as a numbered ``layer``.
+
+    Readers combine the layers by a ``Rollup`` that is published with them. Layers of like size are
+    merged a few at a time, so their number, and how often a row is rewritten, grow only with the
+    logarithm of the table's size.
+    """
+
+    @property
+    def next_layer(self) -> int:
+        """The number that the next update gets."""
+        return self._journal.latest().get("layer", -1) + 1
+
+    def add(
+        self,
+        frame: DataFrame,
+        merge: Rollup,
+        view: Rollup | None = None,
+        note: Mapping[str, Any] | None = None,
+        afresh: bool = False,
+    ) -> None:
+        """Publish ``frame`` on top of the stored rows or, if ``afresh``, in their place.
+
+        ``merge`` condenses stored rows into stored rows. Readers apply ``view``, if that differs.
+        """
+        record, layer = self._journal.latest(), self.next_layer
+        sizes = {} if afresh else record.get("sizes", {})
+        rows = self._conform(frame).withColumn("layer", F.lit(layer))
+        if due := _due_for_merging(sizes):
+            rows = rows.unionByName(self._rows(record, due))
+        merged = merge._replace(aggregates={**merge.aggregates, "layer": "max(layer)"}).of(rows)
+        merged = merged.select(*(F.col(name).cast(kind) for name, kind in rows.dtypes))
+        # Sorted files let a lookup of a few keys skip most row groups and pages.
+        written = self._write(merged.sortWithinPartitions(merged.columns[0]), ())
+        sizes = {name: size for name, size in sizes.items() if name not in due}
+        sizes[written] = files.size_in_bytes(self.spark, f"{self.path}/data/{written}")
+        self._publish(
+            {
+                "folders": {name: name for name in sizes},
+                "sizes": sizes,
+                "layer": layer,
+                "schema": merged.schema.jsonValue(),
+                "view": view or merge,
+                "note": note or {},
+            }
+        )
+
+    def lookup(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of the keys that ``select`` picks before the layers are combined."""
+        record = self._journal.latest()
+        return Rollup(*record["view"]).of(select(self._rows(record))) if record else self.read()
+
+
+def _due_for_merging(sizes: Mapping[str, int]) -> list[str]:
+    """The layers from the oldest that is no larger than all later ones together, if enough."""
+    names, later = list(sizes), sum(sizes.values())
+    for position, name in enumerate(names[: 1 - LAYERS_MERGED_AT_ONCE]):
+        later -= sizes[name]
+        if sizes[name] <= later:
+            return names[position:]
+    return []
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows at ``path``, be it a published output or plain Parquet."""
     output = Output(spark, path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.config import Setting
 from patronage.frames import collect_bounded
+from patronage.sources.lines import ARCHIVE_SCHEMA
 
 MAX_SETTINGS = 500
 
@@ -23,7 +24,8 @@ SCHEMAS = {
         "item_net_amount decimal(12,2), store_code string, item_text string, "
         "loaded_at timestamp_ntz"
     ),
-    "transaction_export": "file_name string, line_no bigint, raw_line string",
+    "transaction_export": ARCHIVE_SCHEMA,
+    "partner_export": ARCHIVE_SCHEMA,
     "customer_frame": (
         f"customer_no bigint, set_name string, {_doubles(MEASURES)}, churn int, clv double"
     ),

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.config import Setting
-from patronage.frames import aggregate
+from patronage.frames import local_frame
 from patronage.functions.dates import month_start
 from patronage.operators.baskets import till_log
-from patronage.operators.labels import customer_status
+from patronage.operators.labels import status_aggregates
 from patronage.operators.lifecycle import join_spells, spell_pieces
 from patronage.operators.periods import Span, Windows
 from patronage.plans.job_config import JobConfig
-from patronage.sources.store import Output, PartitionedTable, Snapshot
+from patronage.sources.store import LayeredTable, Output, PartitionedTable, Rollup
 from patronage.streaming.base import RevisingJob
 
 
@@ -29,21 +29,17 @@ class CustomerStatus(RevisingJob):
     """Every customer's last purchase, idle days, active flag and spend over the trailing horizon.
 
     Spend must leave the window again as the clock advances, so recent purchases are kept one by
-    one. All older ones shrink to a single row per customer.
+    one, and older ones shrink to a single row per customer. A batch only adds its own purchases and
+    moves the clock; every status follows from these when the table is read.
     """
 
     def __init__(self, spark: SparkSession, path: str, setting: Setting = Setting()):
         super().__init__(spark, path)
         self.setting = setting
-        self.purchases = Snapshot(
-            spark,
-            f"{path}/purchases",
-            "customer_no bigint, transaction_date timestamp_ntz, item_net_amount decimal(26,2)",
-        )
-        self.status = Snapshot(
+        self.status = LayeredTable(
             spark,
             f"{path}/status",
-            "customer_no bigint, last_day timestamp_ntz, last_pur bigint, churn int, clv double",
+            "customer_no bigint, transaction_date timestamp_ntz, item_net_amount decimal(26,2)",
         )
 
     @classmethod
@@ -54,33 +50,32 @@ class CustomerStatus(RevisingJob):
         return till_log(stream).drop("basket_id")
 
     def revise(self, batch: DataFrame, number: int) -> None:
-        if self.is_behind(self.purchases, number):
-            latest = Span.of(batch).last
-            if latest is None:
-                return
-            clock = max(latest, _clock(self.purchases, latest))
-            note = {"batch": number, "clock": clock.isoformat()}
-            self.purchases.replace(self._condensed(batch, clock), note=note)
-        if self.is_behind(self.status, number):
-            windows = self._windows(_clock(self.purchases, datetime.min))
-            status = customer_status(self.purchases.read(), windows, self.setting.churn_days)
-            self.status.replace(status, note={"batch": number})
-
-    def _windows(self, clock: datetime) -> Windows:
-        return Windows(Span(None, clock), self.setting.months)
-
-    def _condensed(self, batch: DataFrame, clock: datetime) -> DataFrame:
+        if not self.is_behind(self.status, number):
+            return
+        if (latest := Span.of(batch).last) is None:
+            return
+        clock = max(latest, _clock(self.status, latest))
+        windows = Windows(Span(None, clock), self.setting.months)
         # At a month's end the cutoff can step back within its day, so that whole day is kept.
-        is_recent = f"date(transaction_date) >= date({self._windows(clock).label_cutoff})"
-        return aggregate(
-            self.purchases.read().unionByName(batch),
+        is_recent = f"date(transaction_date) >= date({windows.label_cutoff})"
+        condense = Rollup(
             ["customer_no", f"if({is_recent}, transaction_date, NULL) AS recent"],
-            transaction_date="max(transaction_date)",
-            item_net_amount="sum(item_net_amount)",
+            dict(transaction_date="max(transaction_date)", item_net_amount="sum(item_net_amount)"),
         )
+        note = {"batch": number, "clock": clock.isoformat()}
+        self.status.add(batch, condense, self._status_at(windows), note)
+
+    def _status_at(self, windows: Windows) -> Rollup:
+        aggregates = status_aggregates(self._no_purchases(), windows, self.setting.churn_days)
+        return Rollup(["customer_no"], aggregates)
+
+    def _no_purchases(self) -> DataFrame:
+        return local_frame(self.spark, [], self.status.schema)
 
     def read(self) -> DataFrame:
-        return self.status.read()
+        if self.status.exists():
+            return self.status.read()
+        return self._status_at(Windows(Span(None, None))).of(self._no_purchases())
 
 
 class ActivitySpells(RevisingJob):

@@ -1,8 +1,8 @@
 """Basket figures per customer, kept current while the lines of a basket trickle in.
 
 A late line changes a total that was already counted, and neither an extreme nor a distinct count
-can be taken back. So the totals are stored by month, and the months that a batch touches are
-summarised anew.
+can be taken back. So the totals are stored, and those months of those customers that a batch touches
+are summarised anew. Nothing else is written.
 """
 
 from __future__ import annotations
@@ -11,15 +11,21 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.frames import aggregate
+from patronage.frames import aggregate, key_filter
 from patronage.functions.dates import month_start
 from patronage.functions.money import Money
-from patronage.operators.baskets import till_log
+from patronage.operators.baskets import BASKET_KEY, TIME_ORDER, till_log
 from patronage.operators.lifecycle import monthly_activity
-from patronage.plans.incremental import BasketStore
-from patronage.sources.store import PartitionedTable, Snapshot
+from patronage.sources.store import LayeredTable, Rollup
 from patronage.streaming.base import RevisingJob
 
+MONTH_KEY = ("customer_no", "month_start")
+BASKETS_SCHEMA = (
+    "customer_no bigint, month_start date, transaction_date timestamp_ntz, basket_id bigint, "
+    "basket decimal(22,2)"
+)
+_TOTALS = Rollup([*MONTH_KEY, *TIME_ORDER], {"basket": "coalesce(sum(basket), 0)"})
+
 
 class _MonthlySummary(RevisingJob):
     """Keeps basket totals, and a summary of them per customer and month."""
@@ -28,25 +34,25 @@ class _MonthlySummary(RevisingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.baskets = BasketStore(spark, f"{path}/baskets")
-        self.months = PartitionedTable(
-            spark, f"{path}/months", self.summary_schema, "month_start"
-        )
+        self.baskets = LayeredTable(spark, f"{path}/baskets", BASKETS_SCHEMA)
+        self.months = LayeredTable(spark, f"{path}/months", self.summary_schema)
 
     @abstractmethod
     def summarise(self, baskets: DataFrame) -> DataFrame:
-        """The summary rows of whole months of baskets."""
+        """The summary rows of whole months of some customers' baskets."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return till_log(stream, carry=["loaded_at"])
+        month = f"{month_start('transaction_date')} AS month_start"
+        return till_log(stream).selectExpr(*BASKET_KEY, month, "item_net_amount AS basket")
 
     def revise(self, batch: DataFrame, number: int) -> None:
+        note = {"batch": number}
         if self.is_behind(self.baskets, number):
-            self.baskets.add(batch, {"batch": number})
+            self.baskets.add(batch, _TOTALS, note=note)
         if self.is_behind(self.months, number):
-            touched = self.baskets.note()["months"]
-            summary = self.summarise(self.baskets.read(touched))
-            self.months.replace_parts(touched, summary, {"batch": number})
+            with key_filter(batch.select(*MONTH_KEY)) as touched:
+                summary = self.summarise(self.baskets.lookup(touched).drop("month_start"))
+                self.months.add(summary, Rollup.newest(MONTH_KEY, summary.columns), note=note)
 
 
 class MonthlyActivity(_MonthlySummary):
@@ -71,7 +77,7 @@ class BasketStatistics(_MonthlySummary):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.customers = Snapshot(
+        self.customers = LayeredTable(
             spark,
             f"{path}/customers",
             "customer_no bigint, baskets bigint, sum_basket double, mean_basket double, "
@@ -93,15 +99,19 @@ class BasketStatistics(_MonthlySummary):
     def revise(self, batch: DataFrame, number: int) -> None:
         super().revise(batch, number)
         if self.is_behind(self.customers, number):
-            self.customers.replace(self._across_months(), note={"batch": number})
+            with key_filter(batch.select("customer_no")) as touched:
+                pooled = self._across(self.months.lookup(touched))
+                newest = Rollup.newest(["customer_no"], pooled.columns)
+                self.customers.add(pooled, newest, note={"batch": number})
 
-    def _across_months(self) -> DataFrame:
+    @staticmethod
+    def _across(months: DataFrame) -> DataFrame:
         """Pool the months: the spread within each, plus that of their means."""
         customer = "(PARTITION BY customer_no)"
         mean = f"double(sum(total) OVER {customer}) / sum(baskets) OVER {customer}"
         squares = "if(min(low) = max(high), 0, sum(squares + baskets * shift * shift))"
         return aggregate(
-            self.months.read().selectExpr("*", f"double(total) / baskets - {mean} AS shift"),
+            months.selectExpr("*", f"double(total) / baskets - {mean} AS shift"),
             ["customer_no"],
             baskets="sum(baskets)",
             sum_basket="double(sum(total))",

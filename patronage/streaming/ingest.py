@@ -4,38 +4,58 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.frames import aggregate
+from patronage.frames import aggregate, local_frame
 from patronage.functions.money import Money
 from patronage.plans.job_config import JobConfig
+from patronage.sources import files
 from patronage.sources.export import Layout, classify_lines
-from patronage.streaming.base import AppendingJob
+from patronage.sources.lines import located
+from patronage.streaming.base import RevisingJob
 
+ROWS_SCHEMA = (
+    "file_name string, line_no bigint, customer_no {id}, transaction_date timestamp_ntz, "
+    "basket_id {id}, item_net_amount decimal(12,2), raw_line string, reason string, status string"
+)
 
-class ExportIngest(AppendingJob):
+
+class ExportIngest(RevisingJob):
     """Appends typed lines and quarantined ones to the two partitions of one table.
 
-    One sink for both means that a line cannot reach one and be replayed into the other. Read them
-    with ``accepted_lines`` and ``rejected_lines``.
+    Each batch of files is numbered, bound to its headers and judged just as in a batch load. Its
+    folder appears whole, so a line cannot reach one partition and be replayed into the other. Read
+    them with ``accepted_lines`` and ``rejected_lines``.
     """
 
     source = "transaction_export"
-    schema = (
-        "file_name string, line_no bigint, customer_no bigint, transaction_date timestamp_ntz, "
-        "basket_id bigint, item_net_amount decimal(12,2), raw_line string, reason string, "
-        "status string"
-    )
-    partition_by = "status"
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout = Layout(), number_lines: bool = True
+    ):
         super().__init__(spark, path)
-        self.layout = layout
+        self.layout, self.number_lines = layout, number_lines
+        self.rows = f"{path}/rows"
 
     @classmethod
     def configured(cls, spark: SparkSession, path: str, config: JobConfig) -> ExportIngest:
-        return cls(spark, path, config.layout)
+        return cls(spark, path, config.layout, config.number_lines)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return classify_lines(stream, self.layout)
+        return stream
+
+    def revise(self, batch: DataFrame, number: int) -> None:
+        folder = f"{self.rows}/batch={number}"
+        if files.exists(self.spark, folder):
+            return
+        draft = files.OwnFolder(self.spark, self.rows, "_draft").path
+        classified = classify_lines(located(batch, self.number_lines), self.layout)
+        classified.write.mode("append").partitionBy("status").parquet(draft)
+        files.reveal(self.spark, draft, folder)
+
+    def read(self) -> DataFrame:
+        schema = ROWS_SCHEMA.format(id="string" if self.layout.text_ids else "bigint")
+        if not files.exists(self.spark, self.rows):
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.rows).drop("batch")
 
 
 def file_receipts(classified: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from patronage.sources.export import FILE_NAME
+from patronage.sources.lines import unpack_archive, with_origin
 
 MAX_FILE_ROWS = 10_000_000
 
@@ -31,19 +31,9 @@ def read_export_lines(
     folder: str,
     files_per_batch: int | None = None,
     line_break: str | None = None,
-    in_parts: bool = False,
 ) -> DataFrame:
-    """The lines of the export files that land in a folder, without line numbers.
-
-    With ``in_parts``, a delivery is a subfolder ``file_name=<name>`` whose parts land separately.
-    """
-    reader = _reader(spark, files_per_batch)
-    if in_parts:
-        reader = reader.schema("value string, file_name string")
-    name = "coalesce(file_name, '')" if in_parts else FILE_NAME
-    return reader.text(folder, lineSep=line_break).selectExpr(
-        f"{name} AS file_name", "bigint(NULL) AS line_no", "value AS raw_line"
-    )
+    """The lines of the export files that land in a folder, ``with_origin``."""
+    return with_origin(_reader(spark, files_per_batch).text(folder, lineSep=line_break))
 
 
 def _rows_per_file(table: DataFrame, batches: int) -> int:
@@ -65,8 +55,6 @@ def replay_rows(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
 def replay_export(archive: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Land archived export lines as text files in a new folder and stream them likewise."""
     spark = archive.sparkSession
-    writer = archive.select("file_name", "raw_line").write.partitionBy("file_name")
-    writer.option("maxRecordsPerFile", _rows_per_file(archive, batches)).text(folder)
-    landed = spark.read.text(folder)
-    in_parts = "file_name" in landed.columns
-    return read_export_lines(spark, folder, _files_per_batch(landed, batches), "\n", in_parts)
+    unpack_archive(archive, folder)
+    files_per_batch = _files_per_batch(spark.read.text(folder), batches)
+    return read_export_lines(spark, folder, files_per_batch, "\n")

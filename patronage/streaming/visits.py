@@ -4,73 +4,94 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.frames import aggregate, broadcast_if_small, persisted
-from patronage.functions.dates import month_start
+from patronage.frames import aggregate, key_filter
 from patronage.operators.baskets import (
     BASKET_KEY,
-    distinct_baskets,
+    VISIT_RANK,
     heavy_customers,
     till_log,
     with_previous_visit,
 )
-from patronage.operators.ordering import HeavyKeys
-from patronage.sources.store import PartitionedTable
+from patronage.sources.scratch import pin
+from patronage.sources.store import LayeredTable, Rollup
 from patronage.streaming.base import RevisingJob
 
+OWNERS_SCHEMA = "basket_id bigint, customer_no bigint, transaction_date timestamp_ntz"
 VISITS_SCHEMA = (
-    "basket_id bigint, customer_no bigint, transaction_date timestamp_ntz, "
+    "customer_no bigint, basket_id bigint, transaction_date timestamp_ntz, "
     "previous_visit timestamp_ntz, visits bigint"
 )
 
+_EARLIEST = Rollup(
+    ["basket_id"],
+    {name: f"min({VISIT_RANK}).{name}" for name in ("customer_no", "transaction_date")},
+)
+_NEWEST = Rollup.newest(
+    ["basket_id", "customer_no"], ["transaction_date", "previous_visit", "visits"]
+)
+# A row without a time stands for a visit that has moved to another customer.
+_CURRENT = _NEWEST._replace(having="transaction_date IS NOT NULL")
+
 
 class VisitGaps(RevisingJob):
-    """Stores every visit, by month, with the time of the customer's visit before it.
+    """Stores every visit with the time of the customer's visit before it.
 
-    A batch can add a visit, or move one to an earlier time or to another customer. Nothing before
-    the batch's earliest line is affected, so only the months from there on are linked anew.
+    A batch can add a visit, or move one to an earlier time or to another customer. ``owners`` finds
+    the visits that it moves, by basket id. Only the customers concerned are linked anew, each from
+    their earliest change on, and only the rows that then differ are written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.visits = PartitionedTable(
-            spark, f"{path}/visits", VISITS_SCHEMA, month_start("transaction_date")
-        )
+        self.owners = LayeredTable(spark, f"{path}/owners", OWNERS_SCHEMA)
+        self.visits = LayeredTable(spark, f"{path}/visits", VISITS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return till_log(stream).select(*BASKET_KEY)
 
     def revise(self, batch: DataFrame, number: int) -> None:
-        if not self.is_behind(self.visits, number):
-            return
-        with persisted(distinct_baskets(batch)) as arrivals:
-            first_month = f"string(min({month_start('transaction_date')}))"
-            count, since = arrivals.selectExpr("count(*)", first_month).first()
-            if count:
-                ids = broadcast_if_small(arrivals.select("basket_id"), 16 * count)
-                self._relink(arrivals, ids, since, {"batch": number})
-
-    def _relink(self, arrivals: DataFrame, ids: DataFrame, since: str, note: dict) -> None:
-        """Let arrivals compete with stored visits of their ``ids``, and store months ``since``."""
-        months = self.visits.parts()
-        reopened = [month for month in months if month >= since]
-        stored = self.visits.read(reopened).select(*BASKET_KEY)
-
-        rivals = self.visits.read().select(*BASKET_KEY).join(ids, "basket_id", "left_semi")
-        winners = distinct_baskets(rivals.unionByName(arrivals))
-        visits = stored.join(ids, "basket_id", "left_anti").unionByName(
-            winners.where(f"transaction_date >= TIMESTAMP_NTZ '{since}'")
-        )
-
-        settled = self.visits.read(set(months).difference(reopened))
-        heavy = heavy_customers(stored.unionByName(arrivals))
-        self.visits.replace_parts(reopened, _link(visits, settled, heavy), note)
+        # The visits come first, because their changes are found against the earlier owners.
+        if self.is_behind(self.visits, number):
+            self._relink(self._changes(batch), {"batch": number})
+        if self.is_behind(self.owners, number):
+            self.owners.add(batch, _EARLIEST, note={"batch": number})
+
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        """The time and customer, ``old`` and ``new``, of each visit that a batch adds or moves."""
+        with key_filter(batch.select("basket_id")) as arrived:
+            known = self.owners.lookup(arrived).selectExpr("*", "true AS known")
+            visits = aggregate(
+                known.unionByName(batch, allowMissingColumns=True),
+                ["basket_id"],
+                old=f"min(if(known, {VISIT_RANK}, NULL))",
+                new=f"min({VISIT_RANK})",
+            )
+            return pin(visits.where("NOT old <=> new"))
+
+    def _relink(self, changes: DataFrame, note: dict) -> None:
+        places = changes.selectExpr("inline(array_compact(array(old, new)))")
+        reopened = aggregate(places, ["customer_no"], since="min(transaction_date)")
+        with key_filter(places.select("customer_no")) as affected:
+            history = self.visits.lookup(affected).join(reopened, "customer_no")
+            # Of the visits before a customer's earliest change, only the last time matters.
+            stored = aggregate(
+                history,
+                ["customer_no", "if(transaction_date >= since, basket_id, NULL) AS basket_id"],
+                transaction_date="max(transaction_date)",
+                linked_to="struct(max(previous_visit) AS previous_visit)",
+            )
+            visits = pin(
+                stored.join(changes, "basket_id", "left_anti").unionByName(
+                    changes.select("basket_id", "new.*"), allowMissingColumns=True
+                )
+            )
+        linked = heavy_customers(visits).apply(visits, with_previous_visit)
+        revised = linked.where("basket_id IS NOT NULL AND NOT linked_to <=> struct(previous_visit)")
+        moved = changes.where("old.customer_no != new.customer_no")
+        left = moved.select("basket_id", "old.customer_no")
+        rows = revised.unionByName(left, allowMissingColumns=True)
+        self.visits.add(rows, _NEWEST, _CURRENT, note)
 
     def read(self) -> DataFrame:
-        return self.visits.read().where("previous_visit IS NOT NULL")
-
-
-def _link(visits: DataFrame, earlier: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    """Give ``visits`` their gaps. Of ``earlier`` ones, only each customer's last time matters."""
-    anchors = aggregate(earlier, ["customer_no"], transaction_date="max(transaction_date)")
-    chained = visits.unionByName(anchors, allowMissingColumns=True)
-    return heavy.apply(chained, with_previous_visit).where("basket_id IS NOT NULL")
+        gaps = self.visits.read().where("previous_visit IS NOT NULL")
+        return gaps.select(*_NEWEST.keys, *_NEWEST.aggregates)
