@@ -27,7 +27,8 @@ MIN_MARGIN = 0.01
 # Texts are compressed in chunks, or a long one would soon be its own best dictionary.
 CHUNK_BYTES = 2048
 EXCERPT_BYTES = 512
-QUICK_LEVEL, THOROUGH_LEVEL = 5, 19
+# Higher levels pass over the short matches that are all the evidence in a brief text.
+QUICK_LEVEL, THOROUGH_LEVEL = 5, 10
 CLEAR_MARGIN, CLEAR_BYTES = 0.05, 16
 
 # A compressible tail keeps Zstandard from storing a short chunk raw, at one size for all languages.

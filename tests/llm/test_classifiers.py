@@ -101,5 +101,5 @@ def test_the_language_query(spark, data_dir):
     result = queries.document_languages(spark, data_dir).toPandas()
     assert (result.held_out == (folds(result.doc_id, 5) == 0)).all()
     unseen = result.query("held_out").merge(pd.read_parquet(f"{data_dir}/documents.parquet"))
-    assert (unseen.lang_pred == unseen.lang).mean() >= 0.97
-    assert result.rejected.mean() <= 0.02
+    assert (unseen.lang_pred == unseen.lang).mean() >= 0.98
+    assert result.rejected.mean() <= 0.005
