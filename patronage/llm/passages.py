@@ -27,7 +27,7 @@ from patronage.frames import broadcast_if_small
 from patronage.llm.arrays import Packed, SpanHasher, changes, columns, groups, sliding
 from patronage.llm.chaining import Match, align, chains
 from patronage.llm.seeds import PART_ROWS, shared_seeds
-from patronage.llm.spans import cut_spans
+from patronage.llm.spans import Cut, cut_runs, maximal_runs
 from patronage.llm.steps import WORD, identified_texts, join_side, map_groups, map_texts, settle
 
 SEEDS = "seed long, doc_id long, start int, length int, long boolean"
@@ -274,13 +274,13 @@ def remove_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFra
     The first occurrence stays, and a null text stays null. ``n_removed`` (bytes) and ``n_spans``
     are added or replaced; other columns stay.
     """
-    return cut_spans(
+    return cut_runs(
         docs,
-        find_passages(docs, matching),
+        settle(maximal_runs(find_passages(docs, matching))),
         lambda cut: {
             "text": _kept_text(docs, cut),
-            "n_removed": cut["n_removed"],
-            "n_spans": F.size(cut["removed"]).cast("long"),
+            "n_removed": cut.n_removed,
+            "n_spans": F.size(cut.starts).cast("long"),
         },
     )
 
@@ -288,16 +288,16 @@ def remove_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFra
 def drop_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Like ``remove_passages``, but without added columns and the rows that lose all words."""
     emptied = "_" + max(docs.columns, key=len)
-    cleaned = cut_spans(
+    cleaned = cut_runs(
         docs,
-        find_passages(docs, matching),
+        settle(maximal_runs(find_passages(docs, matching))),
         lambda cut: {
             "text": _kept_text(docs, cut),
-            emptied: (cut["n_removed"] > 0) & ~_kept_text(docs, cut).rlike(WORD),
+            emptied: (F.size(cut.starts) > 0) & ~_kept_text(docs, cut).rlike(WORD),
         },
     )
     return cleaned.where(~cleaned[-1]).drop(emptied)
 
 
-def _kept_text(docs: DataFrame, cut: Column) -> Column:
-    return F.when(docs["text"].isNotNull(), cut["kept"].cast("string"))
+def _kept_text(docs: DataFrame, cut: Cut) -> Column:
+    return F.when(docs["text"].isNotNull(), cut.kept.cast("string"))

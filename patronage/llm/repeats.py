@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from patronage.llm.arrays import Packed, SpanHasher, changes, columns, groups, ragged, sliding
 from patronage.llm.bwt import suffix_index
 from patronage.llm.seeds import PART_ROWS, shared_seeds
-from patronage.llm.spans import cut_spans
+from patronage.llm.spans import cut_runs, maximal_runs
 from patronage.llm.steps import identified_texts, map_groups, map_texts, settle
 from patronage.sources.scratch import scratch_folder
 
@@ -113,8 +113,8 @@ def _rulings(batch: pa.RecordBatch, min_bytes: int, folder: str) -> Iterator[lis
 def find_repeats(docs: DataFrame, min_bytes: int = 50, part_rows: int = PART_ROWS) -> DataFrame:
     """The byte ranges covered by strings of ``min_bytes`` that a document with a smaller id has.
 
-    Returns ``doc_id``, ``text_hash``, ``start`` and ``end``; ranges may overlap. Rows without an
-    id take no part, and rows that share an id do not repeat one another.
+    Returns the ``maximal_runs`` of the texts that have any. Rows without an id take no part, and
+    rows that share an id do not repeat one another.
     """
     texts = identified_texts(docs)
     seeds_of = partial(map_texts, task=partial(_seeds, min_bytes=min_bytes), returns=SEEDS)
@@ -142,8 +142,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, part_rows: int = PART_ROW
             window.alias("piece"),
         )
     )
-    appeals = settle(map_groups(spared, ["shard"], rule, RULINGS))
-    return rulings.where("spared IS NULL").unionByName(appeals).drop("spared")
+    appeals = map_groups(spared, ["shard"], rule, RULINGS)
+    return settle(maximal_runs(rulings.where("spared IS NULL").unionByName(appeals)))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, part_rows: int = PART_ROWS) -> DataFrame:
@@ -152,8 +152,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, part_rows: int = PART_R
     Adds or replaces ``kept`` (bytes, since a cut can fall inside a character), ``n_removed`` and
     ``removed``, the maximal ranges. Strings are judged on the input. A null text counts as empty.
     """
-    return cut_spans(
+    return cut_runs(
         docs,
         find_repeats(docs, min_bytes, part_rows),
-        lambda cut: {name: cut[name] for name in ("kept", "n_removed", "removed")},
+        lambda cut: {"kept": cut.kept, "n_removed": cut.n_removed, "removed": cut.removed},
     )

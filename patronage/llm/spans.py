@@ -1,52 +1,75 @@
-"""Cutting byte spans out of documents."""
+"""Cutting byte spans out of documents, in SQL expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from patronage.frames import broadcast_if_small
-from patronage.llm.steps import batch_function, text_bytes, text_hash
+from patronage.llm.steps import text_bytes, text_hash
 
-CUT = "kept binary, n_removed long, removed array<struct<start: int, end: int>>"
 
+class Cut(NamedTuple):
+    """A text's bytes and the maximal runs to remove from them, each up to before its end."""
 
-def _cut(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, list[dict[str, int]]]:
-    merged: list[dict[str, int]] = []
-    for span in spans:
-        if merged and span["start"] <= merged[-1]["end"]:
-            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-        else:
-            merged.append(span)
-    edges = [0, *(span[edge] for span in merged for edge in ("start", "end")), len(text)]
-    kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return kept, len(text) - len(kept), merged
+    text: Column
+    starts: Column
+    ends: Column
 
+    @property
+    def removed(self) -> Column:
+        """The runs, each with its ``start`` and ``end``."""
+        return F.arrays_zip(self.starts.alias("start"), self.ends.alias("end"))
 
-def cut_spans(
-    docs: DataFrame, spans: DataFrame, outputs: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
-    """Add or replace the columns that ``outputs`` derives from each row's ``CUT``.
+    @property
+    def n_removed(self) -> Column:
+        """The bytes in all runs."""
+        lengths = F.zip_with(self.starts, self.ends, lambda start, end: end - start)
+        return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+
+    @property
+    def kept(self) -> Column:
+        """The bytes outside the runs."""
+
+        def outside(text: Column) -> Column:
+            pieces = F.zip_with(
+                F.array_prepend(self.ends, 0),
+                F.array_append(self.starts, F.length(text)),
+                lambda start, end: F.substring(text, start + 1, end - start).cast("string"),
+            )
+            return F.array_join(pieces, "").cast("binary")
+
+        # As the argument of a function, the text is turned into bytes once and not once per piece.
+        cut = F.transform(F.array(self.text), outside)[0]
+        return F.when(F.size(self.starts) > 0, cut).otherwise(self.text)
 
-    ``spans`` is a stored table of ``doc_id``, ``text_hash`` and the byte range from ``start`` to
-    before ``end``. Spans that overlap or touch are removed as one.
+
+def maximal_runs(spans: DataFrame) -> DataFrame:
+    """For each ``doc_id`` and ``text_hash``, the ``starts`` and ``ends`` of what its spans cover.
+
+    A span reaches from ``start`` to before ``end``. Those that overlap or touch become one run.
     """
-    fields = to_arrow_type(StructType.fromDDL(CUT))
+    ranges = F.collect_set(F.struct("start", "end"))
+    lows, highs = (F.sort_array(ranges[edge]) for edge in ("start", "end"))
+    per_text = spans.groupBy("doc_id", "text_hash").agg(lows.alias("lows"), highs.alias("highs"))
+    # With starts and ends sorted apart, a gap lies wherever an end precedes the next start.
+    starts = F.filter("lows", lambda at, i: F.coalesce(at > F.get("highs", i - 1), F.lit(True)))
+    ends = F.filter("highs", lambda at, i: F.coalesce(at < F.get("lows", i + 1), F.lit(True)))
+    return per_text.select("doc_id", "text_hash", starts.alias("starts"), ends.alias("ends"))
 
-    def cuts(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        rows = zip(texts, lists)
-        return pa.array([_cut(text.as_py(), found.as_py() or []) for text, found in rows], fields)
 
-    ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
-    found = spans.groupBy("doc_id", "text_hash").agg(ranges)
-    found = broadcast_if_small(found, spans.count() * 64)
-    same = (docs["doc_id"] == found["doc_id"]) & (text_hash(docs["text"]) == found["text_hash"])
-    derived = outputs(batch_function(cuts, CUT)(text_bytes(docs["text"]), found["ranges"]))
+def cut_runs(
+    docs: DataFrame, runs: DataFrame, outputs: Callable[[Cut], dict[str, Column]]
+) -> DataFrame:
+    """Add or replace the columns that ``outputs`` derives from the stored ``maximal_runs``."""
+    (size,) = runs.agg(F.sum(80 + 8 * F.size("starts"))).first()
+    runs = broadcast_if_small(runs, size or 0)
+    same = (docs["doc_id"] == runs["doc_id"]) & (text_hash(docs["text"]) == runs["text_hash"])
+    edges = (F.coalesce(runs[name], F.array()) for name in ("starts", "ends"))
+    derived = outputs(Cut(text_bytes(docs["text"]), *edges))
 
     def column(name: str) -> Column:
         own = docs["`{}`".format(name.replace("`", "``"))]
@@ -54,4 +77,4 @@ def cut_spans(
 
     present = [column(name) for name in docs.columns]
     added = [value.alias(name) for name, value in derived.items()]
-    return docs.join(found, same, "left").select(*present, *added)
+    return docs.join(runs, same, "left").select(*present, *added)

@@ -21,6 +21,7 @@ Task = Callable[[pa.RecordBatch], Iterable[list]]
 
 WORD = r"[^\x20\x09-\x0D]+"
 PROBE_ONE_IN = 64
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def settle(frame: DataFrame) -> DataFrame:
@@ -60,9 +61,20 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the Python workers, and bound their batches unless the session does.
+
+    A batch exists in several copies outside the heap, and Spark's default of 64 MB suits rows that
+    are far shorter than documents.
+    """
+    ship_package(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def batch_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that runs on Arrow arrays in the Python workers."""
-    ship_package(SparkSession.active().sparkContext)
+    _prepare_workers(SparkSession.active())
 
     def call(*arrays: pa.Array) -> pa.Array:
         return function(*arrays)
@@ -77,7 +89,7 @@ def map_batches(
     rebatch: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]] = iter,
 ) -> DataFrame:
     """Run a task on every batch of rows, and give its output columns their names and types."""
-    ship_package(frame.sparkSession.sparkContext)
+    _prepare_workers(frame.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
