@@ -28,7 +28,15 @@ from patronage.llm.arrays import Packed, SpanHasher, changes, columns, groups, s
 from patronage.llm.chaining import Match, align, chains
 from patronage.llm.seeds import PART_ROWS, shared_seeds
 from patronage.llm.spans import Cut, cut_runs, maximal_runs
-from patronage.llm.steps import WORD, identified_texts, join_side, map_groups, map_texts, settle
+from patronage.llm.steps import (
+    WORD,
+    identified_texts,
+    join_side,
+    map_groups,
+    map_texts,
+    settle,
+    settled,
+)
 
 SEEDS = "seed long, doc_id long, start int, length int, long boolean"
 CHAINS = (
@@ -254,6 +262,7 @@ def _passages(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
         yield list(zip(*found))
 
 
+@settled
 def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The ``PASSAGES`` that repeat, exactly or nearly, a document with a smaller id.
 
@@ -265,7 +274,7 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     chain = partial(_chains, matching=matching)
     chained = map_groups(_matches(texts, matching), ["doc_id", "source_id"], chain, CHAINS)
     candidates = _with_excerpts(settle(chained), texts, matching)
-    return settle(map_texts(candidates, partial(_passages, matching=matching), PASSAGES).distinct())
+    return map_texts(candidates, partial(_passages, matching=matching), PASSAGES).distinct()
 
 
 def remove_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:

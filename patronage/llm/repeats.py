@@ -29,7 +29,7 @@ from patronage.llm.arrays import Packed, SpanHasher, changes, columns, groups, r
 from patronage.llm.bwt import suffix_index
 from patronage.llm.seeds import PART_ROWS, shared_seeds
 from patronage.llm.spans import cut_runs, maximal_runs
-from patronage.llm.steps import identified_texts, map_groups, map_texts, settle
+from patronage.llm.steps import identified_texts, map_groups, map_texts, settle, settled
 from patronage.sources.scratch import scratch_folder
 
 SHARD_WINDOWS = 64
@@ -110,6 +110,7 @@ def _rulings(batch: pa.RecordBatch, min_bytes: int, folder: str) -> Iterator[lis
     yield [ids[rows], batch["text_hash"].take(rows), offsets + lows, offsets + highs, spared]
 
 
+@settled
 def find_repeats(docs: DataFrame, min_bytes: int = 50, part_rows: int = PART_ROWS) -> DataFrame:
     """The byte ranges covered by strings of ``min_bytes`` that a document with a smaller id has.
 
@@ -143,7 +144,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, part_rows: int = PART_ROW
         )
     )
     appeals = map_groups(spared, ["shard"], rule, RULINGS)
-    return settle(maximal_runs(rulings.where("spared IS NULL").unionByName(appeals)))
+    return maximal_runs(rulings.where("spared IS NULL").unionByName(appeals))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, part_rows: int = PART_ROWS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from patronage.frames import broadcast_if_small
 from patronage.llm.arrays import slices, whole_groups
 from patronage.operators.passes import ship_package
 from patronage.session import session_setting
-from patronage.sources.scratch import pin
+from patronage.sources.scratch import pin, scratch_folder, scratch_scope
 
 # Takes a batch of rows and yields any number of outputs, each a list of equally long columns.
 Task = Callable[[pa.RecordBatch], Iterable[list]]
@@ -24,11 +25,23 @@ PROBE_ONE_IN = 64
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
-def settle(frame: DataFrame) -> DataFrame:
+def settle(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Store a frame in the shared folder, and free the shuffle files that it took to compute."""
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with session_setting(frame.sparkSession, cleanup, "true"):
-        return pin(frame)
+        return pin(frame, folder)
+
+
+def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and then free the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(docs.sparkSession, "result")
+        with scratch_scope():
+            return settle(operator(docs, *arguments, **options), folder)
+
+    return run
 
 
 def join_side(stored: DataFrame, row_bytes: int = 64) -> DataFrame:
