@@ -155,7 +155,8 @@ def model_sets_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFr
 
     Rows start with their ``setting_name``. The names of the lagged features have no number.
     """
-    span, heavy = Span.of(log), heavy_customers(log)
+    heavy, first, last = HeavyKeys.find_with_range(log, ["customer_no"], log["transaction_date"])
+    span = Span(first, last)
 
     def behaviour(smooth: bool) -> DataFrame:
         histories = {

@@ -17,10 +17,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from patronage.frames import aggregate
 from patronage.functions.numeric import quoted
 from patronage.sources.scratch import pin
 
@@ -195,15 +197,38 @@ class HeavyKeys:
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> HeavyKeys:
         """Size up the keys in one scan of their columns, which shuffles next to nothing."""
+        return cls.find_with_range(frame, keys, F.lit(0))[0]
+
+    @classmethod
+    def find_with_range(
+        cls, frame: DataFrame, keys: Sequence[str], value: Column
+    ) -> tuple[HeavyKeys, Any, Any]:
+        """Like ``find``, with the lowest and highest ``value`` of all rows from the same scan."""
         limit = max_group_rows(frame.sparkSession)
         share = min(1.0, PROBED_ROWS / limit)
-        sizes = frame.select(*keys).sample(share, seed=1).groupBy(F.xxhash64(*keys).alias("key"))
-        heavy = sizes.count().where(F.col("count") > limit * share)
-        found = heavy.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1)
-        hashes = tuple(sorted(row["key"] for row in found[:MAX_HEAVY_KEYS]))
-        if len(found) > MAX_HEAVY_KEYS:
-            return cls(tuple(keys), hashes, frame.count(), complete=False)
-        return cls(tuple(keys), hashes, round(sum(row["count"] for row in found) / share))
+        probed = F.when(F.rand(1) < share, F.xxhash64(*keys)).alias("key")
+        sizes = aggregate(
+            frame.select(probed, value.alias("value")),
+            ["key"],
+            rows="count(*)",
+            low="min(value)",
+            high="max(value)",
+        )
+        merged = F.sum("rows").alias("size"), F.min("low"), F.max("high")
+        found = (
+            sizes.rollup("key")
+            .agg(F.grouping("key").alias("overall"), *merged)
+            .where(f"overall = 1 OR key IS NOT NULL AND size > {limit * share}")
+            .orderBy(F.desc("overall"), F.desc("size"))
+            .take(MAX_HEAVY_KEYS + 2)
+        )
+        if not found:
+            return cls(tuple(keys), (), 0), None, None
+        (*_, all_rows, low, high), *heavy = found
+        hashes = tuple(sorted(row["key"] for row in heavy[:MAX_HEAVY_KEYS]))
+        complete = len(heavy) <= MAX_HEAVY_KEYS
+        rows = round(sum(row["size"] for row in heavy) / share) if complete else all_rows
+        return cls(tuple(keys), hashes, rows, complete), low, high
 
     def route(self, frame: DataFrame, light: Step, heavy: Step) -> DataFrame:
         """Pass the rows of light keys through one step and those of heavy keys through another."""

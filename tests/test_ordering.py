@@ -70,6 +70,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert hot.task.value_counts().max() < 10_000
 
 
+def test_slices_follow_the_rows_and_not_the_shuffle_partitions(spark):
+    assert SlicedGroups.for_rows(spark, 1000 * ordering.DEFAULT_GROUP_ROWS) == SlicedGroups(4000)
+
+
+def test_the_range_beside_the_heavy_keys_covers_the_rows_that_were_not_probed(series):
+    heavy, *times = HeavyKeys.find_with_range(series, ["key"], F.col("time"))
+    assert (heavy.hashes, times) == ((), [0, 2003])
+    assert HeavyKeys.find_with_range(series.limit(0), ["key"], F.col("time"))[1:] == (None, None)
+
+
 def test_the_newest_rows_are_picked_before_the_shuffle(series):
     newest = ordering.newest(series, ["key"], ["time"], 3)
     assert sorted(row.time for row in newest.collect()) == list(range(1997, 2004))
