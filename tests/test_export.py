@@ -3,11 +3,14 @@
 All lines are made up for the tests, including the deliberately corrupted ones.
 """
 
+import csv
 import gzip
+import re
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from patronage.config import Roles
@@ -15,12 +18,17 @@ from patronage.frames import local_frame
 from patronage.plans.ingest import UnreadableDateError, ingest_export, load_log
 from patronage.plans.job_config import JobConfig
 from patronage.queries import jobs
+from patronage.queries.inputs import EXPORT_LAYOUT
 from patronage.session import session_setting
 from patronage.sources import inferred
-from patronage.sources.export import Layout, read_lines, rejected_lines
+from patronage.sources.export import Layout, accepted_lines, rejected_lines
+from patronage.sources.lines import archived_lines, read_lines
 from patronage.sources.store import read_table
 from patronage.sources.tables import SCHEMAS
-from tests.helpers import assert_same_table, make_lines
+from patronage.streaming.ingest import ExportIngest
+from patronage.streaming.landing import read_export_lines
+from tests import awkward
+from tests.helpers import assert_same_table, by_key, make_lines
 from tests.planted import HEADER
 
 ONE_LINE = (7, datetime(2024, 1, 25), 9, Decimal("1.50"))
@@ -34,7 +42,7 @@ def delivered(folder, text: str, **options) -> JobConfig:
 
 def as_lines(spark, *lines: str):
     rows = [("till.csv", number, line) for number, line in enumerate(lines, start=1)]
-    return local_frame(spark, rows, SCHEMAS["transaction_export"])
+    return archived_lines(local_frame(spark, rows, SCHEMAS["transaction_export"]))
 
 
 def test_lines_are_numbered_across_the_tasks_that_share_a_file(spark, tmp_path):
@@ -56,7 +64,7 @@ def test_a_byte_order_mark_and_windows_line_breaks_are_understood(spark, tmp_pat
 
 
 def test_a_declared_line_break_is_the_only_one(spark, tmp_path):
-    config = delivered(tmp_path, "7,2024-01-25,9,1.5,green\rtea\n", layout=Layout(line_break="\n"))
+    config = delivered(tmp_path, "7,2024-01-25,9,1.5,green\rtea\n", layout=EXPORT_LAYOUT)
     assert [row.status for row in ingest_export(spark, config).collect()] == ["accepted"]
 
 
@@ -77,13 +85,99 @@ def test_a_layout_must_hold_every_role():
         Layout(columns=("Customer_no", "Transaction_date", "item_net_amount"))
 
 
-def test_a_strict_load_fails_on_an_unreadable_date_and_keeps_the_earlier_log(spark, tmp_path):
-    ingest_export(spark, delivered(tmp_path, "7,2024-01-25,9,1.5\n7,NA,9,1", strict=True))
-    config = delivered(tmp_path, "7,25/01/2024,9,1.5", strict=True)
-    with pytest.raises(UnreadableDateError, match="25/01/2024"):
+@pytest.mark.parametrize("date_format", ["dd/MM/yy", "yyyy-MM-dd HH", "dd/dd/yyyy"])
+def test_a_date_format_must_hold_a_year_a_month_and_a_day(date_format):
+    with pytest.raises(ValueError, match="date format"):
+        Layout(date_format=date_format)
+
+
+def test_each_file_is_bound_by_its_own_header_in_a_batch_and_in_a_stream(spark, tmp_path):
+    texts = {
+        "a.csv": f"{HEADER}\n7,2024-01-25,9,1.5,tea",
+        "b.csv": "Basket_id,Transaction_date,Customer_no,item_net_amount\n9,2024-01-25,7,1.5",
+        "c.csv": "Basket_id,Transaction_date,Card,item_net_amount\n9,2024-01-25,7,1.5",
+    }
+    (landing := tmp_path / "landing").mkdir()
+    for name, text in texts.items():
+        (landing / name).write_text(text)
+    batch = ingest_export(spark, JobConfig(str(landing), str(tmp_path / "batch")))
+    job = ExportIngest(spark, str(tmp_path / "stream"))
+    assert_same_table(job.catch_up(read_export_lines(spark, str(landing))), batch)
+    accepted = sorted(accepted_lines(batch).collect())
+    assert accepted == [("a.csv", 2, *ONE_LINE), ("b.csv", 2, *ONE_LINE)]
+    assert rejected_lines(batch).collect() == [("c.csv", 2, "9,2024-01-25,7,1.5", "bad_header")]
+
+
+def test_the_partner_layout_line_by_line(spark, tmp_path):
+    header = 'note, Basket_id ,"Customer_no",Transaction_date,item_net_amount'
+    day, amount = datetime(2024, 2, 1), Decimal("1.50")
+    verdicts = {
+        '"tea, ""green""",T-1,007,01/02/2024,1.5': ("007", day, "T-1", amount),
+        '5" pot," T,1 ", kd-ü ,01/02/2024 07:00:00,NA': ("kd-ü", day.replace(hour=7), "T,1", None),
+        ',"a""b",null,01/02/2024,"1.50"': ("null", day, 'a"b', amount),
+        '"open,T-1,7,01/02/2024,1': "malformed",
+        '"shut"x,T-1,7,01/02/2024,1': "malformed",
+        "tea,T-1,7,01/02/2024,1,50": "malformed",
+        "tea,T-1,7": "malformed",
+        "tea,,NULL,,x": "missing_customer",
+        "tea,,7,NaN,x": "missing_date",
+        "tea,,7,2024-02-01,x": "bad_date",
+        "tea,T-1,7,02/13/2024,1": "bad_date",
+        "tea,T-1,7,29/02/2023,1": "bad_date",
+        'tea," ",7,01/02/2024,x': "missing_basket",
+        'tea,T-1,7,01/02/2024,"1,50"': "bad_amount",
+    }
+    rows = [("a", *row) for row in enumerate([header, *verdicts, "  ", header], start=1)]
+    usable = next(iter(verdicts))
+    rows += [("b", 1, f"note,{header}"), ("b", 2, f"x,{usable}"), ("headless", 2, usable)]
+    table = local_frame(spark, rows, SCHEMAS["partner_export"]).toArrow()
+    found = jobs.csv_layout_ingest(spark, awkward.write_tables(tmp_path, {"partner_export": table}))
+    assert [row[2:] for row in sorted(found.collect())] == [
+        (None, None, None, None, verdict) if isinstance(verdict, str) else (*verdict, None)
+        for verdict in [*verdicts.values(), "bad_header", "bad_header"]
+    ]
+
+
+def read_with_the_csv_module(header: str, line: str) -> tuple | None:
+    """The four values of a partner's line, if it is usable."""
+    try:
+        names, texts = (next(csv.reader([text], strict=True)) for text in (header, line))
+        fields = {
+            name: text.strip(" ")
+            for name, text in zip(names, texts, strict=True)
+            if text.strip(" ") not in ("", "NA", "NaN", "NULL")
+        }
+        padded = f"{fields['Transaction_date'].replace('T', ' ')} 00:00:00"
+        time, amount = datetime.strptime(padded[:19], "%d/%m/%Y %X"), fields.get("item_net_amount")
+        if amount and not re.fullmatch(r"-?\d{1,10}(\.\d\d?)?", amount):
+            return None
+        return fields["Customer_no"], time, fields["Basket_id"], amount and Decimal(amount)
+    except (csv.Error, KeyError, ValueError):
+        return None
+
+
+def test_the_partner_export_is_read_as_by_the_csv_module(spark, data_dir):
+    table = pq.read_table(f"{data_dir}/partner_export.parquet").to_pydict()
+    lines = dict(zip(zip(table["file_name"], table["line_no"]), table["raw_line"]))
+    read = {key: read_with_the_csv_module(lines[key[0], 1], line) for key, line in lines.items()}
+    accepted = jobs.csv_layout_ingest(spark, data_dir).where("reason IS NULL")
+    found = {key: row[2:-1] for key, row in by_key(accepted, "file_name", "line_no").items()}
+    assert found == {key: values for key, values in read.items() if values}
+    assert len(found) > 0.9 * len(lines)
+
+
+@pytest.mark.parametrize("input_format", ["csv", "inferred_csv"])
+def test_a_strict_load_fails_on_an_unreadable_date_and_keeps_the_earlier_log(
+    spark, tmp_path, input_format
+):
+    start, options = f"{HEADER}\n7,2024-01-25,9,1.5,", {"input_format": input_format}
+    ingest_export(spark, delivered(tmp_path, f"{start}\n7,NA,9,1,", strict=True, **options))
+    config = delivered(tmp_path, f"{start}\n7,25/01/2024,9,1.5,", strict=True, **options)
+    with pytest.raises(UnreadableDateError, match="till.csv, line 3.*25/01/2024"):
         ingest_export(spark, config)
-    assert read_table(spark, config.path("log")).count() == 2
-    assert ingest_export(spark, replace(config, strict=False)).count() == 1
+    assert rejected_lines(read_table(spark, config.path("log"))).first().reason == "missing_date"
+    lenient = ingest_export(spark, replace(config, strict=False))
+    assert rejected_lines(lenient).first().reason == "bad_date"
 
 
 def test_a_typed_table_can_be_the_input(spark, tmp_path):
@@ -102,7 +196,7 @@ def test_an_export_without_a_layout_can_be_the_input(spark, tmp_path):
         load_log(spark, replace(config, layout=Layout()))
 
 
-def test_each_column_takes_the_type_that_reads_most_of_it(spark):
+def test_each_column_takes_the_first_type_that_reads_all_of_it(spark):
     columns = {
         "integer": ["007", "-3", "NA"],
         "amount": ["1", "2.5", "-0.25"],
@@ -114,24 +208,30 @@ def test_each_column_takes_the_type_that_reads_most_of_it(spark):
         "boolean": ["true", "FALSE", "NULL"],
         "text": ["1", "2", "three"],
     }
+    roles = Roles(customer="text", date="year-month-day", basket="integer", amount="amount")
     lines = as_lines(spark, ",".join(columns), *map(",".join, zip(*columns.values())))
-    types = inferred.infer_types(lines, inferred.find_header(lines))
+    names, texts = inferred.text_columns(lines, roles)
+    types = inferred.infer_types(names, texts, roles)
     assert [kind.name for kind in types.values()] == list(columns)
 
-    rows = inferred.read_typed(lines, types).orderBy("line_no").collect()
-    assert [row.unread_line for row in rows] == [None] * 3
+    rows = inferred.read_typed(texts, types, roles).orderBy("line_no").collect()
+    assert [row.reason for row in rows] == [None, None, "missing_basket"]
     times = datetime(2024, 1, 3, 7, 5), datetime(2024, 1, 3), datetime(2024, 2, 13)
-    assert rows[1][2:-1] == (-3, Decimal("2.5"), Decimal("2.5"), 0.5, *times, False, "2")
+    assert rows[1][2:-3] == (-3, Decimal("2.5"), Decimal("2.5"), 0.5, *times, False, "2")
 
 
-def test_a_few_dirty_values_do_not_change_a_type_and_are_kept_aside(spark):
-    dirty = ["GUEST,2024-01-02", "2,2023-02-29"]
-    lines = as_lines(spark, "card,day", *["1,2024-01-02"] * 18, "", "card,day", *dirty)
-    typed = inferred.read_inferred(lines)
-    assert typed.count() == 20
-    assert typed.where("unread_line IS NOT NULL").orderBy("line_no").collect() == [
-        ("till.csv", 22, None, datetime(2024, 1, 2), dirty[0]),
-        ("till.csv", 23, 2, None, dirty[1]),
+@pytest.mark.parametrize("text_ids", [8, 12])
+def test_no_valid_value_is_lost_for_being_rare(spark, tmp_path, text_ids):
+    cards = [f"K{number}" if number < text_ids else f"{number:03d}" for number in range(100)]
+    lines = [f"{card},2024-01-25,9,{'0.125' if card == 'K0' else 1}" for card in cards]
+    dirty = ["1,2023-02-29,9,1", "1,2024-01-25,9,€1"]
+    text = "\n".join(["card,day,receipt,net", *lines, "", "card,day,receipt,net", *dirty])
+    config = delivered(tmp_path, text, input_format="inferred_csv", layout=Layout(OTHER_ROLES))
+    amounts = dict(load_log(spark, config).select("customer_no", "item_net_amount").collect())
+    assert amounts == dict.fromkeys(cards, 1) | {"K0": Decimal("0.125")}
+    assert sorted(rejected_lines(read_table(spark, config.path("log"))).collect()) == [
+        ("till.csv", 104, dirty[0], "bad_date"),
+        ("till.csv", 105, dirty[1], "bad_amount"),
     ]
 
 
@@ -139,12 +239,13 @@ def test_inference_needs_a_header_of_distinct_names(spark):
     with pytest.raises(ValueError, match="header"):
         inferred.read_inferred(as_lines(spark))
     with pytest.raises(ValueError, match="must differ"):
-        inferred.read_inferred(as_lines(spark, "card,Card"))
+        inferred.read_inferred(as_lines(spark, f"{HEADER},ITEM_TEXT"))
 
 
 def test_inference_reads_every_line_that_the_declared_layout_accepts(spark, data_dir):
     declared = jobs.csv_ingest(spark, data_dir)
-    found = jobs.csv_inferred_ingest(spark, data_dir)
-    assert found.columns[2:-1] == HEADER.split(",")
+    found = jobs.csv_inferred_ingest(spark, data_dir).where("status = 'accepted'")
+    assert found.columns[2:-3] == HEADER.split(",")
     same_lines = found.join(declared, ["file_name", "line_no"], "left_semi")
-    assert_same_table(same_lines.to(declared.schema), declared)
+    typed = (same_lines[name].try_cast(kind).alias(name) for name, kind in declared.dtypes)
+    assert_same_table(same_lines.select(*typed), declared)
