@@ -1,8 +1,8 @@
 """Basket figures per customer, kept current while the lines of a basket trickle in.
 
 A late line changes a total that was already counted, and neither an extreme nor a distinct count
-can be taken back. So the totals are stored, and those months of those customers that a batch touches
-are summarised anew. Nothing else is written.
+can be taken back. So the totals are stored, and those months of those customers that a batch
+touches are summarised anew. Nothing else is written.
 """
 
 from __future__ import annotations

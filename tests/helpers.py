@@ -15,6 +15,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from patronage.frames import local_frame
@@ -110,6 +111,11 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_on_disk(folder: Path) -> int:
+    """The rows of all Parquet files under a folder, superseded ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
 class Stopped(Exception):
     """Stands for whatever kills a job halfway."""
 

@@ -12,6 +12,7 @@ from tests.helpers import (
     assert_same_table,
     make_lines,
     make_log,
+    rows_on_disk,
     stopping_before_publishing,
 )
 
@@ -53,6 +54,7 @@ def test_a_refresh_can_be_stopped_and_repeated(spark, tmp_path):
     assert_same_table(store.read(), before)
 
     expected = basket_profile(history).selectExpr("*", "customer_no != 2 AS refreshed").toArrow()
-    for _ in range(2):
+    for refreshes in (1, 2):
         store.refresh(history, arrivals)
         assert_same_table(store.read(), expected)
+        assert rows_on_disk(tmp_path) == len(before) + 2 * refreshes

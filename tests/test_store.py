@@ -6,16 +6,23 @@ from unittest.mock import Mock
 
 import pytest
 
-from patronage.frames import broadcast_if_small, collect_bounded, local_frame
+from patronage.frames import broadcast_if_small, collect_bounded, key_filter, local_frame
 from patronage.plans.scoring import publish_scores
 from patronage.queries.inputs import bundle_in, models_in
 from patronage.sources import scratch, store
 from patronage.sources.bundle import Bundle
 from patronage.sources.saved_models import SavedModels
-from patronage.sources.store import Journal, PartitionedTable, Snapshot, read_table
+from patronage.sources.store import (
+    Journal,
+    LayeredTable,
+    PartitionedTable,
+    Rollup,
+    Snapshot,
+    read_table,
+)
 from tests import planted
 from tests.awkward import RELEASES
-from tests.helpers import Stopped, stopping_before_publishing
+from tests.helpers import Stopped, physical_plan, stopping_before_publishing
 
 
 def test_a_journal_gives_its_newest_version_to_any_reader(spark, tmp_path):
@@ -63,6 +70,28 @@ def test_an_update_rewrites_only_the_parts_that_it_touches(spark, tmp_path, monk
     assert sorted(read_table(spark, str(tmp_path)).collect()) == [(days[0], 0), (days[1], 7)]
 
 
+def test_small_layers_are_merged_without_rewriting_a_large_one(spark, tmp_path):
+    table, newest = LayeredTable(spark, str(tmp_path)), Rollup.newest(["id"], ["value"])
+    table.add(spark.range(50_000).selectExpr("id", "0 AS value"), newest)
+    large = set(table.read().inputFiles())
+    for value in range(1, 10):
+        table.add(local_frame(spark, [(value % 3, value)], "id bigint, value int"), newest)
+    current = set(table.read().inputFiles())
+    assert large < current and len({Path(file).parent for file in current}) <= 6
+    changed = read_table(spark, str(tmp_path)).where("value > 0")
+    assert dict(changed.collect()) == {0: 9, 1: 7, 2: 8}
+
+    with key_filter(spark.range(2, 4)) as wanted:
+        found = table.lookup(wanted)
+        assert dict(found.collect()) == {2: 8, 3: 0}
+        assert "In(id, [2,3])" in physical_plan(found)
+
+
+def test_only_the_trees_of_the_scored_release_are_fetched(spark, awkward_dir):
+    assert list(models_in(spark, awkward_dir).trees) == [RELEASES[1]]
+    assert list(models_in(spark, awkward_dir, all_releases=True).trees) == list(RELEASES)
+
+
 def test_nothing_of_an_earlier_bundle_shows_through(spark, tmp_path):
     matrices = planted.as_frame(spark, planted.matrix_rows({"train": 6, "val": 5, "spare": 5}))
     bundle = Bundle(spark, str(tmp_path))

@@ -19,8 +19,14 @@ from patronage.streaming.landing import read_export_lines, read_rows
 from patronage.streaming.models import Scoring, WeeklyMetrics
 from patronage.streaming.visits import VisitGaps
 from tests import awkward
-from tests.helpers import assert_same_table, make_lines, run_sql, stopping_before_publishing
-from tests.planted import HEADER
+from tests.helpers import (
+    assert_same_table,
+    make_lines,
+    rows_on_disk,
+    run_sql,
+    stopping_before_publishing,
+)
+from tests.planted import HEADER, shoppers
 
 BATCHES = [
     [
@@ -64,7 +70,7 @@ def catch_up(spark, job, folder):
         (MonthlyActivity, "months", streams_sql.MONTHLY_ACTIVITY_SQL),
         (CustomerStatus, "status", streams_sql.CUSTOMER_STATUS_SQL),
         (ActivitySpells, "spells", streams_sql.ACTIVITY_SPELLS_SQL),
-        (VisitGaps, "visits", baskets_sql.VISIT_GAPS_SQL),
+        (VisitGaps, "owners", baskets_sql.VISIT_GAPS_SQL),
     ],
     ids=["basket statistics", "monthly activity", "status", "spells", "visit gaps"],
 )
@@ -79,8 +85,29 @@ def test_till_streams(spark, tmp_path, job, last_table, statement):
         assert_same_table(catch_up(spark, job, tmp_path), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "most_rows", "statement"),
+    [
+        (BasketStatistics, 3, streams_sql.BASKET_STATISTICS_SQL),
+        (CustomerStatus, 1, streams_sql.CUSTOMER_STATUS_SQL),
+        (VisitGaps, 3, baskets_sql.VISIT_GAPS_SQL),
+    ],
+    ids=["basket statistics", "status", "visit gaps"],
+)
+def test_one_late_line_writes_only_the_rows_it_changes(spark, tmp_path, job, most_rows, statement):
+    history, late, written = shoppers(), [(5, "2024-02-10 10:00", -1, 3)], []
+    for number, lines in enumerate([history, late]):
+        land(make_lines(spark, lines).toArrow(), tmp_path / "landing", number)
+        result = catch_up(spark, job, tmp_path)
+        written.append(rows_on_disk(tmp_path / "output"))
+    assert 1000 < written[0] < written[1] <= written[0] + most_rows
+    tables = {"transaction_lines": make_lines(spark, history + late).toArrow()}
+    assert_same_table(result, run_sql(awkward.write_tables(tmp_path, tables), statement))
+
+
 def test_a_running_stream_does_not_pile_up_superseded_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "KEPT_VERSIONS", 2)
+    monkeypatch.setattr(store, "KEPT_VERSIONS", 1)
+    monkeypatch.setattr(store, "LAYERS_MERGED_AT_ONCE", 2)
     landing, job = tmp_path / "landing", CustomerStatus(spark, str(tmp_path / "output"))
     landing.mkdir()
     query = job.start(read_rows(spark, str(landing), SCHEMAS[job.source]), "100 milliseconds")
@@ -93,7 +120,8 @@ def test_a_running_stream_does_not_pile_up_superseded_versions(spark, tmp_path,
     finally:
         query.stop()
     assert dict(job.read().select("customer_no", "churn").collect()) == {1: 1, 2: 0, 3: 1}
-    assert len(job.status.superseded()) == len(job.purchases.superseded()) == 1
+    assert job.status.superseded() == []
+    assert len(list((tmp_path / "output" / "status" / "data").iterdir())) < job.status.next_layer
 
 
 def test_weekly_metrics(spark, awkward_dir, tmp_path):
