@@ -45,6 +45,18 @@ def write_export(folder: Path, rows: list[tuple], files: int = 2) -> str:
     return str(folder)
 
 
+def write_partner_export(folder: Path, rows: list[tuple]) -> str:
+    """Deliver till lines with text ids, day-first dates and a quoted comma ahead of the roles."""
+    folder.mkdir(parents=True)
+    lines = (
+        f'"tea, green",T{basket:06d},{datetime.fromisoformat(time):%d/%m/%Y %X},K{card},{amount}'
+        for card, time, basket, amount in rows
+    )
+    header = "item_text,Basket_id,Transaction_date,Customer_no,item_net_amount"
+    (folder / "partner.csv").write_text("\n".join([header, *lines]))
+    return str(folder)
+
+
 def matrix_rows(sizes: dict[str, int], seed: int = 0) -> pd.DataFrame:
     """Matrices in which churn follows the first input and spend the second and third.
 

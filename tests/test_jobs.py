@@ -1,8 +1,10 @@
 """The batch jobs, from export files to published scores."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,16 +13,17 @@ import pyarrow as pa
 import pytest
 
 from patronage import cli
-from patronage.config import DEEP_CHURN_BOOSTING, Setting
+from patronage.config import CLV_BOOSTING, DEEP_CHURN_BOOSTING, Setting
 from patronage.models.churn_model import ChurnModel
 from patronage.models.training import TrainingDataError
 from patronage.operators.features import feature_columns
 from patronage.operators.splits import split_sizes
-from patronage.plans import datasets, end_to_end
+from patronage.plans import backtest, datasets, end_to_end, new_export
 from patronage.plans.job_config import JobConfig
 from patronage.queries import features_sql, jobs
-from patronage.queries.inputs import log_in, settings_in
+from patronage.queries.inputs import PARTNER_LAYOUT, log_in, settings_in
 from patronage.sources.bundle import SET_NAME, Bundle
+from patronage.sources.export import rejected_lines
 from patronage.sources.saved_models import load_boosted
 from patronage.sources.store import read_table
 from patronage.sources.tables import COMPONENTS, MEASURES, load_table
@@ -30,6 +33,7 @@ from tests.helpers import (
     assert_same_table,
     by_key,
     make_lines,
+    make_log,
     run_sql,
     stopping_before_publishing,
 )
@@ -79,9 +83,12 @@ def config(spark, config_file):
     return config
 
 
-def test_the_matrices_are_the_projected_model_sets(spark, folder):
+def test_the_matrices_are_the_projected_model_sets(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "scratch_folder", lambda spark, label: str(tmp_path))
     sets = run_sql(folder, features_sql.MODEL_SETS_SQL).to_pandas()
     matrices = jobs.etl_job(spark, folder).toPandas()
+    quarantine = rejected_lines(read_table(spark, f"{tmp_path}/output/log"))
+    assert quarantine.collect() == [("till.csv", 2, "GUEST,,,", "bad_customer")]
     assert len(matrices) == 2 * len(sets)
     for target, rows in matrices.merge(sets, on=KEY).groupby("target_name"):
         train = rows.query("split_name == 'train'")
@@ -106,7 +113,10 @@ def test_rejected_lines_are_set_aside(spark, config):
     assert dict(reasons.count().collect()) == {"bad_customer": 3, "bad_date": 3}
 
 
-def test_a_resumed_run_equals_an_unbroken_one_on_reordered_lines(spark, folder, config):
+def test_a_resumed_run_equals_an_unbroken_one_on_reordered_lines(
+    spark, folder, config, monkeypatch
+):
+    monkeypatch.setattr(jobs, "JobConfig", partial(JobConfig, boosting=config.boosting))
     unbroken = jobs.end_to_end_job(spark, folder).toArrow()
     assert_same_table(end_to_end.predictions_with_metrics(spark, config), unbroken, 1e-6)
 
@@ -131,6 +141,49 @@ def test_stages_run_again_only_if_input_or_configuration_have_changed(spark, tmp
     assert end_to_end.run_all(spark, stricter) == ["only"]
 
 
+def test_an_edit_of_the_same_size_in_a_subfolder_is_noticed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(end_to_end, "STAGES", {"only": lambda spark, config: None})
+    folder = planted.write_export(tmp_path / "export" / "day=1", [(1, "2024-01-02", 3, "1.50")])
+    config = JobConfig(str(tmp_path / "export"), str(tmp_path / "out"))
+    os.utime(file := Path(folder) / "till_0.csv", (1, 1))
+    assert [end_to_end.run_all(spark, config) for _ in range(2)] == [["only"], []]
+    file.write_text(file.read_text().replace("1.50", "9.50"))
+    assert end_to_end.run_all(spark, config) == ["only"]
+
+
+def test_a_new_export_gets_the_scores_that_the_same_customers_got_before(spark, config, tmp_path):
+    newcomers = [(-1, "2024-03-01", 900_000, 1)]
+    newcomers += [(-2, f"2024-03-0{day}", 900_000 + day, 1) for day in range(1, 7)]
+    path = planted.write_partner_export(tmp_path / "export", LINES + newcomers)
+    partner = JobConfig(path, str(tmp_path / "output"), layout=PARTNER_LAYOUT)
+    scores = by_key(new_export.score_export(spark, partner, config.output_path), "customer_no")
+    assert scores.keys() == {f"K{line[0]}" for line in LINES + newcomers}
+    assert scores["K-1"][1:] == ("few_visits", None, None, None, None)
+    assert scores["K-2"][1:] == ("idle", None, None, None, None)
+
+    earlier = end_to_end.predictions_with_metrics(spark, config).where("split_name = 'pred'")
+    expected = {(f"K{r.customer_no}", r.model_kind): r.prediction for r in earlier.collect()}
+    assert pytest.approx(expected) == {
+        (card, kind): row[output]
+        for card, row in scores.items()
+        for kind, output in new_export.OUTPUTS.items()
+        if row.status == "scored" and len(row.features) == len(FEATURES)
+    }
+    with pytest.raises(ValueError, match="apart"):
+        new_export.score_export(spark, config, config.output_path)
+
+
+def test_datasets_are_built_from_quoted_fields_text_ids_and_day_first_dates(
+    spark, folder, tmp_path
+):
+    path = planted.write_partner_export(tmp_path / "export", LINES)
+    partner = JobConfig(path, str(tmp_path / "output"), layout=PARTNER_LAYOUT)
+    rows = datasets.build_datasets(spark, partner).read().where("target_name = 'clv'")
+    sets = run_sql(folder, features_sql.MODEL_SETS_SQL).to_pylist()
+    found = set(rows.selectExpr(SET_NAME, "customer_no", "label_value").collect())
+    assert found == {(row["set_name"], f"K{row['customer_no']}", row["clv"]) for row in sets}
+
+
 def test_too_short_a_log_is_refused_clearly(spark, tmp_path):
     config = JobConfig(planted.write_export(tmp_path / "export", LINES[:5]), str(tmp_path / "out"))
     with pytest.raises(TrainingDataError, match="too few customers"):
@@ -216,3 +269,24 @@ def test_the_backtest_sees_nothing_of_the_month_that_it_predicts(spark, folder,
     labels = run_sql(folder, features_sql.LABEL_TABLE_SQL).to_pandas().set_index("customer_no")
     actual = labels[["churn", "clv"]].reindex(result.index, fill_value=0)
     np.testing.assert_allclose(result[["actual_churn", "actual_clv"]], actual)
+
+
+def test_the_spend_backtest_ignores_later_amounts_and_beats_the_mean(spark, folder, tmp_path):
+    end = str(pd.Timestamp(max(line[1] for line in LINES)) - pd.DateOffset(months=1))
+    altered = [line if line[1] <= end else (*line[:3], 1) for line in LINES]
+    short = replace(CLV_BOOSTING, max_rounds=50)
+    (customers, report), (others, _) = (
+        backtest.clv_backtest(make_log(spark, lines), parameters=short)
+        for lines in (LINES, altered)
+    )
+    assert_same_table(customers.drop("actual_clv"), others.drop("actual_clv"))
+
+    result = customers.toPandas().set_index("customer_no")
+    labels = run_sql(folder, features_sql.LABEL_TABLE_SQL).to_pandas().set_index("customer_no")
+    np.testing.assert_allclose(result.actual_clv, labels.clv.reindex(result.index, fill_value=0))
+    earlier = folder_of(spark, tmp_path, [line for line in LINES if line[1] <= end])
+    sets = run_sql(earlier, features_sql.MODEL_SETS_WITH_LAPSED_SQL).to_pandas()
+    assert set(result.index) == set(sets.query("set_name == 'predict'").customer_no)
+    np.testing.assert_allclose(result.baseline_clv, sets.clv.mean())
+    assert report["mse"] == pytest.approx(np.mean((result.predicted_clv - result.actual_clv) ** 2))
+    assert report["mse"] < report["baseline_mse"] and len(report["rounds"]) == 51

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from patronage.frames import local_frame
 from patronage.models.logistic import fit_logistic
 from patronage.models.ranker import fit_ranker, pair_objective
-from patronage.models.training import TrainingDataError
+from patronage.models.training import ConvergenceError, TrainingDataError
 from patronage.operators import pairs
 from patronage.operators.matrices import examples
 from patronage.plans import training, tuning
@@ -167,6 +167,11 @@ def test_the_ranker_job_saves_a_minimum_with_its_report(spark, folder, tmp_path)
     )
 
 
+def test_a_ranker_that_has_not_converged_is_refused(spark):
+    with pytest.raises(ConvergenceError, match="after 1 passes"):
+        fit_ranker(two_classes(spark, 12, 20)[0], max_passes=1)
+
+
 def test_the_ranker_history_follows_the_rate_schedule(spark, folder):
     history, point = models.pairwise_history(spark, folder).collect(), np.zeros(9)
     assert len(history) == 100
