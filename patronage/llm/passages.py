@@ -146,9 +146,11 @@ def _shared(texts: DataFrame, seeds: Callable, matching: Matching) -> DataFrame:
         .where("first_id < doc_id OR split OR long")
         .selectExpr("doc_id", "start", "length", "long", source, "if(split, seed, NULL) AS seed")
     )
-    split = shared.where("seed IS NOT NULL")
-    overall = join_side(settle(split.groupBy("seed").agg(F.min("source").alias("source"))))
-    return shared.where("seed IS NULL").unionByName(split.drop("source").join(overall, "seed"))
+    firsts = shared.where("seed IS NOT NULL").groupBy("seed").agg(F.min("source").alias("overall"))
+    # The other rows know their source already. Unlike null, a key of their own spreads them.
+    keyed = shared.withColumn("seed", F.coalesce("seed", F.xxhash64("doc_id", "start")))
+    told = keyed.join(join_side(settle(firsts)), "seed", "left")
+    return told.withColumn("source", F.coalesce("overall", "source"))
 
 
 def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
