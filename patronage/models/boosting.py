@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +41,10 @@ MIN_CURVATURE = 1e-6
 # Leaf values count as settled once a scan changes them by less than this share of their size.
 LEAF_TOLERANCE = 0.02
 PASSES_PER_COPY = 5
+# MLlib weighs splits in as many tasks as the rows have partitions. Where those are fewer than this,
+# a pass is divided into forests that grow side by side.
+MIN_TASKS = 8
+MAX_FORESTS, MIN_FOREST_TREES = 4, 12
 
 _SAVED_NODES = """treeID int, nodeData struct<
     id: int, prediction: double, leftChild: int, rightChild: int,
@@ -143,7 +149,7 @@ def fit_boosted(train: DataFrame, val: DataFrame, parameters: Boosting) -> Boost
         stop = early_stop([], parameters.patience)
         while len(trees) <= parameters.max_rounds and not (validated and stop.stopped):
             margins.add(grown)
-            grown = _grow(margins.train, parameters, first=len(trees))
+            grown = _grow(margins, parameters, first=len(trees))
             grown = _fit_leaves(margins, grown, parameters)
             trees += grown
             history += losses(grown)
@@ -160,45 +166,54 @@ def _starting_tree(train: DataFrame, loss: str) -> Tree:
     return Tree.of(0, [(1, 0, mean if loss == "squared" else math.log(mean / (1 - mean)))])
 
 
-def _grow(train: DataFrame, parameters: Boosting, first: int) -> list[Tree]:
+def _grow(margins: _Margins, parameters: Boosting, first: int) -> list[Tree]:
     """The trees of one pass, numbered from ``first``, with a first guess at their leaf values."""
     fitted, curvature = F.col("margin"), F.lit(1.0)
     if parameters.loss == "logistic":
         fitted = logistic(fitted)
         curvature = F.greatest(fitted * (1 - fitted), F.lit(MIN_CURVATURE))
-    steps = train.select(
+    steps = margins.train.select(
         array_to_vector("features").alias("features"),
         ((F.col("label_value") - fitted) / curvature).alias("label"),
         curvature.alias("weight"),
     )
-    learner = RandomForestRegressor(
-        numTrees=min(parameters.rounds_per_pass, parameters.max_rounds + 1 - first),
-        maxDepth=parameters.max_depth,
-        maxBins=parameters.max_bins,
-        minInstancesPerNode=parameters.min_leaf_rows,
-        bootstrap=False,
-        subsamplingRate=parameters.row_share,
-        featureSubsetStrategy=str(float(parameters.feature_share)),
-        weightCol="weight",
-        seed=parameters.seed * 1_000_003 + first * 100_003,
-    )
-    forest, rate = _saved_nodes(train.sparkSession, learner.fit(steps)), parameters.learning_rate
+    spark, rate = steps.sparkSession, parameters.learning_rate
+    trees = min(parameters.rounds_per_pass, parameters.max_rounds + 1 - first)
+    forests = max(1, min(MIN_TASKS // margins.partitions, trees // MIN_FOREST_TREES, MAX_FORESTS))
+
+    def forest(number: int) -> list[dict]:
+        learner = RandomForestRegressor(
+            numTrees=len(range(number, trees, forests)),
+            maxDepth=parameters.max_depth,
+            maxBins=parameters.max_bins,
+            minInstancesPerNode=parameters.min_leaf_rows,
+            bootstrap=False,
+            subsamplingRate=parameters.row_share,
+            featureSubsetStrategy=str(float(parameters.feature_share)),
+            weightCol="weight",
+            seed=parameters.seed * 1_000_003 + (first + number) * 100_003,
+        )
+        return _saved_nodes(spark, learner.fit(steps))
+
+    with ThreadPoolExecutor(forests) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(forest), n) for n in range(forests)]
+    grown = [nodes for fit in fits for nodes in fit.result()]
     # Were all trees alike, each would leave ``1 - rate`` of its residuals to the next.
     return [
         Tree.of(first + number, list(_node_rows(nodes, rate * (1 - rate) ** number)))
-        for number, nodes in sorted(forest.items())
+        for number, nodes in enumerate(grown)
     ]
 
 
-def _saved_nodes(spark: SparkSession, forest: RandomForestRegressionModel) -> dict[int, dict]:
-    """The nodes of a forest by tree and id, from the table in which MLlib saves them."""
+def _saved_nodes(spark: SparkSession, forest: RandomForestRegressionModel) -> list[dict]:
+    """The nodes of each tree of a forest by id, from the table in which MLlib saves them."""
     with temporary_folder(spark, "forest") as folder:
         forest.save(f"{folder}/forest")
         saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/forest/data").toArrow()
     trees: dict[int, dict] = {}
     for tree, node in zip(*saved.to_pydict().values()):
         trees.setdefault(tree, {})[node["id"]] = node
-    return trees
+    return [trees[number] for number in sorted(trees)]
 
 
 def _node_rows(nodes: dict, scale: float, at: int = 0, number: int = 1) -> Iterator[tuple]:

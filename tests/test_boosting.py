@@ -1,17 +1,19 @@
 """Boosted trees learn a planted signal, stop when they should, and survive being saved."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from patronage.config import CLV_BOOSTING, SHALLOW_CHURN_BOOSTING, Boosting
+from patronage.config import CLV_BOOSTING, DEEP_CHURN_BOOSTING, SHALLOW_CHURN_BOOSTING, Boosting
 from patronage.frames import local_frame
+from patronage.models import boosting
 from patronage.models.training import TrainingDataError
 from patronage.models.trees import Round, Stop, Tree, early_stop
 from patronage.plans import training
 from patronage.queries import models
-from patronage.queries.inputs import QUERY_ROUND_CAP, bundle_in
+from patronage.queries.inputs import bundle_in
 from patronage.sources.store import Snapshot
 from tests import awkward, brute_force, planted
 
@@ -86,7 +88,7 @@ def test_training_ends_when_patience_runs_out_and_keeps_the_best_round(spark):
 
 def test_trees_that_share_a_pass_follow_the_curve_of_one_tree_per_pass(spark):
     matrices = planted.as_frame(spark, ROWS)
-    shared = replace(CLV_BOOSTING, max_depth=2, max_rounds=CLV_BOOSTING.rounds_per_pass)
+    shared = replace(CLV_BOOSTING, max_depth=2, max_rounds=20)
     together, one_by_one = (
         [entry.val_loss for entry in training.boost(matrices, "clv", parameters).history]
         for parameters in (shared, replace(shared, rounds_per_pass=1))
@@ -94,6 +96,43 @@ def test_trees_that_share_a_pass_follow_the_curve_of_one_tree_per_pass(spark):
     assert together == pytest.approx(one_by_one, rel=0.025)
 
 
+@pytest.mark.parametrize(
+    ("target", "parameters"), [("clv", CLV_BOOSTING), ("churn", SHALLOW_CHURN_BOOSTING)]
+)
+def test_leaves_are_those_of_updating_the_residuals_after_every_tree(spark, target, parameters):
+    three_passes = replace(parameters, max_rounds=3 * parameters.rounds_per_pass)
+    ensemble = training.boost(planted.as_frame(spark, ROWS), target, three_passes).ensemble
+    inputs, labels = planted.labelled(ROWS, target, "train")
+    stages = margins(ensemble, inputs)
+    assert len(stages) == three_passes.max_rounds + 1
+
+    expected = stages[0]
+    for tree, stage in zip(ensemble.trees[1:], stages[1:]):
+        fitted = expected if target == "clv" else 1 / (1 + np.exp(-expected))
+        curvature = np.ones(len(labels)) if target == "clv" else fitted * (1 - fitted)
+        _, leaf = np.unique(tree.leaves(inputs), return_inverse=True)
+        steps = np.bincount(leaf, labels - fitted) / np.bincount(leaf, curvature)
+        expected = expected + parameters.learning_rate * steps[leaf]
+        assert np.std(stage - expected) < 0.005 * np.std(expected)
+
+
+def test_a_long_fit_holds_one_stored_copy_of_its_rows_and_leaves_none(spark, tmp_path, monkeypatch):
+    # Other applications may be fitting in the session's shared folder.
+    monkeypatch.setattr("patronage.sources.scratch.shared_folder", lambda spark: str(tmp_path))
+
+    def copies() -> int:
+        return len(list(tmp_path.glob("*margins*")))
+
+    def counting(curve, patience):
+        seen.append(copies())
+        return early_stop(curve, patience)
+
+    seen, matrices = [], two_groups(spark, "clv", {"train": ([-1, 1], [15, 17])})
+    with patch.multiple(boosting, early_stop=counting, PASSES_PER_COPY=2):
+        training.boost(matrices, "clv", stumps("squared", 4))
+    assert (set(seen), copies()) == ({1}, 0)
+
+
 def test_the_saved_regressor_has_the_reported_errors(spark, folder, tmp_path):
     trained = training.train_clv(bundle_in(spark, folder), str(tmp_path), parameters=SHORT)
     ensemble, report = trained.model.ensemble, Snapshot(spark, str(tmp_path)).note()
@@ -107,8 +146,9 @@ def test_the_saved_regressor_has_the_reported_errors(spark, folder, tmp_path):
 
 def test_neither_row_order_nor_held_out_rows_change_the_trees(spark):
     others = planted.as_frame(spark, ROWS[ROWS.split_name.isin(["train", "val"])][::-1])
+    several_forests = replace(SHORT, max_rounds=60, rounds_per_pass=40)
     first, second = (
-        list(training.boost(matrices, "clv", SHORT).ensemble.node_rows())
+        list(training.boost(matrices, "clv", several_forests).ensemble.node_rows())
         for matrices in (planted.as_frame(spark, ROWS), others.repartition(3))
     )
     assert first == second
@@ -123,15 +163,21 @@ def test_the_regressor_predicts_held_out_spend(spark, folder):
 
 
 @pytest.mark.parametrize("query", [models.churn_boosted_shallow, models.churn_boosted_deep])
-def test_the_classifiers_rank_held_out_customers(spark, folder, query):
-    scores = query(spark, folder).toPandas()
+def test_the_classifiers_stop_by_patience_and_tell_held_out_customers_apart(spark, folder, query):
+    with patch.object(training, "save_boosted", wraps=training.save_boosted) as save:
+        scores = query(spark, folder).toPandas()
+    report = save.call_args.args[-1].report()
+    assert report["rounds_run"] == report["best_round"] + 100 < report["round_cap"] == 15000
     assert len(scores) == 401 and scores.p_active.between(0, 1).all()
     assert brute_force.auc(scores.p_active, scores.label_value) > 0.85
+    right = (scores.p_active > 0.5) == scores.label_value
+    assert right.groupby(scores.label_value).mean().min() > 0.7
 
 
 def test_the_history_marks_the_round_with_the_lowest_validation_loss(spark, folder):
-    history = models.churn_boosting_history(spark, folder).toPandas()
-    assert history.round_no.tolist() == list(range(QUERY_ROUND_CAP + 1))
+    with patch.object(models, "DEEP_CHURN_BOOSTING", replace(DEEP_CHURN_BOOSTING, max_rounds=120)):
+        history = models.churn_boosting_history(spark, folder).toPandas()
+    assert history.round_no.tolist() == list(range(121))
     assert history.train_loss.is_monotonic_decreasing
     assert history.index[history.is_best].tolist() == [history.val_loss.idxmin()]
 
