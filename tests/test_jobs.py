@@ -25,7 +25,7 @@ from patronage.queries.inputs import PARTNER_LAYOUT, log_in, settings_in
 from patronage.sources.bundle import SET_NAME, Bundle
 from patronage.sources.export import rejected_lines
 from patronage.sources.saved_models import load_boosted
-from patronage.sources.store import read_table
+from patronage.sources.store import Snapshot, read_table
 from patronage.sources.tables import COMPONENTS, MEASURES, load_table
 from tests import awkward, brute_force, planted
 from tests.helpers import (
@@ -271,14 +271,16 @@ def test_the_backtest_sees_nothing_of_the_month_that_it_predicts(spark, folder,
     np.testing.assert_allclose(result[["actual_churn", "actual_clv"]], actual)
 
 
-def test_the_spend_backtest_ignores_later_amounts_and_beats_the_mean(spark, folder, tmp_path):
+def test_the_spend_backtest_ignores_later_amounts_and_beats_the_mean(
+    spark, folder, tmp_path, monkeypatch
+):
     end = str(pd.Timestamp(max(line[1] for line in LINES)) - pd.DateOffset(months=1))
     altered = [line if line[1] <= end else (*line[:3], 1) for line in LINES]
-    short = replace(CLV_BOOSTING, max_rounds=50)
-    (customers, report), (others, _) = (
-        backtest.clv_backtest(make_log(spark, lines), parameters=short)
-        for lines in (LINES, altered)
-    )
+    short = partial(backtest.clv_backtest, parameters=replace(CLV_BOOSTING, max_rounds=50))
+    monkeypatch.setattr(backtest, "clv_backtest", short)
+    monkeypatch.setattr(jobs, "scratch_folder", lambda spark, label: f"{tmp_path}/output")
+    customers, others = jobs.clv_backtest(spark, folder), short(make_log(spark, altered)).customers
+    report = Snapshot(spark, f"{tmp_path}/output").note()
     assert_same_table(customers.drop("actual_clv"), others.drop("actual_clv"))
 
     result = customers.toPandas().set_index("customer_no")
