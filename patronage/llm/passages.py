@@ -1,8 +1,8 @@
 """Fuzzy repeated passages, found by seeding, collinear chaining and alignment.
 
-1. Each document gives winnowed word k-mers of two lengths. Short ones survive scattered edits.
-   Long ones still lead to the right source in a corpus so large that most short ones have been
-   seen before, and every exact passage holds one.
+1. Each document gives word k-mers of two lengths. Short ones are chosen by their own words alone,
+   so they survive edits next to them. Long ones still lead to the right source in a corpus so
+   large that most short ones have been seen before, and every exact passage holds one.
 2. Each seed is joined with its first occurrence in the corpus, so a passage in a million documents
    makes a million matches per seed and not their pairs.
 3. That first occurrence may lie in a mere fragment of the passage. So around every shared long
@@ -53,15 +53,14 @@ PASSAGES = (
 class Matching:
     """What counts as a repeated passage, and how it is sought.
 
-    Similarity is one minus the word edits per word. One k-mer of ``seed_words`` is kept of every
-    ``seed_window`` in a row. ``gap_cost`` is a chain's penalty per skipped byte, where a matched
-    byte earns 1.
+    Similarity is one minus the word edits per word. Short seeds have ``seed_words``, and any
+    ``2 * seed_words - 2`` unchanged words hold one. ``gap_cost`` is a chain's penalty per skipped
+    byte, where a matched byte earns 1.
     """
 
     min_words: int = 50
     min_similarity: float = 0.8
     seed_words: int = 5
-    seed_window: int = 8
     gap_cost: float = 0.05
     part_rows: int = PART_ROWS
 
@@ -82,12 +81,19 @@ class _Words:
         self.packed = Packed.of_bytes([text.lower() for text in batch["text"].to_pylist()])
         self.starts, self.ends = self.packed.words()
         self.owners = self.packed.owners(self.starts)
-        self.hasher = SpanHasher(SpanHasher(self.packed.symbols).between(self.starts, self.ends))
+        self.hashes = SpanHasher(self.packed.symbols).between(self.starts, self.ends)
+        self.hasher = SpanHasher(self.hashes)
 
     def in_one_text(self, words: int) -> np.ndarray:
         """For each run of so many words, whether it stays within a text."""
         return self.owners[: max(0, len(self.owners) - words + 1)] == self.owners[words - 1 :]
 
+    def syncmers(self, words: int) -> np.ndarray:
+        """The k-mers whose first or last word has their smallest hash (Edgar, 2021)."""
+        least = sliding(np.minimum, self.hashes, words)
+        ends = np.minimum(self.hashes[: len(least)], self.hashes[words - 1 :])
+        return np.flatnonzero((ends == least) & self.in_one_text(words))
+
     def winnowed(self, words: int, window: int) -> np.ndarray:
         """The k-mers that are the smallest of some ``window`` consecutive ones."""
         hashes = self.hasher.windows(words)
@@ -117,13 +123,10 @@ class _Words:
         ]
 
 
-def _winnowed_seeds(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
-    words = _Words(batch)
-    for size, window, long in (
-        (matching.seed_words, matching.seed_window, False),
-        (matching.long_seed_words, matching.long_seed_window, True),
-    ):
-        yield words.seeds(words.winnowed(size, window), size, matching.long_seed_words, long)
+def _chosen_seeds(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
+    words, short, long = _Words(batch), matching.seed_words, matching.long_seed_words
+    yield words.seeds(words.syncmers(short), short, reach=long)
+    yield words.seeds(words.winnowed(long, matching.long_seed_window), long, reach=long, long=True)
 
 
 def _whole_seeds(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
@@ -155,13 +158,13 @@ def _shared(texts: DataFrame, seeds: Callable, matching: Matching) -> DataFrame:
 
 def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
     """The seeds whose first occurrence lies in a document with a smaller id."""
-    winnowed = _shared(texts, _winnowed_seeds, matching)
+    chosen = _shared(texts, _chosen_seeds, matching)
     long_starts = F.collect_set("start").alias("marks")
-    marks = settle(winnowed.where("long").groupBy("doc_id").agg(long_starts))
+    marks = settle(chosen.where("long").groupBy("doc_id").agg(long_starts))
     (size,) = marks.agg(F.sum(32 + 4 * F.size("marks"))).first()
     marked = texts.join(broadcast_if_small(marks, size or 0), "doc_id")
     return (
-        winnowed.unionByName(_shared(marked, _whole_seeds, matching))
+        chosen.unionByName(_shared(marked, _whole_seeds, matching))
         .select("doc_id", "start", "length", "source.*")
         .where("source_id < doc_id")
     )
@@ -213,13 +216,13 @@ def _with_excerpts(chained: DataFrame, texts: DataFrame, matching: Matching) ->
 
     key = ["doc_id", "source_id", "chain_no"]
     sides = F.array(request(True, "doc_id", "starts"), request(False, "source_id", "source_starts"))
-    holders = texts.select(F.col("doc_id").alias("holder"), "text")
+    holders = texts.selectExpr("doc_id AS holder", "xxhash64(text) AS text_hash", "text")
     excerpts = settle(
         holders.join(join_side(chained.select(*key, F.inline(sides))), "holder").select(
             *key,
             "own",
             "offset",
-            F.when(F.col("own"), F.xxhash64("text")).alias("text_hash"),
+            "text_hash",
             F.substring("text", F.col("offset") + 1, F.col("size")).alias("text"),
         )
     )

@@ -1,6 +1,7 @@
 """Chaining, alignment and the removal of fuzzy passages."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -85,6 +86,16 @@ def test_exact_and_fuzzy_passages_go_and_all_else_stays(spark):
         assert result[doc_id].n_spans == goes
 
 
+def test_densely_edited_passages_are_found(spark):
+    least_found = {6: 34, 7: 38, 8: 39, 9: 40}
+    cases = [(every, prose(100 * every + case, 60)) for every in least_found for case in range(40)]
+    middles = [passage for _, passage in cases] + [edited(text, every) for every, text in cases]
+    docs = documents(spark, [around(1000 + seed, middle) for seed, middle in enumerate(middles)])
+    found = dict(find_passages(docs).select("source_id", "doc_id").collect())
+    assert all(doc_id == source_id + len(cases) for source_id, doc_id in found.items())
+    assert Counter(cases[source_id][0] for source_id in found) >= Counter(least_found)
+
+
 def test_odd_rows(spark):
     foreign, long = prose(2, 60, "ru"), prose(3, 120_000)
     rows = [
