@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronage.session import session_setting
+
 BROADCAST_BYTES = 32 << 20
 MAX_PUSHED_KEYS = 200
+# Of a list longer than this setting, Parquet uses only the least and greatest key to skip pages.
+PUSHED_KEYS_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 
 def local_frame(
@@ -85,7 +89,10 @@ def key_filter(keys: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     Few keys also become a filter on their first column, which reaches the scan.
     """
-    with persisted(keys.distinct()) as wanted:
+    with (
+        session_setting(keys.sparkSession, PUSHED_KEYS_SETTING, MAX_PUSHED_KEYS),
+        persisted(keys.distinct()) as wanted,
+    ):
         size, first = wanted.count(), wanted.columns[0]
         few = size <= MAX_PUSHED_KEYS
         pushed = F.col(first).isin([row[0] for row in wanted.collect()]) if few else F.lit(True)

@@ -233,8 +233,11 @@ class LayeredTable(Output):
             rows = rows.unionByName(self._rows(record, due))
         merged = merge._replace(aggregates={**merge.aggregates, "layer": "max(layer)"}).of(rows)
         merged = merged.select(*(F.col(name).cast(kind) for name, kind in rows.dtypes))
-        # Sorted files let a lookup of a few keys skip most row groups and pages.
-        written = self._write(merged.sortWithinPartitions(merged.columns[0]), ())
+        # Sorted files let a lookup of a few keys skip most row groups and pages. A first or merged
+        # layer may be large, so its files also get key ranges that do not overlap.
+        arrange = merged.orderBy if due or not sizes else merged.sortWithinPartitions
+        first, *others = merged.columns
+        written = self._write(arrange(first, *(key for key in others if key in merge.keys)), ())
         sizes = {name: size for name, size in sizes.items() if name not in due}
         sizes[written] = files.size_in_bytes(self.spark, f"{self.path}/data/{written}")
         self._publish(
