@@ -28,12 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new empty folder, kept until the application or the enclosing ``scratch_scope`` ends."""
+def releasable_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A ``scratch_folder`` that its holder may also release before that is due."""
     folder = OwnFolder(spark, shared_folder(spark), f"patronage-{label}").release_on_exit()
     if (owned := _scope.get()) is not None:
         owned.append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new empty folder, kept until the application or the enclosing ``scratch_scope`` ends."""
+    return releasable_folder(spark, label).path
 
 
 @contextmanager
