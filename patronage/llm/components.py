@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.steps import settle
+from patronage.llm.steps import Succession, settle
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -27,24 +27,32 @@ def _with_parent(links: DataFrame, end: str) -> DataFrame:
     return links.join(parents.hint("rebalance"), end, "left")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """The links after a large-star and a small-star step, and which of them have ``moved``."""
+    node, root, parent = F.col("node"), F.col("root"), F.col("parent")
+    lifted = _with_parent(links, "root").select(
+        node, F.coalesce(parent, root).alias("root"), parent.isNotNull().alias("moved")
+    )
+    forked = root != parent
+    return (
+        _with_parent(lifted, "node")
+        .groupBy(F.when(forked, root).otherwise(node).alias("node"), parent.alias("root"))
+        .agg(F.bool_or(F.col("moved") | forked).alias("moved"))
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into links to each component's smallest.
 
     The smallest node itself gets no row. Large-star and small-star steps alternate (Kiveris et
-    al., 2014), so that long chains take few rounds, and each round is stored.
+    al., 2014), so that long chains take few rounds. Each round is stored in place of the last.
     """
-    node, root, parent = F.col("node"), F.col("root"), F.col("parent")
-    links = settle(links.select("node", "root").distinct())
+    rounds = Succession(links.sparkSession)
+    with rounds.step() as folder:
+        links = settle(links.select("node", "root").distinct(), folder)
     while True:
-        lifted = _with_parent(links, "root").select(
-            node, F.coalesce(parent, root).alias("root"), parent.isNotNull().alias("moved")
-        )
-        forked = root != parent
-        merged = settle(
-            _with_parent(lifted, "node")
-            .groupBy(F.when(forked, root).otherwise(node).alias("node"), parent.alias("root"))
-            .agg(F.bool_or(F.col("moved") | forked).alias("moved"))
-        )
+        with rounds.step() as folder:
+            merged = settle(_contracted(links), folder)
         links = merged.drop("moved")
         if not merged.where("moved").count():
             return links

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 import pyarrow as pa
@@ -15,7 +16,8 @@ from patronage.frames import broadcast_if_small
 from patronage.llm.arrays import slices, whole_groups
 from patronage.operators.passes import ship_package
 from patronage.session import session_setting
-from patronage.sources.scratch import pin, scratch_folder, scratch_scope
+from patronage.sources.files import OwnFolder
+from patronage.sources.scratch import pin, releasable_folder, scratch_folder, scratch_scope
 
 # Takes a batch of rows and yields any number of outputs, each a list of equally long columns.
 Task = Callable[[pa.RecordBatch], Iterable[list]]
@@ -44,6 +46,24 @@ def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+class Succession:
+    """Steps whose results each replace the one before, so that a loop stores two at most."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._last: OwnFolder | None = None
+
+    @contextmanager
+    def step(self) -> Iterator[str]:
+        """The folder for a block's result. Its working tables and the result before are freed."""
+        folder = releasable_folder(self._spark, "step")
+        with scratch_scope():
+            yield folder.path
+        if self._last:
+            self._last.release()
+        self._last = folder
+
+
 def join_side(stored: DataFrame, row_bytes: int = 64) -> DataFrame:
     """A stored table, marked for broadcast if its counted size allows.
 
