@@ -1,8 +1,8 @@
 """Fuzzy repeated passages, found by seeding, collinear chaining and alignment.
 
-1. Each document gives word k-mers of two lengths. Short ones are chosen by their own words alone,
-   so they survive edits next to them. Long ones still lead to the right source in a corpus so
-   large that most short ones have been seen before, and every exact passage holds one.
+1. Each document gives word k-mers of two lengths. All short ones are taken, so any that edits
+   spare is a seed. Long ones still lead to the right source in a corpus so large that most short
+   ones have been seen before, and every exact passage holds one.
 2. Each seed is joined with its first occurrence in the corpus, so a passage in a million documents
    makes a million matches per seed and not their pairs.
 3. That first occurrence may lie in a mere fragment of the passage. So around every shared long
@@ -53,9 +53,8 @@ PASSAGES = (
 class Matching:
     """What counts as a repeated passage, and how it is sought.
 
-    Similarity is one minus the word edits per word. Short seeds have ``seed_words``, and any
-    ``2 * seed_words - 2`` unchanged words hold one. ``gap_cost`` is a chain's penalty per skipped
-    byte, where a matched byte earns 1.
+    Similarity is one minus the word edits per word. Any ``seed_words`` unchanged words are a short
+    seed. ``gap_cost`` is a chain's penalty per skipped byte, where a matched byte earns 1.
     """
 
     min_words: int = 50
@@ -88,12 +87,6 @@ class _Words:
         """For each run of so many words, whether it stays within a text."""
         return self.owners[: max(0, len(self.owners) - words + 1)] == self.owners[words - 1 :]
 
-    def syncmers(self, words: int) -> np.ndarray:
-        """The k-mers whose first or last word has their smallest hash (Edgar, 2021)."""
-        least = sliding(np.minimum, self.hashes, words)
-        ends = np.minimum(self.hashes[: len(least)], self.hashes[words - 1 :])
-        return np.flatnonzero((ends == least) & self.in_one_text(words))
-
     def winnowed(self, words: int, window: int) -> np.ndarray:
         """The k-mers that are the smallest of some ``window`` consecutive ones."""
         hashes = self.hasher.windows(words)
@@ -125,7 +118,7 @@ class _Words:
 
 def _chosen_seeds(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
     words, short, long = _Words(batch), matching.seed_words, matching.long_seed_words
-    yield words.seeds(words.syncmers(short), short, reach=long)
+    yield words.seeds(np.flatnonzero(words.in_one_text(short)), short, reach=long)
     yield words.seeds(words.winnowed(long, matching.long_seed_window), long, reach=long, long=True)
 
 
@@ -171,8 +164,7 @@ def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _chains(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
-    """The chains of each pair of documents that span as many bytes as the shortest passage."""
-    shortest = 2 * matching.min_words - 1
+    """The chains of each pair of documents. Even one of a single seed may extend to a passage."""
     ids, sources = columns(batch, "doc_id", "source_id")
     pair = np.cumsum(changes(ids, sources))
     starts, source_starts, lengths = columns(batch, "start", "source_start", "length")
@@ -187,14 +179,12 @@ def _chains(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
     starts, shifts, ends = starts[heads], shifts[heads], np.maximum.reduceat(ends, heads)
 
     firsts, lasts = groups(changes(pair[heads]))
-    worthy = np.maximum.reduceat(ends, firsts) - np.minimum.reduceat(starts, firsts) >= shortest
     table = np.column_stack([starts, starts + shifts, ends - starts])
     found = []
-    for first, last in zip(firsts[worthy], lasts[worthy]):
+    for first, last in zip(firsts, lasts):
         matches = sorted(map(Match._make, table[first:last].tolist()))
         for number, chain in enumerate(chains(matches, matching.gap_cost)):
-            if max(match.start + match.length for match in chain) - chain[0].start >= shortest:
-                found.append((ids[heads[first]], sources[heads[first]], number, *zip(*chain)))
+            found.append((ids[heads[first]], sources[heads[first]], number, *zip(*chain)))
     if found:
         yield list(zip(*found))
 

@@ -87,7 +87,7 @@ def test_exact_and_fuzzy_passages_go_and_all_else_stays(spark):
 
 
 def test_densely_edited_passages_are_found(spark):
-    least_found = {6: 34, 7: 38, 8: 39, 9: 40}
+    least_found = {6: 40, 7: 40, 8: 40, 9: 40}
     cases = [(every, prose(100 * every + case, 60)) for every in least_found for case in range(40)]
     middles = [passage for _, passage in cases] + [edited(text, every) for every, text in cases]
     docs = documents(spark, [around(1000 + seed, middle) for seed, middle in enumerate(middles)])
@@ -96,6 +96,14 @@ def test_densely_edited_passages_are_found(spark):
     assert Counter(cases[source_id][0] for source_id in found) >= Counter(least_found)
 
 
+def test_a_single_seed_is_extended_to_its_passage(spark):
+    passage = prose(7, 50)
+    words = passage.split()
+    words[5::5] = ["changed"] * 9
+    docs = documents(spark, [around(0, passage), around(1, " ".join(words))])
+    assert find_passages(docs).select("doc_id", "source_id", "words").collect() == [(1, 0, 50)]
+
+
 def test_odd_rows(spark):
     foreign, long = prose(2, 60, "ru"), prose(3, 120_000)
     rows = [
