@@ -8,11 +8,15 @@
 3. That first occurrence may lie in a mere fragment of the passage. So around every shared long
    seed, all k-mers of a whole passage's length are joined too, and no exact passage is missed.
 4. The matches between two documents are chained.
-5. Only the excerpts around a chain are fetched and aligned, word by word.
+5. Only the excerpts around a chain are fetched and aligned, word by word. An alignment that
+   gets to the edge of an excerpt is repeated on the whole documents.
+6. Fragments can hide the source of a fuzzy passage too. So the stretches of shared seeds that are
+   still left are joined with all distinct earlier ones (``stretches``), chained and aligned.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.frames import broadcast_if_small
+from patronage.frames import broadcast_if_small, union_all
 from patronage.llm.arrays import Packed, SpanHasher, changes, columns, groups, sliding
 from patronage.llm.chaining import Match, align, chains
 from patronage.llm.seeds import PART_ROWS, shared_seeds
@@ -37,8 +41,14 @@ from patronage.llm.steps import (
     settle,
     settled,
 )
+from patronage.llm.stretches import hidden_matches, pieces_of
 
-SEEDS = "seed long, doc_id long, start int, length int, long boolean"
+# The seeds are far larger than the texts. Shuffled in turns, only a share is on disk at a time.
+SEED_TURNS = 3
+
+SEEDS = "seed long, doc_id long, start int, length int, word int, long boolean"
+MATCH = ["doc_id", "source_id", "start", "source_start", "length"]
+CHAIN_KEY = ["doc_id", "source_id", "chain_no"]
 CHAINS = (
     "doc_id long, source_id long, chain_no int, "
     "starts array<int>, source_starts array<int>, lengths array<int>"
@@ -71,6 +81,10 @@ class Matching:
     def long_seed_window(self) -> int:
         return self.min_words - self.long_seed_words + 1
 
+    @property
+    def min_unchanged_words(self) -> int:
+        return math.floor(self.min_words * self.min_similarity)
+
 
 class _Words:
     """The words of a batch of texts, numbered through, from which k-mers are picked as seeds."""
@@ -112,14 +126,20 @@ class _Words:
             self.ids.take(owners),
             self.starts[at] - self.packed.bounds[owners],
             self.ends[at + words - 1] - self.starts[at],
+            at - openings[owners],
             np.full(len(at), long),
         ]
 
 
-def _chosen_seeds(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
+def _chosen_seeds(batch: pa.RecordBatch, matching: Matching, turn: int) -> Iterator[list]:
+    """The short and long seeds whose hash falls to one of the ``SEED_TURNS``."""
     words, short, long = _Words(batch), matching.seed_words, matching.long_seed_words
-    yield words.seeds(np.flatnonzero(words.in_one_text(short)), short, reach=long)
-    yield words.seeds(words.winnowed(long, matching.long_seed_window), long, reach=long, long=True)
+    for seeds in (
+        words.seeds(np.flatnonzero(words.in_one_text(short)), short, reach=long),
+        words.seeds(words.winnowed(long, matching.long_seed_window), long, reach=long, long=True),
+    ):
+        due = np.flatnonzero(seeds[0] % SEED_TURNS == turn)
+        yield [column.take(due) for column in seeds]
 
 
 def _whole_seeds(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
@@ -136,11 +156,11 @@ def _whole_seeds(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
 def _shared(texts: DataFrame, seeds: Callable, matching: Matching) -> DataFrame:
     """The stored seeds that may match or mark, each with its first occurrence as ``source``."""
     seeds_of = partial(map_texts, task=partial(seeds, matching=matching), returns=SEEDS)
-    source = "struct(first_id AS source_id, first_start AS source_start) AS source"
+    source = "struct(first_id source_id, first_start source_start, first_word source_word) source"
+    own = "doc_id", "start", "length", "word", "long"
     shared = settle(
-        shared_seeds(texts, seeds_of, matching.part_rows)
-        .where("first_id < doc_id OR split OR long")
-        .selectExpr("doc_id", "start", "length", "long", source, "if(split, seed, NULL) AS seed")
+        shared_seeds(texts, seeds_of, matching.part_rows, carry=["word"])
+        .selectExpr(*own, source, "if(split, seed, NULL) AS seed")
     )
     firsts = shared.where("seed IS NOT NULL").groupBy("seed").agg(F.min("source").alias("overall"))
     # The other rows know their source already. Unlike null, a key of their own spreads them.
@@ -149,17 +169,23 @@ def _shared(texts: DataFrame, seeds: Callable, matching: Matching) -> DataFrame:
     return told.withColumn("source", F.coalesce("overall", "source"))
 
 
+@settled
 def _matches(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The seeds whose first occurrence lies in a document with a smaller id."""
-    chosen = _shared(texts, _chosen_seeds, matching)
+    """Shared seeds with their first occurrence; short ones as pieces, which count ``seeds``."""
+    chosen = union_all(
+        _shared(texts, partial(_chosen_seeds, turn=turn), matching) for turn in range(SEED_TURNS)
+    )
     long_starts = F.collect_set("start").alias("marks")
     marks = settle(chosen.where("long").groupBy("doc_id").agg(long_starts))
     (size,) = marks.agg(F.sum(32 + 4 * F.size("marks"))).first()
     marked = texts.join(broadcast_if_small(marks, size or 0), "doc_id")
+    short = chosen.where("NOT long").select("doc_id", "start", "length", "word", "source.*")
     return (
-        chosen.unionByName(_shared(marked, _whole_seeds, matching))
-        .select("doc_id", "start", "length", "source.*")
+        chosen.where("long")
+        .unionByName(_shared(marked, _whole_seeds, matching))
+        .select("doc_id", "start", "length", "source.source_id", "source.source_start")
         .where("source_id < doc_id")
+        .unionByName(pieces_of(short), allowMissingColumns=True)
     )
 
 
@@ -204,7 +230,7 @@ def _with_excerpts(chained: DataFrame, texts: DataFrame, matching: Matching) ->
             (end + margin - offset).alias("size"),
         )
 
-    key = ["doc_id", "source_id", "chain_no"]
+    key = CHAIN_KEY
     sides = F.array(request(True, "doc_id", "starts"), request(False, "source_id", "source_starts"))
     holders = texts.selectExpr("doc_id AS holder", "xxhash64(text) AS text_hash", "text")
     excerpts = settle(
@@ -213,50 +239,113 @@ def _with_excerpts(chained: DataFrame, texts: DataFrame, matching: Matching) ->
             "own",
             "offset",
             "text_hash",
+            F.expr("offset + size < length(text)").alias("more"),
             F.substring("text", F.col("offset") + 1, F.col("size")).alias("text"),
         )
     )
     theirs = excerpts.where("NOT own").select(
-        *key, F.col("offset").alias("source_offset"), F.col("text").alias("source_text")
+        *key, *(F.col(name).alias(f"source_{name}") for name in ("offset", "more", "text"))
     )
     return chained.join(excerpts.where("own"), key).join(theirs, key)
 
 
+class _Edge:
+    """Stands for a word at which an excerpt was cut, and notes whether an alignment got there."""
+
+    reached = False
+
+    def __eq__(self, word: object) -> bool:
+        self.reached = True
+        return False
+
+
 class _Excerpt:
     """The lower-cased words of an excerpt, with their byte ranges in the whole document."""
 
-    def __init__(self, text: bytes, offset: int):
+    def __init__(self, text: bytes, offset: int = 0, more: bool = False):
         self.words = text.lower().split()
         self.starts, self.ends = (edge + offset for edge in Packed.of_bytes([text]).words())
+        self.edge = _Edge()
+        for at, cut in ((0, offset), (-1, more)):
+            if cut and self.words:
+                self.words[at] = self.edge
 
     def byte_range(self, start: int, end: int) -> tuple[int, int]:
         return self.starts[start], self.ends[end - 1]
 
 
-def _passages(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
+def _aligned(
+    row: dict, chain: dict, own: _Excerpt, source: _Excerpt, matching: Matching
+) -> list[tuple]:
+    at = np.searchsorted(own.starts, chain["starts"])
+    until = np.searchsorted(own.starts, np.add(chain["starts"], chain["lengths"]))
+    source_at = np.searchsorted(source.starts, chain["source_starts"])
+    anchors = map(Match, at.tolist(), source_at.tolist(), (until - at).tolist())
+    return [
+        (
+            *(row[name] for name in ("doc_id", "text_hash", "source_id")),
+            *own.byte_range(one.start, one.end),
+            *source.byte_range(one.source_start, one.source_end),
+            one.words,
+            one.similarity,
+        )
+        for one in align(own.words, source.words, anchors, matching.min_similarity)
+        if one.words >= matching.min_words
+    ]
+
+
+def _in_excerpts(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
+    """The passages of each chain or, if its excerpts are too short, a row with its ``chain_no``."""
     found = []
     for row in batch.to_pylist():
-        own = _Excerpt(row["text"], row["offset"])
-        source = _Excerpt(row["source_text"], row["source_offset"])
-        at = np.searchsorted(own.starts, row["starts"])
-        until = np.searchsorted(own.starts, np.add(row["starts"], row["lengths"]))
-        source_at = np.searchsorted(source.starts, row["source_starts"])
-        anchors = map(Match, at.tolist(), source_at.tolist(), (until - at).tolist())
-        found += (
-            (
-                *(row[name] for name in ("doc_id", "text_hash", "source_id")),
-                *own.byte_range(one.start, one.end),
-                *source.byte_range(one.source_start, one.source_end),
-                one.words,
-                one.similarity,
-            )
-            for one in align(own.words, source.words, anchors, matching.min_similarity)
-            if one.words >= matching.min_words
-        )
+        own = _Excerpt(row["text"], row["offset"], row["more"])
+        source = _Excerpt(row["source_text"], row["source_offset"], row["source_more"])
+        passages = _aligned(row, row, own, source, matching)
+        if own.edge.reached or source.edge.reached:
+            found.append((row["doc_id"], None, row["source_id"], *[None] * 6, row["chain_no"]))
+        else:
+            found += ((*passage, None) for passage in passages)
     if found:
         yield list(zip(*found))
 
 
+def _in_documents(batch: pa.RecordBatch, matching: Matching) -> Iterator[list]:
+    found = []
+    for row in batch.to_pylist():
+        own, source = _Excerpt(row["text"]), _Excerpt(row["source_text"])
+        for chain in row["chains"]:
+            found += _aligned(row, chain, own, source, matching)
+    if found:
+        yield list(zip(*found))
+
+
+def _with_documents(chained: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each pair of documents with its ``chains`` and both whole texts."""
+    listed = F.collect_list(F.struct("starts", "source_starts", "lengths")).alias("chains")
+    pairs = settle(chained.groupBy("doc_id", "source_id").agg(listed))
+    wanted = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+    fetched = settle(texts.join(join_side(wanted), "doc_id", "left_semi"))
+    sources = fetched.selectExpr("doc_id AS source_id", "text AS source_text")
+    holders = fetched.withColumn("text_hash", F.xxhash64("text"))
+    return pairs.join(sources.hint("merge"), "source_id").join(holders.hint("merge"), "doc_id")
+
+
+@settled
+def _passages(texts: DataFrame, matches: DataFrame, matching: Matching) -> DataFrame:
+    """The ``PASSAGES`` to which the chains of some matches extend."""
+    chain = partial(_chains, matching=matching)
+    chained = settle(map_groups(matches.select(MATCH), ["doc_id", "source_id"], chain, CHAINS))
+    candidates = _with_excerpts(chained, texts, matching)
+    task = partial(_in_excerpts, matching=matching)
+    aligned = settle(map_texts(candidates, task, f"{PASSAGES}, chain_no int"))
+    found = aligned.where("chain_no IS NULL").drop("chain_no")
+    cut_short = aligned.where("chain_no IS NOT NULL")
+    if cut_short.isEmpty():
+        return found
+    again = _with_documents(chained.join(cut_short, CHAIN_KEY, "left_semi"), texts)
+    return found.unionByName(map_texts(again, partial(_in_documents, matching=matching), PASSAGES))
+
+
 @settled
 def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The ``PASSAGES`` that repeat, exactly or nearly, a document with a smaller id.
@@ -266,10 +355,18 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     that share an id do not repeat one another.
     """
     texts = identified_texts(docs)
-    chain = partial(_chains, matching=matching)
-    chained = map_groups(_matches(texts, matching), ["doc_id", "source_id"], chain, CHAINS)
-    candidates = _with_excerpts(settle(chained), texts, matching)
-    return map_texts(candidates, partial(_passages, matching=matching), PASSAGES).distinct()
+    matches = _matches(texts, matching)
+    found = _passages(texts, matches.where("source_id < doc_id"), matching)
+    # Pieces do not tell apart the rows that share an id, so all of theirs count as left.
+    ambiguous = texts.groupBy("doc_id").count().where("count > 1")
+    hidden = hidden_matches(
+        matches.where("seeds IS NOT NULL"),
+        maximal_runs(found).join(ambiguous, "doc_id", "left_anti"),
+        matching.seed_words,
+        matching.min_unchanged_words,
+        matching.min_words,
+    )
+    return found.unionByName(_passages(texts, hidden, matching)).distinct()
 
 
 def remove_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,13 +13,17 @@ PART_ROWS = 4096
 
 
 def shared_seeds(
-    texts: DataFrame, seeds_of: Callable[[DataFrame], DataFrame], part_rows: int = PART_ROWS
+    texts: DataFrame,
+    seeds_of: Callable[[DataFrame], DataFrame],
+    part_rows: int = PART_ROWS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The occurrences (``seed``, ``doc_id``, ``start``) of the seeds that documents may share.
 
     Each is joined with its seed's first occurrence, ``first_id`` and ``first_start``, in a single
     shuffle. A seed of more than about ``part_rows`` rows is salted and marked as ``split``: all its
-    rows are returned, each with the first occurrence in its own part.
+    rows are returned, each with the first occurrence in its own part. The columns in ``carry`` are
+    also given for the first occurrence, as ``first_<name>``.
     """
     salt = F.pmod(F.hash("doc_id", "start"), F.col("parts"))
     part = (
@@ -34,6 +38,7 @@ def shared_seeds(
             {
                 "first_id": F.first("doc_id").over(part),
                 "first_start": F.first("start").over(part),
+                **{f"first_{name}": F.first(name).over(part) for name in carry},
                 "last_id": F.last("doc_id").over(part),
                 "split": F.col("salt") > 0,
             }

@@ -139,14 +139,34 @@ def test_a_passage_in_most_documents_is_traced_to_its_first_holder(spark):
     assert {(row.words, row.similarity) for row in found.values()} == {(80, 1)}
 
 
-def test_earlier_fragments_do_not_hide_a_passage(spark):
+@pytest.mark.parametrize("every", [100, 40, 6], ids=["exact", "one edit", "many edits"])
+def test_earlier_fragments_do_not_hide_a_passage(spark, every):
     words = PASSAGE.split()
     fragments = [" ".join(words[start : start + 45]) for start in range(0, 40, 5)]
-    texts = [around(seed, middle) for seed, middle in enumerate([*fragments, PASSAGE, PASSAGE])]
+    middles = [*fragments, PASSAGE, edited(PASSAGE, every)]
+    texts = [around(seed, middle) for seed, middle in enumerate(middles)]
     found = find_passages(documents(spark, texts)).select("doc_id", "source_id", "words")
     assert found.collect() == [(9, 8, 80)]
 
 
+def test_a_source_is_found_behind_other_holders_of_all_its_seeds(spark):
+    words = PASSAGE.split()
+    fragments = [" ".join(words[start : start + 30]) for start in (50, 25, 0)]
+    shuffled = [f" {prose(seed, 3)} ".join(fragments) for seed in range(10, 14)]
+    middles = [*shuffled, PASSAGE, edited(PASSAGE, 40)]
+    docs = documents(spark, [around(seed, middle) for seed, middle in enumerate(middles)])
+    found = find_passages(docs).where("doc_id >= 4").select("doc_id", "source_id", "words")
+    assert found.collect() == [(5, 4, 80)]
+
+
+def test_an_alignment_goes_on_beyond_its_excerpt(spark):
+    passage = prose(8, 400)
+    words = passage.split()
+    words[30::5] = ["changed"] * 74
+    docs = documents(spark, [around(0, passage), around(1, " ".join(words))])
+    assert find_passages(docs).select("doc_id", "source_id", "words").collect() == [(1, 0, 400)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "too short"]])
 def test_nothing_to_compare(spark, texts):
     assert remove_passages(documents(spark, texts)).count() == len(texts)
