@@ -4,6 +4,9 @@ Documents and benchmark items become windows of tokens with typed placeholders,
 their hashes. A match holds if its slots are consistent: wherever the item repeats a value, the
 document repeats its own. Windows are also joined with their slots as written, which finds copies
 in another letter case, where names cannot be told from other words.
+
+Passages with enough windows of any items are the candidates. Only their slots are checked, against
+every item that shares a window with them.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -114,16 +119,77 @@ def _windows_of(
     return map_texts(texts, task, WINDOWS)
 
 
+def _shapes(batch: pa.RecordBatch) -> Iterator[list]:
+    """Each item with a digest of its whole template and of which slots repeat a value."""
+    tokens = tokenise(batch["text"].to_pylist())
+    template, shapes = tokens.template(), []
+    for start, end in pairwise(np.searchsorted(tokens.owners, np.arange(batch.num_rows + 1))):
+        values = tokens.values[start:end][tokens.types[start:end] != LITERAL]
+        _, firsts, which = np.unique(values, return_index=True, return_inverse=True)
+        shapes.append(sha256(template[start:end].tobytes() + firsts[which].tobytes()).digest())
+    yield [batch["item_id"], batch["text"], shapes]
+
+
 def _index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """One ``item`` per window and pattern of repeated slots, so that stock phrases match once."""
+    """Each window with every ``item`` that may judge its slots differently.
+
+    Items of one shape accept the same documents, so the first stands for all. A window as written
+    has no slots to judge, and needs only its shortest item.
+    """
     widths = range(min(overlap.min_item_tokens, overlap.window_tokens), overlap.window_tokens + 1)
-    pattern = F.transform("slots", lambda value: F.array_position("slots", value))
+    item = F.struct("text_tokens", "id", "text_hash", "position", "slots")
+
+    def windows(items: DataFrame) -> DataFrame:
+        widest = F.col("width") == F.least("text_tokens", F.lit(overlap.window_tokens))
+        return _windows_of(items, "item_id", widths, overlap).where(widest)
+
+    texts = benchmark.where(F.col("text").isNotNull()).select(
+        F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")
+    )
+    one_per_shape = (
+        map_texts(texts, _shapes, "item_id long, text string, shape binary")
+        .groupBy("shape")
+        .agg(F.min(F.struct("item_id", "text")).alias("first"))
+        .select("first.*")
+    )
+    templated = windows(one_per_shape).where("size(slots) > 0")
     return settle(
-        _windows_of(benchmark, "item_id", widths, overlap)
-        .where(F.col("width") == F.least("text_tokens", F.lit(overlap.window_tokens)))
-        .groupBy("window", "width", pattern.alias("pattern"))
-        .agg(F.min(F.struct("text_tokens", "id", "text_hash", "position", "slots")).alias("item"))
-        .drop("pattern")
+        windows(texts)
+        .where("size(slots) = 0")
+        .groupBy("window", "width")
+        .agg(F.min(item).alias("item"))
+        .unionByName(templated.select("window", "width", item.alias("item")))
+    )
+
+
+def _in_passages(spans: DataFrame, key: str, overlap: Overlap) -> DataFrame:
+    """Each span with the number of its ``passage`` and the ``new_tokens`` that it adds to it."""
+    in_order = Window.partitionBy(key, "text_hash").orderBy("start", "end")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    start, end, reached = F.col("start"), F.col("end"), F.col("reached")
+    return (
+        spans.withColumn("reached", F.max(end).over(earlier))
+        .withColumn("passage", F.count_if(start > reached + overlap.max_gap).over(in_order))
+        .withColumn("new_tokens", F.greatest(end - F.greatest(start, reached), F.lit(0)))
+    )
+
+
+def _candidates(windows: DataFrame, index: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows of the passages that would leak if all their slots were consistent.
+
+    A stock phrase by itself is thus never paired with the many items that hold it.
+    """
+    known = index.groupBy("window", "width").agg(F.min("item.text_tokens").alias("shortest"))
+    spans = windows.join(join_side(settle(known)), ["window", "width"]).withColumns(
+        {"start": F.col("position"), "end": F.expr("position + width")}
+    )
+    passage = Window.partitionBy("id", "text_hash", "passage")
+    needed = F.least(F.min("shortest").over(passage), F.lit(overlap.min_tokens))
+    return (
+        _in_passages(spans, "id", overlap)
+        .withColumn("enough", F.sum("new_tokens").over(passage) >= needed)
+        .where("enough")
+        .select(*windows.columns)
     )
 
 
@@ -156,30 +222,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     """One row per passage of a whole ``text`` that leaks an item (``item_id``, ``text``).
 
     Returns ``doc_id``, ``text_hash``, the passage's ``first_token``, its matched ``tokens``, the
-    ``item_ids`` and whether it is ``reparameterised``. A window that several items share counts
-    for the shortest. Null and empty texts on either side match nothing, null ids are reported as
-    such, and repeated rows are reported once.
+    ``item_ids`` and whether it is ``reparameterised``. A window that fits several items counts for
+    the shortest, and for an unchanged one before any other. Null and empty texts on either side
+    match nothing, null ids are reported as such, and repeated rows are reported once.
     """
     index = _index(benchmark, overlap)
     widths = sorted(row.width for row in index.select("width").distinct().collect())
     windows = _windows_of(docs, "doc_id", widths, overlap, _Sieve(index))
-    matches = windows.join(join_side(index, row_bytes=160), ["window", "width"])
-
-    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    start, end, reached = F.col("start"), F.col("end"), F.col("reached")
-    new_tokens = F.greatest(end - F.greatest(start, reached), F.lit(0))
-    return settle(
+    candidates = _candidates(windows, index, overlap)
+    matches = candidates.join(join_side(index, row_bytes=160), ["window", "width"])
+    spans = (
         _consistent(matches)
-        .withColumn("reached", F.max(end).over(earlier))
-        .withColumn("passage", F.count_if(start > reached + overlap.max_gap).over(in_order))
+        .groupBy("doc_id", "text_hash", "start", "end")
+        .agg(
+            F.min(F.struct("changed", "item.text_tokens", "item.id")).alias("item"),
+            F.min("item.text_tokens").alias("shortest"),
+        )
+    )
+    return settle(
+        _in_passages(spans, "doc_id", overlap)
         .groupBy("doc_id", "text_hash", "passage")
         .agg(
-            F.min(start).alias("first_token"),
-            F.sum(new_tokens).alias("tokens"),
+            F.min("start").alias("first_token"),
+            F.sum("new_tokens").alias("tokens"),
             F.sort_array(F.collect_set("item.id")).alias("item_ids"),
-            F.bool_or("changed").alias("reparameterised"),
-            F.least(F.min("item.text_tokens"), F.lit(overlap.min_tokens)).alias("needed"),
+            F.bool_or("item.changed").alias("reparameterised"),
+            F.least(F.min("shortest"), F.lit(overlap.min_tokens)).alias("needed"),
         )
         .where("tokens >= needed")
         .drop("passage", "needed")

@@ -54,6 +54,27 @@ def test_copies_and_consistent_variants_leak(spark):
     assert (found[0].first_token, found[0].tokens) == (20, len(ITEM.split()))
 
 
+def test_items_of_one_template_do_not_hide_one_another(spark, either_join):
+    sale = "{} buys {} {unit} of flour at the market and gives {} {unit} of it to {}".format
+    rows = [
+        (0, sale("Tamsin", 12, 12, "Orrin", unit="kg")),
+        (1, sale("Tamsin", 12, 3, "Orrin", unit="kg")),
+        (2, sale("Wren", 9, 4, "Ilo", unit="cups")),
+    ]
+    texts = [
+        sale("Bexley", 40, 7, "Ula", unit="pounds"),
+        sale("Bexley", 40, 40, "Ula", unit="pounds"),
+        rows[2][1],
+        sale("Bexley", 40, 7, "Ula", unit="pounds").replace("7 pounds", "7 miles"),
+    ]
+    found = find_leaks(documents(spark, texts), items(spark, rows))
+    assert sorted(found.select("doc_id", "item_ids", "reparameterised").collect()) == [
+        (0, [1], True),
+        (1, [0], True),
+        (2, [2], False),
+    ]
+
+
 def test_odd_rows(spark):
     head, tail = SHORT[:13], SHORT[13:]
     leaking = [(1, ITEM), (1, ITEM), (None, SHORT), (2, f"{prose(3, 200_000)} {ITEM}")]
