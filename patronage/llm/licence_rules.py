@@ -8,22 +8,22 @@ from typing import NamedTuple
 USAGES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 
 # Every known sentence holds one of these when lower-cased; other text is not looked at further.
+# Each lies within one word, since any signs or white space may stand between words.
 CUES = (
     "licen",
     "reserved",
     "permission",
     "redistribution",
-    "warrant",
+    "endorse",
     "advertising",
     "domain",
     "commons",
     "gpl",
-    "cc by",
-    "cc-by",
-    "cc0",
-    "under ",
-    "under\n",
-    "under\r",
+    "cc",
+    "under",
+    "provided",
+    "governed",
+    "subject",
 )
 
 # Applied in order to a lower-cased sentence: "GPLv3+" becomes "gpl 3 or later", and "Licence,

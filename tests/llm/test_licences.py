@@ -56,6 +56,24 @@ def test_notices(spark):
     assert [" ".join(found[i].licences) for i in sorted(found)] == [name for _, name in NOTICES]
 
 
+def test_the_cues_hide_no_known_sentence(spark, monkeypatch):
+    terse = [
+        "This file is subject to the terms of the MPL 2.0.",
+        "Governed by BSD-3-Clause.",
+        f"{ISC}The software is provided as is.",
+        "Do not endorse or promote products derived from this software without asking.",
+        "Released under\tMIT.",
+        "Released under: ISC.",
+        "CC\nBY 4.0",
+    ]
+    docs = documents(spark, terse + [text for text, _ in NOTICES if len(text) < 2000])
+    found = by_key(scan_licences(docs), "doc_id")
+    monkeypatch.setattr("patronage.llm.licences.CUES", ("",))
+    assert found == by_key(scan_licences(docs), "doc_id")
+    assert [found[i].licences for i in range(3)] == [["MPL-2.0"], ["BSD-3-Clause"], ["ISC"]]
+    assert all(found[i].sentence_ids for i in range(len(terse)))
+
+
 def test_order_usage_and_odd_rows(spark):
     several = "Released under the MIT License. Licensed under CC BY-NC 4.0. Released under MIT."
     rows = [(1, GRANT + BINARY + SOURCE + AS_IS), (2, several), (2, several), (None, ""), (3, None)]
