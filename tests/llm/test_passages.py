@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -66,6 +67,19 @@ def test_alignments_are_as_similar_as_they_claim(seed, noise):
         assert one.similarity >= 0.8
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.integers(), st.integers(3, 300), st.sampled_from([0.5, 0.7, 0.8, 1]))
+def test_stopping_where_the_texts_part_changes_no_alignment(seed, vocabulary, similarity):
+    draw = random.Random(seed)
+    before, after = (draw.choices(range(vocabulary), k=40) for _ in range(2))
+    words, source = (
+        before + draw.choices(range(vocabulary), k=draw.randint(0, 10)) + after for _ in range(2)
+    )
+    with patch("patronage.llm.chaining._parted", return_value=False):
+        expected = align(words, source, [Match(10, 10, 5)], similarity)
+    assert align(words, source, [Match(10, 10, 5)], similarity) == expected
+
+
 def test_exact_and_fuzzy_passages_go_and_all_else_stays(spark):
     words = PASSAGE.split()
     going = [
