@@ -45,3 +45,16 @@ def test_a_seed_in_every_document_sends_just_two_records_to_its_own_bucket():
     outputs = parcels._by_seed([seeds], buckets=64, part_rows=4096)
     (own,) = (pa.record_batch(out, ["bucket", "records"]) for out in outputs if out[0][0] >= 0)
     assert parcels._unpack(own, parcels.SEED)["doc_id"].tolist() == [0, 9_999]
+
+
+@pytest.mark.parametrize("distinct", [1, 1 << 40], ids=["one crowded seed", "rare seeds"])
+def test_many_seeds_leave_a_task_in_small_batches_and_none_is_lost(distinct):
+    seeds = np.zeros(700_000, parcels.SEED)
+    seeds["doc_id"] = np.arange(len(seeds))
+    seeds["seed"] = np.random.default_rng(0).integers(distinct, size=len(seeds))
+    outputs = parcels._by_seed(np.array_split(seeds, 9), buckets=1024, part_rows=4096)
+    batches = [pa.record_batch(out, ["bucket", "records"]) for out in outputs]
+    assert max(batch.nbytes for batch in batches) < 2 << 20
+    sent = np.concatenate([parcels._unpack(batch, parcels.SEED) for batch in batches])
+    sent = sent[sent["relay"] <= 0]
+    assert np.array_equal(sent["seed"][np.argsort(sent["doc_id"])], seeds["seed"])
