@@ -1,4 +1,4 @@
-"""Gradient boosting with early stopping, on top of MLlib's distributed tree learner.
+"""Gradient boosting with early stopping.
 
 MLlib's own boosters do not shrink their first tree, cannot wait some rounds for a gain, and scan
 the data once per level of every single tree. Here the two halves of a round are done apart:
@@ -16,40 +16,37 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.config import Boosting
 from patronage.frames import union_all
+from patronage.models.binning import (
+    BinnedTree,
+    Block,
+    as_blocks,
+    blocks_in,
+    candidate_thresholds,
+    with_trees,
+)
 from patronage.models.linear import logistic
+from patronage.models.splitting import Splitter, in_waves
 from patronage.models.training import TrainingSet, in_fixed_order
-from patronage.models.trees import Ensemble, Round, Tree, early_stop, loss_curves
-from patronage.operators.passes import fold, matrix_of, values_of
+from patronage.models.trees import Ensemble, Examples, Round, curves_of, early_stop, residuals
+from patronage.operators.passes import fold
+from patronage.session import session_setting
 from patronage.sources.scratch import pin, temporary_folder
 
-# Keeps the Newton step of a row finite where the model is all but certain.
-MIN_CURVATURE = 1e-6
 # Leaf values count as settled once a scan changes them by less than this share of their size.
 LEAF_TOLERANCE = 0.02
 PASSES_PER_COPY = 5
-# MLlib weighs splits in as many tasks as the rows have partitions. Where those are fewer than this,
-# a pass is divided into forests that grow side by side.
-MIN_TASKS = 8
-MAX_FORESTS, MIN_FOREST_TREES = 4, 12
-
-_SAVED_NODES = """treeID int, nodeData struct<
-    id: int, prediction: double, leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
->"""
+# Walking a tree takes some array operations per node, which pay off on long blocks.
+BATCH_SETTING, BLOCK_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 50_000
 
 
 @dataclass(frozen=True)
@@ -95,37 +92,44 @@ class BoostedModel:
 
 
 class _Margins:
-    """The train and validation ``rows`` with the model's output so far, in ``margin``.
+    """The ``blocks`` of train and validation rows, with the model's output so far as margin.
 
     They are cached after every pass. Every few passes they are also stored, which bounds the work
     of rebuilding lost blocks, and the copy before is freed.
     """
 
-    def __init__(self, rows: DataFrame, partitions: int):
+    def __init__(self, rows: DataFrame, thresholds: list[np.ndarray], partitions: int):
         self.partitions = partitions
         self._passes, self._copy = 0, ExitStack()
-        self.rows = self._stored(rows.withColumn("margin", F.lit(0.0))).persist()
-
-    @property
-    def train(self) -> DataFrame:
-        return self.rows.where("split_name = 'train'").select("features", "label_value", "margin")
+        with session_setting(rows.sparkSession, BATCH_SETTING, BLOCK_ROWS):
+            blocks = self._stored(as_blocks(in_fixed_order(rows, partitions), thresholds))
+        self.blocks = blocks.persist()
 
-    def add(self, trees: list[Tree]) -> None:
+    def add(self, trees: list[BinnedTree]) -> None:
         self._passes += 1
-        rows = self.rows.withColumn("margin", F.col("margin") + Ensemble(trees).predict())
-        rows = (rows if self._passes % PASSES_PER_COPY else self._stored(rows)).persist()
-        rows.write.format("noop").mode("overwrite").save()
-        self.rows.unpersist()
-        self.rows = rows
+        blocks = with_trees(self.blocks, trees)
+        blocks = (blocks if self._passes % PASSES_PER_COPY else self._stored(blocks)).persist()
+        blocks.write.format("noop").mode("overwrite").save()
+        self.blocks.unpersist()
+        self.blocks = blocks
+
+    def losses(self, trees: list[BinnedTree], loss: str) -> list[Round]:
+        """The losses as some trees would be added, one after the other."""
+
+        def examples_in(batch: pa.RecordBatch) -> Iterator[Examples]:
+            return (block.examples for block in blocks_in(batch))
+
+        return curves_of(self.blocks, examples_in, [Ensemble(trees)], loss, self.partitions)[0]
 
     def close(self) -> None:
-        self.rows.unpersist()
+        self.blocks.unpersist()
         self._copy.close()
 
-    def _stored(self, rows: DataFrame) -> DataFrame:
+    def _stored(self, blocks: DataFrame) -> DataFrame:
         with self._copy.pop_all():
-            folder = self._copy.enter_context(temporary_folder(rows.sparkSession, "margins"))
-            return in_fixed_order(pin(rows, folder), self.partitions)
+            folder = self._copy.enter_context(temporary_folder(blocks.sparkSession, "margins"))
+            stored = pin(blocks, folder)
+            return stored.repartitionById(self.partitions, "part").sortWithinPartitions("place")
 
 
 def fit_boosted(train: DataFrame, val: DataFrame, parameters: Boosting) -> BoostedModel:
@@ -133,100 +137,55 @@ def fit_boosted(train: DataFrame, val: DataFrame, parameters: Boosting) -> Boost
 
     The best round counts from 1. Without validation rows, all rounds are run and kept.
     """
-    partitions = TrainingSet.of(train, classes=parameters.loss == "logistic").partitions
+    laid_out = TrainingSet.of(train, classes=parameters.loss == "logistic")
+    partitions = in_waves(laid_out.partitions)
+    thresholds = candidate_thresholds(laid_out, parameters)
+    splitter = Splitter(parameters, laid_out.width, laid_out.count, partitions)
     both = union_all(
         split.selectExpr("customer_no", "features", "label_value", f"'{name}' AS split_name")
         for name, split in (("train", train), ("val", val))
     )
-    with closing(_Margins(both, partitions)) as margins:
-
-        def losses(added: list[Tree]) -> list[Round]:
-            return loss_curves(margins.rows, [Ensemble(added)], parameters.loss, partitions)[0]
-
-        grown = [_starting_tree(margins.train, parameters.loss)]
-        trees, history = list(grown), losses(grown)
+    with closing(_Margins(both, thresholds, partitions)) as margins:
+        grown = [_starting_tree(laid_out.rows, parameters.loss)]
+        trees, history = list(grown), margins.losses(grown, parameters.loss)
         validated = history[0].val_loss is not None
         stop = early_stop([], parameters.patience)
         while len(trees) <= parameters.max_rounds and not (validated and stop.stopped):
             margins.add(grown)
-            grown = _grow(margins, parameters, first=len(trees))
+            grown = _grow(margins, splitter, first=len(trees))
             grown = _fit_leaves(margins, grown, parameters)
             trees += grown
-            history += losses(grown)
+            history += margins.losses(grown, parameters.loss)
             stop = early_stop(history[1:], parameters.patience)
 
     if validated:
         trees, history = trees[: stop.best + 2], history[: stop.last + 2]
-    return BoostedModel(Ensemble(trees), history, parameters)
+    ensemble = Ensemble([tree.on_features(thresholds) for tree in trees])
+    return BoostedModel(ensemble, history, parameters)
 
 
-def _starting_tree(train: DataFrame, loss: str) -> Tree:
+def _starting_tree(train: DataFrame, loss: str) -> BinnedTree:
     """The best constant: the mean amount, or the log odds of label 1."""
     (mean,) = train.agg(F.avg("label_value")).first()
-    return Tree.of(0, [(1, 0, mean if loss == "squared" else math.log(mean / (1 - mean)))])
+    return BinnedTree.of(0, [(1, 0, mean if loss == "squared" else math.log(mean / (1 - mean)))])
 
 
-def _grow(margins: _Margins, parameters: Boosting, first: int) -> list[Tree]:
+def _grow(margins: _Margins, splitter: Splitter, first: int) -> list[BinnedTree]:
     """The trees of one pass, numbered from ``first``, with a first guess at their leaf values."""
-    fitted, curvature = F.col("margin"), F.lit(1.0)
-    if parameters.loss == "logistic":
-        fitted = logistic(fitted)
-        curvature = F.greatest(fitted * (1 - fitted), F.lit(MIN_CURVATURE))
-    steps = margins.train.select(
-        array_to_vector("features").alias("features"),
-        ((F.col("label_value") - fitted) / curvature).alias("label"),
-        curvature.alias("weight"),
-    )
-    spark, rate = steps.sparkSession, parameters.learning_rate
-    trees = min(parameters.rounds_per_pass, parameters.max_rounds + 1 - first)
-    forests = max(1, min(MIN_TASKS // margins.partitions, trees // MIN_FOREST_TREES, MAX_FORESTS))
-
-    def forest(number: int) -> list[dict]:
-        learner = RandomForestRegressor(
-            numTrees=len(range(number, trees, forests)),
-            maxDepth=parameters.max_depth,
-            maxBins=parameters.max_bins,
-            minInstancesPerNode=parameters.min_leaf_rows,
-            bootstrap=False,
-            subsamplingRate=parameters.row_share,
-            featureSubsetStrategy=str(float(parameters.feature_share)),
-            weightCol="weight",
-            seed=parameters.seed * 1_000_003 + (first + number) * 100_003,
-        )
-        return _saved_nodes(spark, learner.fit(steps))
-
-    with ThreadPoolExecutor(forests) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(forest), n) for n in range(forests)]
-    grown = [nodes for fit in fits for nodes in fit.result()]
-    # Were all trees alike, each would leave ``1 - rate`` of its residuals to the next.
-    return [
-        Tree.of(first + number, list(_node_rows(nodes, rate * (1 - rate) ** number)))
-        for number, nodes in enumerate(grown)
-    ]
-
-
-def _saved_nodes(spark: SparkSession, forest: RandomForestRegressionModel) -> list[dict]:
-    """The nodes of each tree of a forest by id, from the table in which MLlib saves them."""
-    with temporary_folder(spark, "forest") as folder:
-        forest.save(f"{folder}/forest")
-        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/forest/data").toArrow()
-    trees: dict[int, dict] = {}
-    for tree, node in zip(*saved.to_pydict().values()):
-        trees.setdefault(tree, {})[node["id"]] = node
-    return [trees[number] for number in sorted(trees)]
-
-
-def _node_rows(nodes: dict, scale: float, at: int = 0, number: int = 1) -> Iterator[tuple]:
-    node = nodes[at]
-    if node["leftChild"] < 0:
-        yield number, 0, scale * node["prediction"]
-        return
-    yield number, node["split"]["featureIndex"] + 1, node["split"]["leftCategoriesOrThreshold"][0]
-    yield from _node_rows(nodes, scale, node["leftChild"], 2 * number)
-    yield from _node_rows(nodes, scale, node["rightChild"], 2 * number + 1)
-
-
-def _fit_leaves(margins: _Margins, trees: list[Tree], parameters: Boosting) -> list[Tree]:
+    parameters, rate = splitter.parameters, splitter.parameters.learning_rate
+    numbers = range(first, min(first + parameters.rounds_per_pass, parameters.max_rounds + 1))
+
+    def shrunk(tree: BinnedTree) -> BinnedTree:
+        # Were all trees alike, each would leave ``1 - rate`` of its residuals to the next.
+        scale = rate * (1 - rate) ** (tree.number - first)
+        return replace(tree, values=np.where(tree.features, tree.values, scale * tree.values))
+
+    return [shrunk(tree) for tree in splitter.grow(margins.blocks, numbers)]
+
+
+def _fit_leaves(
+    margins: _Margins, trees: list[BinnedTree], parameters: Boosting
+) -> list[BinnedTree]:
     """Set every tree's leaves to the Newton step on what the trees before it leave over.
 
     One scan updates all trees from the values of the scan before. The k-th scan makes the k-th
@@ -243,20 +202,19 @@ def _fit_leaves(margins: _Margins, trees: list[Tree], parameters: Boosting) -> l
     return trees
 
 
-def _leaf_sums(margins: _Margins, trees: list[Tree], loss: str) -> np.ndarray:
+def _leaf_sums(margins: _Margins, trees: list[BinnedTree], loss: str) -> np.ndarray:
     """The residuals and the curvatures in every node, with the margin updated after each tree."""
 
-    def summarise(batch: pa.RecordBatch) -> np.ndarray:
-        inputs, labels = matrix_of(batch["features"]), values_of(batch["label_value"])
-        margin, sums = values_of(batch["margin"]), []
+    def sums_of(block: Block) -> np.ndarray:
+        inputs, margin, labels, sums = block.bins.T, block.margin, block.labels, []
         for tree in trees:
-            fitted, curvature = margin, np.ones(len(margin))
-            if loss == "logistic":
-                fitted = np.exp(-np.logaddexp(0, -margin))
-                curvature = np.maximum(fitted * (1 - fitted), MIN_CURVATURE)
+            weights = [*residuals(loss, margin, labels), None][:2]
             leaves, size = tree.leaves(inputs), len(tree.values)
-            sums.append([np.bincount(leaves, each, size) for each in (labels - fitted, curvature)])
-            margin = margin + tree.values[leaves]
-        return np.hstack(sums)
+            sums.append([np.bincount(leaves, each, size) for each in weights])
+            margin = margin + tree.values.take(leaves)
+        return np.hstack(sums).astype(float)
+
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(sums_of(block.train) for block in blocks_in(batch))
 
-    return fold(margins.train, summarise, partitions=margins.partitions)
+    return fold(margins.blocks, summarise, partitions=margins.partitions)

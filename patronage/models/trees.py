@@ -7,7 +7,7 @@ multiplies the rows by the number of trees. So whole Arrow batches walk each tre
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from patronage.operators.passes import fold, matrix_of, ship_package, values_of
 
 CURVE_SPLITS = ("train", "val")
+# Keeps the Newton step of a row finite where the model is all but certain.
+MIN_CURVATURE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class Tree:
         flat, row_starts = inputs.ravel(), np.arange(rows) * width
         at = np.full(rows, self._slots(np.array(1)))
         for _ in range(int(self.nodes[splits[:-1]].max(initial=0)).bit_length()):
-            at = moves.ravel()[2 * at + (flat[row_starts + columns[at]] > values[at])]
+            at = moves.take(2 * at + (flat.take(row_starts + columns.take(at)) > values.take(at)))
         return at
 
 
@@ -109,10 +111,35 @@ class Round(NamedTuple):
     val_loss: float | None
 
 
+class Examples(NamedTuple):
+    """Labelled rows with their margin so far, and the indices of each of the ``CURVE_SPLITS``."""
+
+    inputs: np.ndarray
+    labels: np.ndarray
+    margin: np.ndarray | float
+    members: Sequence[np.ndarray | slice]
+
+
+def residuals(loss: str, margin: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    """What the model leaves of each label and, unless it is 1 throughout, the loss's curvature."""
+    if loss == "squared":
+        return [labels - margin]
+    with np.errstate(over="ignore"):
+        fitted = 1 / (1 + np.exp(-margin))
+    return [labels - fitted, np.maximum(fitted * (1 - fitted), MIN_CURVATURE)]
+
+
 def _row_losses(loss: str, margin: np.ndarray, labels: np.ndarray) -> np.ndarray:
     if loss == "squared":
         return (labels - margin) ** 2
-    return np.logaddexp(0, np.where(labels == 1, -margin, margin))
+    against = margin * (1 - 2.0 * (labels == 1))
+    return np.maximum(against, 0) + np.log1p(np.exp(-np.abs(margin)))
+
+
+def _plain_examples(batch: pa.RecordBatch) -> Iterator[Examples]:
+    start = values_of(batch["margin"]) if "margin" in batch.schema.names else 0.0
+    members = [values_of(batch["split_name"]) == split for split in CURVE_SPLITS]
+    yield Examples(matrix_of(batch["features"]), values_of(batch["label_value"]), start, members)
 
 
 def loss_curves(
@@ -125,12 +152,23 @@ def loss_curves(
 
     If the rows have a ``margin``, the trees add to it.
     """
+    needed = ("split_name", "features", "label_value", "margin")
+    used = rows.select(*(name for name in needed if name in rows.columns))
+    return curves_of(used, _plain_examples, ensembles, loss, partitions)
+
+
+def curves_of(
+    frame: DataFrame,
+    examples_in: Callable[[pa.RecordBatch], Iterable[Examples]],
+    ensembles: Sequence[Ensemble],
+    loss: str,
+    partitions: int | None,
+) -> list[list[Round]]:
+    """The ``loss_curves`` of a frame of any layout."""
 
-    def summarise(batch: pa.RecordBatch) -> np.ndarray:
-        inputs, labels = matrix_of(batch["features"]), values_of(batch["label_value"])
-        start = values_of(batch["margin"]) if "margin" in batch.schema.names else 0.0
-        members = [values_of(batch["split_name"]) == split for split in CURVE_SPLITS]
-        sums = [[member.sum() for member in members]]
+    def totals_of(examples: Examples) -> np.ndarray:
+        inputs, labels, start, members = examples
+        sums = [[len(labels[member]) for member in members]]
         for ensemble in ensembles:
             for margin in ensemble.stages(inputs, start):
                 losses = _row_losses(loss, margin, labels)
@@ -142,9 +180,7 @@ def loss_curves(
             return None
         return math.sqrt(total / count) if loss == "squared" else total / count
 
-    needed = ("split_name", "features", "label_value", "margin")
-    used = rows.select(*(name for name in needed if name in rows.columns))
-    sums = fold(used, summarise, partitions=partitions)
+    sums = fold(frame, lambda batch: sum(map(totals_of, examples_in(batch))), partitions=partitions)
     if sums is None:
         sums = np.zeros((1 + sum(len(ensemble.trees) for ensemble in ensembles), 2))
     totals = iter(sums.tolist())
