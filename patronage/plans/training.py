@@ -35,6 +35,9 @@ class Trained:
     def score(self, matrices: DataFrame, *splits: str) -> DataFrame:
         """The column ``output`` for the usable rows of the target, in the given splits or all."""
         rows = model_inputs(matrices, self.target, *splits)
+        if isinstance(self.model, BoostedModel):
+            # Thousands of trees cost far more per row than the bytes by which a scan is divided.
+            rows = rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism)
         output = self.model.predict().alias(self.output)
         return rows.select("split_name", "customer_no", "label_value", output)
 
