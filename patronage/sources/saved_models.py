@@ -12,16 +12,21 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from patronage.frames import collect_bounded, local_frame, numbered_columns
 from patronage.models.boosting import BoostedModel
 from patronage.models.linear import LinearScorer
 from patronage.models.trees import Ensemble, Tree
+from patronage.session import session_setting
 from patronage.sources.store import Snapshot, read_table
 
 MAX_SCORERS = 2000
 MAX_TREE_NODES = 5_000_000
+NODE_FILES = 8
 
 # The target that each kind of model predicts.
 MODEL_TARGETS = {"pointwise": "churn", "pairwise": "churn", "clv": "clv"}
@@ -49,8 +54,15 @@ def save_scorer(
 
 def save_boosted(spark: SparkSession, path: str, release: date, model: BoostedModel) -> None:
     """Publish boosted trees with their training report, in the place of what ``path`` held."""
-    nodes = ((release, *node) for node in model.ensemble.node_rows())
-    Snapshot(spark, path).replace(local_frame(spark, nodes, NODE_SCHEMA), note=model.report())
+    trees = model.ensemble.trees
+    numbers = np.repeat([tree.number for tree in trees], [len(tree.nodes) for tree in trees])
+    columns = map(np.hstack, zip(*((tree.nodes, tree.features, tree.values) for tree in trees)))
+    schema = StructType.fromDDL(NODE_SCHEMA)
+    nodes = pa.table([pa.repeat(release, len(numbers)), numbers, *columns], schema.names)
+    # Inside a plan, as a local relation, each of millions of nodes would be several objects.
+    with session_setting(spark, "spark.sql.execution.arrow.localRelationThreshold", 1 << 20):
+        table = spark.createDataFrame(nodes, schema)
+    Snapshot(spark, path).replace(table.coalesce(NODE_FILES), note=model.report())
 
 
 def load_scorers(spark: SparkSession, path: str) -> dict[tuple[date, str], LinearScorer]:
