@@ -7,7 +7,7 @@ value.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from patronage.config import Boosting
 from patronage.models.training import TrainingSet
-from patronage.models.trees import Examples, Tree
+from patronage.models.trees import Tree, loss_totals
 from patronage.operators.passes import matrix_of, ship_package, values_of
 
 BLOCKS = "part int, place long, train_rows long, block binary"
 MIN_THRESHOLD_ROWS = 10_000
+# A table of all the ways through a deeper tree would be larger than a block.
+MAX_CODED_DEPTH = 16
 
 
 class Block(NamedTuple):
@@ -36,22 +38,10 @@ class Block(NamedTuple):
     def train(self) -> Block:
         return Block(*(array[..., : self.train_rows] for array in self[:3]), self.train_rows)
 
-    @property
-    def examples(self) -> Examples:
-        members = [slice(self.train_rows), slice(self.train_rows, None)]
-        return Examples(self.bins.T, self.labels, self.margin, members)
-
 
 class BinnedTree(Tree):
     """A tree without absent nodes whose inputs and thresholds are numbers of bins."""
 
-    def output(self, inputs: np.ndarray) -> np.ndarray:
-        slots, ends = self._ends(inputs)
-        return self.values[slots].take(ends)
-
-    def leaves(self, inputs: np.ndarray) -> np.ndarray:
-        return np.take(*self._ends(inputs))
-
     def on_features(self, thresholds: list[np.ndarray]) -> Tree:
         """The same tree for inputs that are not binned."""
         values = self.values.copy()
@@ -60,26 +50,54 @@ class BinnedTree(Tree):
             values[own] = cuts[values[own].astype(int)]
         return Tree(self.number, self.nodes, self.features, values)
 
-    def _ends(self, inputs: np.ndarray) -> tuple[list[int], np.ndarray]:
-        """The slots of the leaves from left to right, and at which of them each row ends.
-
-        On such narrow columns, comparing all rows at every split beats following each row's path.
-        """
-        cuts = np.where(self.features, self.values, 0).astype(inputs.dtype)
-        nodes, slots = list(zip(self.features.tolist(), cuts, self._children.tolist())), []
-        return slots, np.broadcast_to(_descend(nodes, 0, list(inputs.T), slots), len(inputs))
 
-
-def _descend(nodes: list[tuple], at: int, columns: list, slots: list[int]) -> np.ndarray:
-    """The leaf below a node that each row would reach, by its place in the growing ``slots``."""
-    feature, cut, children = nodes[at]
-    if not feature:
-        slots.append(at)
-        return (np.uint8 if len(slots) <= 256 else np.uint32)(len(slots) - 1)
-    left = _descend(nodes, children[0], columns, slots)
-    right = _descend(nodes, children[1], columns, slots)
-    above = (columns[feature - 1] > cut).view(np.uint8)
-    return left + (above * (right - left) if left.ndim or right.ndim else above)
+class Routes:
+    """The splits of some trees, laid out so that a block passes a whole level at once.
+
+    A set of rows takes a bit per row, and a split that several nodes use is evaluated once. A row's
+    turns, read as a binary number, are its exit from the tree. ``slots`` has each exit's leaf.
+    """
+
+    def __init__(self, trees: Sequence[BinnedTree]):
+        self._splits: dict[tuple[int, int], int] = {}
+        self._ways, self.slots = zip(*map(self._laid_out, trees))
+
+    def exits(self, bins: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the exit of each row."""
+        rows = bins.shape[1]
+        above = np.empty((len(self._splits), (rows + 7) // 8), np.uint8)
+        for (feature, cut), at in self._splits.items():
+            above[at] = np.packbits(bins[feature - 1] > cut)
+        for way, slots in zip(self._ways, self.slots):
+            if isinstance(way, Tree):
+                yield way.leaves(bins.T)
+                continue
+            exits = np.zeros(rows, np.min_scalar_type(len(slots) - 1))
+            sides = [np.full((1, above.shape[1]), 255, np.uint8)]
+            for parents, splits in way:
+                reached = np.concatenate(sides).take(parents, axis=0)
+                right = reached & above.take(splits, axis=0)
+                exits += exits
+                exits += np.unpackbits(np.bitwise_or.reduce(right), count=rows)
+                sides = [np.bitwise_xor(reached, right, out=reached), right]
+            yield exits.astype(np.intp)
+
+    def _laid_out(self, tree: BinnedTree) -> tuple[Tree | list[np.ndarray], np.ndarray]:
+        """Per level, the side that leads to each node and its split; and the slot of each exit."""
+        inner, depths = tree.features > 0, np.frexp(tree.nodes)[1] - 1
+        if (depth := int(depths[-1])) > MAX_CODED_DEPTH:
+            return tree, np.arange(len(tree.nodes))
+        levels, before = [], tree.nodes[:0]
+        for own in (inner & (depths == level) for level in range(depth)):
+            nodes = tree.nodes[own]
+            tests = zip(tree.features[own].tolist(), tree.values[own].astype(int).tolist())
+            splits = [self._splits.setdefault(test, len(self._splits)) for test in tests]
+            parents = before.searchsorted(nodes // 2) + nodes % 2 * len(before)
+            levels.append(np.array([parents, splits], np.int32))
+            before = nodes
+        slots = np.zeros(1 << depth, np.int32)
+        slots[(tree.nodes << depth - depths)[~inner] - len(slots)] = np.flatnonzero(~inner)
+        return levels, slots
 
 
 def _even_cuts(values: np.ndarray, bins: int) -> np.ndarray:
@@ -145,16 +163,31 @@ def blocks_in(batch: pa.RecordBatch) -> Iterator[Block]:
     return (pickle.loads(cell.as_buffer()) for cell in batch["block"])
 
 
-def with_trees(blocks: DataFrame, trees: list[BinnedTree]) -> DataFrame:
-    """``BLOCKS`` with the outputs of some trees added to their margins."""
+def with_trees(blocks: DataFrame, trees: list[BinnedTree], routes: Routes, loss: str) -> DataFrame:
+    """``BLOCKS`` with some trees added to their margins, and the ``totals`` of loss on the way."""
+    values = [tree.values[slots] for tree, slots in zip(trees, routes.slots)]
+
+    def advanced(block: Block) -> tuple[bytes, bytes]:
+        margin, gained = block.margin.copy(), np.zeros(len(block.margin))
+
+        def stages() -> Iterator[np.ndarray]:
+            for output in map(np.take, values, routes.exits(block.bins)):
+                np.add(gained, output, out=gained)
+                yield np.add(margin, output, out=margin)
 
-    def advanced(block: Block) -> bytes:
-        gained = sum(tree.output(block.bins.T) for tree in trees)
-        return pickle.dumps(block._replace(margin=block.margin + gained))
+        members = [slice(block.train_rows), slice(block.train_rows, None)]
+        totals = loss_totals(loss, stages(), block.labels, members)
+        return pickle.dumps(block._replace(margin=block.margin + gained)), pickle.dumps(totals)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            cells = [advanced(block) for block in blocks_in(batch)]
-            yield batch.drop_columns("block").append_column("block", cells)
+            cells, totals = map(pa.array, zip(*map(advanced, blocks_in(batch))))
+            where = batch.drop_columns("block")
+            yield where.append_column("block", cells).append_column("totals", totals)
+
+    return blocks.drop("totals").mapInArrow(run, f"{BLOCKS}, totals binary")
+
 
-    return blocks.mapInArrow(run, blocks.schema)
+def totals_in(batch: pa.RecordBatch) -> np.ndarray:
+    """The ``loss_totals`` that ``with_trees`` has left in a batch."""
+    return sum(pickle.loads(cell.as_buffer()) for cell in batch["totals"])

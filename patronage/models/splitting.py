@@ -13,7 +13,8 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, lru_cache, partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,11 @@ PARTITIONS_PER_SLAB = 4
 MIN_GAIN = 1e-12
 # The row samples of a pass come from about this many random streams, over all partitions.
 STREAMS, MAX_PARTITION_STREAMS, MIN_STREAM_TREES = 8, 4, 12
+# From so many rows on, it pays to subtract a node's sums, and to sum its features in pairs.
+MIN_SUBTRACTED_ROWS, MIN_PAIRED_ROWS, MAX_PAIRED_BINS = 2048, 8192, 64
+# The rows of a node are listed if it holds under one in so many, and else marked by bits.
+SPARSE = 32
+ROWS_AT_ONCE, SPLITS_KEPT = 1 << 15, 256
 
 
 class Node(NamedTuple):
@@ -49,7 +55,27 @@ Wanted = dict[Node, list[int]]
 Offers = dict[Node, list[list[float]]]
 
 
-class Slab(NamedTuple):
+def _bits(flags: np.ndarray) -> np.ndarray:
+    """Whether each value is other than 0, in words of 64 bits."""
+    words = np.zeros((len(flags) + 63) // 64, np.uint64)
+    words.view(np.uint8)[: (len(flags) + 7) // 8] = np.packbits(flags)
+    return words
+
+
+def _listed(rows: np.ndarray) -> np.ndarray:
+    """The numbers of some rows, which may be given as ``_bits``."""
+    if rows.dtype != np.uint64:
+        return rows
+    octets = rows.view(np.uint8)
+    if 2 * np.count_nonzero(octets) > len(octets):
+        return np.flatnonzero(np.unpackbits(octets).view(bool))
+    used = np.flatnonzero(octets > 0)
+    bits = np.flatnonzero(np.unpackbits(octets.take(used)).view(bool))
+    return bits + (8 * (used - np.arange(len(used)))).take(bits >> 3)
+
+
+@dataclass(frozen=True)
+class Slab:
     """Train rows, one per column of each array.
 
     ``terms`` are their residuals and, unless all are 1, their curvatures. ``drawn`` has a bit for
@@ -62,37 +88,124 @@ class Slab(NamedTuple):
 
     def sums(self, wanted: Wanted, bins: int) -> Iterator[tuple[Node, np.ndarray]]:
         """For each node, the row counts and the sums of the ``terms``, by feature and bin."""
-        # As one complex number, a row's residual and curvature are added in a single step.
-        curved, by_row = len(self.terms) > 1, self.bins.T.copy()
-        pairs = self.terms[0].astype(complex)
-        pairs.imag = self.terms[1] if curved else 1
+        half, side = (len(self.bins) + 1) // 2, MAX_PAIRED_BINS
         for node, rows in self._members(sorted(wanted)):
-            own, terms = by_row.take(rows, axis=0), pairs.take(rows)
-            sums = np.zeros((len(wanted[node]), bins), complex)
-            counts = []
-            for table, feature in zip(sums, wanted[node]):
-                cells = own[:, feature].astype(np.intp)
-                np.add.at(table, cells, terms)
+            if bins > side or len(rows) < MIN_PAIRED_ROWS:
+                yield node, self._tables(self._by_row, wanted[node], rows, bins)
+                continue
+            pairs = self._tables(self._paired, range(half), rows, side**2)
+            pairs = pairs.reshape(-1, half, side, side)[..., :bins, :bins]
+            sums = np.empty((len(pairs), len(self.bins), bins))
+            sums[:, :half], sums[:, -half:] = pairs.sum(axis=3), pairs.sum(axis=2)
+            yield node, sums.take(wanted[node], axis=1)
+
+    @cached_property
+    def _paired(self) -> np.ndarray:
+        """By row, the bins of the first half of the features, each with one of the last half."""
+        half = (len(self.bins) + 1) // 2
+        pairs = zip(self.bins[:half], self.bins[-half:])
+        return np.stack([one * np.uint16(MAX_PAIRED_BINS) + other for one, other in pairs], axis=1)
+
+    @cached_property
+    def _by_row(self) -> np.ndarray:
+        return self.bins.T.copy()
+
+    @cached_property
+    def _weights(self) -> np.ndarray:
+        """As one complex number, a row's residual and curvature are added in a single step."""
+        weights = self.terms[0].astype(complex)
+        weights.imag = self.terms[1] if len(self.terms) > 1 else 1
+        return weights
+
+    def _tables(
+        self, by_row: np.ndarray, columns: Sequence[int], rows: np.ndarray, size: int
+    ) -> np.ndarray:
+        """The counts and sums of some rows, by column and by the value in it."""
+        curved, shape = len(self.terms) > 1, (len(columns), size)
+        counts, sums = np.zeros(shape, int), np.zeros(shape, complex)
+        for first in range(0, len(rows), ROWS_AT_ONCE):
+            due = rows[first : first + ROWS_AT_ONCE]
+            own, weights = by_row.take(due, axis=0), self._weights.take(due)
+            for at, column in enumerate(columns):
+                cells = own[:, column].astype(np.intp)
+                np.add.at(sums[at], cells, weights)
                 if curved:
-                    counts.append(np.bincount(cells, minlength=bins))
-            tables = [counts, sums.real, sums.imag] if curved else [sums.imag, sums.real]
-            yield node, np.array(tables)
+                    counts[at] += np.bincount(cells, minlength=size)
+        return np.array([counts, sums.real, sums.imag] if curved else [sums.imag, sums.real])
 
     def _members(self, nodes: Iterable[Node]) -> Iterator[tuple[Node, np.ndarray]]:
         """The rows of each node, found from the last ancestor that the node before has too."""
+
+        @lru_cache(SPLITS_KEPT)
+        def beyond(feature: int, cut: int) -> np.ndarray:
+            return _bits(self.bins[feature] > cut)
+
+        def narrowed(rows: np.ndarray, feature: int, cut: int, above: bool) -> np.ndarray:
+            if rows.dtype != np.uint64:
+                side = np.greater if above else np.less_equal
+                return rows.compress(side(self.bins[feature].take(rows), cut))
+            rows = rows & (beyond(feature, cut) if above else ~beyond(feature, cut))
+            return _listed(rows) if np.bitwise_count(rows).sum() * SPARSE < 64 * len(rows) else rows
+
         trail: list[np.ndarray] = []
         last = Node(-1)
         for node in nodes:
             if node.sample != last.sample:
                 byte, bit = divmod(node.sample, 8)
-                trail = [np.flatnonzero(self.drawn[byte] & (128 >> bit) > 0)]
+                trail = [_bits(self.drawn[byte] & (128 >> bit))]
             while node.path[: len(trail) - 1] != last.path[: len(trail) - 1]:
                 trail.pop()
-            for feature, cut, above in node.path[len(trail) - 1 :]:
-                side = np.greater if above else np.less_equal
-                trail.append(trail[-1].compress(side(self.bins[feature].take(trail[-1]), cut)))
+            for step in node.path[len(trail) - 1 :]:
+                trail.append(narrowed(trail[-1], *step))
             last = node
-            yield node, trail[-1]
+            yield node, _listed(trail[-1])
+
+
+class Level(NamedTuple):
+    """A row sample's ``nodes`` at one depth, of which the first so many are ``summed``.
+
+    Each of the others is the rest of one of the ``parents``, in the level above, without one of the
+    ``siblings``.
+    """
+
+    nodes: list[Node]
+    summed: int
+    parents: list[int]
+    siblings: list[int]
+
+    @classmethod
+    def of(cls, wanted: Iterable[Node], above: Level | None, min_rows: int) -> Level:
+        """The level in which the larger of two siblings is a rest, if it has ``min_rows``."""
+        by_path = {node.path: node for node in wanted}
+        parents = {node.path: at for at, node in enumerate(above.nodes)} if above else {}
+        rests = {}
+        for path, node in by_path.items():
+            if path and node.rows >= min_rows:
+                other = (*path[:-1], (*path[-1][:2], not path[-1][2]))
+                sibling = by_path.get(other, Node(node.sample, other))
+                if (node.rows, path) > (sibling.rows, other):
+                    rests[node] = sibling
+        summed = sorted({*by_path.values(), *rests.values()} - rests.keys())
+        places = {node: at for at, node in enumerate(summed)}
+        return cls(
+            [*summed, *rests],
+            len(summed),
+            [parents[node.path[:-1]] for node in rests],
+            [places[sibling] for sibling in rests.values()],
+        )
+
+
+def _with_rests(
+    sums: np.ndarray, above: np.ndarray | None, parents: list[int], siblings: list[int]
+) -> np.ndarray:
+    """The sums of all nodes of a ``Level``, which lie along the second axis."""
+    if not parents:
+        return sums
+    rests = above.take(parents, axis=1)
+    rests -= sums.take(siblings, axis=1)
+    # A rounding error in an empty bin would decide between thresholds that split alike.
+    rests[1:] *= rests[0] > 0
+    return np.concatenate([sums, rests], axis=1)
 
 
 def best_splits(sums: np.ndarray, min_leaf_rows: int) -> list[list[float]]:
@@ -184,7 +297,7 @@ class Splitter:
                 bins, labels, margin, size = next(blocks_in(row)).train
                 drawn = [values_of(stream.values).reshape(size, -1) for stream in row["drawn"][0]]
                 terms = np.array(residuals(self.parameters.loss, margin, labels))
-                piece = Slab(bins, terms, np.packbits(np.hstack(drawn), axis=1).T.copy())
+                piece = bins, terms, np.packbits(np.hstack(drawn), axis=1).T.copy()
                 cells = [row["place"], pa.array([pickle.dumps(piece)])]
                 for copy in range(copies):
                     task = pa.array([row["part"][0].as_py() % slabs * copies + copy], pa.int32())
@@ -203,9 +316,21 @@ class Splitter:
     ) -> list[BinnedTree]:
         """A task's share of the trees, where one slab is all and no sums need to be exchanged."""
         (slab,), bins, least = slabs, self.parameters.max_bins, self.parameters.min_leaf_rows
+        features, last = list(range(self.width)), {}
 
         def weigh(wanted: Wanted) -> Offers:
-            return {node: best_splits(sums, least) for node, sums in slab.sums(wanted, bins)}
+            offers = {}
+            for sample, nodes in groupby(sorted(wanted), lambda node: node.sample):
+                above, totals = last.get(sample, (None, None))
+                level = Level.of(nodes, above, MIN_SUBTRACTED_ROWS)
+                summed = slab.sums(dict.fromkeys(level.nodes[: level.summed], features), bins)
+                sums = np.stack([own for _, own in summed], axis=1)
+                sums = _with_rests(sums, totals, level.parents, level.siblings)
+                last[sample] = level, sums
+                for node, own in zip(level.nodes, sums.swapaxes(0, 1)):
+                    if node in wanted:
+                        offers[node] = best_splits(own.take(wanted[node], axis=1), least)
+            return offers
 
         return self._trees(numbers[task::copies], numbers.start, weigh)
 

@@ -111,35 +111,37 @@ class Round(NamedTuple):
     val_loss: float | None
 
 
-class Examples(NamedTuple):
-    """Labelled rows with their margin so far, and the indices of each of the ``CURVE_SPLITS``."""
-
-    inputs: np.ndarray
-    labels: np.ndarray
-    margin: np.ndarray | float
-    members: Sequence[np.ndarray | slice]
-
-
 def residuals(loss: str, margin: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     """What the model leaves of each label and, unless it is 1 throughout, the loss's curvature."""
     if loss == "squared":
         return [labels - margin]
+    fitted = np.negative(margin)
     with np.errstate(over="ignore"):
-        fitted = 1 / (1 + np.exp(-margin))
-    return [labels - fitted, np.maximum(fitted * (1 - fitted), MIN_CURVATURE)]
-
-
-def _row_losses(loss: str, margin: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    if loss == "squared":
-        return (labels - margin) ** 2
-    against = margin * (1 - 2.0 * (labels == 1))
-    return np.maximum(against, 0) + np.log1p(np.exp(-np.abs(margin)))
+        np.exp(fitted, out=fitted)
+    fitted += 1
+    curvature = 1 - np.reciprocal(fitted, out=fitted)
+    curvature *= fitted
+    return [np.subtract(labels, fitted, out=fitted), curvature.clip(MIN_CURVATURE, 1, curvature)]
 
 
-def _plain_examples(batch: pa.RecordBatch) -> Iterator[Examples]:
-    start = values_of(batch["margin"]) if "margin" in batch.schema.names else 0.0
-    members = [values_of(batch["split_name"]) == split for split in CURVE_SPLITS]
-    yield Examples(matrix_of(batch["features"]), values_of(batch["label_value"]), start, members)
+def loss_totals(
+    loss: str,
+    margins: Iterable[np.ndarray],
+    labels: np.ndarray,
+    members: Sequence[np.ndarray | slice],
+) -> np.ndarray:
+    """For the ``members`` of each split: their number, and their summed loss at each margin."""
+    sums, signs = [[len(labels[member]) for member in members]], 1 - 2.0 * (labels == 1)
+    for margin in margins:
+        if loss == "squared":
+            losses = (labels - margin) ** 2
+        else:
+            losses, against = np.abs(margin), margin * signs
+            for step in (np.negative, np.exp, np.log1p):
+                step(losses, out=losses)
+            losses += against.clip(0, np.inf, out=against)
+        sums.append([losses[member].sum() for member in members])
+    return np.array(sums, dtype=float)
 
 
 def loss_curves(
@@ -152,35 +154,34 @@ def loss_curves(
 
     If the rows have a ``margin``, the trees add to it.
     """
+
+    def totals_in(batch: pa.RecordBatch) -> np.ndarray:
+        inputs = matrix_of(batch["features"])
+        start = values_of(batch["margin"]) if "margin" in batch.schema.names else 0.0
+        members = [values_of(batch["split_name"]) == split for split in CURVE_SPLITS]
+        margins = (margin for ensemble in ensembles for margin in ensemble.stages(inputs, start))
+        return loss_totals(loss, margins, values_of(batch["label_value"]), members)
+
     needed = ("split_name", "features", "label_value", "margin")
     used = rows.select(*(name for name in needed if name in rows.columns))
-    return curves_of(used, _plain_examples, ensembles, loss, partitions)
+    return curves_of(used, totals_in, ensembles, loss, partitions)
 
 
 def curves_of(
     frame: DataFrame,
-    examples_in: Callable[[pa.RecordBatch], Iterable[Examples]],
+    totals_in: Callable[[pa.RecordBatch], np.ndarray],
     ensembles: Sequence[Ensemble],
     loss: str,
     partitions: int | None,
 ) -> list[list[Round]]:
-    """The ``loss_curves`` of a frame of any layout."""
-
-    def totals_of(examples: Examples) -> np.ndarray:
-        inputs, labels, start, members = examples
-        sums = [[len(labels[member]) for member in members]]
-        for ensemble in ensembles:
-            for margin in ensemble.stages(inputs, start):
-                losses = _row_losses(loss, margin, labels)
-                sums.append([losses[member].sum() for member in members])
-        return np.array(sums, dtype=float)
+    """The ``loss_curves`` of a frame of any layout, from the ``loss_totals`` of its batches."""
 
     def mean(total: float, count: float) -> float | None:
         if not count:
             return None
         return math.sqrt(total / count) if loss == "squared" else total / count
 
-    sums = fold(frame, lambda batch: sum(map(totals_of, examples_in(batch))), partitions=partitions)
+    sums = fold(frame, totals_in, partitions=partitions)
     if sums is None:
         sums = np.zeros((1 + sum(len(ensemble.trees) for ensemble in ensembles), 2))
     totals = iter(sums.tolist())

@@ -102,3 +102,42 @@ def test_a_small_node_is_shuffled_in_under_two_bytes_per_bin():
     packed = splitting._packed(sums)
     assert sum(part.nbytes for part in packed) < 2 * 8 * 512
     assert splitting._added([packed, packed]) == pytest.approx(2 * sums)
+
+
+@pytest.mark.parametrize("depth", [0, 3, 9, 20])
+def test_routes_end_in_the_leaves_that_a_walk_reaches(depth):
+    draw = np.random.default_rng(depth)
+
+    def below(node):
+        leftmost = node.bit_count() == 1
+        if node.bit_length() > depth or not (leftmost or draw.random() < 0.55):
+            return [(node, 0, 0.0)]
+        return [(node, *draw.integers(1, (9, 300))), *below(2 * node), *below(2 * node + 1)]
+
+    trees = [binning.BinnedTree.of(number, below(1)) for number in range(5)]
+    bins, routes = draw.integers(300, size=(8, 1001), dtype=np.uint16), binning.Routes(trees)
+    for tree, slots, exits in zip(trees, routes.slots, routes.exits(bins), strict=True):
+        assert np.array_equal(slots[exits], tree.leaves(bins.T))
+
+
+def test_subtracted_and_paired_sums_give_the_same_trees_from_fewer_additions(monkeypatch):
+    def counting(slab, by_row, columns, rows, size):
+        additions[-1] += len(columns) * len(rows)
+        return tables(slab, by_row, columns, rows, size)
+
+    def nodes():
+        additions.append(0)
+        splitter = splitting.Splitter(DEEP_CHURN_BOOSTING, 7, 100_000, 1)
+        trees = splitter._grow_in_place(range(1, 4), 1, 0, [splitting.Slab(bins, terms, drawn)])
+        return np.hstack([(tree.nodes, tree.features, tree.values) for tree in trees])
+
+    draw, tables, additions = np.random.default_rng(0), splitting.Slab._tables, []
+    bins = draw.integers(64, size=(7, 100_000), dtype=np.uint8)
+    terms = np.array([draw.normal(np.arange(7) @ (bins - 31.5)), draw.uniform(0.1, 0.2, 100_000)])
+    drawn = np.full((1, 100_000), 128, np.uint8)
+    monkeypatch.setattr(splitting.Slab, "_tables", counting)
+    found = nodes()
+    for name in ("MIN_SUBTRACTED_ROWS", "MIN_PAIRED_ROWS"):
+        monkeypatch.setattr(splitting, name, np.inf)
+    assert found == pytest.approx(nodes(), rel=1e-9)
+    assert additions[0] < 0.55 * additions[1]
