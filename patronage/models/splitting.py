@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from patronage.config import Boosting
 from patronage.models.binning import BinnedTree, blocks_in
 from patronage.models.trees import residuals
-from patronage.operators.passes import MAX_TASK_ROWS, partitions_for, values_of
+from patronage.operators.passes import MAX_TASK_ROWS, values_of
 
 # Larger scans have a multiple of this many tasks, which divides evenly among most numbers of cores.
 WAVE = 12
-PARTITIONS_PER_SLAB = 4
+COPIES_PER_PARTITION = 4
 # A gain below this share of what the node itself explains is a rounding error.
 MIN_GAIN = 1e-12
 # The row samples of a pass come from about this many random streams, over all partitions.
@@ -267,12 +267,11 @@ class Splitter:
             held.unpersist()
 
     def _layout(self) -> tuple[int, int]:
-        """The number of slabs, and of the tasks that work on each."""
-        slabs = math.ceil(partitions_for(self.rows) / PARTITIONS_PER_SLAB)
-        if slabs >= WAVE:
-            return in_waves(max(slabs, math.ceil(self.rows / MAX_TASK_ROWS))), 1
-        copies = math.ceil(WAVE / slabs)
-        return WAVE // copies, min(copies, PARTITIONS_PER_SLAB * self.partitions)
+        """The number of slabs, as few as tasks can hold, and of the tasks that work on each."""
+        slabs = math.ceil(self.rows / MAX_TASK_ROWS)
+        copies = max(1, WAVE // slabs)
+        tasks = WAVE * math.ceil(slabs / WAVE)
+        return tasks // copies, min(copies, COPIES_PER_PARTITION * self.partitions)
 
     def _draws(self, numbers: range) -> Column:
         """By stream, train row and tree, whether the row is drawn. Trees on all rows share one."""

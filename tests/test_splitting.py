@@ -141,3 +141,10 @@ def test_subtracted_and_paired_sums_give_the_same_trees_from_fewer_additions(mon
         monkeypatch.setattr(splitting, name, np.inf)
     assert found == pytest.approx(nodes(), rel=1e-9)
     assert additions[0] < 0.55 * additions[1]
+
+
+@pytest.mark.parametrize("rows", [600_000, 4_000_000, 9_000_000, 20_000_000, 10**9])
+def test_slabs_are_bounded_and_at_least_half_full_if_there_are_several(rows):
+    slabs, copies = splitting.Splitter(CLV_BOOSTING, 8, rows, 12)._layout()
+    assert rows / slabs <= splitting.MAX_TASK_ROWS and slabs * copies % splitting.WAVE == 0
+    assert slabs == 1 or rows / slabs >= splitting.MAX_TASK_ROWS / 2
