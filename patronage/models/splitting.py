@@ -1,9 +1,10 @@
 """Choosing the splits of many trees at once, from sums of residuals per feature and bin.
 
 The binned train rows are dealt into slabs, and a task sums one slab for a share of the nodes. Spark
-then groups the sums by node, where the thresholds are weighed. What is shuffled grows with the
-number of slabs, so these are few and several tasks work on each. Trees that reach a node by the
-same splits and on the same rows share its sums.
+then groups the sums by row sample and feature, where the thresholds are weighed. What is shuffled
+grows with the number of slabs, so these are few and several tasks work on each. Trees that reach a
+node by the same splits and on the same rows share its sums. Of two siblings only the smaller is
+summed; the other has the rest of their parent.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
 from itertools import groupby
@@ -226,7 +228,9 @@ def _packed(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums as they are shuffled: narrow counts, and the other sums of the occupied bins alone."""
     counts = sums[0].astype(np.min_scalar_type(int(sums[0].max())))
     occupied = np.flatnonzero(counts > 0)
-    return counts, sums[1:].reshape(len(sums) - 1, -1).take(occupied, axis=1).astype(np.float32)
+    terms = sums[1:].reshape(len(sums) - 1, -1).take(occupied, axis=1)
+    # Curvatures differ by orders of magnitude, so their differences need all digits.
+    return counts, terms if len(terms) > 1 else terms.astype(np.float32)
 
 
 def _added(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -239,6 +243,76 @@ def _added(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return sums
 
 
+class _Exchange:
+    """Weighs level after level over all slabs, on each of which so many ``copies`` of a task work.
+
+    The totals of a level stay where they were added up, until the next level is taken from them.
+    """
+
+    def __init__(self, slabs: RDD[Slab], copies: int, parameters: Boosting, width: int):
+        self._slabs, self._copies = slabs.persist(), copies
+        self._parameters, self._width = parameters, width
+        self._levels: dict[int, Level] = {}
+        self._totals: list[RDD] = []
+
+    def weigh(self, wanted: Wanted) -> Offers:
+        """The best splits of the next level's nodes, in one scan."""
+        self._levels = levels = {
+            sample: Level.of(nodes, self._levels.get(sample), 0)
+            for sample, nodes in groupby(sorted(wanted), lambda node: node.sample)
+        }
+        rests = {sample: (level.parents, level.siblings) for sample, level in levels.items()}
+        width, least = self._width, self._parameters.min_leaf_rows
+        goes_on = len(next(iter(wanted)).path) + 1 < self._parameters.max_depth
+
+        def weighed(records: Iterable[tuple]) -> Iterator[tuple]:
+            parts, above = defaultdict(list), {}
+            for key, (origin, *content) in records:
+                if origin is None:
+                    above[key] = content[0]
+                else:
+                    parts[key].append((*origin, *content))
+            for key, own in parts.items():
+                by_turn = groupby(sorted(own), lambda part: part[0])
+                summed = np.hstack([_added([part[-1] for part in turn]) for _, turn in by_turn])
+                sums = _with_rests(summed, above.pop(key, None), *rests[key // width])
+                yield key, (None, sums if goes_on else None, best_splits(sums, least))
+
+        records = self._sums().partitionBy(self._slabs.getNumPartitions(), int)
+        if self._totals:
+            records = records.union(self._totals[-1]).partitionBy(records.getNumPartitions(), int)
+        self._totals.append(records.mapPartitions(weighed, preservesPartitioning=True).persist())
+        offers = self._totals[-1].mapValues(lambda total: total[-1]).collectAsMap()
+        return {
+            node: [offers[sample * width + feature][at] for feature in wanted[node]]
+            for sample, level in levels.items()
+            for at, node in enumerate(level.nodes)
+            if node in wanted
+        }
+
+    def close(self) -> None:
+        for held in (self._slabs, *self._totals):
+            held.unpersist()
+
+    def _sums(self) -> RDD[tuple]:
+        """By row sample and feature, what each task has summed for its turn of the nodes."""
+        bins, width, copies = self._parameters.max_bins, self._width, self._copies
+        nodes = [node for level in self._levels.values() for node in level.nodes[: level.summed]]
+        sizes = np.array([node.rows for node in nodes])
+        turns = ((sizes.cumsum() - sizes / 2) * copies // sizes.sum()).tolist()
+
+        def summed(task: int, slabs: Iterable[Slab]) -> Iterator[tuple]:
+            turn = task % copies
+            due = {node: list(range(width)) for node, own in zip(nodes, turns) if own == turn}
+            for slab in slabs:
+                for sample, own in groupby(slab.sums(due, bins), lambda found: found[0].sample):
+                    by_feature = np.stack([sums.swapaxes(0, 1) for _, sums in own], axis=2)
+                    for key, sums in enumerate(by_feature, sample * width):
+                        yield key, ((turn, task), _packed(sums))
+
+        return self._slabs.mapPartitionsWithIndex(summed)
+
+
 def in_waves(tasks: int) -> int:
     """About so many tasks, without a few that are left to run when the others have ended."""
     return tasks if tasks < WAVE else WAVE * round(tasks / WAVE)
@@ -260,11 +334,8 @@ class Splitter:
         if slabs == 1:
             grown = held.mapPartitionsWithIndex(partial(self._grow_in_place, numbers, copies))
             return sorted(grown.collect(), key=lambda tree: tree.number)
-        held.persist()
-        try:
-            return self._trees(numbers, numbers.start, partial(self._weigh, held, copies))
-        finally:
-            held.unpersist()
+        with closing(_Exchange(held, copies, self.parameters, self.width)) as exchange:
+            return self._trees(numbers, numbers.start, exchange.weigh)
 
     def _layout(self) -> tuple[int, int]:
         """The number of slabs, as few as tasks can hold, and of the tasks that work on each."""
@@ -289,7 +360,7 @@ class Splitter:
         return F.array(*map(stream, range(streams)))
 
     def _slabs(self, blocks: DataFrame, numbers: range, slabs: int, copies: int) -> RDD[Slab]:
-        """A slab per partition, with the copies of each side by side."""
+        """A slab per partition, with the copies of each side by side. These share one shuffle."""
 
         def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
@@ -297,18 +368,19 @@ class Splitter:
                 drawn = [values_of(stream.values).reshape(size, -1) for stream in row["drawn"][0]]
                 terms = np.array(residuals(self.parameters.loss, margin, labels))
                 piece = bins, terms, np.packbits(np.hstack(drawn), axis=1).T.copy()
-                cells = [row["place"], pa.array([pickle.dumps(piece)])]
-                for copy in range(copies):
-                    task = pa.array([row["part"][0].as_py() % slabs * copies + copy], pa.int32())
-                    yield pa.record_batch([task, *cells], ["task", "place", "piece"])
+                slab = pa.array([row["part"][0].as_py() % slabs], pa.int32())
+                cells = [slab, row["place"], pa.array([pickle.dumps(piece)])]
+                yield pa.record_batch(cells, ["slab", "place", "piece"])
 
-        def joined(rows: Iterable) -> Iterator[Slab]:
-            if pieces := [pickle.loads(row.piece) for row in sorted(rows)]:
+        def joined(records: Iterable[tuple]) -> Iterator[Slab]:
+            if pieces := [pickle.loads(piece) for (_, (_, piece)), _ in sorted(records)]:
                 yield Slab(*map(np.hstack, zip(*pieces)))
 
         sampled = blocks.where("train_rows > 0").withColumn("drawn", self._draws(numbers))
-        pieces = sampled.mapInArrow(dealt, "task int, place long, piece binary")
-        return pieces.repartitionById(slabs * copies, "task").rdd.mapPartitions(joined)
+        pieces = sampled.mapInArrow(dealt, "slab int, place long, piece binary")
+        once = pieces.rdd.map(lambda row: (row.slab, row[1:])).partitionBy(slabs, int)
+        readers = once.context.parallelize(list(range(copies)), copies)
+        return once.cartesian(readers).mapPartitions(joined)
 
     def _grow_in_place(
         self, numbers: range, copies: int, task: int, slabs: Iterable[Slab]
@@ -333,24 +405,6 @@ class Splitter:
 
         return self._trees(numbers[task::copies], numbers.start, weigh)
 
-    def _weigh(self, held: RDD[Slab], copies: int, wanted: Wanted) -> Offers:
-        """The best splits of some nodes over all slabs, in one scan."""
-        nodes, bins, least = sorted(wanted), self.parameters.max_bins, self.parameters.min_leaf_rows
-        sizes = np.array([node.rows for node in nodes])
-        turns = ((sizes.cumsum() - sizes / 2) * copies // sizes.sum()).tolist()
-
-        def summed(task: int, slabs: Iterable[Slab]) -> Iterator[tuple]:
-            due = {node: at for at, node in enumerate(nodes) if turns[at] == task % copies}
-            for slab in slabs:
-                for node, sums in slab.sums({node: wanted[node] for node in due}, bins):
-                    yield due[node], (task, _packed(sums))
-
-        def best(parts: Iterable[tuple]) -> list[list[float]]:
-            return best_splits(_added([part for _, part in sorted(parts)]), least)
-
-        by_node = held.mapPartitionsWithIndex(summed).groupByKey(held.getNumPartitions(), int)
-        return {nodes[at]: offers for at, offers in by_node.mapValues(best).collect()}
-
     def _trees(
         self, numbers: range, first: int, weigh: Callable[[Wanted], Offers]
     ) -> list[BinnedTree]:

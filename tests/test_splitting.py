@@ -148,3 +148,20 @@ def test_slabs_are_bounded_and_at_least_half_full_if_there_are_several(rows):
     slabs, copies = splitting.Splitter(CLV_BOOSTING, 8, rows, 12)._layout()
     assert rows / slabs <= splitting.MAX_TASK_ROWS and slabs * copies % splitting.WAVE == 0
     assert slabs == 1 or rows / slabs >= splitting.MAX_TASK_ROWS / 2
+
+
+def test_sums_are_shuffled_for_one_of_two_siblings(spark, monkeypatch):
+    rows = examples(planted.as_frame(spark, ROWS), "clv", "train")
+    train, parameters = TrainingSet.of(rows, classes=False), replace(CLV_BOOSTING, max_depth=3)
+    thresholds = binning.candidate_thresholds(train, parameters)
+    blocks = binning.as_blocks(in_fixed_order(rows, 2), thresholds)
+    sums, nodes = splitting._Exchange._sums, []
+
+    def counting(exchange):
+        nodes.append({len(counts) for _, (_, (counts, _)) in sums(exchange).collect()})
+        return sums(exchange)
+
+    monkeypatch.setattr(splitting._Exchange, "_sums", counting)
+    monkeypatch.setattr(splitting.Splitter, "_layout", lambda self: (2, 1))
+    (tree,) = splitting.Splitter(parameters, train.width, train.count, 2).grow(blocks, range(1, 2))
+    assert nodes == [{1}, {1}, {2}] and len(tree.nodes) > 11
