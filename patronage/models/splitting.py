@@ -354,7 +354,7 @@ class Splitter:
 
         def stream(at: int) -> Column:
             seed = self.parameters.seed * 1_000_003 + numbers[at] * 100_003 + 1
-            cells = f"sequence(1, int(train_rows) * {len(numbers[at::streams])})"
+            cells = f"array_repeat(true, int(train_rows) * {len(numbers[at::streams])})"
             return F.expr(f"transform({cells}, cell -> rand({seed}) < {share}D)")
 
         return F.array(*map(stream, range(streams)))

@@ -6,6 +6,7 @@ far faster than hundreds of separate SQL aggregates do.
 
 from __future__ import annotations
 
+import gc
 import io
 import math
 import pickle
@@ -54,6 +55,13 @@ def ship_package(context: SparkContext) -> None:
     context.addPyFile(f"{folder}/patronage-code.zip")
 
 
+@cache
+def freeze_imports() -> None:
+    """Keep what a Python worker has loaded out of the garbage collection after every task."""
+    gc.collect()
+    gc.freeze()
+
+
 def matrix_of(vectors: pa.ListArray) -> np.ndarray:
     """An Arrow column of equally long arrays as a matrix, with NaN for nulls."""
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
@@ -79,6 +87,7 @@ def fold(
     ship_package(context)
 
     def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         total = None
         for summary in summaries:
             total = summary if total is None else merge(total, summary)
