@@ -58,3 +58,13 @@ def test_many_seeds_leave_a_task_in_small_batches_and_none_is_lost(distinct):
     sent = np.concatenate([parcels._unpack(batch, parcels.SEED) for batch in batches])
     sent = sent[sent["relay"] <= 0]
     assert np.array_equal(sent["seed"][np.argsort(sent["doc_id"])], seeds["seed"])
+
+
+def test_parcels_leave_out_the_bytes_that_no_record_uses():
+    seeds = np.zeros(1000, parcels.SEED)
+    seeds["seed"] = np.random.default_rng(0).integers(1 << 63, size=len(seeds))
+    seeds["doc_id"] = np.arange(len(seeds))
+    (output,) = parcels._pack(seeds, np.zeros(len(seeds), np.int64))
+    batch = pa.record_batch(output, ["bucket", "records"])
+    assert batch.nbytes < 11 * len(seeds)
+    assert np.array_equal(parcels._unpack(batch, parcels.SEED), seeds)

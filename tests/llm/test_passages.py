@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.llm import queries
+from patronage.llm import passages, queries
 from patronage.llm.chaining import Match, align, chain_scores, chains
 from patronage.llm.passages import Matching, drop_passages, find_passages, remove_passages
 from tests.helpers import by_key
@@ -163,6 +163,22 @@ def test_earlier_fragments_do_not_hide_a_passage(spark, every):
     assert found.collect() == [(9, 8, 80)]
 
 
+def test_the_search_behind_fragments_joins_only_the_texts_that_it_aligns(spark):
+    words = PASSAGE.split()
+    fragments = [" ".join(words[start : start + 45]) for start in range(0, 40, 5)]
+    middles = [*fragments, PASSAGE, edited(PASSAGE, 40), *[""] * 20]
+    docs = documents(spark, [around(seed, middle) for seed, middle in enumerate(middles)])
+    fetch, sizes = passages._with_excerpts, []
+
+    def counting(chained, texts, matching):
+        sizes.append(texts.count())
+        return fetch(chained, texts, matching)
+
+    with patch.object(passages, "_with_excerpts", counting):
+        assert find_passages(docs).select("doc_id", "source_id").collect() == [(9, 8)]
+    assert sizes[0] == 30 and 2 <= sizes[1] <= 10
+
+
 def test_a_source_is_found_behind_other_holders_of_all_its_seeds(spark):
     words = PASSAGE.split()
     fragments = [" ".join(words[start : start + 30]) for start in (50, 25, 0)]
