@@ -4,10 +4,11 @@ import random
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.llm import passages, screening
+from patronage.llm import chaining, passages, screening
 from patronage.llm.chaining import Match, align, cost_of_edit
 from tests.llm.corpus import documents, edited, prose
 
@@ -42,3 +43,28 @@ def test_no_excerpts_are_fetched_for_a_stock_phrase_and_the_others_in_turns(spar
         found = passages.find_passages(docs).select("source_id", "doc_id", "words").collect()
     assert sorted(found) == [(n, n + 8, 60) for n in range(8)]
     assert max(sizes) < sum(sizes) == 8
+
+
+def test_flanks_are_read_from_sketches_of_under_a_third_of_the_texts():
+    words = prose(0, 200).split()
+    texts = [" ".join(words).encode(), b"", ("\n " + "\t".join(words[7:18])).upper().encode()]
+    (sketches,) = screening._sketches(pa.record_batch([[0, 1, 2], texts], ["doc_id", "text"]))
+    assert 3 * sum(map(len, sketches[1] + sketches[2])) < sum(map(len, texts))
+
+    size = len(" ".join(words[10:15]))
+    starts = len(" ".join(words[:10])) + 1, 900, len(" ".join(words[7:10])) + 3
+    places = [[start << 32 | size] for start in starts]
+    batch = pa.record_batch([*sketches, places], ["doc_id", "symbols", "openings", "places"])
+    ((_, _, counts, digests, flanks),) = screening._flanks(batch, 4)
+    symbols = sketches[1][0]
+    assert counts.tolist() == [5, 0, 5] and digests[0] == digests[2] != digests[1]
+    assert flanks[:2] == [symbols[9:5:-1] + symbols[15:19], bytes(8)]
+    assert flanks[2] == symbols[9:6:-1] + bytes(1) + symbols[15:18] + bytes(1)
+
+
+def test_texts_have_parted_even_if_a_common_word_follows_in_both():
+    words, source = ([*range(10), *range(first, first + 40)] for first in (100, 200))
+    words[13] = source[15] = 0
+    assert chaining._parted(words, source, 10, 10, cost_of_edit(0.8))
+    words[11:16] = source[11:16]
+    assert not chaining._parted(words, source, 10, 10, cost_of_edit(0.8))
