@@ -62,7 +62,7 @@ def test_a_source_goes_if_it_holds_only_known_words_or_the_others_elsewhere():
 
 
 def test_texts_that_stutter_on_the_same_words_are_not_chained_in_all_pairs(spark):
-    texts = [" ".join(stutter(("la", 15), (f"own{n}", 20), ("na", 15))) for n in range(40)]
+    texts = [" ".join(stutter(("la", 30), (f"own{n}", 20), ("na", 15))) for n in range(40)]
     chain, pairs = passages._chained, []
 
     def counting(matches, matching):
