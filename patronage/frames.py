stream_visit_gaps: derive both tables from a batch's changes

Symptom: Every batch was read three times, and its rows and the stored visits were regrouped again and again.
Evidence: On 5.0M lines the job read 44.8M rows and shuffled 448 MB; the owners were rebuilt from the batch, keys were collected for empty tables, all history was shuffled to drop a few moved visits, and rows with unique keys were grouped before each write.
Fix: Write the owners from the changes, collect lookup keys only when a table has rows, drop just the moved visits, and let a layered table take rows that are already unique without grouping them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1175 -> 1125 s, shuffle 4.61 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 4.88 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 504 MB; at 6 GB of input CPU 4010 -> 3138 s, shuffle 25.42 -> 15.58 GB, spill 0.00 -> 0.13 GB, read 33.38 -> 29.24 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 4567 -> 4535 MB; with hot keys, at 1 GB of input CPU 857 -> 1055 s, shuffle 4.54 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 5.26 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 1208 -> 369 MB.

@@ -87,14 +87,19 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
 def key_filter(keys: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For the length of a block, a function that keeps the rows that match a row of ``keys``.
 
-    Few keys also become a filter on their first column, which reaches the scan.
+    Few keys also become a filter on their first column, which reaches the scan. The keys are not
+    read before the function is called, so a lookup in a table that is still empty costs nothing.
     """
     with (
         session_setting(keys.sparkSession, PUSHED_KEYS_SETTING, MAX_PUSHED_KEYS),
         persisted(keys.distinct()) as wanted,
     ):
-        size, first = wanted.count(), wanted.columns[0]
-        few = size <= MAX_PUSHED_KEYS
-        pushed = F.col(first).isin([row[0] for row in wanted.collect()]) if few else F.lit(True)
-        side = broadcast_if_small(wanted, 32 * len(wanted.columns) * size)
-        yield lambda rows: rows.where(pushed).join(side, wanted.columns, "left_semi")
+
+        def matching(rows: DataFrame) -> DataFrame:
+            size, first = wanted.count(), wanted.columns[0]
+            if size <= MAX_PUSHED_KEYS:
+                rows = rows.where(F.col(first).isin([row[0] for row in wanted.collect()]))
+            side = broadcast_if_small(wanted, 32 * len(wanted.columns) * size)
+            return rows.join(side, wanted.columns, "left_semi")
+
+        yield matching

@@ -221,17 +221,20 @@ class LayeredTable(Output):
         view: Rollup | None = None,
         note: Mapping[str, Any] | None = None,
         afresh: bool = False,
+        condensed: bool = False,
     ) -> None:
         """Publish ``frame`` on top of the stored rows or, if ``afresh``, in their place.
 
         ``merge`` condenses stored rows into stored rows. Readers apply ``view``, if that differs.
+        A ``condensed`` frame has one row per key already, and is not grouped unless layers merge.
         """
         record, layer = self._journal.latest(), self.next_layer
         sizes = {} if afresh else record.get("sizes", {})
         rows = self._conform(frame).withColumn("layer", F.lit(layer))
         if due := _due_for_merging(sizes):
             rows = rows.unionByName(self._rows(record, due))
-        merged = merge._replace(aggregates={**merge.aggregates, "layer": "max(layer)"}).of(rows)
+        layered = merge._replace(aggregates={**merge.aggregates, "layer": "max(layer)"})
+        merged = rows if condensed and not due else layered.of(rows)
         merged = merged.select(*(F.col(name).cast(kind) for name, kind in rows.dtypes))
         # Sorted files let a lookup of a few keys skip most row groups and pages. A first or merged
         # layer may be large, so its files also get key ranges that do not overlap.

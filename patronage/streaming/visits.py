@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.frames import aggregate, key_filter
+from patronage.frames import aggregate, broadcast_if_small, key_filter, persisted
 from patronage.operators.baskets import (
     BASKET_KEY,
     VISIT_RANK,
@@ -50,11 +50,13 @@ class VisitGaps(RevisingJob):
         return till_log(stream).select(*BASKET_KEY)
 
     def revise(self, batch: DataFrame, number: int) -> None:
+        if not self.is_behind(self.owners, number):
+            return
+        changes, note = self._changes(batch), {"batch": number}
         # The visits come first, because their changes are found against the earlier owners.
         if self.is_behind(self.visits, number):
-            self._relink(self._changes(batch), {"batch": number})
-        if self.is_behind(self.owners, number):
-            self.owners.add(batch, _EARLIEST, note={"batch": number})
+            self._relink(changes, note)
+        self.owners.add(changes.select("basket_id", "new.*"), _EARLIEST, note=note, condensed=True)
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         """The time and customer, ``old`` and ``new``, of each visit that a batch adds or moves."""
@@ -69,9 +71,30 @@ class VisitGaps(RevisingJob):
             return pin(visits.where("NOT old <=> new"))
 
     def _relink(self, changes: DataFrame, note: dict) -> None:
+        # The row left with a visit's former customer has no time, so it sorts first and changes
+        # no gap.
+        arrives = "new.customer_no, new.transaction_date"
+        leaves = "nullif(old.customer_no, new.customer_no), NULL"
+        visits = changes.selectExpr(
+            "basket_id",
+            f"stack(2, {arrives}, {leaves}) AS (customer_no, transaction_date)",
+            "cast(NULL AS struct<previous_visit: timestamp_ntz>) AS linked_to",
+        ).where("customer_no IS NOT NULL")
+        if self.visits.exists():
+            visits = self._with_history(visits, changes)
+        linked = heavy_customers(visits).apply(visits, with_previous_visit)
+        revised = linked.where("basket_id IS NOT NULL AND NOT linked_to <=> struct(previous_visit)")
+        self.visits.add(revised, _NEWEST, _CURRENT, note, condensed=True)
+
+    def _with_history(self, visits: DataFrame, changes: DataFrame) -> DataFrame:
+        """Add the stored visits that ``changes`` leave in place but may link differently."""
         places = changes.selectExpr("inline(array_compact(array(old, new)))")
-        reopened = aggregate(places, ["customer_no"], since="min(transaction_date)")
-        with key_filter(places.select("customer_no")) as affected:
+        earliest = aggregate(places, ["customer_no"], since="min(transaction_date)")
+        with (
+            persisted(earliest) as reopened,
+            persisted(changes.where("old IS NOT NULL").select("basket_id")) as moved,
+            key_filter(reopened.select("customer_no")) as affected,
+        ):
             history = self.visits.lookup(affected).join(reopened, "customer_no")
             # Of the visits before a customer's earliest change, only the last time matters.
             stored = aggregate(
@@ -80,17 +103,8 @@ class VisitGaps(RevisingJob):
                 transaction_date="max(transaction_date)",
                 linked_to="struct(max(previous_visit) AS previous_visit)",
             )
-            visits = pin(
-                stored.join(changes, "basket_id", "left_anti").unionByName(
-                    changes.select("basket_id", "new.*"), allowMissingColumns=True
-                )
-            )
-        linked = heavy_customers(visits).apply(visits, with_previous_visit)
-        revised = linked.where("basket_id IS NOT NULL AND NOT linked_to <=> struct(previous_visit)")
-        moved = changes.where("old.customer_no != new.customer_no")
-        left = moved.select("basket_id", "old.customer_no")
-        rows = revised.unionByName(left, allowMissingColumns=True)
-        self.visits.add(rows, _NEWEST, _CURRENT, note)
+            kept = stored.join(broadcast_if_small(moved, 32 * moved.count()), "basket_id", "anti")
+            return pin(kept.unionByName(visits))
 
     def read(self) -> DataFrame:
         gaps = self.visits.read().where("previous_visit IS NOT NULL")

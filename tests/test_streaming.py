@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from patronage.operators.ordering import GROUP_ROWS_SETTING
 from patronage.plans.scoring import predictions
 from patronage.queries import baskets_sql, streams_sql
 from patronage.queries.inputs import bundle_in, models_in
+from patronage.session import session_setting
 from patronage.sources import store
 from patronage.sources.export import accepted_lines, rejected_lines
 from patronage.sources.tables import SCHEMAS
@@ -105,6 +107,36 @@ def test_one_late_line_writes_only_the_rows_it_changes(spark, tmp_path, job, mos
     assert_same_table(result, run_sql(awkward.write_tables(tmp_path, tables), statement))
 
 
+def test_visit_gaps_read_a_batch_once_and_its_ids_only_for_a_lookup(spark, tmp_path):
+    landing, job, reads = tmp_path / "landing", VisitGaps(spark, str(tmp_path / "output")), []
+    for number, lines in enumerate(BATCHES[:2]):
+        land(make_lines(spark, lines).toArrow(), landing, number)
+        query = job.start(read_rows(spark, str(landing), SCHEMAS[job.source]))
+        query.awaitTermination()
+        reads.append(sum(batch.numInputRows for batch in query.recentProgress) / len(lines))
+    assert reads == [1, 2]
+
+
+@pytest.mark.parametrize("group_rows", [1000, 2], ids=["whole", "sliced"])
+def test_a_visit_may_leave_a_customer_and_come_back(spark, tmp_path, monkeypatch, group_rows):
+    monkeypatch.setattr(store, "LAYERS_MERGED_AT_ONCE", 2)
+    batches = [
+        [(None, "2024-01-01", 3, 1), (1, None, 3, 1), (1, "2024-01-01", None, 1)],
+        [(1, f"2024-02-0{day}", day, None) for day in (1, 3, 3, 5, 9)] + [(2, "2024-01-02", 7, 1)],
+        # Basket 3 goes to customer 2, basket 9 moves up, and a later line of basket 5 is no news.
+        [(2, "2024-02-02", 3, 1), (1, "2024-02-04", 9, 1), (2, "2024-02-08", 5, 1)] * 2,
+        # Basket 3 returns on a tie, and customer 2 loses their other visit too.
+        [(1, "2024-02-02", 3, 1), (1, "2024-01-01", 7, 1)],
+    ]
+    with session_setting(spark, GROUP_ROWS_SETTING, group_rows):
+        for number, lines in enumerate(batches):
+            land(make_lines(spark, lines).toArrow(), tmp_path / "landing", number)
+            so_far = make_lines(spark, sum(batches[: number + 1], [])).toArrow()
+            tables = awkward.write_tables(tmp_path, {"transaction_lines": so_far})
+            expected = run_sql(tables, baskets_sql.VISIT_GAPS_SQL)
+            assert_same_table(catch_up(spark, VisitGaps, tmp_path), expected)
+
+
 def test_a_running_stream_does_not_pile_up_superseded_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "KEPT_VERSIONS", 1)
     monkeypatch.setattr(store, "LAYERS_MERGED_AT_ONCE", 2)
