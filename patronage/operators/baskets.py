@@ -52,9 +52,12 @@ def heavy_customers(log: DataFrame) -> HeavyKeys:
     return HeavyKeys.find(log, ["customer_no"])
 
 
-def basket_units(log: DataFrame) -> DataFrame:
-    """``basket_totals`` in the log's smallest units, for exact arithmetic on the totals."""
-    return aggregate(log, BASKET_KEY, basket=Money.of(log).sum_units())
+def basket_units(log: DataFrame, **more: str) -> DataFrame:
+    """``basket_totals`` in the log's smallest units, for exact arithmetic on the totals.
+
+    ``more`` names further SQL aggregates of a basket's lines.
+    """
+    return aggregate(log, BASKET_KEY, basket=Money.of(log).sum_units(), **more)
 
 
 def basket_totals(log: DataFrame) -> DataFrame:

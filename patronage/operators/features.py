@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from patronage.config import Setting
 from patronage.frames import aggregate, union_all
 from patronage.functions.money import Money
-from patronage.operators.baskets import distinct_baskets, heavy_customers
+from patronage.operators.baskets import basket_units, distinct_baskets, heavy_customers
 from patronage.operators.labels import still_active
 from patronage.operators.ordering import HeavyKeys
 from patronage.operators.periods import Span, Windows, per_window, with_setting_names
 from patronage.operators.series import SERIES_KEY, BasketSeries, GapSeries
 from patronage.operators.smoothing import ALPHAS, PERIODS
+from patronage.sources.scratch import pin
 
 BEHAVIOUR_COLUMNS = (*BasketSeries.profile_columns(), *GapSeries.profile_columns())
 
@@ -59,12 +60,16 @@ def basket_profile(
 
 
 def _behaviour(
-    log: DataFrame, windows: Mapping[str, str], heavy: HeavyKeys, smooth: bool, min_points: int
+    log: DataFrame,
+    windows: Mapping[str, str],
+    heavy: HeavyKeys,
+    smooth: bool,
+    min_points: int,
+    baskets: DataFrame | None = None,
 ) -> DataFrame:
-    spend, gaps = (
-        series(log, windows, heavy).profile(smooth, min_points)
-        for series in (BasketSeries, GapSeries)
-    )
+    """The features of both series, from the log's stored ``baskets`` if there are any."""
+    spend = BasketSeries(log, windows, heavy, baskets).profile(smooth, min_points)
+    gaps = GapSeries(baskets or log, windows, heavy).profile(smooth, min_points)
     # Both sides grow with the customers, and neither should wait for a broadcast of the other.
     return merge_features([spend, gaps.hint("merge")], SERIES_KEY)
 
@@ -95,7 +100,9 @@ def _window_name(setting: Setting, set_name: str) -> str:
     return f"{set_name}{setting.months}{'s' if setting.smooth else ''}"
 
 
-def _recent_activity(log: DataFrame, settings: Sequence[Setting], span: Span) -> DataFrame:
+def _recent_activity(
+    baskets: DataFrame, money: Money, settings: Sequence[Setting], span: Span
+) -> DataFrame:
     """Each customer's last purchase, baskets per lag window, and spend per lag and label window."""
     lags, labels = {}, {}
     for setting in settings:
@@ -104,18 +111,17 @@ def _recent_activity(log: DataFrame, settings: Sequence[Setting], span: Span) ->
         for set_name, inside in windows.recent.items():
             lags[f"{set_name}{setting.months}_{setting.lag}"] = inside
     if not any(setting.keep_idle for setting in settings):
-        log = log.where(" OR ".join((lags | labels).values()))
+        baskets = baskets.where(" OR ".join((lags | labels).values()))
 
-    money = Money.of(log)
-    baskets = aggregate(
-        log,
+    by_id = aggregate(
+        baskets,
         ["customer_no", f"if({' OR '.join(lags.values())}, basket_id, NULL) AS counted_basket"],
         last_day="max(transaction_date)",
         **{f"in_{name}": f"bool_or({inside})" for name, inside in lags.items()},
         **{name: money.sum_units(inside) for name, inside in (lags | labels).items()},
     )
     return aggregate(
-        baskets,
+        by_id,
         ["customer_no"],
         last_day="max(last_day)",
         **{f"baskets_{name}": f"count_if(in_{name})" for name in lags},
@@ -123,7 +129,9 @@ def _recent_activity(log: DataFrame, settings: Sequence[Setting], span: Span) ->
     )
 
 
-def _lags_and_labels(log: DataFrame, settings: Sequence[Setting], span: Span) -> DataFrame:
+def _lags_and_labels(
+    baskets: DataFrame, money: Money, settings: Sequence[Setting], span: Span
+) -> DataFrame:
     """The lagged features and labels of each setting and set, for the customers that it admits."""
 
     def describe(number: int, setting: Setting, set_name: str) -> str:
@@ -146,17 +154,21 @@ def _lags_and_labels(log: DataFrame, settings: Sequence[Setting], span: Span) ->
         for number, setting in enumerate(settings)
         for set_name in ("train", "predict")
     )
-    customers = _recent_activity(log, settings, span)
+    customers = _recent_activity(baskets, money, settings, span)
     return customers.selectExpr("customer_no", f"inline(array({rows}))").where("admitted")
 
 
 def model_sets_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFrame:
     """The ``model_sets`` of several settings, all from the same scans and shuffles.
 
-    Rows start with their ``setting_name``. The names of the lagged features have no number.
+    Rows start with their ``setting_name``. The names of the lagged features have no number. The
+    log is read once: every step works on its baskets, which are stored in a scratch folder.
     """
-    heavy, first, last = HeavyKeys.find_with_range(log, ["customer_no"], log["transaction_date"])
-    span = Span(first, last)
+    baskets = pin(basket_units(log, lines="count(*)"))
+    heavy, first, last = HeavyKeys.find_with_range(
+        baskets, ["customer_no"], baskets["transaction_date"], weight=baskets["lines"]
+    )
+    span, money = Span(first, last), Money("basket", Money.of(log).factor)
 
     def behaviour(smooth: bool) -> DataFrame:
         histories = {
@@ -165,10 +177,10 @@ def model_sets_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFr
             for set_name, inside in Windows(span, setting.months).history.items()
             if setting.smooth == smooth
         }
-        return _behaviour(log, histories, heavy, smooth, MIN_POINTS)
+        return _behaviour(log, histories, heavy, smooth, MIN_POINTS, baskets)
 
     features = union_all(map(behaviour, {setting.smooth for setting in settings}))
-    activity = _lags_and_labels(log, settings, span).hint("merge")
+    activity = _lags_and_labels(baskets, money, settings, span).hint("merge")
     sets = features.join(activity, list(SERIES_KEY)).selectExpr(
         "setting_no", "set_name", "customer_no", *feature_columns(lag=None), "churn", "clv"
     )

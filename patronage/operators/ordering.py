@@ -201,12 +201,15 @@ class HeavyKeys:
 
     @classmethod
     def find_with_range(
-        cls, frame: DataFrame, keys: Sequence[str], value: Column
+        cls, frame: DataFrame, keys: Sequence[str], value: Column, weight: Column | int = 1
     ) -> tuple[HeavyKeys, Any, Any]:
-        """Like ``find``, with the lowest and highest ``value`` of all rows from the same scan."""
+        """Like ``find``, with the lowest and highest ``value`` of all rows from the same scan.
+
+        A row that stands for ``weight`` rows is that many times as likely to be counted.
+        """
         limit = max_group_rows(frame.sparkSession)
         share = min(1.0, PROBED_ROWS / limit)
-        probed = F.when(F.rand(1) < share, F.xxhash64(*keys)).alias("key")
+        probed = F.when(F.rand(1) < share * weight, F.xxhash64(*keys)).alias("key")
         sizes = aggregate(
             frame.select(probed, value.alias("value")),
             ["key"],

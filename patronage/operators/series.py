@@ -150,12 +150,18 @@ class Series(ABC):
 
 
 class BasketSeries(Series):
-    """The totals of a customer's baskets."""
+    """The totals of a customer's baskets. ``stored`` may hold the log's ``basket_units``."""
 
     name = "basket"
 
-    def __init__(self, log: DataFrame, windows: Mapping[str, str], heavy: HeavyKeys):
-        baskets = basket_units(log).withColumnRenamed("basket", "value")
+    def __init__(
+        self,
+        log: DataFrame,
+        windows: Mapping[str, str],
+        heavy: HeavyKeys,
+        stored: DataFrame | None = None,
+    ):
+        baskets = (stored or basket_units(log)).withColumnRenamed("basket", "value")
         super().__init__(baskets, windows, heavy, Money.of(log).factor)
 
     def _arrays(self, rows: DataFrame, windows: Mapping[str, str], min_points: int) -> DataFrame:

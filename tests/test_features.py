@@ -159,6 +159,37 @@ def test_settings_that_are_built_together_do_not_affect_each_other(spark, awkwar
         assert_same_table(own.toDF(*alone.columns), alone)
 
 
+def test_the_log_is_read_once_for_all_settings(spark):
+    reads = spark.sparkContext.accumulator(0)
+    lines = make_lines(spark, LINES)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    log = till_log(lines.mapInArrow(counted, lines.schema))
+    settings = [Setting(), Setting("idle", lag=2, keep_idle=True, smooth=True)]
+    assert len(features.model_sets_by_setting(log, settings).collect()) == 7
+    assert reads.value == len(LINES)
+
+
+def test_lines_without_a_key_are_ignored_and_repeated_ones_count(spark, sets):
+    odd = [
+        (None, "2020-04-20", 900, 1),
+        (1, None, 901, 1),
+        (1, "2020-04-20", None, 1),
+        (1, "2020-03-10", 106, None),
+        (1, "2020-03-10", 106, 25),
+        (1, "2020-03-10", 106, -25),
+    ]
+    assert_same_table(features.model_sets(make_log(spark, LINES + odd)), sets, 0)
+    doubled = features.model_sets(make_log(spark, LINES + LINES))
+    columns = "set_name", "customer_no", "events_lag1"
+    expected = sets.selectExpr(*columns, "2 * amount_lag1 AS amount_lag1", "2 * clv AS clv")
+    assert_same_table(doubled.select(*expected.columns), expected, 0)
+
+
 def test_merging_drops_or_fills_unmatched_keys(spark):
     first = local_frame(spark, [(1, None), (2, 5.0)], "key int, a double")
     second = local_frame(spark, [(2, 7), (3, 9)], "key int, b int")

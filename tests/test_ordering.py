@@ -124,3 +124,10 @@ def test_with_too_many_heavy_keys_to_list_all_keys_count_as_heavy(
     log = log_in(spark, awkward_dir)
     assert not HeavyKeys.find(log, ["customer_no"]).complete
     assert_same_table(operator(log), run_sql(awkward_dir, statement))
+
+
+def test_keys_are_sized_by_the_rows_that_theirs_stand_for(spark):
+    rows = spark.range(4000).selectExpr("id % 2 AS key", "if(id % 2 = 0, 1000, 1) AS lines")
+    heavy, _, _ = HeavyKeys.find_with_range(rows, ["key"], rows["key"], rows["lines"])
+    routed = heavy.route(rows, lambda light: light.limit(0), lambda listed: listed)
+    assert routed.select("key").distinct().collect() == [(0,)]
