@@ -101,7 +101,7 @@ def _window_name(setting: Setting, set_name: str) -> str:
 
 
 def _recent_activity(
-    baskets: DataFrame, money: Money, settings: Sequence[Setting], span: Span
+    baskets: DataFrame, money: Money, heavy: HeavyKeys, settings: Sequence[Setting], span: Span
 ) -> DataFrame:
     """Each customer's last purchase, baskets per lag window, and spend per lag and label window."""
     lags, labels = {}, {}
@@ -113,24 +113,40 @@ def _recent_activity(
     if not any(setting.keep_idle for setting in settings):
         baskets = baskets.where(" OR ".join((lags | labels).values()))
 
-    by_id = aggregate(
-        baskets,
-        ["customer_no", f"if({' OR '.join(lags.values())}, basket_id, NULL) AS counted_basket"],
-        last_day="max(transaction_date)",
-        **{f"in_{name}": f"bool_or({inside})" for name, inside in lags.items()},
-        **{name: money.sum_units(inside) for name, inside in (lags | labels).items()},
-    )
-    return aggregate(
-        by_id,
-        ["customer_no"],
-        last_day="max(last_day)",
-        **{f"baskets_{name}": f"count_if(in_{name})" for name in lags},
-        **{f"spend_{name}": money.amount(f"sum({name})") for name in lags | labels},
-    )
+    def of_light(rows: DataFrame) -> DataFrame:
+        # Partial sums would grow with customers times tasks, so the rows are shuffled first.
+        return aggregate(
+            rows.repartition("customer_no"),
+            ["customer_no"],
+            last_day="max(transaction_date)",
+            **{
+                f"baskets_{name}": f"bigint(size(collect_set(basket_id) FILTER (WHERE {inside})))"
+                for name, inside in lags.items()
+            },
+            **{f"spend_{name}": money.sum(inside) for name, inside in (lags | labels).items()},
+        )
+
+    def of_heavy(rows: DataFrame) -> DataFrame:
+        by_id = aggregate(
+            rows,
+            ["customer_no", f"if({' OR '.join(lags.values())}, basket_id, NULL) AS counted_basket"],
+            last_day="max(transaction_date)",
+            **{f"in_{name}": f"bool_or({inside})" for name, inside in lags.items()},
+            **{name: money.sum_units(inside) for name, inside in (lags | labels).items()},
+        )
+        return aggregate(
+            by_id,
+            ["customer_no"],
+            last_day="max(last_day)",
+            **{f"baskets_{name}": f"count_if(in_{name})" for name in lags},
+            **{f"spend_{name}": money.amount(f"sum({name})") for name in lags | labels},
+        )
+
+    return heavy.route(baskets, of_light, of_heavy)
 
 
 def _lags_and_labels(
-    baskets: DataFrame, money: Money, settings: Sequence[Setting], span: Span
+    baskets: DataFrame, money: Money, heavy: HeavyKeys, settings: Sequence[Setting], span: Span
 ) -> DataFrame:
     """The lagged features and labels of each setting and set, for the customers that it admits."""
 
@@ -154,7 +170,7 @@ def _lags_and_labels(
         for number, setting in enumerate(settings)
         for set_name in ("train", "predict")
     )
-    customers = _recent_activity(baskets, money, settings, span)
+    customers = _recent_activity(baskets, money, heavy, settings, span)
     return customers.selectExpr("customer_no", f"inline(array({rows}))").where("admitted")
 
 
@@ -168,7 +184,7 @@ def model_sets_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFr
     heavy, first, last = HeavyKeys.find_with_range(
         baskets, ["customer_no"], baskets["transaction_date"], weight=baskets["lines"]
     )
-    span, money = Span(first, last), Money("basket", Money.of(log).factor)
+    span = Span(first, last)
 
     def behaviour(smooth: bool) -> DataFrame:
         histories = {
@@ -180,7 +196,10 @@ def model_sets_by_setting(log: DataFrame, settings: Sequence[Setting]) -> DataFr
         return _behaviour(log, histories, heavy, smooth, MIN_POINTS, baskets)
 
     features = union_all(map(behaviour, {setting.smooth for setting in settings}))
-    activity = _lags_and_labels(baskets, money, settings, span).hint("merge")
+    # Named as in ``BasketSeries``, the totals can share its shuffle by customer.
+    totals = baskets.withColumnRenamed("basket", "value")
+    money = Money("value", Money.of(log).factor)
+    activity = _lags_and_labels(totals, money, heavy, settings, span).hint("merge")
     sets = features.join(activity, list(SERIES_KEY)).selectExpr(
         "setting_no", "set_name", "customer_no", *feature_columns(lag=None), "churn", "clv"
     )

@@ -11,8 +11,10 @@ from patronage.frames import local_frame
 from patronage.operators import features
 from patronage.operators.baskets import basket_totals, till_log, visit_gaps
 from patronage.operators.labels import label_table
+from patronage.operators.ordering import GROUP_ROWS_SETTING
 from patronage.operators.periods import Span, Windows, window_bounds
 from patronage.queries.inputs import log_in
+from patronage.session import session_setting
 from patronage.sources.scratch import pin
 from tests.helpers import assert_same_table, by_key, make_lines, make_log
 
@@ -190,6 +192,22 @@ def test_lines_without_a_key_are_ignored_and_repeated_ones_count(spark, sets):
     assert_same_table(doubled.select(*expected.columns), expected, 0)
 
 
+@pytest.mark.parametrize("group_rows", [1000, 10], ids=["light", "heavy"])
+def test_a_basket_id_counts_once_in_each_lag_window_that_it_reaches(spark, group_rows):
+    times = ["01-20", "02-02", "02-03", "02-03", "03-02", "03-03"]
+    spread = [(1, f"2020-{time}", 900, 1) for time in times]
+    odd = [(3, "2020-02-06", 900, None), (None, "2020-03-04", 900, 1), (1, "2020-03-05", None, 1)]
+    with session_setting(spark, GROUP_ROWS_SETTING, group_rows):
+        sets = features.model_sets(make_log(spark, LINES + spread + odd), Setting(keep_idle=True))
+    rows = sets.select("set_name", "customer_no", "events_lag1", "amount_lag1", "churn", "clv")
+    assert sorted(rows.collect()) == [
+        ("predict", 1, 4, 72, None, None),
+        ("train", 1, 4, 113, 1, 72),
+        ("train", 2, 2, 10, 0, 5),
+        ("train", 3, 3, 20, 0, 0),
+    ]
+
+
 def test_merging_drops_or_fills_unmatched_keys(spark):
     first = local_frame(spark, [(1, None), (2, 5.0)], "key int, a double")
     second = local_frame(spark, [(2, 7), (3, 9)], "key int, b int")
